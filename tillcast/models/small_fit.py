@@ -1,0 +1,101 @@
+"""Boosting for one product whose sales fit in a task.
+
+An MLlib fit runs a Spark job per tree level, which is out of the question once per product. This is the same
+histogram method on a single matrix, so that Spark can run one fit per group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from tillcast.models.ensemble import TreeEnsemble
+from tillcast.models.settings import MAX_BINS, Boosting
+
+# Added to a leaf's row count, which shrinks the leaves that rest on few rows.
+LEAF_PENALTY = 1.0
+MIN_GAIN = 1e-6
+
+
+def fit_small(matrix: np.ndarray, labels: np.ndarray, features: Sequence[str], settings: Boosting) -> TreeEnsemble:
+    """Fit squared-error boosted trees on a matrix without missing values."""
+    # The intervals of all features are numbered in one range of bins. A split sends the bins up to its own left.
+    edges = [np.append(_split_points(column), np.inf) for column in matrix.T]
+    upper_edge = np.concatenate(edges)
+    owner = np.repeat(np.arange(len(edges)), [len(points) for points in edges])
+    bins = np.column_stack([np.searchsorted(points, column, "right") for points, column in zip(edges, matrix.T)])
+    bins += np.searchsorted(owner, np.arange(len(edges)))
+
+    random = np.random.default_rng(settings.random_state)
+    base_score = labels.mean()
+    residual = labels - base_score
+    trees = []
+    for _ in range(settings.n_estimators):
+        sampled = np.flatnonzero(random.random(len(labels)) < settings.subsample)
+        offered = random.permutation(len(edges)) < max(int(settings.colsample_bytree * len(edges)), 1)
+        split, gain, value, leaf = _grow(bins, owner, residual, sampled, offered[owner], settings.max_depth)
+        value *= settings.learning_rate
+        residual -= value[leaf]
+        trees.append((split, gain, value))
+
+    split, gain, value = (np.array(part) for part in zip(*trees, strict=True))
+    node_numbers = np.arange(gain.shape[1])
+    tree_no, node_no = kept = np.nonzero((gain[:, node_numbers // 2] > 0) | (node_numbers == 1))
+    is_split = gain[kept] > 0
+    nodes = {
+        "tree_no": tree_no,
+        "node_no": node_no,
+        "feature": np.where(is_split, np.array(features, object)[owner[split[kept]]], None),
+        "node_value": np.where(is_split, upper_edge[split[kept]], value[kept]),
+        "missing_left": np.zeros(len(node_no), bool),
+        "gain": gain[kept],
+    }
+    return TreeEnsemble(features, float(base_score), nodes)
+
+
+def _split_points(column: np.ndarray) -> np.ndarray:
+    """Thresholds halfway between neighbouring values, at evenly spaced ranks if there are too many."""
+    values, counts = np.unique(column, return_counts=True)
+    below = np.arange(len(values) - 1)
+    if len(values) > MAX_BINS:
+        below = np.intersect1d(below, np.searchsorted(counts.cumsum(), np.arange(1, MAX_BINS) * len(column) / MAX_BINS))
+    return values[below] / 2 + values[below + 1] / 2
+
+
+def _grow(
+    bins: np.ndarray, owner: np.ndarray, residual: np.ndarray, sampled: np.ndarray, offered: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One tree, level by level: split bin, gain and value by node number, and the node where each row ends.
+
+    A node without a useful split passes all rows to its left child, so every row ends on the last level.
+    """
+    n_bins = len(owner)
+    split, gain, value = np.full(2 << depth, n_bins - 1), np.zeros(2 << depth), np.zeros(2 << depth)
+    sampled_bins, target = bins[sampled], residual[sampled]
+    target_per_bin = np.repeat(target, bins.shape[1])
+    node, every_row = np.ones(len(bins), np.intp), np.arange(len(bins))
+    for level in range(depth + 1):
+        width = 1 << level
+        on_level, slot = slice(width, 2 * width), node[sampled] - width
+        count, total = np.bincount(slot, None, width)[:, None], np.bincount(slot, target, width)[:, None]
+        value[on_level] = (total / (count + LEAF_PENALTY)).ravel()
+        if level == depth:
+            break
+        cells = (slot[:, None] * n_bins + sampled_bins).ravel()
+        # Each feature's bins add up to the whole node, which the running sums shed again at every next feature.
+        left_count = np.bincount(cells, None, width * n_bins).reshape(width, -1).cumsum(1) - owner * count
+        left_total = np.bincount(cells, target_per_bin, width * n_bins).reshape(width, -1).cumsum(1) - owner * total
+        score = _fit_score(left_total, left_count) + _fit_score(total - left_total, count - left_count)
+        score *= offered & (left_count > 0) & (left_count < count)
+        best_gain = score.max(1) - _fit_score(total, count).ravel()
+        useful = best_gain > MIN_GAIN
+        gain[on_level] = np.where(useful, best_gain, 0.0)
+        split[on_level] = np.where(useful, score.argmax(1), n_bins - 1)
+        row_split = split[node]
+        node = 2 * node + (bins[every_row, owner[row_split]] > row_split)
+    return split, gain, value, node
+
+
+def _fit_score(total: np.ndarray, count: np.ndarray) -> np.ndarray:
+    return total * total / (count + LEAF_PENALTY)
