@@ -1,12 +1,14 @@
-"""A fitted tree ensemble as arrays, evaluated on the Arrow batches that Spark hands to a task.
+"""A fitted tree ensemble, evaluated on the Arrow batches that Spark hands to a task.
 
 Hundreds of trees are too large for generated JVM code, and a join against the node table would shuffle every row once
-per tree level. Walking all trees for a block of rows with array look-ups needs neither.
+per tree level. Instead each leaf is seen as a box in feature space, and one table look-up per feature tells which boxes
+hold a row, for all trees at once (after Lucchese et al., "QuickScorer", SIGIR 2015).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,61 +22,83 @@ NODE_TYPES = {
     "gain": "double",
 }
 
-# Rows are walked in blocks of about this many row-tree pairs, which keeps the working arrays in the CPU cache.
-_BLOCK_CELLS = 16_384
+# Leaves are bits of 32-bit words. Words and rows are taken this many at a time, to keep tables and work in the cache.
+_WORD_BITS = 32
+_WORDS_PER_INDEX = 256
+_BLOCK_ROWS = 512
+
+
+class _Boxes(NamedTuple):
+    """By node and feature: the values from ``low`` to below ``high`` reach the node, and missing ones if allowed."""
+
+    low: np.ndarray
+    high: np.ndarray
+    allows_missing: np.ndarray
+
+
+class _LeafIndex:
+    """For each feature and interval between its thresholds, the leaves that allow it, as bits. A word is one tree's."""
+
+    def __init__(self, boxes: _Boxes, slot: np.ndarray, output: np.ndarray):
+        word, bit = np.divmod(slot, _WORD_BITS)
+        mask = (1 << bit).astype(np.uint32)
+        # The extra last column is for a word without any bit set.
+        self._output = np.zeros((word[-1] + 1, _WORD_BITS + 1))
+        self._output[word, bit] = output
+        self._all_leaves = np.bincount(word, mask).astype(np.uint32)
+        self._tables = []
+        for column, (low, high, allows_missing) in enumerate(zip(*(side.T for side in boxes), strict=True)):
+            edges = np.union1d([-np.inf, np.inf], np.concatenate([low, high]))
+            if len(edges) > 2:
+                toggles = np.zeros((len(edges), len(self._output)), np.uint32)
+                for bound in (low, high):
+                    np.bitwise_xor.at(toggles, (np.searchsorted(edges, bound), word), mask * (low < high))
+                table = np.bitwise_xor.accumulate(toggles)
+                table[-1] = np.bincount(word, mask * allows_missing)
+                # NaN sorts after every number, so a missing value finds the table's last row.
+                self._tables.append((column, np.append(edges[1:-1], np.nan), table))
+
+    def outputs(self, block: np.ndarray) -> np.ndarray:
+        """By row and word, the value of the word's leaf that holds the row, or 0."""
+        reached = np.tile(self._all_leaves, (len(block), 1))
+        for column, thresholds, table in self._tables:
+            reached &= table.take(np.searchsorted(thresholds, block[:, column], "right"), axis=0)
+        return self._output.take(np.bitwise_count(reached - 1) + np.arange(0, self._output.size, _WORD_BITS + 1))
 
 
 class TreeEnsemble:
     """Predicts ``base_score`` plus the leaf reached in each tree.
 
-    A walk goes left if the feature is below the node's value, or is missing (NaN) and the node says ``missing_left``.
+    A row goes left if the feature is below the node's value, or is missing (NaN) and the node says ``missing_left``.
     """
 
     def __init__(self, features: Sequence[str], base_score: float, nodes: Mapping[str, Sequence]):
         self.features = list(features)
         self.base_score = base_score
-        tree_no, node_no = (np.asarray(nodes[name], np.int64) for name in ("tree_no", "node_no"))
-        order = np.lexsort((node_no, tree_no))
-        tree_no, node_no = tree_no[order], node_no[order]
+        order = np.lexsort((np.asarray(nodes["node_no"]), np.asarray(nodes["tree_no"])))
         self.nodes = {name: np.asarray(nodes[name])[order] for name in NODE_TYPES}
-
         position = {None: -1} | {name: index for index, name in enumerate(self.features)}
-        self._feature = np.array([position[name] for name in self.nodes["feature"]], np.intp)
-        is_leaf = self._feature < 0
-        address = (tree_no << 32) + node_no
-        self._roots = np.flatnonzero(node_no == 1)
-        self._depth = int(node_no.max(initial=1)).bit_length() - 1
-        self._output = self.nodes["node_value"].astype(float)
-        # A leaf is its own right child and nothing lies below its threshold, so a walk that reaches it stays there.
-        self._right = np.where(is_leaf, np.arange(len(address)), np.searchsorted(address, address + node_no + 1))
-        self._threshold = np.where(is_leaf, -np.inf, self._output)
-        self._column = np.where(is_leaf, 0, self._feature + len(self.features) * self.nodes["missing_left"].astype(int))
-
-    @property
-    def tree_numbers(self) -> np.ndarray:
-        return self.nodes["tree_no"][self._roots]
-
-    def leaf_outputs(self, matrix: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """For each block of rows, the leaf value that every row reaches in every tree."""
-        block_rows = max(_BLOCK_CELLS // max(len(self._roots), 1), 1)
-        # Nodes that send missing values left read the second copy of the features, where those are minus infinity.
-        doubled = np.hstack([matrix, np.where(np.isnan(matrix), -np.inf, matrix)])
-        for start in range(0, len(matrix), block_rows):
-            block = doubled[start : start + block_rows]
-            row_start = np.arange(len(block))[:, None] * block.shape[1]
-            node = np.broadcast_to(self._roots, (len(block), len(self._roots)))
-            for _ in range(self._depth):
-                goes_left = block.take(row_start + self._column.take(node)) < self._threshold.take(node)
-                node = self._right.take(node) - goes_left
-            yield slice(start, start + len(block)), self._output.take(node)
+        self._column = np.array([position[name] for name in self.nodes["feature"]], np.intp)
+        self.tree_numbers, self._n_leaves = np.unique(self.nodes["tree_no"][self._column < 0], return_counts=True)
+        self._words_through_tree = np.cumsum(-(-self._n_leaves // _WORD_BITS))
+        self._indexes: list[_LeafIndex] = []
+
+    def __getstate__(self) -> dict:
+        """Tasks build the leaf indexes themselves, which is quicker than receiving them."""
+        return {**vars(self), "_indexes": []}
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """One prediction per row of a matrix whose columns are ``features``."""
         predictions = np.full(len(matrix), float(self.base_score))
-        for rows, outputs in self.leaf_outputs(matrix):
+        for rows, outputs in self._word_outputs(matrix):
             predictions[rows] += outputs.sum(axis=1)
         return predictions
 
+    def staged_predictions(self, matrix: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """For each block of rows, the prediction after every tree."""
+        for rows, outputs in self._word_outputs(matrix):
+            yield rows, self.base_score + outputs.cumsum(axis=1)[:, self._words_through_tree - 1]
+
     def forecast(
         self,
         matrix: np.ndarray,
@@ -97,3 +121,38 @@ class TreeEnsemble:
                     state[:, column] = schedule[name][:, step]
             path[:, step] = self.predict(state)
         return path
+
+    def _word_outputs(self, matrix: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        if len(self.tree_numbers) == 0:
+            return
+        self._indexes = self._indexes or self._index_leaves()
+        for start in range(0, len(matrix), _BLOCK_ROWS):
+            rows = slice(start, start + _BLOCK_ROWS)
+            yield rows, np.hstack([index.outputs(matrix[rows]) for index in self._indexes])
+
+    def _index_leaves(self) -> list[_LeafIndex]:
+        leaves = np.flatnonzero(self._column < 0)
+        padding = self._words_through_tree * _WORD_BITS - self._n_leaves.cumsum()
+        part, slot = np.divmod(np.arange(len(leaves)) + padding.repeat(self._n_leaves), _WORD_BITS * _WORDS_PER_INDEX)
+        boxes, values = self._boxes(), self.nodes["node_value"]
+        return [
+            _LeafIndex(_Boxes(*(side[leaves[own]] for side in boxes)), slot[own], values[leaves[own]])
+            for own in (part == number for number in range(part[-1] + 1))
+        ]
+
+    def _boxes(self) -> _Boxes:
+        """Every node's box: that of its parent, narrowed by the parent's split."""
+        node_no = self.nodes["node_no"].astype(np.int64)
+        tree = self.nodes["tree_no"].astype(np.int64) << 32
+        shape = len(node_no), len(self.features)
+        boxes = _Boxes(np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape, bool))
+        for level in range(int(node_no.max()).bit_length() - 1):
+            parent = np.flatnonzero((node_no >> level == 1) & (self._column >= 0))
+            left = np.searchsorted(tree + node_no, tree[parent] + 2 * node_no[parent])
+            right, column, threshold = left + 1, self._column[parent], self.nodes["node_value"][parent]
+            for side in boxes:
+                side[left] = side[right] = side[parent]
+            boxes.high[left, column] = np.minimum(boxes.high[left, column], threshold)
+            boxes.low[right, column] = np.maximum(boxes.low[right, column], threshold)
+            boxes.allows_missing[np.where(self.nodes["missing_left"][parent], right, left), column] = False
+        return boxes

@@ -75,9 +75,9 @@ def error_curve(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squared_error, n_rows = np.zeros(len(model.tree_numbers)), 0
         for batch in batches:
-            remainder = batch["label"].to_numpy() - model.base_score
-            for block, outputs in model.leaf_outputs(to_matrix(batch["features"], len(model.features))):
-                squared_error += np.square(outputs.cumsum(axis=1) - remainder[block, None]).sum(axis=0)
+            labels = batch["label"].to_numpy()
+            for block, predictions in model.staged_predictions(to_matrix(batch["features"], len(model.features))):
+                squared_error += np.square(predictions - labels[block, None]).sum(axis=0)
             n_rows += len(batch)
         if n_rows:
             steps = pa.array(model.tree_numbers, pa.int32())

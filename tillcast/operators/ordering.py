@@ -11,11 +11,14 @@ from __future__ import annotations
 import json
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillcast.functions.values import flag
 from tillcast.session import shuffle_partitions
 
 PIECES_PER_TASK = 4
@@ -24,6 +27,7 @@ SAMPLES_PER_PIECE = 128
 MIN_PIECE_ROWS_SETTING = "spark.tillcast.minPieceRows"
 MIN_PIECE_ROWS = 10_000
 
+_KEY = "_key"
 _PIECE = "_piece"
 _BORROWED = "_borrowed"
 
@@ -47,8 +51,9 @@ def last_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count
 class Ordering:
     """The order of ``rows`` within ``group``: by ``order`` with nulls last, then by the unique ``identity``.
 
-    ``reach`` is how many rows back a window may look. Planning reads the key columns of ``rows`` up to three times,
-    so they should come straight from a stored table. The methods take any table with the same keys as ``rows``.
+    ``reach`` is how many rows back a window may look, and ``numbered`` whether positions will be asked for. Planning
+    reads the key columns of ``rows`` up to three times, so they should come straight from a stored table. The methods
+    take any table with the same keys as ``rows``.
     """
 
     def __init__(
@@ -66,19 +71,22 @@ class Ordering:
         self._keys = rows.select(*group, *self._sort)
         self._group_key = F.struct(*group) if group else F.lit(0)
         nulls_last = [part for name in order for part in (F.isnull(name).alias(f"{name}_is_null"), name)]
-        self._key = F.struct(self._group_key.alias("group"), *nulls_last, *identity)
-        self._key_type = self._keys.select(self._key).schema[0].dataType
+        key = F.struct(self._group_key.alias("group"), *nulls_last, *identity)
+        self._key_type = self._keys.select(key).schema.toNullable()[0].dataType
+        self._key = key.cast(self._key_type)
 
         self.n_rows = self._keys.count()
         self._cuts = self._choose_cuts(identity)
-        self._cut_keys = self._constant([cut.key for cut in self._cuts])
-        self._is_cut_up = F.xxhash64(self._group_key).isin(*{cut.group_hash for cut in self._cuts})
-        self._piece = F.when(self._is_cut_up, _count_below(self._cut_keys, len(self._cuts), self._key)).otherwise(0)
+        self._is_cut_up = F.xxhash64(self._group_key).isin(sorted({cut.group_hash for cut in self._cuts}))
         self._rows_through_cut = self._count_rows_through_cuts() if numbered else None
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 0."""
-        return self._in_pieces(rows).withColumn(name, self._position(borrowed=0)).drop(_PIECE)
+        pieces = self._with_piece(rows)
+        if self._cuts and not self._group:
+            # The pieces of a single order are few and equally large, so dealing them out in turn beats hashing.
+            pieces = pieces.repartitionById(min(len(self._cuts) + 1, shuffle_partitions(rows.sparkSession)), _PIECE)
+        return pieces.withColumn(name, self._position(borrowed=0)).drop(_PIECE)
 
     def look_back(
         self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], position: str | None = None
@@ -87,7 +95,7 @@ class Ordering:
 
         Each piece borrows the last ``reach`` rows of the piece before it while the windows are computed.
         """
-        pieces = rows.withColumns({_PIECE: self._piece, _BORROWED: F.lit(False)})
+        pieces = self._with_piece(rows).withColumn(_BORROWED, F.lit(False))
         if self._cuts and self._reach:
             tails = last_rows(pieces.where(self._is_cut_up), [*self._group, _PIECE], self._sort, self._reach)
             lent = tails.drop("recency").withColumns({_PIECE: F.col(_PIECE) + 1, _BORROWED: F.lit(True)})
@@ -98,16 +106,17 @@ class Ordering:
         return pieces.withColumns(added).where(~F.col(_BORROWED)).drop(_PIECE, _BORROWED)
 
     def block(self, starts: Sequence[int]) -> Column:
-        """For an order without groups: how many of the positions ``starts`` lie at or before a row's own.
+        """For an order without groups: how many of the few positions ``starts`` lie at or before a row's own.
 
         Only the pieces that hold those positions are sorted, so the table itself is not shuffled.
         """
-        ends = sorted(start - 1 for start in starts if start > 0)
-        pieces = {bisect_right(self._rows_through_cut, end) for end in ends}
-        numbered = self.number(self._keys.where(self._piece.isin(*pieces)), "position")
-        key_at = dict(numbered.where(F.col("position").isin(*ends)).select("position", F.to_json(self._key)).collect())
-        end_keys = self._constant([key_at[end] for end in ends])
-        return _count_below(end_keys, len(ends), self._key) + (len(starts) - len(ends))
+        starts = [start for start in starts if start < self.n_rows]
+        if not starts:
+            return F.lit(0)
+        pieces = {bisect_right(self._rows_through_cut, start) for start in starts}
+        numbered = self.number(self._keys.where(reduce(or_, map(self._lies_in, pieces))), "position")
+        key_at = dict(numbered.where(F.col("position").isin(starts)).select("position", F.to_json(self._key)).collect())
+        return sum(flag(self._key >= self._constants([key_at[start]])[0]) for start in starts)
 
     def _choose_cuts(self, identity: Sequence[str]) -> list[Row]:
         """The keys that end a piece, in order.
@@ -120,9 +129,8 @@ class Ordering:
             return []
         per_piece = max(min(SAMPLES_PER_PIECE, size), self._reach)
         sample = self._keys.where(F.pmod(F.xxhash64(*identity), F.lit(max(size // per_piece, 1))) == 0)
-        keyed = sample.select(self._key.alias("key"))
         rank = F.row_number().over(Window.partitionBy("key.group").orderBy("key"))
-        cuts = keyed.withColumn("rank", rank).where(F.col("rank") % per_piece == 0)
+        cuts = sample.select(self._key.alias("key")).withColumn("rank", rank).where(F.col("rank") % per_piece == 0)
         return (
             cuts.select(F.inline(F.sort_array(F.collect_list(F.struct("key", "rank")))))
             .select(
@@ -137,20 +145,34 @@ class Ordering:
         """For each cut, the number of its group's rows up to and including it."""
         if not self._cuts:
             return []
-        pieces = self._keys.where(self._is_cut_up).withColumn(_PIECE, self._piece)
-        closing_cut = F.when(self._in_group_of_cut(F.col(_PIECE)), F.col(_PIECE))
-        sizes = dict(pieces.groupBy(closing_cut).count().collect())
+        closing_cut = F.when(self._in_group_of_cut(F.col(_PIECE)), F.col(_PIECE)).alias("cut")
+        sizes = dict(self._with_piece(self._keys.where(self._is_cut_up)).groupBy(closing_cut).count().collect())
         totals: list[int] = []
         for index, cut in enumerate(self._cuts):
             totals.append(sizes[index] + (0 if cut.is_first else totals[-1]))
         return totals
 
-    def _in_pieces(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their piece. Pieces of a single order are dealt to tasks in turn, which hashing does unevenly."""
-        pieces = rows.withColumn(_PIECE, self._piece)
-        if self._group or not self._cuts:
-            return pieces
-        return pieces.repartitionById(min(len(self._cuts) + 1, shuffle_partitions(rows.sparkSession)), _PIECE)
+    def _with_piece(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts below a row's key; 0 in a group that is not cut up.
+
+        This is a binary search with one projection per step, because a loop expression is not compiled and costs
+        several times as much. Do not filter on the result: Spark would inline every step into the next one.
+        """
+        keys = [cut.key for cut in self._cuts]
+        piece = F.col(_PIECE)
+        rows = rows.withColumns({_KEY: F.when(self._is_cut_up, self._key), _PIECE: F.lit(0)})
+        for stride in (1 << bit for bit in reversed(range(len(keys).bit_length()))):
+            midpoints = self._constants(keys[stride - 1 :: 2 * stride])
+            rows = rows.withColumn(_PIECE, 2 * piece + flag(F.get(midpoints, piece) < F.col(_KEY)))
+        return rows.drop(_KEY)
+
+    def _lies_in(self, piece: int) -> Column:
+        def is_after(index: int) -> Column:
+            if 0 <= index < len(self._cuts):
+                return self._key > self._constants([self._cuts[index].key])[0]
+            return F.lit(index < 0)
+
+        return is_after(piece - 1) & ~is_after(piece)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._group, _PIECE).orderBy(*map(F.asc_nulls_last, self._sort))
@@ -162,17 +184,8 @@ class Ordering:
         return offset + F.row_number().over(self._window()) - 1
 
     def _in_group_of_cut(self, index: Column) -> Column:
-        return F.get(self._cut_keys, index)["group"].eqNullSafe(self._group_key)
+        return F.get(self._constants([cut.key for cut in self._cuts]), index)["group"].eqNullSafe(self._group_key)
 
-    def _constant(self, keys: Sequence[str]) -> Column:
+    def _constants(self, keys: Sequence[str]) -> Column:
+        """Keys given as JSON, as an array that Spark folds into a literal."""
         return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self._key_type))
-
-
-def _count_below(sorted_keys: Column, length: int, key: Column) -> Column:
-    """How many entries of a sorted array are smaller than ``key``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(max(length.bit_length(), 1)))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda found, stride: F.when(F.get(sorted_keys, found + stride - 1) < key, found + stride).otherwise(found),
-    )

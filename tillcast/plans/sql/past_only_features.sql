@@ -1,10 +1,9 @@
 SELECT sale_id, sale_date,
        CASE WHEN sales_rep IS NOT NULL THEN avg(sales_amount) OVER (
-           PARTITION BY sales_rep ORDER BY sale_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
+           PARTITION BY sales_rep ORDER BY sale_date ROWS UNBOUNDED PRECEDING EXCLUDE GROUP
        ) END AS rep_past_mean,
        CASE WHEN product_category IS NOT NULL THEN avg(sales_amount) OVER (
-           PARTITION BY product_category ORDER BY sale_date
-           RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
+           PARTITION BY product_category ORDER BY sale_date ROWS UNBOUNDED PRECEDING EXCLUDE GROUP
        ) END AS category_past_mean,
        CASE WHEN product_id IS NOT NULL THEN avg(sales_amount) OVER earlier END AS past_mean_7,
        CASE WHEN product_id IS NOT NULL THEN stddev_samp(sales_amount) OVER earlier END AS past_std_7

@@ -59,15 +59,15 @@ def run_stream(stream: DataFrame, output: Output, write_batch: Callable[[DataFra
     writer = stream.writeStream.foreachBatch(commit_batch).trigger(**trigger)
     with _stream_defaults(output.spark):
         query = writer.start(checkpointLocation=f"{output.root}/_checkpoint")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query started in the block copies, unless the session has its own.
+    """Settings that hold while a stream runs, unless the session has its own.
 
     Nothing is dropped for lateness, so de-duplication state never expires and is kept off the heap. And listing the
     files of a batch would otherwise take one task per file.
