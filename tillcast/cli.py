@@ -112,9 +112,12 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     shown = None if default is None else f"default: {default}"
     if hasattr(default, "_fields"):
         command.add_argument(option, type=_overriding(default), default=default, metavar="NAME=VALUE,...", help=shown)
+        return
+    kind = get_args(hint)[0] if default is None else hint
+    if get_origin(kind) is Sequence:
+        command.add_argument(option, type=get_args(kind)[0], nargs="+", default=default, help=shown)
     else:
-        count = "+" if get_origin(hint) is Sequence else None
-        command.add_argument(option, type=(get_args(hint) or [hint])[0], nargs=count, default=default, help=shown)
+        command.add_argument(option, type=kind, default=default, help=shown)
 
 
 def _overriding(defaults: Any) -> Callable[[str], Any]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import TillcastError
 from tillcast.functions.values import all_present
 from tillcast.operators.ordering import Ordering, last_rows
-from tillcast.schema import LAGGED_COLUMNS, MEAN_ENCODED_COLUMNS, MEASURES, SALE_KEY, TARGET
+from tillcast.schema import LAGGED_COLUMNS, MEAN_ENCODED_COLUMNS, MEASURES, SALE_KEY, TARGET, require_columns
 
 # How many sales back the lag features look, and how many sales the rolling statistics cover.
 LAGS = (1, 7, 30, 90)
@@ -96,6 +96,7 @@ def with_history(
     """Add the lag and rolling features, and optionally the position in the series."""
     if not history.names and not position:
         return sales
+    require_columns(sales, [*identity, "product_id", "sale_date", *LAGGED_COLUMNS], "the sales table")
     return over_series(sales, history.columns, history.reach, identity, position)
 
 

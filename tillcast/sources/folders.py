@@ -23,7 +23,7 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(located, False).close()
 
 
-def folders_holding(spark: SparkSession, root: str, name: str) -> list[str]:
-    """The sorted names of the folders directly under ``root`` that hold an entry called ``name``."""
-    file_system, pattern = hadoop_path(spark, f"{root}/*/{name}")
-    return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or [])
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    file_system, located = hadoop_path(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(located) or [])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.errors import TillcastError
-from tillcast.sources.folders import exists, folders_holding, touch
+from tillcast.sources.folders import exists, matching, touch
 from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.tables import write_table
 
@@ -28,7 +28,8 @@ class Output:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
-        self.commits = [f"{self.root}/{name}" for name in folders_holding(spark, self.root, COMMIT_MARKER)]
+        markers = matching(spark, f"{self.root}/*/{COMMIT_MARKER}")
+        self.commits = [f"{self.root}/{marker.split('/')[-2]}" for marker in markers]
 
     @property
     def last_number(self) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillcast.functions.calendar import parse_sale_date
 from tillcast.functions.values import finite
 from tillcast.schema import REQUIRED_COLUMNS, SALE_FIELDS, SALE_KEY, require_columns
+from tillcast.sources.folders import matching
 
 DELIVERY_KEY = ("delivery_id", "received_at", "sale_id")
 
@@ -30,7 +31,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet to a path that does not exist yet, and return them as read back."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if partition_by and not matching(rows.sparkSession, f"{path}/*=*"):
+        # Without rows there is no partition, and so no file from which a later reader could take the schema.
+        stored.write.parquet(path, mode="append")
+    return stored
 
 
 def write_json(records: DataFrame, path: str) -> DataFrame:

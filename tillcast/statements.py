@@ -17,3 +17,8 @@ def statement(name: str) -> str:
     """The named statement with everything that it refers to filled in."""
     text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", text)
+
+
+def has_statement(name: str) -> bool:
+    """Whether SQL states the named job. It cannot for trained models, recursive forecasts and estimates."""
+    return name in _FILES
