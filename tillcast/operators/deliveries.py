@@ -28,17 +28,17 @@ def versioned(sales: DataFrame) -> DataFrame:
 class Changes:
     """The deliveries in ``feed`` that add a sale to ``stored`` or are later than the version it holds.
 
-    ``table`` has the columns that both share, and the stored row as the struct ``replaced``, null for a new sale.
+    ``table`` has the columns of the feed, and the stored row as the struct ``replaced``, null for a new sale.
     """
 
     def __init__(self, stored: DataFrame, feed: DataFrame):
-        stored = versioned(stored)
-        fed = set(feed.columns)
-        self._columns = [name for name in stored.columns if name in fed]
+        self._columns = feed.columns
         feed = feed.withColumns({name: F.col(name).cast(kind) for name, kind in VERSION.items()})
-        latest = last_rows(feed.select(*self._columns), SALE_KEY, list(VERSION)).drop("recency")
-        # The semi join lets Spark filter the stored sales in place when the feed is small, instead of shuffling them.
-        held = stored.join(feed.select(*SALE_KEY), list(SALE_KEY), "left_semi")
+        latest = last_rows(feed, SALE_KEY, list(VERSION)).drop("recency")
+        # The id range skips stored files of older sales, and the semi join filters the rest in place if the feed is small.
+        id_range = feed.agg(F.min("sale_id"), F.max("sale_id")).first()
+        in_range = versioned(stored).where(F.col("sale_id").between(*id_range))
+        held = in_range.join(feed.select(*SALE_KEY), list(SALE_KEY), "left_semi")
         paired = latest.join(held.select(*SALE_KEY, F.struct("*").alias("replaced")), list(SALE_KEY), "left")
         held_version = F.struct(*(F.col("replaced")[name].alias(name) for name in VERSION))
         self.table = stage(paired.where(F.struct(*VERSION) > held_version))

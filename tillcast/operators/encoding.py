@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.errors import TillcastError
-from tillcast.functions.values import flag
+from tillcast.functions.values import flag, named
 from tillcast.operators.joins import Lookup, size_in_bytes
 from tillcast.operators.medians import Median, exact_medians
 from tillcast.schema import DUMMY_COLUMNS, MEAN_ENCODED_COLUMNS, SALE_KEY, TARGET
 from tillcast.session import concurrently
+from tillcast.sources.scratch import stage_and_measure
 from tillcast.sources.tables import small_table, write_table
 
 # Each flag marks the sales that lie strictly above the median of a column.
@@ -95,23 +96,41 @@ class Levels:
         return F.array_except(F.array(*names), F.array(F.lit(None).cast("string")))
 
 
-def fit_means(sales: DataFrame) -> Lookup:
-    """The plain mean amount of every rep and category. It grows with the data, so it stays a table."""
-    amounts = by_level(sales, MEAN_ENCODED_COLUMNS, [TARGET]).groupBy(*LEVEL_KEY)
-    return Lookup.of(amounts.agg(F.avg(TARGET).alias("value"), F.count(TARGET).alias("n_rows")), LEVEL_KEY)
+@dataclass(frozen=True)
+class Means:
+    """The plain mean amount of every rep and category. It grows with the data, so it stays a table.
 
+    Its size is measured per column, so that few categories are broadcast even when the reps are too many.
+    """
 
-def with_means(
-    rows: DataFrame, means: Lookup, identity: Sequence[str] = SALE_KEY, keyed_like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``<column>_encoded``, and ``<column>_seen``, which is true for a fitted level and otherwise null."""
-    keyed_like = rows if keyed_like is None else keyed_like
-    for feature, column in MEAN_FEATURES.items():
-        fitted = means.table.where(F.col("column_name") == column).select(
-            F.col("level").alias(column), F.col("value").alias(feature), F.lit(True).alias(f"{column}_seen")
-        )
-        rows = Lookup(fitted, [column], means.n_bytes).attach(rows, identity, keyed_like=keyed_like)
-    return rows
+    table: DataFrame
+    n_bytes: Mapping[str, int]
+
+    @classmethod
+    def fit(cls, sales: DataFrame) -> Means:
+        amounts = by_level(sales, MEAN_ENCODED_COLUMNS, [TARGET]).groupBy(*LEVEL_KEY)
+        means = amounts.agg(F.avg(TARGET).alias("value"), F.count(TARGET).alias("n_rows"))
+        return cls(*stage_and_measure(means, **cls._sizes(means)))
+
+    @classmethod
+    def of_stored(cls, table: DataFrame) -> Means:
+        return cls(table, table.agg(*named(cls._sizes(table))).first().asDict())
+
+    @staticmethod
+    def _sizes(table: DataFrame) -> dict[str, Column]:
+        return {column: size_in_bytes(table, F.col("column_name") == column) for column in MEAN_ENCODED_COLUMNS}
+
+    def attach(
+        self, rows: DataFrame, identity: Sequence[str] = SALE_KEY, keyed_like: DataFrame | None = None
+    ) -> DataFrame:
+        """Add ``<column>_encoded``, and ``<column>_seen``, which is true for a fitted level and otherwise null."""
+        keyed_like = rows if keyed_like is None else keyed_like
+        for feature, column in MEAN_FEATURES.items():
+            fitted = self.table.where(F.col("column_name") == column).select(
+                F.col("level").alias(column), F.col("value").alias(feature), F.lit(True).alias(f"{column}_seen")
+            )
+            rows = Lookup(fitted, [column], self.n_bytes[column]).attach(rows, identity, keyed_like=keyed_like)
+        return rows
 
 
 def fit_past_means(sales: DataFrame, column: str, name: str) -> Lookup:
@@ -138,25 +157,24 @@ class Encodings:
     """Everything fitted on the sales. It is saved with a model so that later sales are encoded the same way."""
 
     levels: Levels
-    means: Lookup
+    means: Means
     medians: Mapping[str, Median]
 
     @classmethod
     def fit(cls, sales: DataFrame) -> Encodings:
-        jobs = (lambda: Levels.fit(sales), lambda: fit_means(sales), lambda: fit_medians(sales))
+        jobs = (lambda: Levels.fit(sales), lambda: Means.fit(sales), lambda: fit_medians(sales))
         return cls(*concurrently(sales.sparkSession, *jobs))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Encodings:
         stored = spark.read.schema(LOOKUP_SCHEMA).parquet(path)
-        means = stored.where("kind = 'mean'").drop("kind")
-        levels, size, medians = concurrently(
+        levels, means, medians = concurrently(
             spark,
             lambda: Levels.gather(stored.where("kind = 'dummy'")),
-            means.select(size_in_bytes(means)).first,
+            lambda: Means.of_stored(stored.where("kind = 'mean'").drop("kind")),
             stored.where("kind = 'median'").select("column_name", "value", "n_rows").collect,
         )
-        return cls(levels, Lookup(means, LEVEL_KEY, size.n_bytes), {row.column_name: Median(*row) for row in medians})
+        return cls(levels, means, {row.column_name: Median(*row) for row in medians})
 
     def save(self, path: str) -> DataFrame:
         """Write one row per dummy level, mean and median, and return the table as read back."""
@@ -174,7 +192,7 @@ class Encodings:
         is_seen |= {column: F.col(column).isin(list(levels)) for column, levels in self.levels.counts.items()}
         unseen = [F.when(F.col(column).isNotNull() & ~is_seen[column], column) for column in sorted(is_seen)]
         return (
-            with_means(rows, self.means, identity, keyed_like)
+            self.means.attach(rows, identity, keyed_like)
             .withColumns({**median_flag_columns(self.medians), "unseen": F.array_compact(F.array(*unseen))})
             .drop(*(f"{column}_seen" for column in MEAN_ENCODED_COLUMNS))
         )

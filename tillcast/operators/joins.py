@@ -5,26 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tillcast.operators.ordering import SAMPLES_PER_PIECE, piece_size
-from tillcast.sources.scratch import stage
+from tillcast.sources.scratch import stage, stage_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.tillcast.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def size_in_bytes(table: DataFrame) -> Column:
-    """An aggregate that estimates how much memory the rows of ``table`` take."""
+def size_in_bytes(table: DataFrame, among: Column | None = None) -> Column:
+    """An aggregate that estimates how much memory the rows of ``table`` take, or those that meet ``among``."""
     row_bytes = F.lit(8 * (len(table.columns) + 2)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType | StructType):
             row_bytes += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return F.coalesce(F.sum(row_bytes), F.lit(0)).alias("n_bytes")
+    return F.coalesce(F.sum(row_bytes if among is None else F.when(among, row_bytes)), F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -38,9 +38,8 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Stage ``table`` and measure it in the same pass."""
-        measured = Observation()
-        staged = stage(table.observe(measured, size_in_bytes(table)))
-        return cls(staged, keys, measured.get["n_bytes"])
+        staged, measured = stage_and_measure(table, n_bytes=size_in_bytes(table))
+        return cls(staged, keys, **measured)
 
     def attach(
         self, rows: DataFrame, identity: Sequence[str], how: str = "left", keyed_like: DataFrame | None = None

@@ -42,7 +42,7 @@ def piece_size(rows: DataFrame, n_rows: int) -> int:
 def last_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
     """Each group's last ``count`` rows, with ``recency`` 1 on the very last. Nulls sort last.
 
-    Spark applies the limit in every map task before the shuffle, so a large group is never gathered.
+    Spark applies a limit of up to 1,000 in every map task before the shuffle, so a large group is never gathered.
     """
     last_first = Window.partitionBy(*group).orderBy(*map(F.desc_nulls_first, order))
     return rows.withColumn("recency", F.row_number().over(last_first)).where(F.col("recency") <= count)
@@ -52,8 +52,8 @@ class Ordering:
     """The order of ``rows`` within ``group``: by ``order`` with nulls last, then by the unique ``identity``.
 
     ``reach`` is how many rows back a window may look, and ``numbered`` whether positions will be asked for. Planning
-    reads the key columns of ``rows`` up to three times, so they should come straight from a stored table. The methods
-    take any table with the same keys as ``rows``.
+    counts ``rows`` unless ``n_rows`` is given and reads their key columns up to twice, so they should come straight from
+    a stored table. The methods take any table with the same keys as ``rows``.
     """
 
     def __init__(
@@ -64,6 +64,7 @@ class Ordering:
         group: Sequence[str] = (),
         reach: int = 0,
         numbered: bool = True,
+        n_rows: int | None = None,
     ):
         self._group = list(group)
         self._sort = [*order, *identity]
@@ -75,7 +76,7 @@ class Ordering:
         self._key_type = self._keys.select(key).schema.toNullable()[0].dataType
         self._key = key.cast(self._key_type)
 
-        self.n_rows = self._keys.count()
+        self.n_rows = self._keys.count() if n_rows is None else n_rows
         self._cuts = self._choose_cuts(identity)
         self._is_cut_up = F.xxhash64(self._group_key).isin(sorted({cut.group_hash for cut in self._cuts}))
         self._rows_through_cut = self._count_rows_through_cuts() if numbered else None
@@ -121,18 +122,23 @@ class Ordering:
     def _choose_cuts(self, identity: Sequence[str]) -> list[Row]:
         """The keys that end a piece, in order.
 
-        Every ``per_piece``-th sampled row of a group is a cut, so a piece that ends in one has at least ``reach`` rows
-        to lend. The sample holds about ``per_piece`` rows for each of at most ``MAX_PIECES`` pieces.
+        Only a group that would fill a task by itself is cut, at every ``per_piece``-th of its sampled rows. So a piece
+        that ends in a cut has at least ``reach`` rows to lend, and the sample holds about ``per_piece`` rows for each
+        of at most ``MAX_PIECES`` pieces.
         """
         size = piece_size(self._keys, self.n_rows)
         if self.n_rows <= size:
             return []
         per_piece = max(min(SAMPLES_PER_PIECE, size), self._reach)
-        sample = self._keys.where(F.pmod(F.xxhash64(*identity), F.lit(max(size // per_piece, 1))) == 0)
-        rank = F.row_number().over(Window.partitionBy("key.group").orderBy("key"))
-        cuts = sample.select(self._key.alias("key")).withColumn("rank", rank).where(F.col("rank") % per_piece == 0)
+        stride = max(size // per_piece, 1)
+        sample = self._keys.where(F.pmod(F.xxhash64(*identity), F.lit(stride)) == 0).select(self._key.alias("key"))
+        in_order = Window.partitionBy("key.group").orderBy("key")
+        n_sampled = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        even_share = self.n_rows / shuffle_partitions(sample.sparkSession)
         return (
-            cuts.select(F.inline(F.sort_array(F.collect_list(F.struct("key", "rank")))))
+            sample.withColumns({"rank": F.row_number().over(in_order), "is_large": n_sampled * stride > even_share})
+            .where(F.col("is_large") & (F.col("rank") % per_piece == 0))
+            .select(F.inline(F.sort_array(F.collect_list(F.struct("key", "rank")))))
             .select(
                 F.to_json("key").alias("key"),
                 F.xxhash64("key.group").alias("group_hash"),

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import TillcastError
+from tillcast.functions.values import flag
 from tillcast.operators.ordering import Ordering
 from tillcast.operators.series import complete_sales
 from tillcast.schema import SALE_KEY, TIME_ORDER
-from tillcast.sources.scratch import stage
+from tillcast.sources.scratch import stage_and_measure
 
 TEST_SHARE = 0.2
 DEFAULT_FOLDS = 5
@@ -55,12 +58,12 @@ def fold_starts(n_rows: int, n_folds: int) -> range:
 
 
 class Timeline:
-    """Sales staged once and put in time order: by date, product and identity."""
+    """Dated sales, staged once and put in time order: by date, product and identity."""
 
     def __init__(self, rows: DataFrame, identity: Sequence[str] = SALE_KEY):
-        self.rows = stage(rows)
-        self._ordering = Ordering(self.rows, TIME_ORDER, identity)
-        self.n_rows = self._ordering.n_rows
+        self.rows, measured = stage_and_measure(rows, n_rows=F.count("*"))
+        self.n_rows = measured["n_rows"]
+        self._identity = identity
 
     @classmethod
     def of_complete_sales(cls, sales: DataFrame, columns: Sequence[str] = ()) -> Timeline:
@@ -69,11 +72,30 @@ class Timeline:
 
     def numbered(self) -> DataFrame:
         """The rows with their ``position`` from 0."""
-        return self._ordering.number(self.rows, "position")
+        return Ordering(self.rows, TIME_ORDER, self._identity, n_rows=self.n_rows).number(self.rows, "position")
 
     def in_blocks(self, starts: Sequence[int]) -> DataFrame:
-        """The rows with ``block``: 0 before the first of the positions ``starts``, then 1, 2 and so on."""
-        return self.rows.withColumn("block", self._ordering.block(starts))
+        """The rows with ``block``: 0 before the first of the positions ``starts``, then 1, 2 and so on.
+
+        The number of rows per day, a list that the calendar bounds, tells on which day each block starts. Only the
+        rows of those days need any finer order, and the table is not shuffled.
+        """
+        if not starts or not self.n_rows:
+            return self.rows.withColumn("block", F.lit(0))
+        day = F.unix_date("sale_date")
+        days, sizes = zip(*sorted(self.rows.groupBy(day).count().collect()), strict=True)
+        first_positions = list(accumulate(sizes, initial=0))
+        holders = [bisect_right(first_positions, start) - 1 for start in starts]
+        starts_among_holders = [
+            start - first_positions[holder] + sum(sizes[other] for other in set(holders) if other < holder)
+            for start, holder in zip(starts, holders, strict=True)
+        ]
+        holds_a_start = day.isin([days[holder] for holder in holders])
+        n_rows = sum(sizes[holder] for holder in set(holders))
+        within_day = Ordering(self.rows.where(holds_a_start), TIME_ORDER, self._identity, n_rows=n_rows)
+        by_day = sum(flag(day > days[holder]) for holder in holders)
+        block = F.when(holds_a_start, within_day.block(starts_among_holders)).otherwise(by_day)
+        return self.rows.withColumn("block", block)
 
     def split(self, test_share: float = TEST_SHARE) -> Split:
         """Earlier rows to train on and the last ``test_share`` to test on. The cut may fall inside a day."""

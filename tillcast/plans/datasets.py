@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import named
-from tillcast.operators.encoding import MEAN_FEATURES, Levels, fit_means, fit_medians, median_flag_columns, with_means
+from tillcast.operators.encoding import MEAN_FEATURES, Levels, Means, fit_medians, median_flag_columns
 from tillcast.operators.features import STANDARD_FEATURES
 from tillcast.operators.splits import DEFAULT_FOLDS, TEST_SHARE, Timeline, check_folds, fold_starts, split_position
 from tillcast.schema import LAGGED_COLUMNS, MEAN_ENCODED_COLUMNS
@@ -54,8 +54,8 @@ def expanding_folds(spark: SparkSession, data_dir: str, n_folds: int = DEFAULT_F
 def train_only_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode both sides of the split with means and medians of the training side, so the holdout stays unseen."""
     split = Timeline.of_complete_sales(read_sales(spark, data_dir), [*MEAN_ENCODED_COLUMNS, *LAGGED_COLUMNS]).split()
-    means, medians = concurrently(spark, lambda: fit_means(split.train), lambda: fit_medians(split.train))
-    return with_means(split.rows, means).select("sale_id", "side", *MEAN_FEATURES, *named(median_flag_columns(medians)))
+    means, medians = concurrently(spark, lambda: Means.fit(split.train), lambda: fit_medians(split.train))
+    return means.attach(split.rows).select("sale_id", "side", *MEAN_FEATURES, *named(median_flag_columns(medians)))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

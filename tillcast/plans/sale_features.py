@@ -13,11 +13,10 @@ from tillcast.operators.encoding import (
     MEDIAN_FLAGS,
     Encodings,
     Levels,
-    fit_means,
+    Means,
     fit_medians,
     fit_past_means,
     median_flag_columns,
-    with_means,
 )
 from tillcast.operators.features import with_time_index
 from tillcast.operators.series import LAGS, LAGS_ONLY, ROLLING_ROWS, History, over_series, with_history
@@ -89,7 +88,7 @@ def one_hot_encoding(spark: SparkSession, data_dir: str, output: str | None = No
 def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each sale's rep and category as their mean sales amount."""
     sales = read_sales(spark, data_dir)
-    return with_means(sales, fit_means(sales)).select("sale_id", *MEAN_FEATURES)
+    return Means.fit(sales).attach(sales).select("sale_id", *MEAN_FEATURES)
 
 
 def fitted_lookups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

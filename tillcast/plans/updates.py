@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.deliveries import Changes, versioned
+from tillcast.operators.deliveries import VERSION, Changes, versioned
 from tillcast.operators.features import FeatureTable, build_features, refresh_features
 from tillcast.operators.series import LAGS_ONLY, with_history
 from tillcast.schema import LAGGED_COLUMNS, SALE_COLUMNS, SALE_KEY
@@ -26,7 +26,7 @@ def sales_feed_merge(spark: SparkSession, data_dir: str, output: str | None = No
         with store.commit() as folder:
             table.write_whole(folder, versioned(read_sales(spark, data_dir)).withColumn("action", F.lit("kept")))
 
-    changes = Changes(table.read(), read_feed(spark, data_dir))
+    changes = Changes(table.read().select(*SALE_KEY, *VERSION, "action"), read_feed(spark, data_dir))
     action = F.when(F.col("replaced.action") != "inserted", "updated").otherwise("inserted")
     with store.commit() as folder:
         table.upsert(folder, changes.table.withColumn("action", action).drop("replaced"))
@@ -54,7 +54,7 @@ def feature_table_refresh(spark: SparkSession, data_dir: str, output: str | None
 def lag_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sales whose lags the feed adds or changes. Only the series that it touches are computed."""
     history = read_sales(spark, data_dir).select(*SALE_KEY, "product_id", "sale_date", *LAGGED_COLUMNS)
-    changes = Changes(history, read_feed(spark, data_dir))
+    changes = Changes(history, read_feed(spark, data_dir).select(*history.columns, *VERSION))
     touched = changes.touched_products().attach(history, SALE_KEY, "left_semi")
     before, after = concurrently(
         spark,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -35,19 +37,21 @@ def _is_data_line() -> Column:
     return (F.col("line_no") > 1) & (F.col("line") != "")
 
 
+def _field_named(name: Column) -> Column:
+    """The line's field under the first header of that name, or null."""
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+
 def parse_lines(lines: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
     """One row per non-empty data line, with the typed ``fields`` and the ``reason`` to reject it, if any."""
     split = lines.where(_is_data_line()).withColumn("fields", split_fields(F.col("line")))
-    raw = {
-        f"text_of_{name}": F.get("fields", F.array_position("header", header).cast("int") - 1)
-        for name, header, _ in fields
-    }
-    texts = split.withColumns(raw).withColumns({name: field_value(F.col(name)) for name in raw})
-    typed = texts.withColumns({name: _PARSERS[kind](F.col(f"text_of_{name}")) for name, _, kind in fields})
+    # Binding the fields one expression each would generate a method too long for the JVM to compile.
+    texts = F.transform(F.transform(F.lit([field.csv_header for field in fields]), _field_named), field_value)
+    text = {field.name: F.get("texts", index) for index, field in enumerate(fields)}
+    typed = split.withColumn("texts", texts).withColumns({name: _PARSERS[kind](text[name]) for name, _, kind in fields})
 
     def unreadable(*kinds: str) -> Column:
-        faults = [f"(text_of_{name} IS NOT NULL AND {name} IS NULL)" for name, _, kind in fields if kind in kinds]
-        return F.expr(" OR ".join(faults))
+        return reduce(or_, (text[name].isNotNull() & F.isnull(name) for name, _, kind in fields if kind in kinds))
 
     reason = (
         F.when(F.col("fields").isNull(), "broken_quoting")
@@ -112,14 +116,13 @@ def extra_fields(lines: DataFrame) -> list[SaleField]:
     loadable = with_extras.join(rejected_lines(with_extras), list(CSV_LINE_KEY), "left_anti")
     split = loadable.withColumn("fields", F.when(_is_data_line(), split_fields(F.col("line"))))
     cells = split.select("header", "fields", F.explode("extras").alias("name"))
-    field = F.get("fields", F.array_position("header", F.col("name")).cast("int") - 1)
     value = F.col("value")
     narrowest = (
         F.when(F.count(parse_integer(value)) == F.count(value), "bigint")
         .when(F.count(parse_decimal(value)) == F.count(value), "double")
         .otherwise("string")
     )
-    types = cells.withColumn("value", field_value(field)).groupBy("name").agg(narrowest)
+    types = cells.withColumn("value", field_value(_field_named(F.col("name")))).groupBy("name").agg(narrowest)
     found = types.orderBy("name").take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
         raise TillcastError(f"the files have over {MAX_EXTRA_COLUMNS} unknown columns; some may lack a header line")

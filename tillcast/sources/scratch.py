@@ -11,9 +11,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillcast.errors import TillcastError
+from tillcast.functions.values import named
 from tillcast.sources.folders import hadoop_path
 from tillcast.sources.tables import write_table
 
@@ -63,3 +64,9 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Stage ``rows`` and evaluate the named aggregates over them in the same pass."""
+    measured = Observation()
+    return stage(rows.observe(measured, *named(aggregates))), measured.get

@@ -30,7 +30,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet to a path that does not exist yet, and return them as read back."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    # Doubles seldom repeat, and trying a dictionary on them takes a third of the time of a wide write.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    rows.write.options(**plain).parquet(path, partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     if partition_by and not matching(rows.sparkSession, f"{path}/*=*"):
         # Without rows there is no partition, and so no file from which a later reader could take the schema.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import all_present
-from tillcast.operators.deliveries import Changes, versioned
+from tillcast.operators.deliveries import VERSION, Changes, versioned
 from tillcast.operators.encoding import LEVEL_KEY, by_level
 from tillcast.operators.series import FULL_HISTORY, latest_sales
 from tillcast.schema import LAGGED_COLUMNS, MEAN_ENCODED_COLUMNS, SALE_COLUMNS, SALE_KEY, TARGET
@@ -104,12 +104,12 @@ def _follow_feed(
     pace: Pace,
     first_sales: DataFrame,
     on_start: Callable[[str], None] = lambda folder: None,
-    on_changes: Callable[[str, Changes, DataFrame], None] = lambda folder, changes, before: None,
+    on_changes: Callable[[str, Changes, DataFrame], None] | None = None,
 ) -> KeyedTable:
     """Keep a table with the columns of ``first_sales`` current from the feed.
 
     ``on_start`` writes into the first commit. ``on_changes`` writes into each later one, given the batch's changes and
-    the sales as they were before them.
+    the sales as they were before them. Without it, only the versions of the stored sales are ever read.
     """
     spark = store.spark
     sales = KeyedTable(store, "sales", SALE_KEY)
@@ -119,6 +119,9 @@ def _follow_feed(
 
     def upsert(deliveries: DataFrame, folder: str) -> None:
         before = sales.read()
+        if on_changes is None:
+            sales.upsert(folder, Changes(before.select(*SALE_KEY, *VERSION), deliveries).added())
+            return
         changes = Changes(before, deliveries)
         concurrently(spark, lambda: sales.upsert(folder, changes.added()), lambda: on_changes(folder, changes, before))
 
