@@ -246,12 +246,16 @@ def _runs(chance: random.Random) -> tuple[list[dict], list[dict]]:
 
 
 def random_tree(chance: random.Random, features: list[str], depth: int, node_no: int = 1) -> list[dict]:
+    """The nodes of a tree. Some leaves are pruned splits, whose children are still listed."""
     node = {"node_no": node_no, "missing_left": chance.random() < 0.5}
     if depth == 0 or chance.random() < 0.1:
         return [{**node, "feature": None, "node_value": chance.randint(-400, 400) / 4, "gain": 0.0}]
     feature = chance.choice(features)
     node |= {"feature": feature, "node_value": chance.choice(THRESHOLDS[feature]), "gain": chance.randint(1, 99) / 2}
-    return [node, *(child for side in (0, 1) for child in random_tree(chance, features, depth - 1, 2 * node_no + side))]
+    if chance.random() < 0.05:
+        node |= {"feature": None, "node_value": chance.randint(-400, 400) / 4}
+    children = [random_tree(chance, features, depth - 1, 2 * node_no + side) for side in (0, 1)]
+    return [node, *children[0], *children[1]]
 
 
 def _models(chance: random.Random) -> tuple[list[dict], list[dict]]:

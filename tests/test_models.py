@@ -51,6 +51,13 @@ def test_ensemble_agrees_with_walking_each_tree(n_trees, depth):
     assert ensemble.predict(np.array([list(row.values()) for row in rows], float)).tolist() == list(map(walker.predict, rows))
 
 
+def test_nodes_below_a_leaf_are_never_reached():
+    nodes = [(0, 1, None, 7.0, False, 0.0), (0, 2, "a", 0.5, False, 1.0), (0, 3, None, 100.0, False, 0.0)]
+    nodes += [(0, 4, None, 200.0, False, 0.0), (0, 5, None, 300.0, False, 0.0)]
+    ensemble = TreeEnsemble(["a"], 1.0, dict(zip(NODE_TYPES, zip(*nodes, strict=True), strict=True)))
+    assert ensemble.predict(np.array([[0.0], [1.0], [np.nan]])).tolist() == [8, 8, 8]
+
+
 def test_small_fit_takes_the_best_split_of_an_exhaustive_search():
     matrix, labels = planted(200)
     stump = fit_small(matrix, labels, FEATURES, Boosting(1, 1, 1.0, 1.0, 1.0))

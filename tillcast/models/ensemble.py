@@ -66,6 +66,17 @@ class _LeafIndex:
         return self._output.take(np.bitwise_count(reached - 1) + np.arange(0, self._output.size, _WORD_BITS + 1))
 
 
+def _reachable(nodes: Mapping[str, Sequence]) -> dict[str, np.ndarray]:
+    """The nodes that a row can get to, by tree and number. A pruned tree may still list nodes below a leaf."""
+    columns = {name: np.asarray(nodes[name], object if name == "feature" else None) for name in NODE_TYPES}
+    node_no, tree = columns["node_no"].astype(np.int64), columns["tree_no"].astype(np.int64) << 32
+    is_split, is_reached = np.not_equal(columns["feature"], None), node_no == 1
+    for _ in range(int(node_no.max(initial=1)).bit_length() - 1):
+        is_reached |= np.isin(tree + node_no // 2, (tree + node_no)[is_reached & is_split])
+    kept = np.flatnonzero(is_reached)[np.argsort((tree + node_no)[is_reached])]
+    return {name: values[kept] for name, values in columns.items()}
+
+
 class TreeEnsemble:
     """Predicts ``base_score`` plus the leaf reached in each tree.
 
@@ -75,8 +86,7 @@ class TreeEnsemble:
     def __init__(self, features: Sequence[str], base_score: float, nodes: Mapping[str, Sequence]):
         self.features = list(features)
         self.base_score = base_score
-        order = np.lexsort((np.asarray(nodes["node_no"]), np.asarray(nodes["tree_no"])))
-        self.nodes = {name: np.asarray(nodes[name])[order] for name in NODE_TYPES}
+        self.nodes = _reachable(nodes)
         position = {None: -1} | {name: index for index, name in enumerate(self.features)}
         self._column = np.array([position[name] for name in self.nodes["feature"]], np.intp)
         self.tree_numbers, self._n_leaves = np.unique(self.nodes["tree_no"][self._column < 0], return_counts=True)
