@@ -24,7 +24,7 @@ def fit_small(matrix: np.ndarray, labels: np.ndarray, features: Sequence[str], s
     edges = [np.append(_split_points(column), np.inf) for column in matrix.T]
     upper_edge = np.concatenate(edges)
     owner = np.repeat(np.arange(len(edges)), [len(points) for points in edges])
-    bins = np.column_stack([np.searchsorted(points, column, "right") for points, column in zip(edges, matrix.T)])
+    bins = np.column_stack([np.searchsorted(points, matrix[:, at], "right") for at, points in enumerate(edges)])
     bins += np.searchsorted(owner, np.arange(len(edges)))
 
     random = np.random.default_rng(settings.random_state)
@@ -34,7 +34,7 @@ def fit_small(matrix: np.ndarray, labels: np.ndarray, features: Sequence[str], s
     for _ in range(settings.n_estimators):
         sampled = np.flatnonzero(random.random(len(labels)) < settings.subsample)
         offered = random.permutation(len(edges)) < max(int(settings.colsample_bytree * len(edges)), 1)
-        split, gain, value, leaf = _grow(bins, owner, residual, sampled, offered[owner], settings.max_depth)
+        split, gain, value, leaf = _grow(bins, owner, residual, sampled, offered, settings.max_depth)
         value *= settings.learning_rate
         residual -= value[leaf]
         trees.append((split, gain, value))
@@ -68,32 +68,37 @@ def _grow(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """One tree, level by level: split bin, gain and value by node number, and the node where each row ends.
 
-    A node without a useful split passes all rows to its left child, so every row ends on the last level.
+    A node without a useful split passes all rows to its left child, so all rows end on the same level.
     """
-    n_bins = len(owner)
-    split, gain, value = np.full(2 << depth, n_bins - 1), np.zeros(2 << depth), np.zeros(2 << depth)
-    sampled_bins, target = bins[sampled], residual[sampled]
-    target_per_bin = np.repeat(target, bins.shape[1])
-    node, every_row = np.ones(len(bins), np.intp), np.arange(len(bins))
+    n_bins, n_nodes = len(owner), 2 << depth
+    split, gain, value = np.full(n_nodes, n_bins - 1), np.zeros(n_nodes), np.zeros(n_nodes)
+    sampled_bins, target = bins.take(sampled, axis=0).compress(offered, axis=1), residual[sampled]
+    target_per_bin = target.repeat(sampled_bins.shape[1])
+    # Each offered feature's bins add up to the whole node, which the running sums shed again at the next feature.
+    features_before = (offered.cumsum() - offered)[owner].astype(float)
+    node, row_start = np.ones(len(bins), np.intp), np.arange(0, bins.size, bins.shape[1])
     for level in range(depth + 1):
-        width = 1 << level
-        on_level, slot = slice(width, 2 * width), node[sampled] - width
-        count, total = np.bincount(slot, None, width)[:, None], np.bincount(slot, target, width)[:, None]
-        value[on_level] = (total / (count + LEAF_PENALTY)).ravel()
-        if level == depth:
+        sampled_node = node[sampled]
+        count, total = np.bincount(sampled_node, None, n_nodes), np.bincount(sampled_node, target, n_nodes)
+        value += total / (count + LEAF_PENALTY)
+        can_split = count > 1
+        (open_nodes,) = can_split.nonzero()
+        if level == depth or len(open_nodes) == 0:
             break
-        cells = (slot[:, None] * n_bins + sampled_bins).ravel()
-        # Each feature's bins add up to the whole node, which the running sums shed again at every next feature.
-        left_count = np.bincount(cells, None, width * n_bins).reshape(width, -1).cumsum(1) - owner * count
-        left_total = np.bincount(cells, target_per_bin, width * n_bins).reshape(width, -1).cumsum(1) - owner * total
+        # Every open node has a histogram. The rows of the other nodes fall into one more, which is thrown away.
+        cells = (sampled_bins + (can_split.cumsum() * can_split * n_bins)[sampled_node, None]).ravel()
+        n_cells, count, total = (len(open_nodes) + 1) * n_bins, count[open_nodes, None], total[open_nodes, None]
+        left_count, left_total = (
+            np.bincount(cells, weights, n_cells)[n_bins:].reshape(-1, n_bins).cumsum(1) - features_before * whole
+            for weights, whole in ((None, count), (target_per_bin, total))
+        )
         score = _fit_score(left_total, left_count) + _fit_score(total - left_total, count - left_count)
-        score *= offered & (left_count > 0) & (left_count < count)
-        best_gain = score.max(1) - _fit_score(total, count).ravel()
-        useful = best_gain > MIN_GAIN
-        gain[on_level] = np.where(useful, best_gain, 0.0)
-        split[on_level] = np.where(useful, score.argmax(1), n_bins - 1)
+        best = np.arange(len(open_nodes)), score.argmax(1)
+        best_gain = score[best] - _fit_score(total, count).ravel()
+        useful = (best_gain > MIN_GAIN) & (left_count[best] % count.ravel() > 0)
+        gain[open_nodes[useful]], split[open_nodes[useful]] = best_gain[useful], best[1][useful]
         row_split = split[node]
-        node = 2 * node + (bins[every_row, owner[row_split]] > row_split)
+        node = 2 * node + (bins.take(row_start + owner[row_split]) > row_split)
     return split, gain, value, node
 
 
