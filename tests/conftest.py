@@ -10,6 +10,7 @@ from tests import made_up
 from tillcast.operators.joins import BROADCAST_BYTES_SETTING
 from tillcast.operators.ordering import MIN_PIECE_ROWS_SETTING
 from tillcast.session import build_session
+from tillcast.sources.csv_lines import WHOLE_FILE_BYTES_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,7 @@ def strained(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set(MIN_PIECE_ROWS_SETTING, "1")
     session.conf.set(BROADCAST_BYTES_SETTING, "-1")
+    session.conf.set(WHOLE_FILE_BYTES_SETTING, "2000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session

@@ -13,6 +13,7 @@ from tillcast.plans.feature_tables import feature_table_build, feature_table_one
 from tillcast.plans.ingest import ingest_csv_folder
 from tillcast.plans.updates import feature_table_refresh, sales_feed_merge
 from tillcast.schema import SALE_FIELDS, SaleField
+from tillcast.sources.csv_lines import WHOLE_FILE_BYTES_SETTING
 from tillcast.sources.outputs import Output
 from tillcast.sources.tables import read_sales, read_table, typed_sales
 
@@ -21,7 +22,7 @@ def test_feature_table_is_written_with_dummies_names_lookups_and_quarantine(spar
     result = feature_table_build(spark, awkward_dir, tmp_path).collect()
     output = Output(spark, tmp_path)
     names = output.read("feature_names").orderBy("position").collect()
-    stored = {row.sale_id: row for row in output.read("features/complete=true").collect()}
+    stored = {row.sale_id: row for row in output.read("features").collect()}
     dummies = [name for name in names if name.feature != name.column_name]
 
     assert len(names) == 33 + len(dummies)
@@ -68,6 +69,7 @@ def test_too_many_dummy_levels_are_an_error(spark, awkward_dir, monkeypatch):
 def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    session.conf.set(WHOLE_FILE_BYTES_SETTING, "997")
     sales = [made_up.sale(number, quantity_sold="3 pcs" if number % 50 == 0 else number) for number in range(2, 300)]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "shop one.csv").write_bytes(("\ufeff" + made_up.csv_text(sales, ending="\r\n")).encode())

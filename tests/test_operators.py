@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tillcast.errors import TillcastError
-from tillcast.operators import medians
+from tillcast.operators import medians, ordering
 from tillcast.operators.joins import Lookup, as_of_join
-from tillcast.operators.ordering import Ordering
-from tillcast.operators.splits import fold_starts, split_position
+from tillcast.operators.ordering import Ordering, without_guests
+from tillcast.operators.series import over_series
+from tillcast.operators.splits import Timeline, fold_starts, split_position
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import small_table
 
@@ -59,16 +60,25 @@ def test_numbering_a_whole_table(skewed, skewed_rows):
     assert largest_task_share(numbered.where("position >= 0")) < 0.2
 
 
-@pytest.mark.parametrize("reach", [1, 90, 1100])
-def test_looking_back_across_pieces(skewed, skewed_rows, reach):
-    result = Ordering(skewed, ["day"], ["id"], ["key"], reach).look_back(
-        skewed, lambda window: {"earlier": F.lag("id", reach).over(window)}, "position"
-    )
+def assert_looks_back(table, rows, reach):
+    order = Ordering(table, ["day"], ["id"], ["key"], reach)
+    added = {"earlier": F.lag("id", reach).over(order.window()), "position": order.position()}
     expected = []
-    for key in {row[1] for row in skewed_rows}:
-        group = in_order(row for row in skewed_rows if row[1] == key)
+    for key in {row[1] for row in rows}:
+        group = in_order(row for row in rows if row[1] == key)
         expected += [(*row, group[at - reach][0] if at >= reach else None, at) for at, row in enumerate(group)]
-    assert_rows(result, expected)
+    assert_rows(without_guests(order.spread(table).withColumns(added)), expected)
+
+
+@pytest.mark.parametrize("reach", [1, 90, 1100])
+def test_looking_back_across_pieces(skewed, skewed_rows, reach):
+    assert_looks_back(skewed, skewed_rows, reach)
+
+
+def test_looking_back_with_many_pieces_and_a_thin_sample_sorted_by_several_tasks(skewed, skewed_rows, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_PIECE_ROWS", 100)
+    monkeypatch.setattr(ordering, "SAMPLES_PER_PIECE", 10)
+    assert_looks_back(skewed, skewed_rows, 7)
 
 
 def test_a_hot_group_is_spread_over_tasks(skewed, uncoalesced):
@@ -76,10 +86,33 @@ def test_a_hot_group_is_spread_over_tasks(skewed, uncoalesced):
     assert largest_task_share(numbered.where("key = 'hot' AND position >= 0")) < 0.4
 
 
-def test_blocks_start_at_exact_positions_without_a_shuffle(skewed, skewed_rows):
-    starts = [0, 1, 2500, 2500, 2501, N_ROWS - 1, N_ROWS]
-    blocks = skewed.withColumn("block", Ordering(skewed, ["day"], ["id"]).block(starts))
-    assert_rows(blocks, [(*row, sum(s <= at for s in starts)) for at, row in enumerate(in_order(skewed_rows))])
+@pytest.fixture(scope="module")
+def skewed_sales(skewed):
+    return skewed.select(
+        F.col("id").alias("sale_id"), F.xxhash64("key").alias("hashed"), F.date_from_unix_date("day").alias("sale_date")
+    ).select("sale_id", F.nullif("hashed", F.xxhash64(F.lit(None))).alias("product_id"), "sale_date")
+
+
+def in_time_order(sales):
+    def key(sale):
+        return sale.sale_date is None, sale.sale_date, sale.product_id is None, sale.product_id, sale.sale_id
+
+    return sorted(sales.collect(), key=key)
+
+
+def test_time_index_comes_from_the_same_shuffle_as_the_lags(skewed_sales):
+    rows = over_series(skewed_sales, lambda series: {"before": F.lag("sale_id", 30).over(series)}, 30, time_index=True)
+    assert_rows(rows.drop("before"), [(*sale, at) for at, sale in enumerate(in_time_order(skewed_sales))])
+    above_the_union = plan_of(rows).split("Union")[0]
+    assert (above_the_union.count("Exchange"), above_the_union.count("Window ")) == (1, 2)
+
+
+def test_blocks_start_at_exact_positions_without_a_shuffle(skewed_sales):
+    usable = skewed_sales.dropna()
+    ordered = in_time_order(usable)
+    starts = [0, 1, 1500, 1500, 1501, len(ordered) - 1, len(ordered)]
+    blocks = Timeline(usable).in_blocks(starts)
+    assert_rows(blocks, [(*sale, sum(start <= at for start in starts)) for at, sale in enumerate(ordered)])
     assert "Exchange" not in plan_of(blocks)
 
 

@@ -138,7 +138,7 @@ def test_whole_job_for_one_product(spark, sample_dir, complete, tmp_path):
     assert (section["cv"]["mean"], section["cv"]["std"]) == pytest.approx((fmean(folds), pstdev(folds)))
     assert section["importance"].keys() == set(model.features) and sum(section["importance"].values()) == pytest.approx(1)
 
-    rows = build_product_features(read_sales(spark, sample_dir), 1055).complete().orderBy("time_index")
+    rows = build_product_features(read_sales(spark, sample_dir), 1055).model_inputs().orderBy("time_index")
     matrix = np.array([row[0] for row in rows.select(feature_vector(rows, model.features)).collect()])
     errors = model.predict(matrix[len(train) :]) - [sale["sales_amount"] for sale in test]
     assert section["metric"]["RMSE"] == pytest.approx(root_mean_square(errors))
@@ -176,7 +176,7 @@ def test_each_product_gets_a_model_that_can_be_loaded(spark, sample_dir, complet
 
     path = f"{Output(spark, tmp_path).latest()}/product_models"
     model = load_product_model(spark, path, 1055)
-    own = build_product_features(read_sales(spark, sample_dir), 1055).complete().orderBy("time_index", ascending=False)
+    own = build_product_features(read_sales(spark, sample_dir), 1055).model_inputs().orderBy("time_index", ascending=False)
     last = np.array(own.select(feature_vector(own, model.features)).first())
     assert [row.forecast[0] for row in rows if row.product_id == 1055] == pytest.approx(model.predict(last))
     with pytest.raises(NoModelError):
@@ -185,8 +185,8 @@ def test_each_product_gets_a_model_that_can_be_loaded(spark, sample_dir, complet
 
 def test_a_product_too_large_for_a_task_is_trained_on_the_cluster(spark, awkward_dir):
     features = build_product_features(read_sales(spark, awkward_dir))
-    sizes = dict(features.complete().groupBy("product_id").count().collect())
-    rows = fit_per_product(features.complete(), features.names, QUICK, 7, max(sizes.values()) - 1).collect()
+    sizes = dict(features.model_inputs().groupBy("product_id").count().collect())
+    rows = fit_per_product(features.model_inputs(), features.names, QUICK, 7, max(sizes.values()) - 1).collect()
     assert {row.product_id: row.n_train + row.n_test for row in rows} == sizes
     assert [row.product_id for row in rows if row.base_score == 0] == [max(sizes, key=sizes.get)]
     assert all(row.rmse < row.baseline_rmse and len(row.forecast) == 7 for row in rows)

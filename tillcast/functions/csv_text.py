@@ -6,6 +6,8 @@ order their columns differently, and a damaged line has to be reported, so lines
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ def header_names(line: Column) -> Column:
     return F.coalesce(F.transform(split_fields(line), _undouble_quotes), F.array())
 
 
+def header_layout(names: Column, wanted: Sequence[str]) -> dict[str, Column]:
+    """A header's ``width``, and the ``offsets`` at which it first has each wanted name, or -1."""
+    offsets = F.transform(F.lit(list(wanted)), lambda name: F.array_position(names, name).cast("int") - 1)
+    return {"width": F.size(names), "offsets": offsets}
+
+
 def field_value(field: Column) -> Column:
     """The text that an entry of ``split_fields`` stands for, or null for a missing value."""
     return F.when(~field.isin(*NULL_TOKENS), _undouble_quotes(field))

@@ -62,7 +62,9 @@ class Levels:
 
     @classmethod
     def fit(cls, sales: DataFrame) -> Levels:
-        return cls.gather(by_level(sales, DUMMY_COLUMNS).groupBy(*LEVEL_KEY).agg(F.count("*").alias("n_rows")))
+        combinations = sales.groupBy(*DUMMY_COLUMNS).count()
+        levels = by_level(combinations, DUMMY_COLUMNS, ["count"]).groupBy(*LEVEL_KEY)
+        return cls.gather(levels.agg(F.sum("count").alias("n_rows")))
 
     @classmethod
     def gather(cls, counted: DataFrame) -> Levels:
@@ -90,10 +92,10 @@ class Levels:
     def set_dummies(self) -> Column:
         """The feature names of the dummies that a sale sets."""
         names = [
-            F.when(F.col(column).isin(list(levels)[1:]), F.concat(F.lit(f"{column}_"), column))
+            F.when(F.col(column).isin(list(levels)[1:]), F.concat(F.lit(f"{column}_"), column)).otherwise("")
             for column, levels in self.counts.items()
         ]
-        return F.array_except(F.array(*names), F.array(F.lit(None).cast("string")))
+        return F.array_remove(F.array(*names), "")
 
 
 @dataclass(frozen=True)
@@ -187,12 +189,12 @@ class Encodings:
     def apply(
         self, rows: DataFrame, identity: Sequence[str] = SALE_KEY, keyed_like: DataFrame | None = None
     ) -> DataFrame:
-        """Add the mean encodings, the median flags, and ``unseen``: the columns whose value was never fitted."""
+        """Add the mean encodings and the median flags."""
+        return self.means.attach(rows, identity, keyed_like).withColumns(median_flag_columns(self.medians))
+
+    def unseen(self) -> Column:
+        """For a row that went through ``apply``: the names of the columns whose value was never fitted."""
         is_seen = {column: F.col(f"{column}_seen").isNotNull() for column in MEAN_ENCODED_COLUMNS}
         is_seen |= {column: F.col(column).isin(list(levels)) for column, levels in self.levels.counts.items()}
-        unseen = [F.when(F.col(column).isNotNull() & ~is_seen[column], column) for column in sorted(is_seen)]
-        return (
-            self.means.attach(rows, identity, keyed_like)
-            .withColumns({**median_flag_columns(self.medians), "unseen": F.array_compact(F.array(*unseen))})
-            .drop(*(f"{column}_seen" for column in MEAN_ENCODED_COLUMNS))
-        )
+        names = [F.when(F.col(column).isNotNull() & ~is_seen[column], column) for column in sorted(is_seen)]
+        return F.array_compact(F.array(*names))

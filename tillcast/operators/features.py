@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 from tillcast.errors import MissingColumnsError
 from tillcast.functions.calendar import CALENDAR_FEATURES, CALENDAR_FIELDS, CALENDAR_FLAGS, calendar_columns
 from tillcast.functions.financial import FINANCIAL_FEATURES, financial_columns
-from tillcast.operators.deliveries import VERSION, Changes, versioned
+from tillcast.functions.values import named
 from tillcast.operators.encoding import MEAN_FEATURES, MEDIAN_FLAGS, Encodings
+from tillcast.operators.joins import Lookup
 from tillcast.operators.ordering import Ordering, last_rows
 from tillcast.operators.series import FULL_HISTORY, History, is_complete, with_history
-from tillcast.schema import DUMMY_COLUMNS, MEASURES, SALE_COLUMNS, SALE_KEY, TARGET, TIME_ORDER
+from tillcast.schema import (
+    DUMMY_COLUMNS,
+    MEAN_ENCODED_COLUMNS,
+    MEASURES,
+    PRODUCT_DAY,
+    REQUIRED_COLUMNS,
+    SALE_KEY,
+    TARGET,
+    TIME_ORDER,
+)
 from tillcast.session import concurrently
-from tillcast.sources.scratch import stage
 from tillcast.sources.tables import small_table, write_table
 
 FEATURES_AFTER_DUMMIES = (*MEAN_FEATURES, *FINANCIAL_FEATURES, *MEDIAN_FLAGS, *CALENDAR_FLAGS, "time_index")
@@ -52,7 +61,7 @@ STANDARD_FEATURES = FeatureSpec()
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Every sale with its features and a ``complete`` mark. Only complete sales are fit for training."""
+    """The complete sales with their features, and the encodings that went into them."""
 
     sales: DataFrame
     encodings: Encodings
@@ -72,23 +81,21 @@ class FeatureTable:
         """The features in vector order."""
         return list(self.stored_columns)
 
-    def complete(self) -> DataFrame:
-        """The complete sales with the columns that ``feature_vector`` reads."""
+    def model_inputs(self) -> DataFrame:
+        """The keys, the target and the columns that ``feature_vector`` reads."""
         return self._laid_out(*DUMMY_COLUMNS)
 
     def wide(self) -> DataFrame:
-        """The complete sales with one boolean column per dummy."""
-        return self._laid_out(*(dummy.is_set.alias(dummy.column_name) for dummy in self.encodings.levels.dummies()))
+        """One boolean column per dummy, beside the categorical columns, from which a refresh encodes again."""
+        return self._laid_out(*named(self.encodings.levels.columns()), then=[*MEAN_ENCODED_COLUMNS, *DUMMY_COLUMNS])
 
     def compact(self) -> DataFrame:
-        """The complete sales with the set dummies as one list, so that the schema does not depend on the data."""
+        """The set dummies as one list, so that the schema does not depend on the data."""
         return self._laid_out(self.encodings.levels.set_dummies().alias("dummies"))
 
-    def _laid_out(self, *dummies: Column | str) -> DataFrame:
-        keys = [*self.spec.identity, "product_id", "sale_date", TARGET]
-        return self.sales.where("complete").select(
-            *keys, *self.spec.features_before_dummies, *dummies, *FEATURES_AFTER_DUMMIES
-        )
+    def _laid_out(self, *dummies: Column | str, then: Sequence[str] = ()) -> DataFrame:
+        keys = [*self.spec.identity, *PRODUCT_DAY, TARGET]
+        return self.sales.select(*keys, *self.spec.features_before_dummies, *dummies, *FEATURES_AFTER_DUMMIES, *then)
 
     def save_names(self, folder: str) -> None:
         """Write the features in vector order."""
@@ -97,15 +104,10 @@ class FeatureTable:
         names.write.parquet(f"{folder}/feature_names")
 
     def save(self, folder: str) -> FeatureTable:
-        """Write the table with its feature names and lookups, and return it as read back.
-
-        The model-ready rows are the partition ``features/complete=true``. The other sales lie beside them, because a
-        refresh needs them for lags, means and the time index.
-        """
-        wide = self.sales.withColumns(self.encodings.levels.columns())
+        """Write the wide table with its feature names and lookups, and return it as read back."""
         stored, _, _ = concurrently(
             self.sales.sparkSession,
-            lambda: write_table(wide, f"{folder}/features", ["complete"]),
+            lambda: write_table(self.wide(), f"{folder}/features"),
             lambda: self.encodings.save(f"{folder}/lookups"),
             lambda: self.save_names(folder),
         )
@@ -114,13 +116,7 @@ class FeatureTable:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, spec: FeatureSpec = STANDARD_FEATURES) -> FeatureTable:
         """Read what ``save`` wrote."""
-        sales = spark.read.parquet(f"{folder}/features").withColumn("complete", is_complete(spec.history))
-        return cls(sales, Encodings.load(spark, f"{folder}/lookups"), spec)
-
-
-def with_time_index(sales: DataFrame, identity: Sequence[str] = SALE_KEY) -> DataFrame:
-    """Number all sales from 0 by date, product and identity."""
-    return Ordering(sales, TIME_ORDER, identity).number(sales, "time_index")
+        return cls(spark.read.parquet(f"{folder}/features"), Encodings.load(spark, f"{folder}/lookups"), spec)
 
 
 def build_features(
@@ -128,63 +124,60 @@ def build_features(
 ) -> FeatureTable:
     """The features of all products, with one time index. Encodings are fitted on ``sales`` unless given.
 
-    The rows are shuffled twice: by product for lags, then by time for the index.
+    The sales are shuffled once. Everything else that has to be known about them comes from aggregates.
     """
-    return _indexed_over_all(sales, lambda: with_history(sales, spec.history, spec.identity), spec, encodings)
+    rows, fitted = concurrently(
+        sales.sparkSession,
+        lambda: with_history(sales, spec.history, spec.identity, time_index=True),
+        lambda: encodings or Encodings.fit(sales),
+    )
+    return _finish(rows, sales, fitted, spec)
 
 
 def build_product_features(
-    sales: DataFrame, product: int | None = None, spec: FeatureSpec = STANDARD_FEATURES
+    sales: DataFrame,
+    product: int | None = None,
+    spec: FeatureSpec = STANDARD_FEATURES,
+    encodings: Encodings | None = None,
 ) -> FeatureTable:
     """The features of one product, or of each product on its own, with a time index that counts within the product.
 
-    Encodings are always fitted on the sales of all products.
+    Unless they are given, encodings are fitted on the sales of all products.
     """
     chosen = sales if product is None else sales.where(F.col("product_id") == product)
-    rows, encodings = concurrently(
+    rows, fitted = concurrently(
         sales.sparkSession,
         lambda: with_history(chosen, spec.history, spec.identity, position="time_index"),
-        lambda: Encodings.fit(sales),
+        lambda: encodings or Encodings.fit(sales),
     )
-    return _finish(rows, chosen, encodings, spec)
+    return _finish(rows, chosen, fitted, spec)
 
 
-def refresh_features(stored: FeatureTable, feed: DataFrame) -> FeatureTable | None:
-    """The all-products table after the deliveries in ``feed``, or None if they change nothing.
+def refresh_features(stored: FeatureTable, sales: DataFrame, touched: Lookup) -> FeatureTable:
+    """The all-products table for ``sales``, which differ from those behind ``stored`` only in the ``touched`` products.
 
-    Lag and rolling features are computed again only for products that a delivery touches. Means, medians, levels and
-    the time index depend on all sales, so they are renewed on every row.
+    The rows of those products are derived afresh, which inserts, updates and deletes them. All other rows keep their
+    stored lags. Means, medians, levels and the time index depend on all sales, so they are renewed on every row.
     """
     history = stored.spec.history
-    kept = versioned(stored.sales).select(*SALE_KEY, *SALE_COLUMNS, *VERSION, *history.names)
-    changes = Changes(kept.drop(*history.names), feed)
-    if changes.table.isEmpty():
-        return None
-    merged = stage(changes.touched_products().attach(changes.applied_to(kept), SALE_KEY, keyed_like=kept))
-
-    def mend_history() -> DataFrame:
-        renewed = with_history(merged.where("touched").drop(*history.names), history)
-        return merged.where("touched IS NULL").unionByName(renewed).drop("touched", "is_new")
-
-    return _indexed_over_all(merged, mend_history, stored.spec)
-
-
-def _indexed_over_all(
-    sales: DataFrame, add_history: Callable[[], DataFrame], spec: FeatureSpec, encodings: Encodings | None = None
-) -> FeatureTable:
-    rows, time_order, encodings = concurrently(
+    renewed, time_order, encodings = concurrently(
         sales.sparkSession,
-        add_history,
-        lambda: Ordering(sales, TIME_ORDER, spec.identity),
-        lambda: encodings or Encodings.fit(sales),
+        lambda: with_history(touched.attach(sales, SALE_KEY, "left_semi").select(*SALE_KEY, *REQUIRED_COLUMNS), history),
+        lambda: Ordering(sales, TIME_ORDER, SALE_KEY),
+        lambda: Encodings.fit(sales),
     )
-    return _finish(time_order.number(rows, "time_index"), sales, encodings, spec)
+    kept = touched.attach(stored.sales.select(*renewed.columns), SALE_KEY, "left_anti")
+    # Incomplete sales are not stored, but they take up positions in the time index.
+    untouched_keys = touched.attach(sales.select(*SALE_KEY, *PRODUCT_DAY), SALE_KEY, "left_anti")
+    incomplete = untouched_keys.join(kept, list(SALE_KEY), "left_anti")
+    rows = renewed.unionByName(kept).unionByName(incomplete, allowMissingColumns=True)
+    return _finish(time_order.number(rows, "time_index"), sales, encodings, stored.spec)
 
 
 def _finish(rows: DataFrame, sales: DataFrame, encodings: Encodings, spec: FeatureSpec) -> FeatureTable:
-    """Add the per-row features last, so that they never pass through a shuffle."""
-    derived = {**calendar_columns(F.col("sale_date")), **financial_columns(), "complete": is_complete(spec.history)}
-    encoded = encodings.apply(rows, spec.identity, keyed_like=sales).drop("unseen")
+    """Keep the complete sales and add the per-row features. They come last, so they never pass through a shuffle."""
+    encoded = encodings.apply(rows.where(is_complete(spec.history)), spec.identity, keyed_like=sales)
+    derived = {**calendar_columns(F.col("sale_date")), **financial_columns()}
     return FeatureTable(encoded.withColumns(derived), encodings, spec)
 
 

@@ -9,12 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from tillcast.operators.ordering import SAMPLES_PER_PIECE, piece_size
+from tillcast.operators.ordering import piece_size
+from tillcast.session import integer_setting
 from tillcast.sources.scratch import stage, stage_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.tillcast.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A frequent key is split into parts, this many to a task's share of the rows, each seen this often in a sample.
+SALTS_PER_TASK = 4
+SAMPLES_PER_SALT = 128
+
 
 def size_in_bytes(table: DataFrame, among: Column | None = None) -> Column:
     """An aggregate that estimates how much memory the rows of ``table`` take, or those that meet ``among``."""
@@ -50,7 +55,7 @@ class Lookup:
         cheaper to scan for frequent keys.
         """
         keys = list(self.keys)
-        if self.n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))):
+        if self.n_bytes <= integer_setting(rows.sparkSession, BROADCAST_BYTES_SETTING, BROADCAST_BYTES):
             return rows.join(F.broadcast(self.table), keys, how)
 
         frequent = F.broadcast(_frequent_keys(rows if keyed_like is None else keyed_like, keys))
@@ -66,9 +71,9 @@ class Lookup:
 
 
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of keys with more than a piece's worth of rows, so at most one row per piece of the table."""
-    size = piece_size(rows, rows.count())
-    share = min(SAMPLES_PER_PIECE / size, 1.0)
+    """The hashes of the keys that need more than one salt. The number of tasks bounds how many there can be."""
+    size = -(-piece_size(rows.sparkSession, rows.count()) // SALTS_PER_TASK)
+    share = min(SAMPLES_PER_SALT / size, 1.0)
     counted = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(share, seed=0).groupBy("_key_hash").count()
     salts = counted.select("_key_hash", F.ceil(F.col("count") / (share * size)).alias("_n_salts"))
     return stage(salts.where(F.col("_n_salts") > 1))

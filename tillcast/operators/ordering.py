@@ -1,42 +1,43 @@
 """Row numbers and look-back windows over groups of any size.
 
 A plain window sends a whole group to one task, which fails for a product that holds a third of all sales and for the
-time order of the whole table. ``Ordering`` cuts such groups into pieces at sampled keys and runs the window per piece.
-The sample decides only where the cuts fall, never a result. The cuts become constants of the plan, so a row's piece
-depends on that row alone and a retried task gives the same answer.
+time order of the whole table. ``Ordering`` cuts the sorted table into equal key ranges, called pieces, and gives each
+task one of them. A large group simply spans several pieces.
+
+A sample decides where the cuts fall, but never a result. The cuts become constants of the plan, so a row's piece
+depends on that row alone: separate passes agree on it, and so does a task that is run again.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from tillcast.functions.values import flag
-from tillcast.session import shuffle_partitions
+from tillcast.session import integer_setting, shuffle_partitions
 
-PIECES_PER_TASK = 4
-MAX_PIECES = 65_536
-SAMPLES_PER_PIECE = 128
 MIN_PIECE_ROWS_SETTING = "spark.tillcast.minPieceRows"
 MIN_PIECE_ROWS = 10_000
+MAX_PIECE_ROWS = 5_000_000
+MAX_PIECES = 65_536
+SAMPLES_PER_PIECE = 1024
 
+# The columns that ``Ordering.spread`` adds. A guest is a row that is in a piece only to be seen by its windows.
+PIECE = "_piece"
+GUEST = "_guest"
 _KEY = "_key"
-_PIECE = "_piece"
-_BORROWED = "_borrowed"
 
 
-def piece_size(rows: DataFrame, n_rows: int) -> int:
-    """How many rows of one group a task should get: a fraction of its even share of the table."""
-    spark = rows.sparkSession
-    n_pieces = min(PIECES_PER_TASK * shuffle_partitions(spark), MAX_PIECES)
-    return max(int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS))), -(-n_rows // n_pieces))
+def piece_size(spark: SparkSession, n_rows: int) -> int:
+    """How many rows a task should get: its even share of the table, within bounds."""
+    even_share = min(-(-n_rows // shuffle_partitions(spark)), MAX_PIECE_ROWS)
+    return max(even_share, integer_setting(spark, MIN_PIECE_ROWS_SETTING, MIN_PIECE_ROWS), -(-n_rows // MAX_PIECES))
 
 
 def last_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
@@ -48,12 +49,22 @@ def last_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count
     return rows.withColumn("recency", F.row_number().over(last_first)).where(F.col("recency") <= count)
 
 
+def own_rows_before(window: WindowSpec) -> Column:
+    """How many rows come before this one in a window over a piece, not counting guests."""
+    return F.count_if(~F.col(GUEST)).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def without_guests(pieces: DataFrame) -> DataFrame:
+    """The original rows again, once the windows over ``Ordering.spread`` have been computed."""
+    return pieces.where(~F.col(GUEST)).drop(PIECE, GUEST)
+
+
 class Ordering:
     """The order of ``rows`` within ``group``: by ``order`` with nulls last, then by the unique ``identity``.
 
-    ``reach`` is how many rows back a window may look, and ``numbered`` whether positions will be asked for. Planning
-    counts ``rows`` unless ``n_rows`` is given and reads their key columns up to twice, so they should come straight from
-    a stored table. The methods take any table with the same keys as ``rows``.
+    ``reach`` is how many rows back a window may look. Planning counts the rows, unless ``n_rows`` says about how many
+    there are, and samples their key columns, so they should come straight from a stored table. The methods take any
+    table with the same keys.
     """
 
     def __init__(
@@ -63,135 +74,110 @@ class Ordering:
         identity: Sequence[str],
         group: Sequence[str] = (),
         reach: int = 0,
-        numbered: bool = True,
         n_rows: int | None = None,
     ):
         self._group = list(group)
         self._sort = [*order, *identity]
         self._reach = reach
-        self._keys = rows.select(*group, *self._sort)
-        self._group_key = F.struct(*group) if group else F.lit(0)
-        nulls_last = [part for name in order for part in (F.isnull(name).alias(f"{name}_is_null"), name)]
-        key = F.struct(self._group_key.alias("group"), *nulls_last, *identity)
-        self._key_type = self._keys.select(key).schema.toNullable()[0].dataType
+        nulls_last = [part for name in (*group, *order) for part in (F.isnull(name).alias(f"{name}_is_null"), name)]
+        key = F.struct(*nulls_last, *identity)
+        self._key_type = rows.select(key).schema.toNullable()[0].dataType
         self._key = key.cast(self._key_type)
+        self._keyed = rows.select(*group, *self._sort, self._key.alias(_KEY))
+        self._cuts, self._overlaps = self._choose_cuts(identity, rows.count() if n_rows is None else n_rows)
+        self._search = self._search_steps()
 
-        self.n_rows = self._keys.count() if n_rows is None else n_rows
-        self._cuts = self._choose_cuts(identity)
-        self._is_cut_up = F.xxhash64(self._group_key).isin(sorted({cut.group_hash for cut in self._cuts}))
-        self._rows_through_cut = self._count_rows_through_cuts() if numbered else None
+    def keys_with_piece(self) -> DataFrame:
+        """The key columns with the ``PIECE`` that each row belongs to, without a shuffle."""
+        return self._with_piece(self._keyed)
 
-    def number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's position in its group, from 0."""
-        pieces = self._with_piece(rows)
-        if self._cuts and not self._group:
-            # The pieces of a single order are few and equally large, so dealing them out in turn beats hashing.
-            pieces = pieces.repartitionById(min(len(self._cuts) + 1, shuffle_partitions(rows.sparkSession)), _PIECE)
-        return pieces.withColumn(name, self._position(borrowed=0)).drop(_PIECE)
-
-    def look_back(
-        self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], position: str | None = None
-    ) -> DataFrame:
-        """Add window ``columns`` that look at most ``reach`` rows back, and optionally the position, in one shuffle.
-
-        Each piece borrows the last ``reach`` rows of the piece before it while the windows are computed.
+    def spread(self, rows: DataFrame, further_guests: DataFrame | None = None) -> DataFrame:
+        """Shuffle each piece to a task, with copies of at least ``reach`` rows from before its start as guests.
+
+        Any window that is partitioned by ``PIECE``, among other columns, then needs no further shuffle.
+        ``further_guests`` name their own piece.
         """
-        pieces = self._with_piece(rows).withColumn(_BORROWED, F.lit(False))
+        pieces, piece = self._with_piece(rows.withColumn(_KEY, self._key)), F.col(PIECE)
         if self._cuts and self._reach:
-            tails = last_rows(pieces.where(self._is_cut_up), [*self._group, _PIECE], self._sort, self._reach)
-            lent = tails.drop("recency").withColumns({_PIECE: F.col(_PIECE) + 1, _BORROWED: F.lit(True)})
-            pieces = pieces.unionByName(lent)
-        added = columns(self._window())
-        if position:
-            added[position] = self._position(borrowed=self._reach)
-        return pieces.withColumns(added).where(~F.col(_BORROWED)).drop(_PIECE, _BORROWED)
-
-    def block(self, starts: Sequence[int]) -> Column:
-        """For an order without groups: how many of the few positions ``starts`` lie at or before a row's own.
-
-        Only the pieces that hold those positions are sorted, so the table itself is not shuffled.
+            is_lent = self._in_group_of_cut(piece) & (F.col(_KEY) > F.get(self._keys(self._overlaps), piece))
+            roles = F.when(is_lent, F.lit([False, True])).otherwise(F.lit([False]))
+            pieces = pieces.withColumn(GUEST, F.explode(roles)).withColumn(PIECE, piece + flag(F.col(GUEST)))
+        else:
+            pieces = pieces.withColumn(GUEST, F.lit(False))
+        pieces = pieces.drop(_KEY)
+        if further_guests is not None:
+            pieces = pieces.unionByName(further_guests.withColumn(GUEST, F.lit(True)), allowMissingColumns=True)
+        return pieces.repartitionById(len(self._cuts) + 1, PIECE) if self._cuts else pieces
+
+    def window(self) -> WindowSpec:
+        """The window over ``spread`` that holds a group's rows in order."""
+        return Window.partitionBy(*self._group, PIECE).orderBy(*map(F.asc_nulls_last, self._sort))
+
+    def position(self) -> Column:
+        """Over ``spread``, each row's position in its group from 0. This takes one more pass over the key columns."""
+        previous_cut = F.col(PIECE) - 1
+        in_earlier_pieces = F.get(_constants(self._group_sizes_at_cuts(), LongType()), previous_cut)
+        offset = F.when(self._in_group_of_cut(previous_cut), in_earlier_pieces).otherwise(0)
+        return offset + own_rows_before(self.window())
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's position in its group, from 0."""
+        return without_guests(self.spread(rows).withColumn(name, self.position()))
+
+    def _choose_cuts(self, identity: Sequence[str], n_rows: int) -> tuple[list[dict], list[dict]]:
+        """The keys that end a piece, in order, and for each the key after which rows are lent to the next piece.
+
+        The two lie ``reach`` sampled rows apart, so at least that many rows are lent whatever the sample missed.
         """
-        starts = [start for start in starts if start < self.n_rows]
-        if not starts:
-            return F.lit(0)
-        pieces = {bisect_right(self._rows_through_cut, start) for start in starts}
-        numbered = self.number(self._keys.where(reduce(or_, map(self._lies_in, pieces))), "position")
-        key_at = dict(numbered.where(F.col("position").isin(starts)).select("position", F.to_json(self._key)).collect())
-        return sum(flag(self._key >= self._constants([key_at[start]])[0]) for start in starts)
-
-    def _choose_cuts(self, identity: Sequence[str]) -> list[Row]:
-        """The keys that end a piece, in order.
-
-        Only a group that would fill a task by itself is cut, at every ``per_piece``-th of its sampled rows. So a piece
-        that ends in a cut has at least ``reach`` rows to lend, and the sample holds about ``per_piece`` rows for each
-        of at most ``MAX_PIECES`` pieces.
+        size = piece_size(self._keyed.sparkSession, n_rows)
+        if n_rows <= size:
+            return [], []
+        per_piece = max(min(SAMPLES_PER_PIECE, size), self._reach + 1)
+        sample = self._keyed.where(F.pmod(F.xxhash64(*identity), F.lit(size)) < per_piece).select(_KEY)
+        n_tasks = -(-n_rows * per_piece // (size * MAX_PIECE_ROWS))
+        in_order = sample.repartitionByRange(n_tasks, _KEY).sortWithinPartitions(_KEY)
+        # These ranks run on without gaps inside a task, and lie far apart between tasks.
+        ranked = in_order.withColumn("rank", F.monotonically_increasing_id() + 1)
+        rank = F.col("rank")
+        wanted = ranked.where((rank % per_piece == 0) | ((rank + self._reach) % per_piece == 0))
+        keys = {at: json.loads(key) for at, key in wanted.select(rank, F.to_json(_KEY)).collect()}
+        ends = sorted(at for at in keys if at % per_piece == 0 and at - self._reach in keys)
+        return [keys[at] for at in ends], [keys[at - self._reach] for at in ends]
+
+    def _search_steps(self) -> list[Column]:
+        """A binary search among the cuts. Each step finds one more bit of the number of cuts below a row's key."""
+        piece = F.col(PIECE)
+        strides = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
+        midpoints = [self._keys(self._cuts[stride - 1 :: 2 * stride]) for stride in strides]
+        return [2 * piece + flag(F.get(keys, piece) < F.col(_KEY)) for keys in midpoints]
+
+    def _with_piece(self, keyed: DataFrame) -> DataFrame:
+        """Search with one projection per step, because a loop expression is not compiled and is several times slower.
+
+        Do not filter on the result: Spark would inline every step into the next one.
         """
-        size = piece_size(self._keys, self.n_rows)
-        if self.n_rows <= size:
-            return []
-        per_piece = max(min(SAMPLES_PER_PIECE, size), self._reach)
-        stride = max(size // per_piece, 1)
-        sample = self._keys.where(F.pmod(F.xxhash64(*identity), F.lit(stride)) == 0).select(self._key.alias("key"))
-        in_order = Window.partitionBy("key.group").orderBy("key")
-        n_sampled = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        even_share = self.n_rows / shuffle_partitions(sample.sparkSession)
-        return (
-            sample.withColumns({"rank": F.row_number().over(in_order), "is_large": n_sampled * stride > even_share})
-            .where(F.col("is_large") & (F.col("rank") % per_piece == 0))
-            .select(F.inline(F.sort_array(F.collect_list(F.struct("key", "rank")))))
-            .select(
-                F.to_json("key").alias("key"),
-                F.xxhash64("key.group").alias("group_hash"),
-                (F.col("rank") == per_piece).alias("is_first"),
-            )
-            .collect()
-        )
-
-    def _count_rows_through_cuts(self) -> list[int]:
+        return reduce(lambda rows, step: rows.withColumn(PIECE, step), [F.lit(0), *self._search], keyed)
+
+    def _group_sizes_at_cuts(self) -> list[int]:
         """For each cut, the number of its group's rows up to and including it."""
         if not self._cuts:
             return []
-        closing_cut = F.when(self._in_group_of_cut(F.col(_PIECE)), F.col(_PIECE)).alias("cut")
-        sizes = dict(self._with_piece(self._keys.where(self._is_cut_up)).groupBy(closing_cut).count().collect())
-        totals: list[int] = []
-        for index, cut in enumerate(self._cuts):
-            totals.append(sizes[index] + (0 if cut.is_first else totals[-1]))
-        return totals
-
-    def _with_piece(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts below a row's key; 0 in a group that is not cut up.
-
-        This is a binary search with one projection per step, because a loop expression is not compiled and costs
-        several times as much. Do not filter on the result: Spark would inline every step into the next one.
-        """
-        keys = [cut.key for cut in self._cuts]
-        piece = F.col(_PIECE)
-        rows = rows.withColumns({_KEY: F.when(self._is_cut_up, self._key), _PIECE: F.lit(0)})
-        for stride in (1 << bit for bit in reversed(range(len(keys).bit_length()))):
-            midpoints = self._constants(keys[stride - 1 :: 2 * stride])
-            rows = rows.withColumn(_PIECE, 2 * piece + flag(F.get(midpoints, piece) < F.col(_KEY)))
-        return rows.drop(_KEY)
-
-    def _lies_in(self, piece: int) -> Column:
-        def is_after(index: int) -> Column:
-            if 0 <= index < len(self._cuts):
-                return self._key > self._constants([self._cuts[index].key])[0]
-            return F.lit(index < 0)
-
-        return is_after(piece - 1) & ~is_after(piece)
-
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._group, _PIECE).orderBy(*map(F.asc_nulls_last, self._sort))
-
-    def _position(self, borrowed: int) -> Column:
-        previous_cut = F.col(_PIECE) - 1
-        rows_before = F.get(F.from_json(F.lit(json.dumps([*self._rows_through_cut])), "array<bigint>"), previous_cut)
-        offset = F.when(self._in_group_of_cut(previous_cut), rows_before - borrowed).otherwise(0)
-        return offset + F.row_number().over(self._window()) - 1
+        piece = F.col(PIECE)
+        in_piece = dict(self.keys_with_piece().groupBy(F.when(self._in_group_of_cut(piece), piece)).count().collect())
+        groups = [[cut.get(name) for name in self._group] for cut in self._cuts]
+        sizes: list[int] = []
+        for index, group in enumerate(groups):
+            sizes.append(in_piece[index] + (sizes[-1] if index and group == groups[index - 1] else 0))
+        return sizes
 
     def _in_group_of_cut(self, index: Column) -> Column:
-        return F.get(self._constants([cut.key for cut in self._cuts]), index)["group"].eqNullSafe(self._group_key)
+        cut = F.get(self._keys(self._cuts), index)
+        return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in self._group), cut.isNotNull())
+
+    def _keys(self, keys: Sequence[dict]) -> Column:
+        return _constants(keys, self._key_type)
+
 
-    def _constants(self, keys: Sequence[str]) -> Column:
-        """Keys given as JSON, as an array that Spark folds into a literal."""
-        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self._key_type))
+def _constants(values: Sequence, kind: DataType) -> Column:
+    """An array that Spark folds into one literal. ``lit`` would take a call to the JVM for every value."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(kind))

@@ -14,8 +14,17 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import TillcastError
 from tillcast.functions.values import all_present
-from tillcast.operators.ordering import Ordering, last_rows
-from tillcast.schema import LAGGED_COLUMNS, MEAN_ENCODED_COLUMNS, MEASURES, SALE_KEY, TARGET, require_columns
+from tillcast.operators.ordering import Ordering, last_rows, without_guests
+from tillcast.operators.time_order import spread_with_time_index
+from tillcast.schema import (
+    LAGGED_COLUMNS,
+    MEAN_ENCODED_COLUMNS,
+    MEASURES,
+    PRODUCT_DAY,
+    SALE_KEY,
+    TARGET,
+    require_columns,
+)
 
 # How many sales back the lag features look, and how many sales the rolling statistics cover.
 LAGS = (1, 7, 30, 90)
@@ -80,24 +89,31 @@ def over_series(
     reach: int,
     identity: Sequence[str] = SALE_KEY,
     position: str | None = None,
+    time_index: bool = False,
 ) -> DataFrame:
-    """Add window ``columns`` that look at most ``reach`` sales back, and optionally the position in the series."""
+    """Add window ``columns`` that look at most ``reach`` sales back, in one shuffle.
+
+    The same shuffle can give each sale its ``position`` in its series and its ``time_index`` among all sales.
+    """
+    series = Ordering(sales, ["sale_date"], identity, ["product_id"], reach)
+    pieces = spread_with_time_index(sales, series, identity) if time_index else series.spread(sales)
+    added = columns(series.window()) | ({position: series.position()} if position else {})
     has_product = F.col("product_id").isNotNull()
-    ordering = Ordering(sales, ["sale_date"], identity, ["product_id"], reach, numbered=position is not None)
-    result = ordering.look_back(
-        sales, lambda series: {name: F.when(has_product, value) for name, value in columns(series).items()}, position
-    )
-    return result.withColumn(position, F.when(has_product, F.col(position))) if position else result
+    return without_guests(pieces.withColumns({name: F.when(has_product, value) for name, value in added.items()}))
 
 
 def with_history(
-    sales: DataFrame, history: History = FULL_HISTORY, identity: Sequence[str] = SALE_KEY, position: str | None = None
+    sales: DataFrame,
+    history: History = FULL_HISTORY,
+    identity: Sequence[str] = SALE_KEY,
+    position: str | None = None,
+    time_index: bool = False,
 ) -> DataFrame:
-    """Add the lag and rolling features, and optionally the position in the series."""
-    if not history.names and not position:
+    """Add the lag and rolling features, and on request the positions that ``over_series`` offers."""
+    if not (history.names or position or time_index):
         return sales
     require_columns(sales, [*identity, "product_id", "sale_date", *LAGGED_COLUMNS], "the sales table")
-    return over_series(sales, history.columns, history.reach, identity, position)
+    return over_series(sales, history.columns, history.reach, identity, position, time_index)
 
 
 def series_window() -> WindowSpec:
@@ -105,10 +121,14 @@ def series_window() -> WindowSpec:
     return Window.partitionBy("product_id").orderBy("sale_date", *SALE_KEY)
 
 
+def dated_sales(sales: DataFrame) -> DataFrame:
+    """The sales that have a product and a date."""
+    return sales.where(all_present(PRODUCT_DAY))
+
+
 def series_tail(sales: DataFrame, count: int) -> DataFrame:
     """Each product's last ``count`` dated sales, with ``recency`` 1 on the very last."""
-    dated = sales.where(all_present(["product_id", "sale_date"]))
-    return last_rows(dated, ["product_id"], ["sale_date", *SALE_KEY], count)
+    return last_rows(dated_sales(sales), ["product_id"], ["sale_date", *SALE_KEY], count)
 
 
 def latest_sales(sales: DataFrame, history: History = FULL_HISTORY) -> DataFrame:
@@ -119,7 +139,7 @@ def latest_sales(sales: DataFrame, history: History = FULL_HISTORY) -> DataFrame
 
 def closing_sales(sales: DataFrame) -> DataFrame:
     """The last sale of each product and day."""
-    return last_rows(sales, ["product_id", "sale_date"], SALE_KEY).drop("recency")
+    return last_rows(dated_sales(sales), PRODUCT_DAY, SALE_KEY).drop("recency")
 
 
 def next_sale_lags(sales: DataFrame, history: History) -> DataFrame:
@@ -132,8 +152,7 @@ def next_sale_lags(sales: DataFrame, history: History) -> DataFrame:
             for column in LAGGED_COLUMNS
         }
 
-    dated = sales.where(all_present(["product_id", "sale_date"]))
-    closing = closing_sales(over_series(dated, lags, history.reach))
+    closing = closing_sales(over_series(sales, lags, history.reach))
     return closing.select("product_id", "sale_date", F.col("sale_id").alias("previous_sale_id"), *history.lag_names)
 
 

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import TillcastError
 from tillcast.functions.values import flag
 from tillcast.operators.ordering import Ordering
 from tillcast.operators.series import complete_sales
+from tillcast.operators.time_order import day_number, days_in_order
 from tillcast.schema import SALE_KEY, TIME_ORDER
 from tillcast.sources.scratch import stage_and_measure
 
@@ -77,25 +79,30 @@ class Timeline:
     def in_blocks(self, starts: Sequence[int]) -> DataFrame:
         """The rows with ``block``: 0 before the first of the positions ``starts``, then 1, 2 and so on.
 
-        The number of rows per day, a list that the calendar bounds, tells on which day each block starts. Only the
-        rows of those days need any finer order, and the table is not shuffled.
+        The number of rows per day tells on which day each block starts. Only the keys of those days need any finer
+        order, so the table is not shuffled.
         """
-        if not starts or not self.n_rows:
-            return self.rows.withColumn("block", F.lit(0))
-        day = F.unix_date("sale_date")
-        days, sizes = zip(*sorted(self.rows.groupBy(day).count().collect()), strict=True)
-        first_positions = list(accumulate(sizes, initial=0))
-        holders = [bisect_right(first_positions, start) - 1 for start in starts]
-        starts_among_holders = [
-            start - first_positions[holder] + sum(sizes[other] for other in set(holders) if other < holder)
-            for start, holder in zip(starts, holders, strict=True)
-        ]
-        holds_a_start = day.isin([days[holder] for holder in holders])
-        n_rows = sum(sizes[holder] for holder in set(holders))
-        within_day = Ordering(self.rows.where(holds_a_start), TIME_ORDER, self._identity, n_rows=n_rows)
-        by_day = sum(flag(day > days[holder]) for holder in holders)
-        block = F.when(holds_a_start, within_day.block(starts_among_holders)).otherwise(by_day)
-        return self.rows.withColumn("block", block)
+        starts = [start for start in starts if start < self.n_rows]
+        return self.rows.withColumn("block", sum(map(flag, self._is_at_or_after(starts)), F.lit(0)))
+
+    def _is_at_or_after(self, positions: Sequence[int]) -> list[Column]:
+        if not positions:
+            return []
+        days = days_in_order(self.rows, F.count("*"))
+        holders = [days[bisect_right(days, position, key=lambda day: day.first_position) - 1] for position in positions]
+        places = [(day.day_no, position - day.first_position) for day, position in zip(holders, positions, strict=True)]
+
+        day_no, in_day = day_number(), ["product_id", *self._identity]
+        keys = self.rows.where(day_no.isin([day.day_no for day in holders])).select(day_no.alias("day_no"), *in_day)
+        n_keys = sum(day.n_rows for day in set(holders))
+        numbered = Ordering(keys, ["product_id"], self._identity, ["day_no"], n_rows=n_keys).number(keys, "place")
+        is_wanted = reduce(or_, ((F.col("day_no") == day) & (F.col("place") == place) for day, place in places))
+        found = {(row.day_no, row.place): row for row in numbered.where(is_wanted).collect()}
+
+        def key_at(place: tuple[int, int]) -> Column:
+            return F.struct(*(F.lit(found[place][name]).cast(kind).alias(name) for name, kind in keys.dtypes))
+
+        return [F.struct(day_no.alias("day_no"), *in_day) >= key_at(place) for place in places]
 
     def split(self, test_share: float = TEST_SHARE) -> Split:
         """Earlier rows to train on and the last ``test_share`` to test on. The cut may fall inside a day."""

@@ -58,7 +58,7 @@ def features_from_csv_folder(
     spark: SparkSession, csv_folder: str, output: str | None = None, product: int | None = None
 ) -> DataFrame:
     """Run the whole preparation from a folder of CSV files to the written feature table."""
-    return _features_from_lines(folder_lines(spark, csv_folder), output, product).compact()
+    return _features_from_csv(spark, csv_folder, output, product).compact()
 
 
 def wide_features_from_csv_folder(
@@ -68,8 +68,7 @@ def wide_features_from_csv_folder(
 
     Most files lack any given extra column, so a sale without a value for one is kept, with a null.
     """
-    lines = folder_lines(spark, csv_folder)
-    return _features_from_lines(lines, output, product, extra_fields(lines)).wide()
+    return _features_from_csv(spark, csv_folder, output, product, extra_fields(folder_lines(spark, csv_folder))).wide()
 
 
 def csv_to_feature_table(
@@ -92,7 +91,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None
     """Pack each complete sale's features into one vector with its label, and write the names in vector order."""
     features = build_features(read_sales(spark, data_dir))
     with Output(spark, output).commit() as folder:
-        timeline, _ = concurrently(spark, lambda: Timeline(features.complete()), lambda: features.save_names(folder))
+        timeline, _ = concurrently(spark, lambda: Timeline(features.model_inputs()), lambda: features.save_names(folder))
     rows = timeline.numbered()
     return rows.select(
         "sale_id", "position", F.col(TARGET).alias("label"), feature_vector(rows, features.names).alias("features")
@@ -108,14 +107,14 @@ def _features(sales: DataFrame, product: int | None, spec: FeatureSpec) -> Featu
     return build_features(sales, spec) if product is None else build_product_features(sales, product, spec)
 
 
-def _features_from_lines(
-    lines: DataFrame, output: str | None, product: int | None, extras: Sequence[SaleField] = ()
+def _features_from_csv(
+    spark: SparkSession, csv_folder: str, output: str | None, product: int | None, extras: Sequence[SaleField] = ()
 ) -> FeatureTable:
-    spark = lines.sparkSession
+    fields = [*SALE_FIELDS, *extras]
     spec = FeatureSpec(identity=CSV_LINE_KEY, extra=tuple(field.name for field in extras))
     with Output(spark, output).commit() as folder:
-        loaded = load_sales(lines, f"{folder}/sales", [*SALE_FIELDS, *extras])
+        loaded = load_sales(folder_lines(spark, csv_folder, fields), f"{folder}/sales", fields)
         stored = _features(loaded.accepted, product, spec).save(folder)
         n_raw = loaded.n_accepted + loaded.n_rejected
-        report_counts(spark, folder, {"raw": n_raw, "rejected": loaded.n_rejected, "kept": stored.complete().count()})
+        report_counts(spark, folder, {"raw": n_raw, "rejected": loaded.n_rejected, "kept": stored.sales.count()})
     return stored

@@ -75,7 +75,7 @@ def history_loss_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each numeric feature and its correlation with the amount, to expose leaks and dead weight."""
     features = build_features(read_sales(spark, data_dir))
-    rows, names = features.complete(), features.spec.numeric_features
+    rows, names = features.model_inputs(), features.spec.numeric_features
     value, target = F.col("value"), F.col(TARGET)
     both_vary = (F.min(value) < F.max(value)) & (F.min(target) < F.max(target))
     correlation = F.try_divide(F.covar_samp(value, target), F.stddev_samp(value) * F.stddev_samp(target))

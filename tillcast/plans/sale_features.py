@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import calendar_columns
 from tillcast.functions.financial import financial_columns
-from tillcast.functions.values import all_present, named
+from tillcast.functions.values import named
 from tillcast.operators.encoding import (
     MEAN_FEATURES,
     MEDIAN_FLAGS,
@@ -18,9 +18,9 @@ from tillcast.operators.encoding import (
     fit_past_means,
     median_flag_columns,
 )
-from tillcast.operators.features import with_time_index
-from tillcast.operators.series import LAGS, LAGS_ONLY, ROLLING_ROWS, History, over_series, with_history
-from tillcast.schema import DUMMY_COLUMNS, SALE_KEY, TARGET
+from tillcast.operators.series import LAGS, LAGS_ONLY, ROLLING_ROWS, History, dated_sales, over_series, with_history
+from tillcast.operators.time_order import with_time_index
+from tillcast.schema import DUMMY_COLUMNS, PRODUCT_DAY, SALE_KEY, TARGET
 from tillcast.session import concurrently
 from tillcast.sources.outputs import Output
 from tillcast.sources.tables import read_feed, read_sales, write_table
@@ -104,14 +104,13 @@ def encode_new_sales(spark: SparkSession, data_dir: str, output: str | None = No
     saved = Encodings.load(spark, f"{folder}/lookups")
     feed = read_feed(spark, data_dir)
     encoded = saved.apply(feed.dropDuplicates(["delivery_id"]), ["delivery_id"], keyed_like=feed)
-    return encoded.select(
-        "delivery_id", "sale_id", *MEAN_FEATURES, *MEDIAN_FLAGS, saved.levels.set_dummies().alias("dummies"), "unseen"
-    )
+    lists = {"dummies": saved.levels.set_dummies(), "unseen": saved.unseen()}
+    return encoded.select("delivery_id", "sale_id", *MEAN_FEATURES, *MEDIAN_FLAGS, *named(lists))
 
 
 def past_only_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute mean encodings and rolling statistics from earlier sales only, so that none holds its own target."""
-    dated = read_sales(spark, data_dir).where(F.col("sale_date").isNotNull())
+    sales, is_dated = read_sales(spark, data_dir), F.col("sale_date").isNotNull()
     mean_name, std_name = f"past_mean_{ROLLING_ROWS}", f"past_std_{ROLLING_ROWS}"
 
     def statistics(series: WindowSpec) -> dict[str, Column]:
@@ -120,12 +119,12 @@ def past_only_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows, *means = concurrently(
         spark,
-        lambda: over_series(dated, statistics, ROLLING_ROWS),
-        lambda: fit_past_means(dated, "sales_rep", "rep_past_mean"),
-        lambda: fit_past_means(dated, "product_category", "category_past_mean"),
+        lambda: over_series(sales, statistics, ROLLING_ROWS).where(is_dated),
+        lambda: fit_past_means(sales.where(is_dated), "sales_rep", "rep_past_mean"),
+        lambda: fit_past_means(sales.where(is_dated), "product_category", "category_past_mean"),
     )
     for lookup in means:
-        rows = lookup.attach(rows, SALE_KEY, keyed_like=dated)
+        rows = lookup.attach(rows, SALE_KEY, keyed_like=sales)
     return rows.select("sale_id", "sale_date", "rep_past_mean", "category_past_mean", mean_name, std_name)
 
 
@@ -136,9 +135,8 @@ def daily_product_series(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar bounds their size.
     """
     daily = (
-        read_sales(spark, data_dir)
-        .where(all_present(["product_id", "sale_date"]))
-        .groupBy("product_id", "sale_date")
+        dated_sales(read_sales(spark, data_dir))
+        .groupBy(*PRODUCT_DAY)
         .agg(
             F.count("*").alias("n_sales"),
             F.coalesce(F.sum(TARGET), F.lit(0.0)).alias("total_amount"),

@@ -43,9 +43,10 @@ def predict_responses(spark: SparkSession, data_dir: str, output: str | None = N
     """
     models = Registry.read(spark, data_dir).load_all()
     history = history_for(model.ensemble for model in models)
-    dated = read_sales(spark, data_dir).where(all_present(["product_id", "sale_date"]))
     requests, lagged = concurrently(
-        spark, lambda: stage(read_predict_requests(spark, data_dir)), lambda: with_history(dated, history)
+        spark,
+        lambda: stage(read_predict_requests(spark, data_dir)),
+        lambda: with_history(read_sales(spark, data_dir), history),
     )
     asked = requests.withColumnRenamed("quantity", "quantity_sold").withColumn("on_day", F.to_date("received_at"))
     borrowed = [name for name in (*MEASURES, *DUMMY_COLUMNS, *history.names) if name not in asked.columns]

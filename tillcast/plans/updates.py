@@ -12,7 +12,7 @@ from tillcast.schema import LAGGED_COLUMNS, SALE_COLUMNS, SALE_KEY
 from tillcast.session import concurrently
 from tillcast.sources.outputs import KeyedTable, Output
 from tillcast.sources.scratch import stage
-from tillcast.sources.tables import read_feed, read_sales
+from tillcast.sources.tables import read_feed, read_sales, write_table
 
 
 def sales_feed_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,19 +36,30 @@ def sales_feed_merge(spark: SparkSession, data_dir: str, output: str | None = No
 def feature_table_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the feed to the stored all-products feature table, building it from the history first if there is none.
 
-    Rows, lookups and feature names change together in one commit. A feed that was already applied writes nothing.
+    Rows, lookups and feature names change together in one commit, which also keeps the merged sales for the next feed.
+    A feed that was already applied writes nothing.
     """
     store = Output(spark, output)
-    if not store.commits:
-        with store.commit() as folder:
-            build_features(read_sales(spark, data_dir)).save(folder)
+    sales = store.read("sales") if store.holds("sales") else versioned(read_sales(spark, data_dir))
 
-    stored = FeatureTable.load(spark, store.latest())
-    refreshed = refresh_features(stored, read_feed(spark, data_dir))
-    if refreshed is not None:
-        with store.commit() as folder:
-            stored = refreshed.save(folder)
-    return stored.compact()
+    def stored_table() -> FeatureTable:
+        if store.commits:
+            return FeatureTable.load(spark, store.latest())
+        with store.commit() as first:
+            return build_features(sales).save(first)
+
+    stored, changes = concurrently(
+        spark, stored_table, lambda: Changes(sales.select(*SALE_KEY, "product_id", *VERSION), read_feed(spark, data_dir))
+    )
+    if changes.table.isEmpty():
+        return stored.compact()
+    with store.commit() as folder:
+        merged, touched = concurrently(
+            spark,
+            lambda: write_table(changes.applied_to(sales).drop("is_new"), f"{folder}/sales"),
+            changes.touched_products,
+        )
+        return refresh_features(stored, merged, touched).save(folder).compact()
 
 
 def lag_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def integer_setting(spark: SparkSession, name: str, default: int) -> int:
+    """One of the library's own ``spark.tillcast`` settings."""
+    return int(spark.conf.get(name, str(default)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")

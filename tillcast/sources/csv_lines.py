@@ -1,21 +1,24 @@
 """CSV files as a table of numbered lines.
 
-Every reader here returns ``file_id``, ``file_name``, ``line_no`` (the header is line 1), ``line`` without its ending,
-and ``header``, the list of the file's column names.
+Every reader here returns ``file_id``, ``file_name``, ``line_no`` (the header is line 1) and ``line`` without its
+ending. Each line also carries what its file's header says: the list ``header``, its ``width``, and the ``offsets`` of
+the fields that the reader was asked for.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.csv_text import header_names
+from tillcast.functions.csv_text import header_layout, header_names
 from tillcast.operators.joins import Lookup
+from tillcast.schema import SALE_FIELDS, SaleField
+from tillcast.session import integer_setting, shuffle_partitions
 from tillcast.sources.folders import hadoop_path
 from tillcast.sources.scratch import scratch_folder, stage
 
@@ -23,24 +26,35 @@ from tillcast.sources.scratch import scratch_folder, stage
 EXPORT_NAME = "export-{}.csv"
 EXPORT_NAME_PATTERN = r"\Aexport-(0|-?[1-9][0-9]*)\.csv\z"
 
+# A file up to this size is read in one piece. A larger one is read in splits, by many tasks.
+WHOLE_FILE_BYTES_SETTING = "spark.tillcast.wholeFileBytes"
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 LINE_OPTIONS = {"lineSep": "\n"}
+LINE_COLUMNS = ("file_id", "file_name", "line_no", "line", "header", "width", "offsets")
 
 
-def export_lines(exports: DataFrame) -> DataFrame:
-    """The lines of archived files, given one row per file with its whole ``content``."""
-    files = exports.where(F.col("content") != "").withColumn("lines", F.split("content", r"\r?\n"))
-    header = header_names(F.regexp_replace(F.col("lines")[0], rf"\A{BYTE_ORDER_MARK}", ""))
+def export_lines(exports: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
+    """The lines of files that are given as one row each, with their whole ``content``."""
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    files = exports.where(F.col("content") != "").withColumn("lines", lines)
     return (
-        files.withColumn("header", header)
-        .select("file_id", "file_name", "header", F.posexplode_outer("lines").alias("offset", "line"))
-        .select("file_id", "file_name", (F.col("offset") + 1).alias("line_no"), "line", "header")
+        _with_header(files, F.regexp_replace(F.col("lines")[0], rf"\A{BYTE_ORDER_MARK}", ""), fields)
+        .select("*", F.posexplode_outer("lines").alias("lines_before", "line"))
+        .withColumn("line_no", F.col("lines_before") + 1)
+        .select(*LINE_COLUMNS)
     )
 
 
-def folder_lines(spark: SparkSession, path: str) -> DataFrame:
+def folder_lines(spark: SparkSession, path: str, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
     """The lines of a CSV file or of every file in a folder."""
-    return number_lines(with_origin(spark.read.options(**LINE_OPTIONS).text(path)))
+    is_small = F.col("_metadata.file_size") <= integer_setting(spark, WHOLE_FILE_BYTES_SETTING, WHOLE_FILE_BYTES)
+    small = with_origin(spark.read.text(path, wholetext=True).where(is_small)).withColumnRenamed("line", "content")
+    large = with_origin(spark.read.options(**LINE_OPTIONS).text(path).where(~is_small))
+    # Spark gives a task only a few dozen files however small they are, and each task would write a file of its own.
+    lines = export_lines(small.coalesce(shuffle_partitions(spark)), fields)
+    return lines if large.isEmpty() else lines.unionByName(number_lines(large, fields))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -54,7 +68,7 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
     """Number the output of ``with_origin``, which must not have been shuffled, and give each line its header.
 
     A large file is read as many splits in parallel. A line's number is its place in its split plus the lines of the
@@ -73,12 +87,16 @@ def number_lines(text: DataFrame) -> DataFrame:
     splits = counted.select(
         *split_key,
         (F.sum("n_lines").over(so_far) - F.col("n_lines") - F.col("first_read_no") + 1).alias("shift"),
-        header_names(F.first("header_line").over(so_far)).alias("header"),
-    )
-    line_no = (F.col("read_no") + F.col("shift")).cast("int").alias("line_no")
-    return Lookup.of(splits, split_key).attach(lines, ["read_no"]).select(
-        "file_id", "file_name", line_no, "line", "header"
+        F.first("header_line").over(so_far).alias("header_line"),
     )
+    described = Lookup.of(_with_header(splits, F.col("header_line"), fields).drop("header_line"), split_key)
+    line_no = (F.col("read_no") + F.col("shift")).cast("int")
+    return described.attach(lines, ["read_no"]).withColumn("line_no", line_no).select(*LINE_COLUMNS)
+
+
+def _with_header(files: DataFrame, line: Column, fields: Sequence[SaleField]) -> DataFrame:
+    layout = header_layout(F.col("header"), [field.csv_header for field in fields])
+    return files.withColumn("header", header_names(line)).withColumns(layout)
 
 
 def unpack_exports(exports: DataFrame, folder: str | None = None) -> str:

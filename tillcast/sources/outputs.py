@@ -51,6 +51,10 @@ class Output:
         touch(self.spark, f"{folder}/{COMMIT_MARKER}")
         self.commits.append(folder)
 
+    def holds(self, name: str) -> bool:
+        """Whether there is a commit and the newest has a table of that name."""
+        return bool(self.commits) and exists(self.spark, f"{self.latest()}/{name}")
+
     def read(self, name: str) -> DataFrame:
         """The named Parquet table of the newest commit."""
         return self.spark.read.parquet(f"{self.latest()}/{name}")

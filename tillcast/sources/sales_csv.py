@@ -43,10 +43,10 @@ def _field_named(name: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
-    """One row per non-empty data line, with the typed ``fields`` and the ``reason`` to reject it, if any."""
+    """One row per non-empty data line, with the typed ``fields`` it was read for and any ``reason`` to reject it."""
     split = lines.where(_is_data_line()).withColumn("fields", split_fields(F.col("line")))
     # Binding the fields one expression each would generate a method too long for the JVM to compile.
-    texts = F.transform(F.transform(F.lit([field.csv_header for field in fields]), _field_named), field_value)
+    texts = F.transform("offsets", lambda offset: field_value(F.get("fields", offset)))
     text = {field.name: F.get("texts", index) for index, field in enumerate(fields)}
     typed = split.withColumn("texts", texts).withColumns({name: _PARSERS[kind](text[name]) for name, _, kind in fields})
 
@@ -55,7 +55,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) ->
 
     reason = (
         F.when(F.col("fields").isNull(), "broken_quoting")
-        .when(F.size("fields") > F.size("header"), "too_many_fields")
+        .when(F.size("fields") > F.col("width"), "too_many_fields")
         .when(unreadable("bigint", "double"), "bad_number")
         .when(unreadable("date"), "bad_date")
     )
@@ -92,7 +92,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     A column of integers with a gap is 'double', as it would be in a numeric matrix.
     """
     split = lines.withColumn("fields", F.when(_is_data_line(), split_fields(F.col("line"))))
-    usable = split.withColumn("usable", F.col("fields").isNotNull() & (F.size("fields") <= F.size("header")))
+    usable = split.withColumn("usable", F.col("fields").isNotNull() & (F.size("fields") <= F.col("width")))
     cells = usable.select("file_id", "usable", "fields", F.posexplode("header").alias("offset", "column_name"))
     values = cells.withColumn("value", F.when(F.col("usable"), field_value(F.get("fields", F.col("offset")))))
     n_rows, n_values = F.count_if("usable"), F.count("value")

@@ -16,15 +16,13 @@ from tillcast.functions.values import all_present
 from tillcast.operators.deliveries import VERSION, Changes, versioned
 from tillcast.operators.encoding import LEVEL_KEY, by_level
 from tillcast.operators.series import FULL_HISTORY, latest_sales
-from tillcast.schema import LAGGED_COLUMNS, MEAN_ENCODED_COLUMNS, SALE_COLUMNS, SALE_KEY, TARGET
+from tillcast.schema import LAGGED_COLUMNS, MEAN_ENCODED_COLUMNS, PRODUCT_DAY, SALE_COLUMNS, SALE_KEY, TARGET
 from tillcast.session import concurrently
 from tillcast.sources.outputs import KeyedTable, Output
 from tillcast.sources.tables import DELIVERY_KEY, read_feed, read_sales, typed_sales
 from tillcast.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
 from tillcast.streaming.totals import RunningTotals, amount_sums, total_amount
 
-PRODUCT_DAY = ("product_id", "sale_date")
-
 
 def stream_sales_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
