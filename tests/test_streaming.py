@@ -60,3 +60,19 @@ def test_taking_back_a_huge_amount_leaves_no_residue(spark, awkward_tables, tmp_
     made_up.write_table(tmp_path / "sale_feed.parquet" / "b.parquet", "sale_feed", feed[2:])
     (row,) = sales.stream_daily_totals(spark, str(tmp_path), pace=Pace(files_per_batch=1)).collect()
     assert (row.n_sales, row.total_amount) == (2, 0.3)
+
+
+def test_series_state_recovers_when_corrections_use_up_a_tail(spark, awkward_tables, tmp_path):
+    history = [made_up.sale(number) for number in range(300)]
+    history += [made_up.sale(number, product_id=8) for number in range(1100, 1400)]
+    history += [made_up.sale(2000, product_id=9)]
+    moved_away = [made_up.sale(number, product_id=7) for number in range(150, 300)]
+    before_the_tail = [made_up.sale(number, product_id=8) for number in range(3000, 3040)]
+    undated = [made_up.sale(number, sale_date=None) for number in (*range(1360, 1400), 2000)]
+    received_at = awkward_tables["sale_feed"][0]["received_at"]
+    feed = [
+        sale | {"delivery_id": at, "received_at": received_at}
+        for at, sale in enumerate(moved_away + before_the_tail + undated)
+    ]
+    data_dir = made_up.write_tables(tmp_path, sale_history=history, sale_feed=feed)
+    assert_matches_statement(sales.stream_series_state(spark, data_dir), "stream_series_state", data_dir)

@@ -86,11 +86,12 @@ def as_of_join(
     day: str,
     identity: Sequence[str],
     same_day: bool = False,
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row the other columns of its key's latest row in ``daily`` before its ``day``, or on it if asked.
 
-    ``daily`` has at most one row per key and day. ``rows`` is reduced to the same grain before the two meet in a
-    window, so a key's window is bounded by the calendar however many rows ask about it.
+    ``daily`` has one row per key and day, or a few that ``tie_break`` puts in order. ``rows`` is reduced to the same
+    grain before the two meet in a window, so the calendar bounds a key's window however many rows ask about it.
     """
     grain = [*keys, day]
     values = [name for name in daily.columns if name not in grain]
@@ -99,7 +100,7 @@ def as_of_join(
     is_asked = F.col("_values").isNull()
     so_far = (
         Window.partitionBy(*keys)
-        .orderBy(day, is_asked.asc() if same_day else is_asked.desc())
+        .orderBy(day, is_asked.asc() if same_day else is_asked.desc(), *(f"_values.{name}" for name in tie_break))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answers = (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import TillcastError
 from tillcast.functions.values import all_present
+from tillcast.operators.joins import as_of_join
 from tillcast.operators.ordering import Ordering, last_rows, without_guests
 from tillcast.operators.time_order import spread_with_time_index
 from tillcast.schema import (
@@ -25,6 +26,7 @@ from tillcast.schema import (
     TARGET,
     require_columns,
 )
+from tillcast.sources.scratch import stage
 
 # How many sales back the lag features look, and how many sales the rolling statistics cover.
 LAGS = (1, 7, 30, 90)
@@ -78,6 +80,11 @@ class History:
             values += [F.avg(TARGET).over(frame), F.stddev_samp(TARGET).over(frame)]
         return dict(zip(self.names, values, strict=True))
 
+    def next_lags(self, series: WindowSpec) -> dict[str, Column]:
+        """The lags that a further sale would have if it came right after the current one."""
+        values = [F.lag(column, lag - 1).over(series).cast("double") for lag in self.lags for column in LAGGED_COLUMNS]
+        return dict(zip(self.lag_names, values, strict=True))
+
 
 FULL_HISTORY = History()
 LAGS_ONLY = History(rolling_rows=0)
@@ -137,23 +144,39 @@ def latest_sales(sales: DataFrame, history: History = FULL_HISTORY) -> DataFrame
     return tail.withColumns(history.columns(series_window())).where("recency = 1").drop("recency")
 
 
-def closing_sales(sales: DataFrame) -> DataFrame:
-    """The last sale of each product and day."""
-    return last_rows(dated_sales(sales), PRODUCT_DAY, SALE_KEY).drop("recency")
-
-
-def next_sale_lags(sales: DataFrame, history: History) -> DataFrame:
-    """For each product and day with sales, the lags that a further sale would have after that day."""
+def closing_sales(sales: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], reach: int) -> DataFrame:
+    """The last sale of each product and day, with window ``columns`` and the ``next_day`` with a sale, if known.
 
-    def lags(series: WindowSpec) -> dict[str, Column]:
-        return {
-            lag_name(column, lag): F.lag(column, lag - 1).over(series).cast("double")
-            for lag in history.lags
-            for column in LAGGED_COLUMNS
-        }
-
-    closing = closing_sales(over_series(sales, lags, history.reach))
-    return closing.select("product_id", "sale_date", F.col("sale_id").alias("previous_sale_id"), *history.lag_names)
+    These are picked in the shuffle that computes the windows. So a day that spans several pieces has a row for each,
+    of which the greatest ``sale_id`` is the last.
+    """
+    rows = over_series(sales, lambda series: columns(series) | {"next_day": F.lead("sale_date").over(series)}, reach)
+    return dated_sales(rows).where(~F.col("next_day").eqNullSafe(F.col("sale_date")))
+
+
+class StoredLags:
+    """The lags that the recorded sales offer to new sales, prepared once and then looked up batch by batch."""
+
+    def __init__(self, recorded: DataFrame, history: History):
+        closing = closing_sales(recorded, history.next_lags, history.reach)
+        previous_sale = F.col("sale_id").alias("previous_sale_id")
+        self._table = stage(closing.select(*PRODUCT_DAY, "next_day", previous_sale, *history.lag_names))
+
+    def attach(self, new_sales: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Give each new sale its lags among the recorded sales before its day.
+
+        Only the stored days that the new sales can reach are shuffled, which for recent sales is one per product.
+        """
+        spans = new_sales.groupBy(F.col("product_id").alias("product")).agg(
+            F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day")
+        )
+        is_within_reach = (
+            (F.col("product_id") == F.col("product"))
+            & (F.col("sale_date") < F.col("last_day"))
+            & (F.col("next_day").isNull() | (F.col("next_day") >= F.col("first_day")))
+        )
+        reachable = self._table.join(spans, is_within_reach, "left_semi").drop("next_day")
+        return as_of_join(new_sales, reachable, ["product_id"], "sale_date", identity, tie_break=["previous_sale_id"])
 
 
 def is_complete(history: History = LAGS_ONLY) -> Column:

@@ -10,7 +10,7 @@ from tillcast.models.registry import Registry, write_importances
 from tillcast.models.tracking import CURVE_METRIC, Tracker, parameter
 from tillcast.operators.ordering import Ordering
 from tillcast.sources.outputs import Output
-from tillcast.sources.scratch import stage
+from tillcast.sources.scratch import stage_and_measure
 
 COMPARED_PARAMETERS = ("n_estimators", "max_depth", "learning_rate")
 
@@ -52,8 +52,9 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["experiment", "product_id"]
     started = F.col("started_at").cast("timestamp_ntz")
     age = F.timestamp_diff("MICROSECOND", started, F.lit("1970-01-01").cast("timestamp_ntz"))
-    runs = stage(Tracker(spark, data_dir).finished_runs().select("run_id", *group, *TRAINING_METRICS, age.alias("age")))
-    ranked = Ordering(runs, ["rmse", "age"], ["run_id"], group).number(runs, "position")
+    finished = Tracker(spark, data_dir).finished_runs().select("run_id", *group, *TRAINING_METRICS, age.alias("age"))
+    runs, measured = stage_and_measure(finished, n_rows=F.count("*"))
+    ranked = Ordering(runs, ["rmse", "age"], ["run_id"], group, **measured).number(runs, "position")
     return ranked.select("run_id", *group, *TRAINING_METRICS, (F.col("position") + 1).cast("int").alias("rank"))
 
 

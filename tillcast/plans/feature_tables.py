@@ -20,7 +20,7 @@ from tillcast.operators.splits import Timeline
 from tillcast.plans.ingest import report_counts
 from tillcast.schema import CSV_LINE_KEY, SALE_FIELDS, TARGET, SaleField
 from tillcast.session import concurrently
-from tillcast.sources.csv_lines import folder_lines, unpack_exports
+from tillcast.sources.csv_lines import folder_lines, read_exports, unpack_exports
 from tillcast.sources.outputs import Output
 from tillcast.sources.sales_csv import extra_fields, load_sales
 from tillcast.sources.tables import has_invalid_date, read_sales, read_table, typed_sales
@@ -75,7 +75,7 @@ def csv_to_feature_table(
     spark: SparkSession, data_dir: str, output: str | None = None, product: int | None = None
 ) -> DataFrame:
     """Unpack the archived shop exports into CSV files and build the feature table from that folder."""
-    csv_folder = unpack_exports(read_table(spark, data_dir, "sale_exports"))
+    csv_folder = unpack_exports(read_exports(spark, data_dir))
     return features_from_csv_folder(spark, csv_folder, output, product)
 
 
@@ -83,7 +83,7 @@ def feature_table_extra_columns(
     spark: SparkSession, data_dir: str, output: str | None = None, product: int | None = None
 ) -> DataFrame:
     """Unpack the archived shop exports and build a feature table that also holds their unknown columns."""
-    csv_folder = unpack_exports(read_table(spark, data_dir, "sale_exports"))
+    csv_folder = unpack_exports(read_exports(spark, data_dir))
     return wide_features_from_csv_folder(spark, csv_folder, output, product)
 
 

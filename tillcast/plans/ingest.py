@@ -8,11 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.schema import SALE_COLUMNS
-from tillcast.sources.csv_lines import export_lines, folder_lines, unpack_exports
+from tillcast.sources.csv_lines import export_lines, folder_lines, read_exports, unpack_exports
 from tillcast.sources.outputs import Output
 from tillcast.sources.requests import read_forecast_requests, read_predict_requests
 from tillcast.sources.sales_csv import infer_types, load_sales, rejected_lines
-from tillcast.sources.tables import read_table, small_table, write_table
+from tillcast.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -34,19 +34,19 @@ def ingest_csv_folder(spark: SparkSession, csv_folder: str, output: str | None =
 
 def sales_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the archived shop exports into CSV files and load that folder."""
-    return ingest_csv_folder(spark, unpack_exports(read_table(spark, data_dir, "sale_exports")), output)
+    return ingest_csv_folder(spark, unpack_exports(read_exports(spark, data_dir)), output)
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every line of the shop exports that cannot be loaded, with the reason, for its sender to repair."""
-    rejected = rejected_lines(export_lines(read_table(spark, data_dir, "sale_exports")))
+    rejected = rejected_lines(export_lines(read_exports(spark, data_dir)))
     with Output(spark, output).commit() as folder:
         return write_table(rejected, f"{folder}/quarantine")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every shop export, to show which files stray from the sales schema."""
-    return infer_types(export_lines(read_table(spark, data_dir, "sale_exports")))
+    return infer_types(export_lines(read_exports(spark, data_dir)))
 
 
 def forecast_request_parse(spark: SparkSession, data_dir: str) -> DataFrame:

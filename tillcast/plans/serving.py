@@ -12,8 +12,8 @@ from tillcast.models.registry import Registry
 from tillcast.models.scoring import history_for, model_in_service, score_sales, with_prediction_by_model
 from tillcast.operators.joins import Lookup, as_of_join
 from tillcast.operators.responses import BaseLevels, forecast_responses
-from tillcast.operators.series import closing_sales, with_history
-from tillcast.schema import DUMMY_COLUMNS, MEASURES, TARGET
+from tillcast.operators.series import closing_sales
+from tillcast.schema import DUMMY_COLUMNS, MEASURES, SALE_KEY, TARGET
 from tillcast.session import concurrently
 from tillcast.sources.outputs import Output
 from tillcast.sources.requests import REQUEST_KEY, read_forecast_requests, read_predict_requests
@@ -43,19 +43,19 @@ def predict_responses(spark: SparkSession, data_dir: str, output: str | None = N
     """
     models = Registry.read(spark, data_dir).load_all()
     history = history_for(model.ensemble for model in models)
-    requests, lagged = concurrently(
+    requests, closing = concurrently(
         spark,
         lambda: stage(read_predict_requests(spark, data_dir)),
-        lambda: with_history(read_sales(spark, data_dir), history),
+        lambda: closing_sales(read_sales(spark, data_dir), history.columns, history.reach),
     )
     asked = requests.withColumnRenamed("quantity", "quantity_sold").withColumn("on_day", F.to_date("received_at"))
     borrowed = [name for name in (*MEASURES, *DUMMY_COLUMNS, *history.names) if name not in asked.columns]
-    known = closing_sales(lagged).select("product_id", F.col("sale_date").alias("on_day"), "sale_id", "sale_date", *borrowed)
+    known = closing.select("product_id", F.col("sale_date").alias("on_day"), "sale_id", "sale_date", *borrowed)
 
     model_id = model_in_service(models, lambda saved_at: saved_at <= F.col("received_at"))
     error = F.coalesce("error", F.when(model_id.isNull(), "no_model").when(F.col("sale_id").isNull(), "no_history"))
     success = error.isNull()
-    resolved = as_of_join(asked, known, ["product_id"], "on_day", REQUEST_KEY).withColumns(
+    resolved = as_of_join(asked, known, ["product_id"], "on_day", REQUEST_KEY, tie_break=SALE_KEY).withColumns(
         {
             "success": success,
             "error": error,

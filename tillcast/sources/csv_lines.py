@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.csv_text import header_layout, header_names
 from tillcast.operators.joins import Lookup
-from tillcast.schema import SALE_FIELDS, SaleField
+from tillcast.schema import SALE_FIELDS, SaleField, require_columns
 from tillcast.session import integer_setting, shuffle_partitions
 from tillcast.sources.folders import hadoop_path
 from tillcast.sources.scratch import scratch_folder, stage
+from tillcast.sources.tables import read_table
 
 # A file with such a name carries its own id. Any other file is identified by a hash of its path.
 EXPORT_NAME = "export-{}.csv"
@@ -35,6 +36,13 @@ LINE_OPTIONS = {"lineSep": "\n"}
 LINE_COLUMNS = ("file_id", "file_name", "line_no", "line", "header", "width", "offsets")
 
 
+def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived files, one row each. Their text is dear to parse, so a small archive is dealt out to all cores."""
+    exports, n_cores = read_table(spark, data_dir, "sale_exports"), spark.sparkContext.defaultParallelism
+    require_columns(exports, ["file_id", "file_name", "content"], "the archive of exports")
+    return exports if exports.rdd.getNumPartitions() >= n_cores else exports.repartition(n_cores, "file_id")
+
+
 def export_lines(exports: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
     """The lines of files that are given as one row each, with their whole ``content``."""
     lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
@@ -52,8 +60,7 @@ def folder_lines(spark: SparkSession, path: str, fields: Sequence[SaleField] = S
     is_small = F.col("_metadata.file_size") <= integer_setting(spark, WHOLE_FILE_BYTES_SETTING, WHOLE_FILE_BYTES)
     small = with_origin(spark.read.text(path, wholetext=True).where(is_small)).withColumnRenamed("line", "content")
     large = with_origin(spark.read.options(**LINE_OPTIONS).text(path).where(~is_small))
-    # Spark gives a task only a few dozen files however small they are, and each task would write a file of its own.
-    lines = export_lines(small.coalesce(shuffle_partitions(spark)), fields)
+    lines = export_lines(_in_fewer_tasks(small), fields)
     return lines if large.isEmpty() else lines.unionByName(number_lines(large, fields))
 
 
@@ -76,7 +83,8 @@ def number_lines(text: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) ->
     """
     line = F.col("line")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    lines = stage(text.withColumns({"line": without_return, "read_no": F.monotonically_increasing_id()}))
+    as_read = _in_fewer_tasks(text).withColumn("read_no", F.monotonically_increasing_id())
+    lines = stage(as_read.withColumn("line", without_return))
     split_key = ["file_id", "split_start"]
     counted = lines.groupBy(*split_key).agg(
         F.count("*").alias("n_lines"),
@@ -94,6 +102,11 @@ def number_lines(text: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) ->
     return described.attach(lines, ["read_no"]).withColumn("line_no", line_no).select(*LINE_COLUMNS)
 
 
+def _in_fewer_tasks(text: DataFrame) -> DataFrame:
+    """Spark gives a task only a few dozen files however small they are, and each task writes a file of its own."""
+    return text.coalesce(shuffle_partitions(text.sparkSession))
+
+
 def _with_header(files: DataFrame, line: Column, fields: Sequence[SaleField]) -> DataFrame:
     layout = header_layout(F.col("header"), [field.csv_header for field in fields])
     return files.withColumn("header", header_names(line)).withColumns(layout)

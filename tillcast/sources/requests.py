@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.json_text import as_integer, as_string, member, object_members
 from tillcast.functions.projection import DEFAULT_HORIZON
 from tillcast.schema import require_columns
+from tillcast.session import shuffle_partitions
 from tillcast.sources.tables import read_table
 
 REQUEST_KEY = ("request_id",)
@@ -58,8 +59,12 @@ def parse_predict_requests(log: DataFrame) -> DataFrame:
 
 
 def read_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct forecast request. Repeats are dropped after parsing, so bodies are never shuffled."""
-    return parse_forecast_requests(read_table(spark, data_dir, "forecast_requests")).dropDuplicates(list(REQUEST_KEY))
+    """Each distinct forecast request. Repeats are dropped after parsing, so bodies are never shuffled.
+
+    A request is a few bytes that stand for many forecast days, so the tasks are not merged by size.
+    """
+    requests = parse_forecast_requests(read_table(spark, data_dir, "forecast_requests"))
+    return requests.repartition(shuffle_partitions(spark), *REQUEST_KEY).dropDuplicates(list(REQUEST_KEY))
 
 
 def read_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:

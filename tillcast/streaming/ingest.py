@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.schema import TARGET
-from tillcast.sources.csv_lines import LINE_OPTIONS, number_lines, unpack_exports, with_origin
+from tillcast.sources.csv_lines import LINE_OPTIONS, number_lines, read_exports, unpack_exports, with_origin
 from tillcast.sources.outputs import Output
 from tillcast.sources.sales_csv import load_sales
-from tillcast.sources.tables import read_table
 from tillcast.streaming.runner import CATCH_UP, Pace, run_stream
 
 LOAD_LOG_SCHEMA = (
@@ -46,5 +45,5 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Unpack the archived shop exports into the output's ``inbox`` and load that folder as a stream."""
     root = Output(spark, output).root
-    inbox = unpack_exports(read_table(spark, data_dir, "sale_exports"), f"{root}/inbox")
+    inbox = unpack_exports(read_exports(spark, data_dir), f"{root}/inbox")
     return watch_csv_folder(spark, inbox, root, pace)

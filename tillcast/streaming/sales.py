@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tillcast.functions.values import all_present
 from tillcast.operators.deliveries import VERSION, Changes, versioned
 from tillcast.operators.encoding import LEVEL_KEY, by_level
-from tillcast.operators.series import FULL_HISTORY, latest_sales
+from tillcast.operators.series import dated_sales
 from tillcast.schema import LAGGED_COLUMNS, MEAN_ENCODED_COLUMNS, PRODUCT_DAY, SALE_COLUMNS, SALE_KEY, TARGET
 from tillcast.session import concurrently
 from tillcast.sources.outputs import KeyedTable, Output
 from tillcast.sources.tables import DELIVERY_KEY, read_feed, read_sales, typed_sales
 from tillcast.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
+from tillcast.streaming.series_state import SERIES_COLUMNS, SeriesState
 from tillcast.streaming.totals import RunningTotals, amount_sums, total_amount
 
 
@@ -42,7 +43,7 @@ def stream_daily_totals(
     def add(folder: str, weighted: DataFrame) -> None:
         weight = F.col("weight")
         quantity = F.sum(weight * F.coalesce("quantity_sold", F.lit(0))).alias("total_quantity")
-        days = weighted.where(all_present(PRODUCT_DAY)).groupBy(*PRODUCT_DAY)
+        days = dated_sales(weighted).groupBy(*PRODUCT_DAY)
         totals.add(folder, days.agg(F.sum(weight).alias("n_sales"), *amount_sums(weight), quantity))
 
     nothing_yet = read_feed(spark, data_dir).select(*SALE_KEY, *PRODUCT_DAY, *LAGGED_COLUMNS).limit(0)
@@ -69,33 +70,14 @@ def stream_target_means(
 def stream_series_state(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the lag and rolling features of each product's last sale current, ready for forecasting.
-
-    A correction can pull any older sale back into reach, so a touched product's row is derived afresh from its sales.
-    """
+    """Keep the lag and rolling features of each product's last sale current, ready for forecasting."""
     store = Output(spark, output)
-    states = KeyedTable(store, "series_state", ["product_id"], keep=F.col("n_sales").isNotNull())
-    history = read_sales(spark, data_dir).select(*SALE_KEY, *PRODUCT_DAY, *LAGGED_COLUMNS)
-
-    def start(folder: str) -> None:
-        states.write_whole(folder, _series_state(history))
-
-    def renew(folder: str, changes: Changes, before: DataFrame) -> None:
-        touched = changes.touched_products()
-        current = touched.attach(changes.applied_to(before), SALE_KEY, "left_semi")
-        states.upsert(folder, touched.table.select("product_id").join(_series_state(current), "product_id", "left"))
-
-    _follow_feed(store, data_dir, pace, history, start, renew)
+    states = SeriesState(store)
+    history = read_sales(spark, data_dir).select(*SERIES_COLUMNS)
+    _follow_feed(store, data_dir, pace, history, lambda folder: states.start(folder, history), states.advance)
     return states.read()
 
 
-def _series_state(sales: DataFrame) -> DataFrame:
-    lengths = sales.where(all_present(PRODUCT_DAY)).groupBy("product_id").agg(F.count("*").alias("n_sales"))
-    return lengths.join(latest_sales(sales), "product_id").select(
-        "product_id", "n_sales", *SALE_KEY, "sale_date", *FULL_HISTORY.names
-    )
-
-
 def _follow_feed(
     store: Output,
     data_dir: str,

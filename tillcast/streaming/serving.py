@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tillcast.models.registry import Registry
 from tillcast.models.scoring import history_for, with_prediction
-from tillcast.operators.joins import as_of_join
 from tillcast.operators.responses import BaseLevels, forecast_responses
-from tillcast.operators.series import next_sale_lags
+from tillcast.operators.series import StoredLags
 from tillcast.schema import DUMMY_COLUMNS, MEASURES, TARGET
 from tillcast.sources.outputs import Output
 from tillcast.sources.requests import REQUEST_KEY, parse_forecast_requests
@@ -94,10 +93,10 @@ def _score_feed(store: Output, data_dir: str, pace: Pace, write_scores: Callable
     """Hand every distinct delivery, scored, to ``write_scores``. The model and the lags are prepared once."""
     spark = store.spark
     model = Registry.read(spark, data_dir).load_newest()
-    lags = stage(next_sale_lags(read_sales(spark, data_dir), history_for([model.ensemble])))
+    lags = StoredLags(read_sales(spark, data_dir), history_for([model.ensemble]))
 
     def score(deliveries: DataFrame, folder: str) -> None:
-        lagged = as_of_join(stage(deliveries), lags, ["product_id"], "sale_date", ["delivery_id"])
+        lagged = lags.attach(stage(deliveries), ["delivery_id"])
         scored = with_prediction(lagged, model.ensemble).select(
             *DELIVERY_KEY,
             F.lit(model.model_id).cast("bigint").alias("model_id"),
