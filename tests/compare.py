@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.statements import statement
 
@@ -56,3 +57,12 @@ def assert_tables(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> None:
     assert_tables(result.toArrow(), run_statement(name, data_dir))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, largest_task_share, plan_of
 from tillcast.errors import TillcastError
 from tillcast.operators import medians, ordering
 from tillcast.operators.joins import Lookup, as_of_join
@@ -46,14 +46,6 @@ def in_order(rows):
     return sorted(rows, key=lambda row: (row[2] is None, row[2], row[0]))
 
 
-def largest_task_share(rows):
-    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()) / rows.count()
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_numbering_a_whole_table(skewed, skewed_rows):
     numbered = Ordering(skewed, ["day"], ["id"]).number(skewed, "position")
     assert_rows(numbered, [(*row, position) for position, row in enumerate(in_order(skewed_rows))])

@@ -1,10 +1,11 @@
 """Every job that SQL can state returns exactly that, on sample data, on awkward data and on none."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_tables, run_statement
+from tests.compare import assert_tables, plan_of, run_statement
 from tillcast.cli import jobs
 from tillcast.statements import has_statement
 
@@ -16,7 +17,9 @@ def results(request):
     """The selected cases' results, computed a few at a time because small Spark jobs mostly wait."""
 
     def run(name, session, data_dir):
-        return jobs()[name](session, data_dir).toArrow()
+        result = jobs()[name](session, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

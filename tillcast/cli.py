@@ -15,6 +15,7 @@ from tillcast.errors import TillcastError
 from tillcast.plans import (
     baselines,
     datasets,
+    drift,
     evaluation,
     experiments,
     feature_tables,
@@ -23,6 +24,7 @@ from tillcast.plans import (
     profiling,
     sale_features,
     serving,
+    trained_models,
     training,
     updates,
 )
@@ -40,7 +42,9 @@ JOB_MODULES = (
     datasets,
     baselines,
     training,
+    trained_models,
     evaluation,
+    drift,
     experiments,
     forecasts,
     serving,
@@ -48,7 +52,7 @@ JOB_MODULES = (
     streaming_sales,
     streaming_serving,
 )
-INPUT_FOLDERS = ("data_dir", "csv_folder")
+JOB_SIGNATURES = (["spark", "data_dir"], ["spark", "csv_folder"])
 
 Job = Callable[..., DataFrame]
 
@@ -62,7 +66,7 @@ def jobs() -> dict[str, Job]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and any(folder in inspect.signature(function).parameters for folder in INPUT_FOLDERS)
+        and list(inspect.signature(function).parameters)[:2] in JOB_SIGNATURES
     }
 
 

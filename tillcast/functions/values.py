@@ -25,7 +25,7 @@ def flag(condition: Column) -> Column:
 
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return reduce(and_, (F.col(name).isNotNull() for name in columns), F.lit(True))
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:

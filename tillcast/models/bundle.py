@@ -10,14 +10,23 @@ from tillcast.models.ensemble import TreeEnsemble
 from tillcast.models.registry import Registry, write_importances
 from tillcast.models.settings import Boosting
 from tillcast.operators.encoding import Encodings
+from tillcast.operators.features import features_for
 from tillcast.session import concurrently
+from tillcast.sources.outputs import Output
+from tillcast.sources.tables import small_table
+
+SCOPE_SCHEMA = "product_id bigint"
 
 
 class ModelBundle(NamedTuple):
-    """The trees with their feature order, and the levels, means and medians that their features were encoded with."""
+    """The trees with their feature order, and the levels, means and medians that their features were encoded with.
+
+    ``product`` is the one product that the model was trained on, or None for all of them.
+    """
 
     model: TreeEnsemble
     encodings: Encodings
+    product: int | None = None
 
     def save(self, spark: SparkSession, folder: str, settings: Boosting) -> DataFrame:
         """Write the bundle and its importance CSV, and return the importances. The folder is also a ``Registry``."""
@@ -27,11 +36,20 @@ class ModelBundle(NamedTuple):
             spark,
             lambda: registry.write(folder),
             lambda: self.encodings.save(f"{folder}/lookups"),
+            lambda: small_table(spark, [(self.product,)], SCOPE_SCHEMA).write.parquet(f"{folder}/scope"),
             lambda: write_importances(importances, f"{folder}/feature_importance"),
         )
         return importances
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ModelBundle:
-        """Read what ``save`` wrote."""
-        return cls(Registry.read(spark, folder).load_newest().ensemble, Encodings.load(spark, f"{folder}/lookups"))
+        """Read what ``save`` wrote into ``folder``, or into its newest commit if it is a job's output folder."""
+        output = Output(spark, folder)
+        folder = output.latest() if output.commits else output.root
+        model = Registry.read(spark, folder).load_newest().ensemble
+        scope = spark.read.schema(SCOPE_SCHEMA).parquet(f"{folder}/scope").first()
+        return cls(model, Encodings.load(spark, f"{folder}/lookups"), scope.product_id)
+
+    def features_of(self, sales: DataFrame) -> DataFrame:
+        """The complete sales that the model applies to, prepared as its training sales were."""
+        return features_for(sales, self.product, encodings=self.encodings).sales

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillcast.errors import NoModelError, TillcastError
 from tillcast.models.ensemble import NODE_TYPES, TreeEnsemble
 from tillcast.models.settings import Boosting
-from tillcast.sources.folders import exists
-from tillcast.sources.tables import small_table, table_path
+from tillcast.sources.tables import has_table, small_table, table_path
 
+MODEL_TABLES = ("model_nodes", "saved_models")
 CATALOG_SCHEMA = (
     "model_id bigint, saved_at timestamp_ntz, model_type string, booster string, n_estimators int, max_depth int, "
     "learning_rate double, base_score double, feature_names array<string>"
@@ -48,12 +48,13 @@ class Registry(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Registry:
         """The models saved in ``folder``; none if it has no model tables."""
-        if not exists(spark, table_path(folder, "saved_models")):
-            return cls(small_table(spark, [], CATALOG_SCHEMA), small_table(spark, [], NODE_SCHEMA))
-        return cls(
-            spark.read.schema(CATALOG_SCHEMA).parquet(table_path(folder, "saved_models")),
-            spark.read.schema(NODE_SCHEMA).parquet(table_path(folder, "model_nodes")),
-        )
+
+        def table(name: str, schema: str) -> DataFrame:
+            if not has_table(spark, folder, name):
+                return small_table(spark, [], schema)
+            return spark.read.schema(schema).parquet(table_path(folder, name))
+
+        return cls(table("saved_models", CATALOG_SCHEMA), table("model_nodes", NODE_SCHEMA))
 
     @classmethod
     def of(cls, spark: SparkSession, model: TreeEnsemble, settings: Boosting, model_id: int = 1) -> Registry:
@@ -67,9 +68,14 @@ class Registry(NamedTuple):
         )
 
     def write(self, folder: str) -> None:
-        """Save the models so that ``read`` finds them."""
-        self.nodes.write.parquet(table_path(folder, "model_nodes"))
-        self.catalog.write.parquet(table_path(folder, "saved_models"))
+        """Add the models to those saved in ``folder``. The catalog comes last, so a listed model is always whole."""
+        self.nodes.write.parquet(table_path(folder, "model_nodes"), mode="append")
+        self.catalog.write.parquet(table_path(folder, "saved_models"), mode="append")
+
+    def unused_id(self) -> int:
+        """An id above that of every model, even one whose nodes were written by a save that was then stopped."""
+        ids = self.catalog.select("model_id").union(self.nodes.select("model_id"))
+        return (ids.agg(F.max("model_id")).first()[0] or 0) + 1
 
     def newest_entry(self) -> DataFrame:
         """The catalog row of the model in service."""

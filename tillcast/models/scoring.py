@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from tillcast.models.ensemble import TreeEnsemble
 from tillcast.models.registry import SavedModel
 from tillcast.operators.features import feature_vector
-from tillcast.operators.series import History, parse_lag_name, with_history
-from tillcast.schema import TARGET
+from tillcast.operators.series import LAGS_ONLY, History, parse_lag_name, with_history
+from tillcast.schema import DUMMY_COLUMNS, MEASURES, TARGET
+
+# Beside the date, the columns from which the features of a model in service are taken.
+SERVED_COLUMNS = (*MEASURES, *DUMMY_COLUMNS, *LAGS_ONLY.names)
 
 
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -27,6 +30,13 @@ def history_for(models: Iterable[TreeEnsemble]) -> History:
     return History(tuple(sorted({lag for _, lag in filter(None, lagged)})), rolling_rows=0)
 
 
+def source_columns(models: Iterable[TreeEnsemble]) -> list[str]:
+    """Those of the served columns that the models read, as they are or through a dummy."""
+    features = {name for model in models for name in model.features}
+    with_dummies = {column for column in DUMMY_COLUMNS for name in features if name.startswith(f"{column}_")}
+    return [column for column in SERVED_COLUMNS if column in features | with_dummies]
+
+
 def with_prediction(rows: DataFrame, model: TreeEnsemble, name: str = "prediction") -> DataFrame:
     """Add the model's prediction. A null feature is allowed; an absent feature column is an error."""
 

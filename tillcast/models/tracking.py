@@ -15,9 +15,9 @@ from tillcast.functions.metrics import TRAINING_METRICS
 from tillcast.functions.values import finite
 from tillcast.models.registry import MODEL_TYPE
 from tillcast.models.settings import Boosting
-from tillcast.sources.folders import exists
 from tillcast.sources.tables import read_table, small_table, table_path
 
+TRACKING_TABLES = ("run_metrics", "training_runs")
 RUN_SCHEMA = (
     "run_id string, experiment string, run_name string, product_id bigint, status string, started_at timestamp_ntz, "
     "ended_at timestamp_ntz, params array<struct<name: string, value: string>>, "
@@ -55,13 +55,6 @@ class Tracker:
     spark: SparkSession
     folder: str
 
-    def start_from(self, earlier: Tracker) -> None:
-        """Begin with a copy of another folder's tables, unless this folder already has its own."""
-        for name in ("run_metrics", "training_runs"):
-            path = table_path(self.folder, name)
-            if exists(self.spark, table_path(earlier.folder, name)) and not exists(self.spark, f"{path}/_SUCCESS"):
-                read_table(self.spark, earlier.folder, name).write.parquet(path, mode="append")
-
     @contextmanager
     def run(
         self, settings: Boosting, product: int | None = None, experiment: str = DEFAULT_EXPERIMENT, name: str | None = None

@@ -25,6 +25,12 @@ def versioned(sales: DataFrame) -> DataFrame:
     return sales.withColumns({name: F.lit(None).cast(kind) for name, kind in VERSION.items() if name not in present})
 
 
+def latest_versions(feed: DataFrame) -> DataFrame:
+    """The last delivery of each sale."""
+    typed = feed.withColumns({name: F.col(name).cast(kind) for name, kind in VERSION.items()})
+    return last_rows(typed, SALE_KEY, list(VERSION)).drop("recency")
+
+
 class Changes:
     """The deliveries in ``feed`` that add a sale to ``stored`` or are later than the version it holds.
 
@@ -33,13 +39,12 @@ class Changes:
 
     def __init__(self, stored: DataFrame, feed: DataFrame):
         self._columns = feed.columns
-        feed = feed.withColumns({name: F.col(name).cast(kind) for name, kind in VERSION.items()})
-        latest = last_rows(feed, SALE_KEY, list(VERSION)).drop("recency")
-        # The id range skips stored files of older sales, and the semi join filters the rest in place if the feed is small.
+        # The id range skips stored files of other sales, and for a small feed the semi join filters the rest in place.
         id_range = feed.agg(F.min("sale_id"), F.max("sale_id")).first()
         in_range = versioned(stored).where(F.col("sale_id").between(*id_range))
         held = in_range.join(feed.select(*SALE_KEY), list(SALE_KEY), "left_semi")
-        paired = latest.join(held.select(*SALE_KEY, F.struct("*").alias("replaced")), list(SALE_KEY), "left")
+        replaced = held.select(*SALE_KEY, F.struct("*").alias("replaced"))
+        paired = latest_versions(feed).join(replaced, list(SALE_KEY), "left")
         held_version = F.struct(*(F.col("replaced")[name].alias(name) for name in VERSION))
         self.table = stage(paired.where(F.struct(*VERSION) > held_version))
 

@@ -24,6 +24,7 @@ MEDIAN_FLAGS = {"high_value_sale": "sales_amount", "bulk_purchase": "quantity_so
 MEAN_FEATURES = {f"{column}_encoded": column for column in MEAN_ENCODED_COLUMNS}
 
 MAX_DUMMY_LEVELS = 10_000
+MAX_NAME_LENGTH = 64
 LEVEL_KEY = ("column_name", "level")
 LOOKUP_SCHEMA = "column_name string, level string, kind string, value double, n_rows bigint"
 
@@ -47,7 +48,7 @@ class Dummy(NamedTuple):
     @property
     def column_name(self) -> str:
         """A name that is safe to store; the position keeps apart levels that differ only in case or punctuation."""
-        return f"{self.source}_{self.position}_{re.sub('[^A-Za-z0-9]+', '_', self.level)}"
+        return f"{self.source}_{self.position}_{re.sub('[^A-Za-z0-9]+', '_', self.level)[:MAX_NAME_LENGTH]}"
 
     @property
     def is_set(self) -> Column:

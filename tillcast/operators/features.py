@@ -153,6 +153,15 @@ def build_product_features(
     return _finish(rows, chosen, fitted, spec)
 
 
+def features_for(
+    sales: DataFrame, product: int | None, spec: FeatureSpec = STANDARD_FEATURES, encodings: Encodings | None = None
+) -> FeatureTable:
+    """The features for a model of one product, or for one model of all products if ``product`` is None."""
+    if product is None:
+        return build_features(sales, spec, encodings)
+    return build_product_features(sales, product, spec, encodings)
+
+
 def refresh_features(stored: FeatureTable, sales: DataFrame, touched: Lookup) -> FeatureTable:
     """The all-products table for ``sales``, which differ from those behind ``stored`` only in the ``touched`` products.
 

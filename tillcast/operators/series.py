@@ -179,12 +179,22 @@ class StoredLags:
         return as_of_join(new_sales, reachable, ["product_id"], "sale_date", identity, tie_break=["previous_sale_id"])
 
 
-def is_complete(history: History = LAGS_ONLY) -> Column:
+def has_own_values() -> Column:
+    """True for a sale that lacks none of the values that its features are computed from."""
+    return all_present([*PRODUCT_DAY, TARGET, *MEAN_ENCODED_COLUMNS, *MEASURES]) & (F.col("unit_price") != 0)
+
+
+def is_complete(history: History) -> Column:
     """True for a sale that has everything a model is trained on, so never for the first sales of a series."""
-    needed = ["product_id", "sale_date", TARGET, *MEAN_ENCODED_COLUMNS, *MEASURES, *history.names]
-    return all_present(needed) & (F.col("unit_price") != 0)
+    return has_own_values() & all_present(history.names)
+
+
+def with_completeness(sales: DataFrame) -> DataFrame:
+    """Add the lags and ``complete``. A sale's own values are checked first, so that they need not be shuffled."""
+    lagged = with_history(sales.withColumn("complete", has_own_values()), LAGS_ONLY)
+    return lagged.withColumn("complete", F.col("complete") & all_present(LAGS_ONLY.names))
 
 
 def complete_sales(sales: DataFrame) -> DataFrame:
     """The complete sales with their lags, which are taken among all sales."""
-    return with_history(sales, LAGS_ONLY).where(is_complete())
+    return with_completeness(sales).where("complete").drop("complete")

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import MONITORING_METRICS, TRAINING_METRICS, error_metrics
 from tillcast.functions.values import all_present
-from tillcast.models.registry import Registry
+from tillcast.models.registry import Registry, SavedModel
 from tillcast.models.scoring import (
     error_curve,
     history_for,
     model_in_service,
     score_sales,
+    source_columns,
     with_prediction,
     with_prediction_by_model,
 )
 from tillcast.operators.encoding import by_level
-from tillcast.operators.series import LAGS_ONLY, with_history
+from tillcast.operators.series import with_history
 from tillcast.operators.splits import Timeline
-from tillcast.schema import DUMMY_COLUMNS, MEASURES, TARGET
-from tillcast.session import concurrently
+from tillcast.schema import TARGET
 from tillcast.sources.tables import read_sales
 
 SEGMENTS = ("region", "sales_channel", "product_category", "sales_rep")
@@ -33,7 +33,8 @@ BAND_ACCURACY = 500
 
 def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every saved model on the same holdout, in one pass over it, and rank them by RMSE."""
-    models, holdout = concurrently(spark, Registry.read(spark, data_dir).load_all, lambda: _holdout(spark, data_dir))
+    models = Registry.read(spark, data_dir).load_all()
+    holdout = _holdout(spark, data_dir, models)
     model_ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
     scored = with_prediction_by_model(holdout.withColumn("model_id", F.explode(model_ids)), models)
     scores = scored.groupBy("model_id").agg(*_metrics("n_rows", *TRAINING_METRICS))
@@ -43,9 +44,8 @@ def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the newest model's holdout error down by region, channel, category and rep."""
-    model, holdout = concurrently(
-        spark, Registry.read(spark, data_dir).load_newest, lambda: _holdout(spark, data_dir, SEGMENTS)
-    )
+    model = Registry.read(spark, data_dir).load_newest()
+    holdout = _holdout(spark, data_dir, [model], SEGMENTS)
     segments = by_level(with_prediction(holdout, model.ensemble), SEGMENTS, [TARGET, "prediction"])
     return segments.groupBy(F.col("column_name").alias("dimension"), "level").agg(
         *_metrics("n_rows", *MONITORING_METRICS)
@@ -54,10 +54,10 @@ def model_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the newest model's holdout RMSE after each of its trees, and mark where it is lowest."""
-    model, holdout = concurrently(spark, Registry.read(spark, data_dir).load_newest, lambda: _holdout(spark, data_dir))
+    model = Registry.read(spark, data_dir).load_newest()
     best_first = F.sort_array(F.collect_list(F.struct("rmse", "step")))
     return (
-        error_curve(holdout, model.ensemble)
+        error_curve(_holdout(spark, data_dir, [model]), model.ensemble)
         .select(F.posexplode(best_first))
         .select(
             F.lit(model.model_id).cast("bigint").alias("model_id"),
@@ -101,9 +101,11 @@ def _metrics(*names: str) -> list[Column]:
     return error_metrics(F.col(TARGET), F.col("prediction"), names)
 
 
-def _holdout(spark: SparkSession, data_dir: str, further_columns: Sequence[str] = ()) -> DataFrame:
-    """The test side of the complete sales, with the columns that a saved model can read."""
-    columns = [TARGET, *MEASURES, *DUMMY_COLUMNS, *LAGS_ONLY.names, *further_columns]
+def _holdout(
+    spark: SparkSession, data_dir: str, models: Sequence[SavedModel], further_columns: Sequence[str] = ()
+) -> DataFrame:
+    """The test side of the complete sales, with the columns that the models read."""
+    columns = [TARGET, *source_columns(model.ensemble for model in models), *further_columns]
     return Timeline.of_complete_sales(read_sales(spark, data_dir), columns).split().test
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.features import (
-    STANDARD_FEATURES,
     FeatureSpec,
     FeatureTable,
     build_features,
-    build_product_features,
     feature_vector,
+    features_for,
     seed_rows,
 )
 from tillcast.operators.splits import Timeline
@@ -41,7 +40,7 @@ def feature_table_build(
     with Output(spark, output).commit() as folder:
         stored, _ = concurrently(
             spark,
-            lambda: _features(sales, product, STANDARD_FEATURES).save(folder),
+            lambda: features_for(sales, product).save(folder),
             lambda: raw.where(has_invalid_date(raw)).write.parquet(f"{folder}/quarantine"),
         )
     return stored.compact()
@@ -58,7 +57,7 @@ def features_from_csv_folder(
     spark: SparkSession, csv_folder: str, output: str | None = None, product: int | None = None
 ) -> DataFrame:
     """Run the whole preparation from a folder of CSV files to the written feature table."""
-    return _features_from_csv(spark, csv_folder, output, product).compact()
+    return save_csv_features(Output(spark, output), csv_folder, product).compact()
 
 
 def wide_features_from_csv_folder(
@@ -68,7 +67,8 @@ def wide_features_from_csv_folder(
 
     Most files lack any given extra column, so a sale without a value for one is kept, with a null.
     """
-    return _features_from_csv(spark, csv_folder, output, product, extra_fields(folder_lines(spark, csv_folder))).wide()
+    extras = extra_fields(folder_lines(spark, csv_folder))
+    return save_csv_features(Output(spark, output), csv_folder, product, extras).wide()
 
 
 def csv_to_feature_table(
@@ -103,18 +103,15 @@ def forecast_seed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return seed_rows(build_features(read_sales(spark, data_dir)).compact())
 
 
-def _features(sales: DataFrame, product: int | None, spec: FeatureSpec) -> FeatureTable:
-    return build_features(sales, spec) if product is None else build_product_features(sales, product, spec)
-
-
-def _features_from_csv(
-    spark: SparkSession, csv_folder: str, output: str | None, product: int | None, extras: Sequence[SaleField] = ()
+def save_csv_features(
+    store: Output, csv_folder: str, product: int | None, extras: Sequence[SaleField] = ()
 ) -> FeatureTable:
+    """Load CSV files and commit their sales, rejected lines, feature table and row counts together."""
     fields = [*SALE_FIELDS, *extras]
     spec = FeatureSpec(identity=CSV_LINE_KEY, extra=tuple(field.name for field in extras))
-    with Output(spark, output).commit() as folder:
-        loaded = load_sales(folder_lines(spark, csv_folder, fields), f"{folder}/sales", fields)
-        stored = _features(loaded.accepted, product, spec).save(folder)
-        n_raw = loaded.n_accepted + loaded.n_rejected
-        report_counts(spark, folder, {"raw": n_raw, "rejected": loaded.n_rejected, "kept": stored.sales.count()})
+    with store.commit() as folder:
+        loaded = load_sales(folder_lines(store.spark, csv_folder, fields), f"{folder}/sales", fields)
+        stored = features_for(loaded.accepted, product, spec).save(folder)
+        n_raw, n_kept = loaded.n_accepted + loaded.n_rejected, stored.sales.count()
+        report_counts(store.spark, folder, {"raw": n_raw, "rejected": loaded.n_rejected, "kept": n_kept})
     return stored

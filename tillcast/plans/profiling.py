@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.values import finite
 from tillcast.operators.encoding import MEDIAN_FLAGS
 from tillcast.operators.features import build_features, feature_vector
-from tillcast.operators.series import LAGS_ONLY, is_complete, with_history
+from tillcast.operators.series import LAGS_ONLY, with_completeness
 from tillcast.schema import (
     DUMMY_COLUMNS,
     MEAN_ENCODED_COLUMNS,
@@ -55,11 +55,12 @@ def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_loss_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each product's sales the lag warm-up and missing values cost, and which products vanish."""
-    kept_date = F.when(is_complete(), F.col("sale_date"))
+    kept_date = F.when(F.col("complete"), F.col("sale_date"))
     n_sales, n_kept = F.count("*"), F.count(kept_date)
     n_warm_up = F.least(n_sales, F.lit(LAGS_ONLY.reach))
     return (
-        with_history(read_sales(spark, data_dir).where(F.col("product_id").isNotNull()), LAGS_ONLY)
+        with_completeness(read_sales(spark, data_dir))
+        .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
             n_sales.alias("n_sales"),

@@ -100,10 +100,9 @@ def forecast_report(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def requested_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each forecast request with the sales dated up to its day, and compare with what was sold afterwards."""
-    requests, daily = concurrently(
-        spark, lambda: stage(read_forecast_requests(spark, data_dir)), lambda: _daily_means(read_sales(spark, data_dir))
-    )
-    asked = requests.where("error IS NULL").withColumn("scope", _scope())
+    valid = stage(read_forecast_requests(spark, data_dir)).where("error IS NULL")
+    asked = valid.withColumn("scope", _scope())
+    daily = _daily_means(read_sales(spark, data_dir), first_day=valid.agg(F.min("as_of")).scalar())
     known = daily.select("scope", F.col("sale_date").alias("as_of"), "base", "last_date")
     spans = daily.groupBy("scope", _span(F.col("sale_date")).alias("span")).agg(
         F.collect_list(F.struct("sale_date", "actual")).alias("actuals")
@@ -141,11 +140,15 @@ def _span(date: Column) -> Column:
     return F.floor(F.unix_date(date) / SPAN_DAYS)
 
 
-def _daily_means(sales: DataFrame) -> DataFrame:
-    """For each scope and day with sales: its mean amount, the mean up to then, and the scope's last such day."""
+def _daily_means(sales: DataFrame, first_day: Column) -> DataFrame:
+    """For each scope and day with sales: its mean amount, the mean up to then, and the scope's last such day.
+
+    Sales up to ``first_day`` only ever count towards a base, so they are added up as that one day.
+    """
     grains = [["product_id", "sale_date"], ["sale_date"]]
     daily = (
         sales.where(all_present(["sale_date", TARGET]))
+        .withColumn("sale_date", F.greatest("sale_date", first_day))
         .groupingSets(grains, "product_id", "sale_date")
         .agg(F.sum(TARGET).alias("total"), F.count("*").alias("n"), F.grouping("product_id").alias("is_overall"))
         .where("is_overall = 1 OR product_id IS NOT NULL")

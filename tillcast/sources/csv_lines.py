@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tillcast.functions.csv_text import header_layout, header_names
 from tillcast.operators.joins import Lookup
 from tillcast.schema import SALE_FIELDS, SaleField, require_columns
-from tillcast.session import integer_setting, shuffle_partitions
+from tillcast.session import concurrently, integer_setting, shuffle_partitions
 from tillcast.sources.folders import hadoop_path
 from tillcast.sources.scratch import scratch_folder, stage
-from tillcast.sources.tables import read_table
+from tillcast.sources.tables import on_all_cores, read_table
 
 # A file with such a name carries its own id. Any other file is identified by a hash of its path.
 EXPORT_NAME = "export-{}.csv"
@@ -37,10 +37,10 @@ LINE_COLUMNS = ("file_id", "file_name", "line_no", "line", "header", "width", "o
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived files, one row each. Their text is dear to parse, so a small archive is dealt out to all cores."""
-    exports, n_cores = read_table(spark, data_dir, "sale_exports"), spark.sparkContext.defaultParallelism
+    """The archived files, one row each."""
+    exports = read_table(spark, data_dir, "sale_exports")
     require_columns(exports, ["file_id", "file_name", "content"], "the archive of exports")
-    return exports if exports.rdd.getNumPartitions() >= n_cores else exports.repartition(n_cores, "file_id")
+    return on_all_cores(exports)
 
 
 def export_lines(exports: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
@@ -58,8 +58,11 @@ def export_lines(exports: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS)
 def folder_lines(spark: SparkSession, path: str, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
     """The lines of a CSV file or of every file in a folder."""
     is_small = F.col("_metadata.file_size") <= integer_setting(spark, WHOLE_FILE_BYTES_SETTING, WHOLE_FILE_BYTES)
-    small = with_origin(spark.read.text(path, wholetext=True).where(is_small)).withColumnRenamed("line", "content")
-    large = with_origin(spark.read.options(**LINE_OPTIONS).text(path).where(~is_small))
+    by_file, by_line = concurrently(
+        spark, lambda: spark.read.text(path, wholetext=True), lambda: spark.read.text(path, **LINE_OPTIONS)
+    )
+    small = with_origin(by_file.where(is_small)).withColumnRenamed("line", "content")
+    large = with_origin(by_line.where(~is_small))
     lines = export_lines(_in_fewer_tasks(small), fields)
     return lines if large.isEmpty() else lines.unionByName(number_lines(large, fields))
 

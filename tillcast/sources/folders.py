@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file, not a folder or nothing."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.exists(located) and file_system.getFileStatus(located).isFile()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, located = hadoop_path(spark, path)

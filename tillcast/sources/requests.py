@@ -12,7 +12,7 @@ from tillcast.functions.json_text import as_integer, as_string, member, object_m
 from tillcast.functions.projection import DEFAULT_HORIZON
 from tillcast.schema import require_columns
 from tillcast.session import shuffle_partitions
-from tillcast.sources.tables import read_table
+from tillcast.sources.tables import on_all_cores, read_table
 
 REQUEST_KEY = ("request_id",)
 
@@ -59,17 +59,18 @@ def parse_predict_requests(log: DataFrame) -> DataFrame:
 
 
 def read_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct forecast request. Repeats are dropped after parsing, so bodies are never shuffled.
+    """Each distinct forecast request.
 
-    A request is a few bytes that stand for many forecast days, so the tasks are not merged by size.
+    A request is a few bytes that stand for many forecast days, so the number of tasks is not left to its size.
     """
-    requests = parse_forecast_requests(read_table(spark, data_dir, "forecast_requests"))
-    return requests.repartition(shuffle_partitions(spark), *REQUEST_KEY).dropDuplicates(list(REQUEST_KEY))
+    requests = parse_forecast_requests(on_all_cores(read_table(spark, data_dir, "forecast_requests")))
+    return requests.distinct().repartition(shuffle_partitions(spark), *REQUEST_KEY)
 
 
 def read_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct prediction request."""
-    return parse_predict_requests(read_table(spark, data_dir, "predict_requests")).dropDuplicates(list(REQUEST_KEY))
+    requests = parse_predict_requests(on_all_cores(read_table(spark, data_dir, "predict_requests")))
+    return requests.distinct()
 
 
 def _with_members(log: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillcast.functions.calendar import parse_sale_date
 from tillcast.functions.values import finite
 from tillcast.schema import REQUIRED_COLUMNS, SALE_FIELDS, SALE_KEY, require_columns
-from tillcast.sources.folders import matching
+from tillcast.sources.folders import is_file, matching
 
 DELIVERY_KEY = ("delivery_id", "received_at", "sale_id")
 
@@ -28,6 +28,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the named table has been written. The empty folder that a stopped write leaves does not count."""
+    path = table_path(folder, name)
+    return is_file(spark, path) or bool(matching(spark, f"{path}/[!_.]*"))
+
+
+def copy_absent_tables(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
+    """Copy those of the named tables that the folder ``source`` has and the folder ``target`` lacks."""
+    for name in names:
+        if has_table(spark, source, name) and not has_table(spark, target, name):
+            read_table(spark, source, name).write.parquet(table_path(target, name), mode="append")
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out a table that is dear to parse if it is so small that its scan would leave cores idle."""
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= n_cores else table.repartition(n_cores)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet to a path that does not exist yet, and return them as read back."""
     # Doubles seldom repeat, and trying a dictionary on them takes a third of the time of a wide write.

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tillcast.sources.folders import hadoop_path
+from tillcast.sources.folders import is_file
 from tillcast.sources.outputs import Output
 from tillcast.sources.scratch import short_lived_scratch
 from tillcast.sources.tables import read_table, table_path
@@ -35,9 +35,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
     """A table of the data folder as a stream of its Parquet files, present and future."""
     path = table_path(data_dir, name)
     reader = pace.reader(spark).schema(read_table(spark, data_dir, name).schema)
-    file_system, located = hadoop_path(spark, path)
     # A file source watches a folder or a pattern, so a table that is a single file is named by a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}") if file_system.getFileStatus(located).isFile() else path)
+    return reader.parquet(table_path(data_dir, f"{{{name}}}") if is_file(spark, path) else path)
 
 
 def run_stream(stream: DataFrame, output: Output, write_batch: Callable[[DataFrame, str], None], pace: Pace) -> None:
