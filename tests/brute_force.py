@@ -9,7 +9,7 @@ from datetime import date
 
 
 def typed(raw: dict) -> dict:
-    row = {name: None if isinstance(value, float) and not math.isfinite(value) else value for name, value in raw.items()}
+    row = raw | {name: None for name, value in raw.items() if isinstance(value, float) and not math.isfinite(value)}
     parts = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", row["sale_date"] or "")
     try:
         return row | {"sale_date": parts and date(int(parts[3]), int(parts[1]), int(parts[2]))}
@@ -44,7 +44,8 @@ class Walker:
     @classmethod
     def newest(cls, tables: dict[str, list[dict]]) -> Walker:
         model = max(tables["saved_models"], key=lambda model: (model["saved_at"], model["model_id"]))
-        return cls(model["base_score"], [node for node in tables["model_nodes"] if node["model_id"] == model["model_id"]])
+        nodes = [node for node in tables["model_nodes"] if node["model_id"] == model["model_id"]]
+        return cls(model["base_score"], nodes)
 
     def predict(self, features: dict) -> float:
         total = self.base_score

@@ -151,14 +151,16 @@ def _awkward_sale(chance: random.Random, sale_id: int) -> dict:
         "region_and_sales_rep": ["North-Ada"],
         **{"sales_amount": numbers, "unit_cost": numbers, "unit_price": numbers, "discount": [*numbers, 15.0]},
     }
-    return row | {"sale_id": sale_id} | {name: chance.choice(odd) for name, odd in damage.items() if chance.random() < 0.03}
+    damaged = {name: chance.choice(odd) for name, odd in damage.items() if chance.random() < 0.03}
+    return row | {"sale_id": sale_id} | damaged
 
 
 def _feed(chance: random.Random, history: list[dict]) -> list[dict]:
     """New sales, corrections, unchanged sales, versions that tie on time, repeats, and a product that empties."""
     targets = [row["sale_id"] for row in history if row["product_id"] != -4][:80] + list(range(7000, 7150))
     versions = [_awkward_sale(chance, chance.choice(targets)) for _ in range(400)]
-    versions = [row for row in versions if row["product_id"] != -4] + [row for row in history[-20:] if not row["product_id"]]
+    versions = [row for row in versions if row["product_id"] != -4]
+    versions += [row for row in history[-20:] if not row["product_id"]]
     versions += [{**row, "product_id": 99, "region": "Central"} for row in history[100:] if row["product_id"] in (5, 6)]
     delivery_ids = chance.sample(range(10_000), len(versions))
     feed = [
@@ -273,6 +275,7 @@ def _models(chance: random.Random) -> tuple[list[dict], list[dict]]:
             | {"max_depth": depth or None, "base_score": 1000.0, "feature_names": features}
         )
         for tree_no in range(n_trees):
-            nodes += [{"model_id": model_id, "tree_no": tree_no, **node} for node in random_tree(chance, features, depth)]
+            tree = random_tree(chance, features, depth)
+            nodes += [{"model_id": model_id, "tree_no": tree_no, **node} for node in tree]
     chance.shuffle(nodes)
     return models, nodes

@@ -15,7 +15,9 @@ from tillcast.plans.profiling import approx_level_counts, approx_medians
 def many_sales(awkward_tables):
     """Enough distinct values to make the sketches approximate."""
     plain = made_up.sale(0)
-    varied = [{"sale_id": 10**6 + n, "sales_rep": f"rep {n}", "sales_amount": n * 7919 % 60_013 / 4} for n in range(60_000)]
+    varied = [
+        {"sale_id": 10**6 + n, "sales_rep": f"rep {n}", "sales_amount": n * 7919 % 60_013 / 4} for n in range(60_000)
+    ]
     return awkward_tables["sale_history"] + [plain | changes for changes in varied]
 
 
@@ -45,7 +47,8 @@ def test_approximate_level_counts_are_within_five_percent(spark, many_dir, many_
 
 def test_error_bands_are_quantiles_of_the_residuals(spark, many_dir):
     residuals = defaultdict(list)
-    for sale in run_statement("scored_sales", many_dir).select(["product_id", "sales_amount", "prediction"]).to_pylist():
+    scored = run_statement("scored_sales", many_dir)
+    for sale in scored.select(["product_id", "sales_amount", "prediction"]).to_pylist():
         if sale["product_id"] is not None and sale["sales_amount"] is not None:
             residuals[sale["product_id"]].append(sale["sales_amount"] - sale["prediction"])
     rows = approx_error_bands(spark, many_dir).collect()

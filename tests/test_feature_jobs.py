@@ -18,7 +18,9 @@ from tillcast.sources.outputs import Output
 from tillcast.sources.tables import read_sales, read_table, typed_sales
 
 
-def test_feature_table_is_written_with_dummies_names_lookups_and_quarantine(spark, awkward_dir, awkward_tables, tmp_path):
+def test_feature_table_is_written_with_dummies_names_lookups_and_quarantine(
+    spark, awkward_dir, awkward_tables, tmp_path
+):
     result = feature_table_build(spark, awkward_dir, tmp_path).collect()
     output = Output(spark, tmp_path)
     names = output.read("feature_names").orderBy("position").collect()
@@ -26,13 +28,15 @@ def test_feature_table_is_written_with_dummies_names_lookups_and_quarantine(spar
     dummies = [name for name in names if name.feature != name.column_name]
 
     assert len(names) == 33 + len(dummies)
-    assert {"region_North", "region_north", "region_West ", "payment_method_Tel. `Order`"} <= {d.feature for d in dummies}
+    look_alikes = {"region_North", "region_north", "region_West ", "payment_method_Tel. `Order`"}
+    assert look_alikes <= {dummy.feature for dummy in dummies}
     assert len(stored) == len(result) > 0
     for row in result:
         assert [dummy.feature for dummy in dummies if stored[row.sale_id][dummy.column_name]] == row.dummies
     assert_matches_statement(output.read("lookups"), "fitted_lookups", awkward_dir)
-    undated = [row for row in awkward_tables["sale_history"] if row["sale_date"] is not None and not typed(row)["sale_date"]]
-    assert_rows(output.read("quarantine").select("sale_id", "sale_date"), [(r["sale_id"], r["sale_date"]) for r in undated])
+    with_text = [row for row in awkward_tables["sale_history"] if row["sale_date"] is not None]
+    invalid = [(row["sale_id"], row["sale_date"]) for row in with_text if not typed(row)["sale_date"]]
+    assert_rows(output.read("quarantine").select("sale_id", "sale_date"), invalid)
 
 
 @pytest.mark.parametrize(("product", "expected"), [(0, [(90, 90, 1.0)]), (1, []), (404, [])])
@@ -48,7 +52,8 @@ def test_lags_and_frame_are_settings(spark, tmp_path):
     sales = [made_up.sale(number, sales_amount=amount) for number, amount in enumerate(amounts)]
     spec = FeatureSpec(History(lags=(2,), rolling_rows=3))
     rows = build_features(read_sales(spark, made_up.write_tables(tmp_path, sale_history=sales)), spec).wide()
-    assert_rows(rows.select("sale_id", "sales_amount_lag_2", "sales_amount_rolling_mean_3"), [(2, 10.0, 20.0), (4, 30.0, 40.0)])
+    expected = [(2, 10.0, 20.0), (4, 30.0, 40.0)]
+    assert_rows(rows.select("sale_id", "sales_amount_lag_2", "sales_amount_rolling_mean_3"), expected)
     with pytest.raises(TillcastError, match="lags must be positive"):
         History(lags=(0,))
 

@@ -68,7 +68,8 @@ def test_recursive_backtest_compares_with_the_last_seven_sales(spark, awkward_di
         known = [(sales, path) for sales, path in paths if sales[step - 7]["sales_amount"] is not None]
         errors = [path[step] - sales[step - 7]["sales_amount"] for sales, path in known]
         naive = [sales[-8]["sales_amount"] - sales[step - 7]["sales_amount"] for sales, _ in known]
-        expected.append((step + 1, len(known), fmean(map(abs, errors)), root_mean_square(errors), root_mean_square(naive)))
+        scores = fmean(map(abs, errors)), root_mean_square(errors), root_mean_square(naive)
+        expected.append((step + 1, len(known), *scores))
     assert_rows(forecasts.recursive_backtest(spark, awkward_dir), expected)
 
 
@@ -129,14 +130,18 @@ def test_reports_over_all_models_work_without_any(spark, no_models_dir, job):
     assert_matches_statement(job(spark, no_models_dir), job.__name__, no_models_dir)
 
 
-@pytest.mark.parametrize(("column", "named"), [("unit_cost", "unit_cost"), ("region", "region_North"), ("sales_amount",) * 2])
+@pytest.mark.parametrize(
+    ("column", "named"), [("unit_cost", "unit_cost"), ("region", "region_North"), ("sales_amount", "sales_amount")]
+)
 def test_scoring_rejects_an_input_that_lacks_a_feature(spark, awkward_dir, column, named):
     ensemble = Registry.read(spark, awkward_dir).load_newest().ensemble
     with pytest.raises(MissingColumnsError, match=named):
         score_sales(read_sales(spark, awkward_dir).drop(column), ensemble)
 
 
-@pytest.mark.parametrize("job", [baselines.baseline_forecast, forecasts.recursive_forecast, forecasts.recursive_forecast_rolled])
+@pytest.mark.parametrize(
+    "job", [baselines.baseline_forecast, forecasts.recursive_forecast, forecasts.recursive_forecast_rolled]
+)
 def test_a_horizon_below_one_is_rejected(spark, awkward_dir, job):
     with pytest.raises(TillcastError, match="horizon"):
         job(spark, awkward_dir, horizon=0)

@@ -113,11 +113,13 @@ def test_broken_quoting_gives_no_fields(spark):
 def test_json_members_agree_with_a_strict_parser(spark):
     # Made-up request bodies, most of them damaged on purpose: each is also cut short and spliced at every position.
     seeds = ['{"a": 30, "b": {"a": "x\\"y"}, "a": "\\u0041\\n$"}', ' {"b": [1.5e3, null, true], "a": -12} ']
-    bodies = ['{"a": 1e2}', '{"a": 1.0}', '{"a": -0}', f'{{"a": {2**63}}}', '{"a": NaN}', "{'a': 1}", '{"A": 1}', "{}{}"]
+    bodies = ['{"a": 1e2}', '{"a": 1.0}', '{"a": -0}', f'{{"a": {2**63}}}']
+    bodies += ['{"a": NaN}', "{'a': 1}", '{"A": 1}', "{}{}"]
     bodies += ['{"a": 1, "a": null}', '{"\\u0061": 4}', '{},{"end":0}]', '{}, {"', "null", '"a"', "7", "[]", "[{}]"]
     for seed in seeds:
         for cut in range(len(seed) + 1):
-            bodies += [seed[:cut], seed[:cut] + seed[cut + 1 :], *(seed[:cut] + mark + seed[cut:] for mark in '"\\,]}0\t')]
+            bodies += [seed[:cut], seed[:cut] + seed[cut + 1 :]]
+            bodies += [seed[:cut] + mark + seed[cut:] for mark in '"\\,]}0\t']
 
     def refuse(constant):
         raise ValueError(constant)

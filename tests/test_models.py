@@ -34,21 +34,23 @@ def planted(n_rows, seed=0):
 
 
 def as_table(spark, matrix, labels):
-    return small_table(spark, np.column_stack([matrix, labels]).tolist(), "a double, b double, noise double, sales_amount double")
+    rows = np.column_stack([matrix, labels]).tolist()
+    return small_table(spark, rows, "a double, b double, noise double, sales_amount double")
 
 
 @pytest.mark.parametrize(("n_trees", "depth"), [(0, 0), (3, 0), (300, 3), (40, 9)])
 def test_ensemble_agrees_with_walking_each_tree(n_trees, depth):
     chance, features = random.Random(depth), list(made_up.THRESHOLDS)
-    nodes = [{"tree_no": tree, **node} for tree in range(n_trees) for node in made_up.random_tree(chance, features, depth)]
+    nodes = [
+        {"tree_no": tree, **node} for tree in range(n_trees) for node in made_up.random_tree(chance, features, depth)
+    ]
     chance.shuffle(nodes)
     ensemble = TreeEnsemble(features, 5.0, {name: [node[name] for node in nodes] for name in NODE_TYPES})
-    rows = [
-        {name: chance.choice([*values, values[0] + 0.25, None, -np.inf, np.inf]) for name, values in made_up.THRESHOLDS.items()}
-        for _ in range(600)
-    ]
+    choices = {name: [*values, values[0] + 0.25, None, -np.inf, np.inf] for name, values in made_up.THRESHOLDS.items()}
+    rows = [{name: chance.choice(values) for name, values in choices.items()} for _ in range(600)]
     walker = Walker(5.0, nodes)
-    assert ensemble.predict(np.array([list(row.values()) for row in rows], float)).tolist() == list(map(walker.predict, rows))
+    matrix = np.array([list(row.values()) for row in rows], float)
+    assert ensemble.predict(matrix).tolist() == list(map(walker.predict, rows))
 
 
 def test_nodes_below_a_leaf_are_never_reached():
@@ -80,7 +82,8 @@ def test_small_fit_learns_a_planted_signal_and_is_repeatable():
 
 
 def test_small_fit_on_one_row_predicts_that_row():
-    assert fit_small(np.ones((1, 3)), np.array([7.0]), FEATURES, PRODUCTION).predict(np.zeros((2, 3))).tolist() == [7, 7]
+    model = fit_small(np.ones((1, 3)), np.array([7.0]), FEATURES, PRODUCTION)
+    assert model.predict(np.zeros((2, 3))).tolist() == [7, 7]
 
 
 def test_converted_model_predicts_exactly_like_mllib(spark):
@@ -88,7 +91,8 @@ def test_converted_model_predicts_exactly_like_mllib(spark):
         return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
     matrix, labels = planted(300)
-    fitted = GBTRegressor(labelCol="sales_amount", maxIter=3, maxDepth=3).fit(with_vector(as_table(spark, matrix, labels)))
+    learner = GBTRegressor(labelCol="sales_amount", maxIter=3, maxDepth=3)
+    fitted = learner.fit(with_vector(as_table(spark, matrix, labels)))
     on_thresholds = fitted.transform(with_vector(as_table(spark, np.vstack([matrix, matrix + 0.5]), np.zeros(600))))
     rows = with_prediction(on_thresholds, to_ensemble(spark, fitted, FEATURES), "converted").collect()
     assert [row.converted for row in rows] == pytest.approx([row.prediction for row in rows])
@@ -138,4 +142,5 @@ def test_a_stopped_run_is_never_finished(spark, tmp_path):
         finished.log("RMSE", 2.0)
         finished.log("R2", None)
         assert [row.status for row in tracker.runs().collect()] == ["FAILED"]
-    assert tracker.finished_runs().select("run_id", "product_id", "rmse", "r2").collect() == [(finished.run_id, 7, 2.0, None)]
+    scores = tracker.finished_runs().select("run_id", "product_id", "rmse", "r2")
+    assert scores.collect() == [(finished.run_id, 7, 2.0, None)]

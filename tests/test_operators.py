@@ -123,7 +123,9 @@ def test_a_small_lookup_is_broadcast_after_measuring_it(spark):
     assert "BroadcastHashJoin" in plan_of(lookup.attach(spark.range(5), ["id"]))
 
 
-@pytest.mark.parametrize(("same_day", "expected"), [(False, [None, None, "a", "a", None]), (True, [None, "a", "a", None, None])])
+@pytest.mark.parametrize(
+    ("same_day", "expected"), [(False, [None, None, "a", "a", None]), (True, [None, "a", "a", None, None])]
+)
 def test_as_of_join_takes_the_latest_row_even_if_its_value_is_null(spark, same_day, expected):
     day = [date(2024, 1, 1) + timedelta(offset) for offset in range(5)]
     daily = small_table(spark, [(1, day[1], "a"), (1, day[3], None), (None, day[0], "z")], "k int, day date, v string")
@@ -145,7 +147,8 @@ def test_medians_are_exact_for_any_spread_of_values(spark, monkeypatch):
         "empty": [],
     }
     rows = zip(*(values + [None] * (1000 - len(values)) for values in columns.values()), strict=True)
-    found = medians.exact_medians(small_table(spark, rows, ", ".join(f"{name} double" for name in columns)), list(columns))
+    table = small_table(spark, rows, ", ".join(f"{name} double" for name in columns))
+    found = medians.exact_medians(table, list(columns))
     for name, values in columns.items():
         assert (found[name].value, found[name].n_values) == (statistics.median(values) if values else None, len(values))
 

@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tillcast.errors import TillcastError
 from tillcast.session import concurrently
-from tillcast.sources.outputs import KeyedTable, Output
+from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.outputs import Output
 from tillcast.sources.scratch import shared_folder, short_lived_scratch, stage
 from tillcast.sources.tables import small_table
 
@@ -30,17 +31,33 @@ def test_a_stopped_run_leaves_the_previous_output_in_place(spark, tmp_path):
     assert Output(spark, tmp_path).read("rows").count() == 3
 
 
-def test_keyed_table_takes_upserts_and_deletes_across_a_rewrite(spark, tmp_path):
+@pytest.mark.parametrize(("n_untouched", "n_whole_copies", "n_merges"), [(0, 3, 0), (20_000, 1, 2)])
+def test_keyed_table_takes_upserts_and_deletes_across_compactions(
+    spark, tmp_path, n_untouched, n_whole_copies, n_merges
+):
+    first = {1: 1, 2: 1, 3: 1} | {key: key for key in range(10, 10 + n_untouched)}
     expected = {}
-    for changes in [{1: 1, 2: 1, 3: 1}, {2: 2, 4: 2}, {2: 3, 1: 0}, {3: 0, 1: 4}, {4: 5}]:
+    for changes in [first, {2: 2, 4: 2}, {2: 3, 1: 0}, {3: 0, 1: 4}, {4: 5}, {2: 0}, {5: 1}]:
         output = Output(spark, tmp_path)
-        table = KeyedTable(output, "stock", ["id"], keep=F.col("units") > 0, rewrite_every=3)
+        table = KeyedTable(output, "stock", ["id"], keep=F.col("units") > 0, compact_every=3)
         write = table.upsert if output.commits else table.write_whole
         with output.commit() as folder:
             write(folder, small_table(spark, changes.items(), "id int, units int"))
         expected |= changes
         assert_rows(table.read(), [item for item in expected.items() if item[1] > 0])
-    assert len(list(tmp_path.glob("*/stock"))) == 2
+    assert [len(list(tmp_path.glob(f"*/{name}"))) for name in ("stock", "stock_all_*")] == [n_whole_copies, n_merges]
+
+
+def test_looking_up_a_few_keys_filters_the_stored_rows_before_they_are_shuffled(strained, tmp_path):
+    output = Output(strained, tmp_path)
+    table = KeyedTable(output, "stock", ["id"])
+    for write, n_rows in [(table.write_whole, 100), (table.upsert, 50)]:
+        with output.commit() as folder:
+            write(folder, strained.range(n_rows).withColumn("units", F.lit(n_rows)))
+    looked_up = table.look_up(F.broadcast(strained.range(49, 51)))
+    below_the_first_shuffle = plan_of(looked_up).split("Exchange hashpartitioning")[1]
+    assert "LeftSemi" in below_the_first_shuffle
+    assert_rows(looked_up, [(49, 50), (50, 100)])
 
 
 def test_short_lived_scratch_removes_only_what_was_staged_inside(spark):

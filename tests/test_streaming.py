@@ -24,7 +24,9 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_stream_survives_stops_before_and_after_a_commit(spark, awkward_tables, awkward_dir, tmp_path, monkeypatch, job):
+def test_stream_survives_stops_before_and_after_a_commit(
+    spark, awkward_tables, awkward_dir, tmp_path, monkeypatch, job
+):
     name = STREAMED_TABLES[job]
     data_dir = made_up.write_tables(tmp_path / "in", **{k: rows for k, rows in awkward_tables.items() if k != name})
     mark_committed = outputs.touch
@@ -55,7 +57,9 @@ def test_stream_survives_stops_before_and_after_a_commit(spark, awkward_tables,
 def test_taking_back_a_huge_amount_leaves_no_residue(spark, awkward_tables, tmp_path):
     first = awkward_tables["sale_feed"][0]
     versions = [(1, 0.1), (2, 1e30), (2, 0.2)]
-    feed = [first | made_up.sale(n, sales_amount=amount) | {"delivery_id": at} for at, (n, amount) in enumerate(versions)]
+    feed = [
+        first | made_up.sale(n, sales_amount=amount) | {"delivery_id": at} for at, (n, amount) in enumerate(versions)
+    ]
     made_up.write_table(tmp_path / "sale_feed.parquet" / "a.parquet", "sale_feed", feed[:2])
     made_up.write_table(tmp_path / "sale_feed.parquet" / "b.parquet", "sale_feed", feed[2:])
     (row,) = sales.stream_daily_totals(spark, str(tmp_path), pace=Pace(files_per_batch=1)).collect()

@@ -45,14 +45,18 @@ def test_default_settings():
 
 def test_pooled_model_fits_the_holdout(spark, sample_dir, complete):
     rows = training.pooled_model_holdout(spark, sample_dir, QUICK).collect()
-    assert_rows([(row.sale_id, row.actual) for row in rows], [(s["sale_id"], s["sales_amount"]) for s in sides(complete)[1]])
-    assert root_mean_square(row.prediction - row.actual for row in rows) ** 2 < 0.5 * np.var([row.actual for row in rows])
+    holdout = [(sale["sale_id"], sale["sales_amount"]) for sale in sides(complete)[1]]
+    assert_rows([(row.sale_id, row.actual) for row in rows], holdout)
+    error = root_mean_square(row.prediction - row.actual for row in rows)
+    assert error**2 < 0.5 * np.var([row.actual for row in rows])
 
 
 def test_pooled_forecast_starts_from_each_last_complete_sale(spark, sample_dir, complete):
     rows = training.pooled_model_forecast(spark, sample_dir, 4, QUICK).collect()
     seeds = {sale["product_id"]: sale for sale in complete}
-    expected = [(product, step, s["sale_id"], s["sales_amount"]) for product, s in seeds.items() for step in range(1, 5)]
+    expected = [
+        (key, step, seed["sale_id"], seed["sales_amount"]) for key, seed in seeds.items() for step in range(1, 5)
+    ]
     assert_rows([row[:4] for row in rows], expected)
     first_error = root_mean_square(row.prediction - row.seed_amount for row in rows if row.step == 1)
     assert first_error < mean_predictor_rmse(sides(complete)[0], seeds.values())
@@ -65,7 +69,8 @@ def test_cross_validation_trains_only_on_earlier_sales(spark, sample_dir, comple
     for row in rows:
         start = len(complete) - (6 - row.fold) * size
         assert (row.n_train, row.n_validate) == (start, size)
-        assert row.rmse < row.baseline_rmse == pytest.approx(mean_predictor_rmse(complete[:start], complete[start:][:size]))
+        baseline = mean_predictor_rmse(complete[:start], complete[start:][:size])
+        assert row.rmse < row.baseline_rmse == pytest.approx(baseline)
         assert (row.cv_mean, row.cv_std) == pytest.approx((fmean(scores), pstdev(scores)))
 
 
@@ -105,14 +110,16 @@ def test_fed_sales_are_scored_from_the_saved_files(spark, awkward_dir, awkward_t
     new = set(run_statement("feature_table_refresh", awkward_dir)["sale_id"].to_pylist()) - recorded
     expected = [(n, all((key, merged[n][key]) in fitted for key in ("sales_rep", "product_category"))) for n in new]
     assert_rows([(row.sale_id, row.scored) for row in rows], expected)
-    assert all(row.prediction == row.prediction_before_save and row.scored == (row.prediction is not None) for row in rows)
+    assert all(row.prediction == row.prediction_before_save for row in rows)
+    assert all(row.scored == (row.prediction is not None) for row in rows)
     scored = [row for row in rows if row.scored]
     assert root_mean_square(row.prediction - row.actual for row in scored) < 0.5 * pstdev(row.actual for row in scored)
 
 
 def test_tracked_run_is_added_to_copies_of_the_tracking_tables(spark, sample_dir, tmp_path):
     rows = training.tracked_training_run(spark, sample_dir, tmp_path, settings=QUICK).collect()
-    assert {row.name: row.text_value for row in rows if row.kind == "param"} == {k: str(v) for k, v in QUICK._asdict().items()}
+    params = {row.name: row.text_value for row in rows if row.kind == "param"}
+    assert params == {k: str(v) for k, v in QUICK._asdict().items()}
     assert {row.name for row in rows if row.kind == "tag"} == {"model_type", "problem_type", "framework"}
     points = {(row.name, row.step): row.metric_value for row in rows if row.kind == "metric"}
     assert len(rows) == 6 + 3 + 5 + QUICK.n_estimators
@@ -136,7 +143,8 @@ def test_whole_job_for_one_product(spark, sample_dir, complete, tmp_path):
     assert section["metric"]["MAE"] <= section["metric"]["RMSE"] < mean_predictor_rmse(train, test)
     folds = [section["cv"][fold] for fold in "123"]
     assert (section["cv"]["mean"], section["cv"]["std"]) == pytest.approx((fmean(folds), pstdev(folds)))
-    assert section["importance"].keys() == set(model.features) and sum(section["importance"].values()) == pytest.approx(1)
+    assert section["importance"].keys() == set(model.features)
+    assert sum(section["importance"].values()) == pytest.approx(1)
 
     rows = build_product_features(read_sales(spark, sample_dir), 1055).model_inputs().orderBy("time_index")
     matrix = np.array([row[0] for row in rows.select(feature_vector(rows, model.features)).collect()])
@@ -156,7 +164,8 @@ def test_too_few_rows_give_counts_and_a_warning(spark, tmp_path, caplog):
 
 @pytest.mark.parametrize("job", [training.pooled_model_holdout, training.time_series_cv, training.per_product_models])
 def test_a_single_complete_sale_trains_nothing(spark, tmp_path, job):
-    assert job(spark, made_up.write_tables(tmp_path, sale_history=[made_up.sale(number) for number in range(91)])).isEmpty()
+    sales = [made_up.sale(number) for number in range(91)]
+    assert job(spark, made_up.write_tables(tmp_path, sale_history=sales)).isEmpty()
 
 
 def test_two_complete_sales_are_enough(spark, tmp_path):
@@ -176,7 +185,8 @@ def test_each_product_gets_a_model_that_can_be_loaded(spark, sample_dir, complet
 
     path = f"{Output(spark, tmp_path).latest()}/product_models"
     model = load_product_model(spark, path, 1055)
-    own = build_product_features(read_sales(spark, sample_dir), 1055).model_inputs().orderBy("time_index", ascending=False)
+    features = build_product_features(read_sales(spark, sample_dir), 1055)
+    own = features.model_inputs().orderBy("time_index", ascending=False)
     last = np.array(own.select(feature_vector(own, model.features)).first())
     assert [row.forecast[0] for row in rows if row.product_id == 1055] == pytest.approx(model.predict(last))
     with pytest.raises(NoModelError):

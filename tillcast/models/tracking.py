@@ -57,7 +57,11 @@ class Tracker:
 
     @contextmanager
     def run(
-        self, settings: Boosting, product: int | None = None, experiment: str = DEFAULT_EXPERIMENT, name: str | None = None
+        self,
+        settings: Boosting,
+        product: int | None = None,
+        experiment: str = DEFAULT_EXPERIMENT,
+        name: str | None = None,
     ) -> Iterator[Run]:
         """Track the block as one run. Its row is written last, so a run that was killed never shows as finished."""
         run, status = Run(), "FAILED"
@@ -67,8 +71,9 @@ class Tracker:
             status = "FINISHED"
         finally:
             name = name or f"{MODEL_TYPE}_{run.started_at:%Y%m%d_%H%M%S}"
-            times, details = (run.started_at, _now()), map(_entries, (settings._asdict(), TAGS))
-            self._append("training_runs", [(run.run_id, experiment, name, product, status, *times, *details)], RUN_SCHEMA)
+            params, tags = _entries(settings._asdict()), _entries(TAGS)
+            row = run.run_id, experiment, name, product, status, run.started_at, _now(), params, tags
+            self._append("training_runs", [row], RUN_SCHEMA)
 
     def runs(self) -> DataFrame:
         """One row per run."""
@@ -86,11 +91,10 @@ class Tracker:
 
     def finished_runs(self) -> DataFrame:
         """The finished runs that have a holdout RMSE, with a column for each training metric."""
-        recorded = {name: name.upper() for name in TRAINING_METRICS}
-        final = self.points().where((F.col("step") == 0) & F.col("metric").isin(*recorded.values()))
-        scores = final.groupBy("run_id").agg(
-            *(F.max(F.when(F.col("metric") == metric, F.col("metric_value"))).alias(name) for name, metric in recorded.items())
-        )
+        metric = F.col("metric")
+        final = self.points().where((F.col("step") == 0) & metric.isin([name.upper() for name in TRAINING_METRICS]))
+        values = [F.max(F.when(metric == name.upper(), F.col("metric_value"))).alias(name) for name in TRAINING_METRICS]
+        scores = final.groupBy("run_id").agg(*values)
         return self.runs().where("status = 'FINISHED'").join(scores.where("rmse IS NOT NULL"), "run_id")
 
     def record(self, run_id: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.joins import Lookup
 from tillcast.operators.ordering import last_rows
 from tillcast.schema import SALE_KEY
-from tillcast.sources.outputs import replace_rows
+from tillcast.sources.keyed_table import replace_rows
 from tillcast.sources.scratch import stage
 
 # What makes one version of a sale later than another, with the columns' types. Both are null for a recorded sale.
@@ -42,7 +42,7 @@ class Changes:
         # The id range skips stored files of other sales, and for a small feed the semi join filters the rest in place.
         id_range = feed.agg(F.min("sale_id"), F.max("sale_id")).first()
         in_range = versioned(stored).where(F.col("sale_id").between(*id_range))
-        held = in_range.join(feed.select(*SALE_KEY), list(SALE_KEY), "left_semi")
+        held = in_range.join(feed.select(*SALE_KEY).distinct(), list(SALE_KEY), "left_semi")
         replaced = held.select(*SALE_KEY, F.struct("*").alias("replaced"))
         paired = latest_versions(feed).join(replaced, list(SALE_KEY), "left")
         held_version = F.struct(*(F.col("replaced")[name].alias(name) for name in VERSION))

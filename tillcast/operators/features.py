@@ -168,10 +168,10 @@ def refresh_features(stored: FeatureTable, sales: DataFrame, touched: Lookup) ->
     The rows of those products are derived afresh, which inserts, updates and deletes them. All other rows keep their
     stored lags. Means, medians, levels and the time index depend on all sales, so they are renewed on every row.
     """
-    history = stored.spec.history
+    inputs = sales.select(*SALE_KEY, *REQUIRED_COLUMNS)
     renewed, time_order, encodings = concurrently(
         sales.sparkSession,
-        lambda: with_history(touched.attach(sales, SALE_KEY, "left_semi").select(*SALE_KEY, *REQUIRED_COLUMNS), history),
+        lambda: with_history(touched.attach(inputs, SALE_KEY, "left_semi"), stored.spec.history),
         lambda: Ordering(sales, TIME_ORDER, SALE_KEY),
         lambda: Encodings.fit(sales),
     )

@@ -59,10 +59,16 @@ def baseline_cv_scores(spark: SparkSession, data_dir: str, n_folds: int = DEFAUL
         .withColumn("squared_error", n * (F.col("variance") + F.pow(total / n - prediction, 2)))
         .where("fold > 0")
         .groupBy("fold")
-        .agg(n_train.alias("n_train"), F.sum(n).alias("n_validate"), F.sqrt(F.sum("squared_error") / F.sum(n)).alias("rmse"))
+        .agg(
+            n_train.alias("n_train"),
+            F.sum(n).alias("n_validate"),
+            F.sqrt(F.sum("squared_error") / F.sum(n)).alias("rmse"),
+        )
     )
     summary = folds.agg(
-        F.collect_list(F.struct("*")).alias("folds"), F.avg("rmse").alias("cv_mean"), F.stddev_pop("rmse").alias("cv_std")
+        F.collect_list(F.struct("*")).alias("folds"),
+        F.avg("rmse").alias("cv_mean"),
+        F.stddev_pop("rmse").alias("cv_std"),
     )
     return summary.select(F.inline("folds"), "cv_mean", "cv_std")
 

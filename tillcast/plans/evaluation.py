@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import MONITORING_METRICS, TRAINING_METRICS, error_metrics
@@ -70,7 +70,8 @@ def holdout_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the newest model's metrics for each product, and how often the fixed band holds the actual amount."""
-    return _scored_products(spark, data_dir).groupBy("product_id").agg(*_metrics("n_rows", *TRAINING_METRICS, "n_in_band"))
+    products = _scored_products(spark, data_dir).groupBy("product_id")
+    return products.agg(*_metrics("n_rows", *TRAINING_METRICS, "n_in_band"))
 
 
 def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,9 +90,9 @@ def feature_table_extra_columns(
 def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pack each complete sale's features into one vector with its label, and write the names in vector order."""
     features = build_features(read_sales(spark, data_dir))
+    rows = Timeline(features.model_inputs()).numbered()
     with Output(spark, output).commit() as folder:
-        timeline, _ = concurrently(spark, lambda: Timeline(features.model_inputs()), lambda: features.save_names(folder))
-    rows = timeline.numbered()
+        features.save_names(folder)
     return rows.select(
         "sale_id", "position", F.col(TARGET).alias("label"), feature_vector(rows, features.names).alias("features")
     )

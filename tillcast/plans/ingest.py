@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.schema import SALE_COLUMNS
-from tillcast.sources.csv_lines import export_lines, folder_lines, read_exports, unpack_exports
+from tillcast.sources.csv_lines import archived_lines, folder_lines, read_exports, unpack_exports
 from tillcast.sources.outputs import Output
 from tillcast.sources.requests import read_forecast_requests, read_predict_requests
 from tillcast.sources.sales_csv import infer_types, load_sales, rejected_lines
@@ -39,14 +39,14 @@ def sales_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = No
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every line of the shop exports that cannot be loaded, with the reason, for its sender to repair."""
-    rejected = rejected_lines(export_lines(read_exports(spark, data_dir)))
+    rejected = rejected_lines(archived_lines(read_exports(spark, data_dir)))
     with Output(spark, output).commit() as folder:
         return write_table(rejected, f"{folder}/quarantine")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every shop export, to show which files stray from the sales schema."""
-    return infer_types(export_lines(read_exports(spark, data_dir)))
+    return infer_types(archived_lines(read_exports(spark, data_dir)))
 
 
 def forecast_request_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from tillcast.operators.features import FeatureTable, build_features, refresh_fe
 from tillcast.operators.series import LAGS_ONLY, with_history
 from tillcast.schema import LAGGED_COLUMNS, SALE_COLUMNS, SALE_KEY
 from tillcast.session import concurrently
-from tillcast.sources.outputs import KeyedTable, Output
+from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.outputs import Output
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import read_feed, read_sales, write_table
 
@@ -26,7 +27,8 @@ def sales_feed_merge(spark: SparkSession, data_dir: str, output: str | None = No
         with store.commit() as folder:
             table.write_whole(folder, versioned(read_sales(spark, data_dir)).withColumn("action", F.lit("kept")))
 
-    changes = Changes(table.read().select(*SALE_KEY, *VERSION, "action"), read_feed(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    changes = Changes(table.look_up(feed).select(*SALE_KEY, *VERSION, "action"), feed)
     action = F.when(F.col("replaced.action") != "inserted", "updated").otherwise("inserted")
     with store.commit() as folder:
         table.upsert(folder, changes.table.withColumn("action", action).drop("replaced"))
@@ -48,9 +50,8 @@ def feature_table_refresh(spark: SparkSession, data_dir: str, output: str | None
         with store.commit() as first:
             return build_features(sales).save(first)
 
-    stored, changes = concurrently(
-        spark, stored_table, lambda: Changes(sales.select(*SALE_KEY, "product_id", *VERSION), read_feed(spark, data_dir))
-    )
+    versions = sales.select(*SALE_KEY, "product_id", *VERSION)
+    stored, changes = concurrently(spark, stored_table, lambda: Changes(versions, read_feed(spark, data_dir)))
     if changes.table.isEmpty():
         return stored.compact()
     with store.commit() as folder:

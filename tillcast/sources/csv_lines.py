@@ -12,12 +12,12 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_text import header_layout, header_names
 from tillcast.operators.joins import Lookup
-from tillcast.schema import SALE_FIELDS, SaleField, require_columns
+from tillcast.schema import CSV_LINE_KEY, SALE_FIELDS, SaleField, require_columns
 from tillcast.session import concurrently, integer_setting, shuffle_partitions
 from tillcast.sources.folders import hadoop_path
 from tillcast.sources.scratch import scratch_folder, stage
@@ -55,9 +55,17 @@ def export_lines(exports: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS)
     )
 
 
+def archived_lines(exports: DataFrame) -> DataFrame:
+    """The lines of the archived files. Those of a large file are dealt out to many tasks."""
+    spark = exports.sparkSession
+    is_small = F.octet_length("content") <= _whole_file_bytes(spark)
+    large = export_lines(exports.where(~is_small)).repartition(shuffle_partitions(spark), *CSV_LINE_KEY)
+    return export_lines(exports.where(is_small)).unionByName(large)
+
+
 def folder_lines(spark: SparkSession, path: str, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
     """The lines of a CSV file or of every file in a folder."""
-    is_small = F.col("_metadata.file_size") <= integer_setting(spark, WHOLE_FILE_BYTES_SETTING, WHOLE_FILE_BYTES)
+    is_small = F.col("_metadata.file_size") <= _whole_file_bytes(spark)
     by_file, by_line = concurrently(
         spark, lambda: spark.read.text(path, wholetext=True), lambda: spark.read.text(path, **LINE_OPTIONS)
     )
@@ -105,6 +113,10 @@ def number_lines(text: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) ->
     return described.attach(lines, ["read_no"]).withColumn("line_no", line_no).select(*LINE_COLUMNS)
 
 
+def _whole_file_bytes(spark: SparkSession) -> int:
+    return integer_setting(spark, WHOLE_FILE_BYTES_SETTING, WHOLE_FILE_BYTES)
+
+
 def _in_fewer_tasks(text: DataFrame) -> DataFrame:
     """Spark gives a task only a few dozen files however small they are, and each task writes a file of its own."""
     return text.coalesce(shuffle_partitions(text.sparkSession))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located) and file_system.getFileStatus(located).isFile()
 
 
+def stored_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The size of all files under the paths."""
+    found = (hadoop_path(spark, path) for path in paths)
+    return sum(file_system.getContentSummary(located).getLength() for file_system, located in found)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, located = hadoop_path(spark, path)

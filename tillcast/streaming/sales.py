@@ -18,7 +18,8 @@ from tillcast.operators.encoding import LEVEL_KEY, by_level
 from tillcast.operators.series import dated_sales
 from tillcast.schema import LAGGED_COLUMNS, MEAN_ENCODED_COLUMNS, PRODUCT_DAY, SALE_COLUMNS, SALE_KEY, TARGET
 from tillcast.session import concurrently
-from tillcast.sources.outputs import KeyedTable, Output
+from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.outputs import Output
 from tillcast.sources.tables import DELIVERY_KEY, read_feed, read_sales, typed_sales
 from tillcast.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
 from tillcast.streaming.series_state import SERIES_COLUMNS, SeriesState
@@ -60,7 +61,8 @@ def stream_target_means(
 
     def add(folder: str, weighted: DataFrame) -> None:
         amounts = by_level(weighted.where(all_present([TARGET])), MEAN_ENCODED_COLUMNS, [TARGET, "weight"])
-        totals.add(folder, amounts.groupBy(*LEVEL_KEY).agg(F.sum("weight").alias("n_rows"), *amount_sums(F.col("weight"))))
+        weight = F.col("weight")
+        totals.add(folder, amounts.groupBy(*LEVEL_KEY).agg(F.sum(weight).alias("n_rows"), *amount_sums(weight)))
 
     history = read_sales(spark, data_dir).select(*SALE_KEY, *MEAN_ENCODED_COLUMNS, TARGET)
     _follow_feed_with_totals(store, data_dir, pace, history, add)
@@ -98,11 +100,11 @@ def _follow_feed(
             concurrently(spark, lambda: sales.write_whole(first, versioned(first_sales)), lambda: on_start(first))
 
     def upsert(deliveries: DataFrame, folder: str) -> None:
-        before = sales.read()
+        held = sales.look_up(deliveries)
         if on_changes is None:
-            sales.upsert(folder, Changes(before.select(*SALE_KEY, *VERSION), deliveries).added())
+            sales.upsert(folder, Changes(held.select(*SALE_KEY, *VERSION), deliveries).added())
             return
-        changes = Changes(before, deliveries)
+        changes, before = Changes(held, deliveries), sales.read()
         concurrently(spark, lambda: sales.upsert(folder, changes.added()), lambda: on_changes(folder, changes, before))
 
     feed = typed_sales(table_stream(spark, data_dir, "sale_feed", pace), DELIVERY_KEY)

@@ -14,7 +14,8 @@ from tillcast.operators.deliveries import Changes
 from tillcast.operators.joins import Lookup
 from tillcast.operators.series import FULL_HISTORY, dated_sales, series_tail, series_window
 from tillcast.schema import LAGGED_COLUMNS, SALE_KEY
-from tillcast.sources.outputs import KeyedTable, Output
+from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.outputs import Output
 from tillcast.sources.scratch import stage, stage_and_measure
 
 NEEDED_SALES = FULL_HISTORY.reach + 1
@@ -50,7 +51,7 @@ class SeriesState:
 
     def _merged_with(self, changes: Changes) -> DataFrame:
         growth = dated_sales(changes.signed()).groupBy("product_id").agg(F.sum("weight").alias("growth"))
-        touched = stage(growth.join(self._table.read().join(growth, "product_id", "left_semi"), "product_id", "left"))
+        touched = stage(growth.join(self._table.look_up(growth), "product_id", "left"))
         lengths = touched.select("product_id", (F.coalesce("n_sales", F.lit(0)) + F.col("growth")).alias("n_sales"))
         unchanged = touched.select("product_id", F.inline("tail")).join(changes.added(), list(SALE_KEY), "left_anti")
         candidates = series_tail(unchanged.unionByName(changes.added().select(*SERIES_COLUMNS)), KEPT_SALES)

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.registry import Registry
-from tillcast.models.scoring import history_for, with_prediction
+from tillcast.models.scoring import history_for, source_columns, with_prediction
 from tillcast.operators.responses import BaseLevels, forecast_responses
 from tillcast.operators.series import StoredLags
-from tillcast.schema import DUMMY_COLUMNS, MEASURES, TARGET
+from tillcast.schema import PRODUCT_DAY, TARGET
 from tillcast.sources.outputs import Output
 from tillcast.sources.requests import REQUEST_KEY, parse_forecast_requests
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import DELIVERY_KEY, read_sales, typed_sales
-from tillcast.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
+from tillcast.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream, table_stream
 
 SCORE_SCHEMA = "delivery_id bigint, sale_id bigint, model_id bigint, actual double, prediction double"
 ERROR_SUMS_SCHEMA = "window_start date, n_rows bigint, error double, absolute_error double, squared_error double"
@@ -85,7 +85,7 @@ def stream_forecast_responses(
         forecast_responses(levels.resolve(stage(requests))).write.json(f"{folder}/responses")
 
     log = table_stream(spark, data_dir, "forecast_requests", pace)
-    run_stream(parse_forecast_requests(log).dropDuplicates(list(REQUEST_KEY)), store, respond, pace)
+    run_stream(first_arrivals(parse_forecast_requests(log), *REQUEST_KEY), store, respond, pace)
     return store.read_appended("responses", RESPONSE_SUMMARY_SCHEMA, "json").select("*", "summary.*").drop("summary")
 
 
@@ -106,5 +106,6 @@ def _score_feed(store: Output, data_dir: str, pace: Pace, write_scores: Callable
         write_scores(scored, folder)
 
     feed = typed_sales(table_stream(spark, data_dir, "sale_feed", pace), DELIVERY_KEY)
-    inputs = feed.select(*DELIVERY_KEY, "product_id", "sale_date", TARGET, *MEASURES, *DUMMY_COLUMNS)
-    run_stream(inputs.dropDuplicates(["delivery_id"]), store, score, pace)
+    own_columns = [name for name in source_columns([model.ensemble]) if name in feed.columns]
+    inputs = feed.select(*DELIVERY_KEY, *PRODUCT_DAY, TARGET, *own_columns)
+    run_stream(first_arrivals(inputs, "delivery_id"), store, score, pace)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.schema import TARGET
-from tillcast.sources.outputs import KeyedTable, Output
+from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.outputs import Output
 from tillcast.sources.scratch import stage
 
 EXACT_AMOUNT = "decimal(18, 6)"
@@ -44,7 +45,7 @@ class RunningTotals:
             table.write_whole(folder, increments)
             return
         increments = stage(increments)
-        so_far = table.read().join(increments, table.keys, "left_semi")
+        so_far = table.look_up(increments)
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
         table.upsert(folder, so_far.unionByName(increments).groupBy(*table.keys).agg(*sums))
 
