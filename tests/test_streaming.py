@@ -1,13 +1,16 @@
 """A stream's final result does not depend on order, batching, repeats, stops or replays."""
 
+import gzip
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.compare import assert_matches_statement
+from tests.compare import assert_matches_statement, assert_rows
+from tillcast.plans.ingest import ingest_csv_folder
 from tillcast.sources import outputs
+from tillcast.sources.csv_lines import WHOLE_FILE_BYTES_SETTING
 from tillcast.streaming import ingest, sales, serving
 from tillcast.streaming.runner import Pace
 
@@ -80,3 +83,19 @@ def test_series_state_recovers_when_corrections_use_up_a_tail(spark, awkward_tab
     ]
     data_dir = made_up.write_tables(tmp_path, sale_history=history, sale_feed=feed)
     assert_matches_statement(sales.stream_series_state(spark, data_dir), "stream_series_state", data_dir)
+
+
+def test_small_large_and_compressed_files_are_all_loaded(spark, tmp_path):
+    def content(n_sales: int) -> bytes:
+        return made_up.csv_text([made_up.sale(number) for number in range(n_sales)]).encode()
+
+    session, inbox = spark.newSession(), tmp_path / "in box"
+    session.conf.set(WHOLE_FILE_BYTES_SETTING, "2000")
+    inbox.mkdir()
+    (inbox / "small.CSV").write_bytes(content(3))
+    (inbox / "large [1] {a,b} 5%.csv").write_bytes(content(100))
+    (inbox / "packed.csv.gz").write_bytes(gzip.compress(content(7)))
+
+    expected = [(3,), (100,), (7,)]
+    assert_rows(ingest.watch_csv_folder(session, str(inbox)).select("n_accepted"), expected)
+    assert_rows(ingest_csv_folder(session, str(inbox)).groupBy("file_id").count().select("count"), expected)

@@ -33,10 +33,21 @@ def header_names(line: Column) -> Column:
     return F.coalesce(F.transform(split_fields(line), _undouble_quotes), F.array())
 
 
-def header_layout(names: Column, wanted: Sequence[str]) -> dict[str, Column]:
-    """A header's ``width``, and the ``offsets`` at which it first has each wanted name, or -1."""
-    offsets = F.transform(F.lit(list(wanted)), lambda name: F.array_position(names, name).cast("int") - 1)
-    return {"width": F.size(names), "offsets": offsets}
+def header_layout(names: Column, known: Sequence[str]) -> dict[str, Column]:
+    """Where a header has what: the ``offsets`` of the known names, or -1, and a map of all others to theirs.
+
+    Of a repeated name the first counts, and a column without a name is left out.
+    """
+
+    def offsets_of(wanted: Column) -> Column:
+        return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+
+    unknown = F.array_except(names, F.lit(["", *known]))
+    return {
+        "width": F.size(names),
+        "offsets": offsets_of(F.lit(list(known))),
+        "extra_offsets": F.map_from_arrays(unknown, offsets_of(unknown)),
+    }
 
 
 def field_value(field: Column) -> Column:

@@ -27,6 +27,7 @@ MIN_PIECE_ROWS = 10_000
 MAX_PIECE_ROWS = 5_000_000
 MAX_PIECES = 65_536
 SAMPLES_PER_PIECE = 1024
+SAMPLES_PER_TASK = 250_000
 
 # The columns that ``Ordering.spread`` adds. A guest is a row that is in a piece only to be seen by its windows.
 PIECE = "_piece"
@@ -134,7 +135,7 @@ class Ordering:
             return [], []
         per_piece = max(min(SAMPLES_PER_PIECE, size), self._reach + 1)
         sample = self._keyed.where(F.pmod(F.xxhash64(*identity), F.lit(size)) < per_piece).select(_KEY)
-        n_tasks = -(-n_rows * per_piece // (size * MAX_PIECE_ROWS))
+        n_tasks = -(-n_rows * per_piece // (size * max(SAMPLES_PER_TASK, 8 * per_piece)))
         in_order = sample.repartitionByRange(n_tasks, _KEY).sortWithinPartitions(_KEY)
         # These ranks run on without gaps inside a task, and lie far apart between tasks.
         ranked = in_order.withColumn("rank", F.monotonically_increasing_id() + 1)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +15,11 @@ from tillcast.operators.features import (
 )
 from tillcast.operators.splits import Timeline
 from tillcast.plans.ingest import report_counts
-from tillcast.schema import CSV_LINE_KEY, SALE_FIELDS, TARGET, SaleField
+from tillcast.schema import CSV_LINE_KEY, TARGET
 from tillcast.session import concurrently
 from tillcast.sources.csv_lines import folder_lines, read_exports, unpack_exports
 from tillcast.sources.outputs import Output
-from tillcast.sources.sales_csv import extra_fields, load_sales
+from tillcast.sources.sales_csv import extra_columns, load_sales
 from tillcast.sources.tables import has_invalid_date, read_sales, read_table, typed_sales
 
 # The product that one-product jobs work on unless they are given another.
@@ -67,8 +65,7 @@ def wide_features_from_csv_folder(
 
     Most files lack any given extra column, so a sale without a value for one is kept, with a null.
     """
-    extras = extra_fields(folder_lines(spark, csv_folder))
-    return save_csv_features(Output(spark, output), csv_folder, product, extras).wide()
+    return save_csv_features(Output(spark, output), csv_folder, product, keep_extras=True).wide()
 
 
 def csv_to_feature_table(
@@ -103,15 +100,13 @@ def forecast_seed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return seed_rows(build_features(read_sales(spark, data_dir)).compact())
 
 
-def save_csv_features(
-    store: Output, csv_folder: str, product: int | None, extras: Sequence[SaleField] = ()
-) -> FeatureTable:
+def save_csv_features(store: Output, csv_folder: str, product: int | None, keep_extras: bool = False) -> FeatureTable:
     """Load CSV files and commit their sales, rejected lines, feature table and row counts together."""
-    fields = [*SALE_FIELDS, *extras]
-    spec = FeatureSpec(identity=CSV_LINE_KEY, extra=tuple(field.name for field in extras))
     with store.commit() as folder:
-        loaded = load_sales(folder_lines(store.spark, csv_folder, fields), f"{folder}/sales", fields)
-        stored = features_for(loaded.accepted, product, spec).save(folder)
+        loaded = load_sales(folder_lines(store.spark, csv_folder), f"{folder}/sales", keep_extras)
+        extras = extra_columns(loaded.accepted) if keep_extras else {}
+        spec = FeatureSpec(identity=CSV_LINE_KEY, extra=tuple(extras))
+        stored = features_for(loaded.accepted.withColumns(extras), product, spec).save(folder)
         n_raw, n_kept = loaded.n_accepted + loaded.n_rejected, stored.sales.count()
         report_counts(store.spark, folder, {"raw": n_raw, "rejected": loaded.n_rejected, "kept": n_kept})
     return stored

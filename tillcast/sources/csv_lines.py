@@ -1,26 +1,26 @@
 """CSV files as a table of numbered lines.
 
 Every reader here returns ``file_id``, ``file_name``, ``line_no`` (the header is line 1) and ``line`` without its
-ending. Each line also carries what its file's header says: the list ``header``, its ``width``, and the ``offsets`` of
-the fields that the reader was asked for.
+ending. Each line also carries its file's ``header`` as a list of names, and the columns of ``header_layout``.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillcast.functions.csv_text import header_layout, header_names
 from tillcast.operators.joins import Lookup
-from tillcast.schema import CSV_LINE_KEY, SALE_FIELDS, SaleField, require_columns
-from tillcast.session import concurrently, integer_setting, shuffle_partitions
+from tillcast.schema import CSV_LINE_KEY, SALE_FIELDS, require_columns
+from tillcast.session import integer_setting, shuffle_partitions
 from tillcast.sources.folders import hadoop_path
-from tillcast.sources.scratch import scratch_folder, stage
+from tillcast.sources.scratch import scratch_folder, stage, stage_and_measure
 from tillcast.sources.tables import on_all_cores, read_table
 
 # A file with such a name carries its own id. Any other file is identified by a hash of its path.
@@ -32,8 +32,8 @@ WHOLE_FILE_BYTES_SETTING = "spark.tillcast.wholeFileBytes"
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-LINE_OPTIONS = {"lineSep": "\n"}
-LINE_COLUMNS = ("file_id", "file_name", "line_no", "line", "header", "width", "offsets")
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LINE_COLUMNS = ("file_id", "file_name", "line_no", "line", "header", "width", "offsets", "extra_offsets")
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,39 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(exports)
 
 
-def export_lines(exports: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
+def unpack_exports(exports: DataFrame, folder: str | None = None) -> str:
+    """Write archived files back out as CSV files, from the executors, and return their folder.
+
+    Spark's writers cannot name a file, so tasks write through Arrow. A retried task writes the same bytes again.
+    """
+    spark = exports.sparkSession
+    folder = folder or scratch_folder(spark)
+    file_system, located = hadoop_path(spark, folder)
+    file_system.mkdirs(located)
+    uri = re.sub(r"\As3[an]:", "s3:", file_system.makeQualified(located).toUri().toASCIIString())
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"], strict=True):
+                with target.open_output_stream(f"{root}/{EXPORT_NAME.format(file_id)}") as file:
+                    file.write(content.as_buffer())
+            yield batch.select(["file_id"])
+
+    # Closing an open last line keeps a carriage return at its very end from being read as a line ending.
+    content = F.col("content")
+    closed = F.when(content.endswith("\n"), content).otherwise(F.concat(content, F.lit("\r\n")))
+    files = exports.where(content != "").select("file_id", closed.alias("content"))
+    files.mapInArrow(write_files, "file_id bigint").count()
+    return folder
+
+
+def export_lines(exports: DataFrame) -> DataFrame:
     """The lines of files that are given as one row each, with their whole ``content``."""
     lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
     files = exports.where(F.col("content") != "").withColumn("lines", lines)
     return (
-        _with_header(files, F.regexp_replace(F.col("lines")[0], rf"\A{BYTE_ORDER_MARK}", ""), fields)
+        _with_header(files, F.regexp_replace(F.col("lines")[0], rf"\A{BYTE_ORDER_MARK}", ""))
         .select("*", F.posexplode_outer("lines").alias("lines_before", "line"))
         .withColumn("line_no", F.col("lines_before") + 1)
         .select(*LINE_COLUMNS)
@@ -63,39 +90,50 @@ def archived_lines(exports: DataFrame) -> DataFrame:
     return export_lines(exports.where(is_small)).unionByName(large)
 
 
-def folder_lines(spark: SparkSession, path: str, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
+def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file or of every file in a folder."""
-    is_small = F.col("_metadata.file_size") <= _whole_file_bytes(spark)
-    by_file, by_line = concurrently(
-        spark, lambda: spark.read.text(path, wholetext=True), lambda: spark.read.text(path, **LINE_OPTIONS)
-    )
-    small = with_origin(by_file.where(is_small)).withColumnRenamed("line", "content")
-    large = with_origin(by_line.where(~is_small))
-    lines = export_lines(_in_fewer_tasks(small), fields)
-    return lines if large.isEmpty() else lines.unionByName(number_lines(large, fields))
+    files, is_small = spark.read.load(path, format="binaryFile"), _is_small_plain_file(spark)
+    lines = export_lines(_regrouped(files.where(is_small).select(*_origin(), _content())))
+    if files.where(~is_small).isEmpty():
+        return lines
+    return lines.unionByName(_number_lines(spark.read.text(path, lineSep="\n").where(~is_small)))
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Tag the lines from Spark's text reader, batch or streaming, with their file and the split they were read in."""
-    own_id = F.regexp_extract("_metadata.file_name", EXPORT_NAME_PATTERN, 1).try_cast("bigint")
-    return text.select(
-        F.coalesce(own_id, F.xxhash64("_metadata.file_path")).alias("file_id"),
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+def file_stream(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
+    """The files that land in a folder, for ``batch_lines``: small ones with their content, others with their path."""
+    files = reader.load(folder, format="binaryFile", schema=BINARY_FILE_SCHEMA)
+    is_small = _is_small_plain_file(spark)
+    small = files.where(is_small).select(*_origin(), _content())
+    return small.unionByName(files.where(~is_small).select("path"), allowMissingColumns=True)
 
 
-def number_lines(text: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
-    """Number the output of ``with_origin``, which must not have been shuffled, and give each line its header.
+def batch_lines(batch: DataFrame) -> DataFrame:
+    """The lines of one micro-batch of ``file_stream``, whose number of files the stream bounds."""
+    # Spark lists a batch's files twice if the name of one of them holds a wildcard character.
+    once_each = _regrouped(batch).dropDuplicates(["file_id", "path"])
+    files, measured = stage_and_measure(once_each, large_paths=F.collect_set("path"))
+    if not measured["large_paths"]:
+        return export_lines(files)
+    without_wildcards = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in measured["large_paths"]]
+    large = batch.sparkSession.read.text(without_wildcards, lineSep="\n")
+    return export_lines(files).unionByName(_number_lines(large))
+
+
+def _number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines from Spark's text reader and give each its header.
 
     A large file is read as many splits in parallel. A line's number is its place in its split plus the lines of the
     splits before, so only one row per split is ever ordered by file.
     """
-    line = F.col("line")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    as_read = _in_fewer_tasks(text).withColumn("read_no", F.monotonically_increasing_id())
-    lines = stage(as_read.withColumn("line", without_return))
+    line, value = F.col("line"), F.col("value")
+    lines = stage(
+        text.select(
+            *_origin(),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+            F.monotonically_increasing_id().alias("read_no"),
+        )
+    )
     split_key = ["file_id", "split_start"]
     counted = lines.groupBy(*split_key).agg(
         F.count("*").alias("n_lines"),
@@ -108,7 +146,7 @@ def number_lines(text: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) ->
         (F.sum("n_lines").over(so_far) - F.col("n_lines") - F.col("first_read_no") + 1).alias("shift"),
         F.first("header_line").over(so_far).alias("header_line"),
     )
-    described = Lookup.of(_with_header(splits, F.col("header_line"), fields).drop("header_line"), split_key)
+    described = Lookup.of(_with_header(splits, F.col("header_line")).drop("header_line"), split_key)
     line_no = (F.col("read_no") + F.col("shift")).cast("int")
     return described.attach(lines, ["read_no"]).withColumn("line_no", line_no).select(*LINE_COLUMNS)
 
@@ -117,38 +155,26 @@ def _whole_file_bytes(spark: SparkSession) -> int:
     return integer_setting(spark, WHOLE_FILE_BYTES_SETTING, WHOLE_FILE_BYTES)
 
 
-def _in_fewer_tasks(text: DataFrame) -> DataFrame:
-    """Spark gives a task only a few dozen files however small they are, and each task writes a file of its own."""
-    return text.coalesce(shuffle_partitions(text.sparkSession))
+def _is_small_plain_file(spark: SparkSession) -> Column:
+    """Files with another ending may be compressed, which only the text reader undoes."""
+    is_plain = F.lower("_metadata.file_name").endswith(".csv")
+    return is_plain & (F.col("_metadata.file_size") <= _whole_file_bytes(spark))
 
 
-def _with_header(files: DataFrame, line: Column, fields: Sequence[SaleField]) -> DataFrame:
-    layout = header_layout(F.col("header"), [field.csv_header for field in fields])
-    return files.withColumn("header", header_names(line)).withColumns(layout)
+def _origin() -> list[Column]:
+    own_id = F.regexp_extract("_metadata.file_name", EXPORT_NAME_PATTERN, 1).try_cast("bigint")
+    return [F.coalesce(own_id, F.xxhash64("_metadata.file_path")).alias("file_id"), F.col("_metadata.file_name")]
 
 
-def unpack_exports(exports: DataFrame, folder: str | None = None) -> str:
-    """Write archived files back out as CSV files, from the executors, and return their folder.
+def _content() -> Column:
+    return F.col("content").cast("string").alias("content")
 
-    Spark's writers cannot name a file, so tasks write through Arrow. A retried task writes the same bytes again.
-    """
-    spark = exports.sparkSession
-    folder = folder or scratch_folder(spark)
-    file_system, located = hadoop_path(spark, folder)
-    file_system.mkdirs(located)
-    uri = re.sub(r"\As3[an]:", "s3:", file_system.makeQualified(located).toUri().toASCIIString())
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"], strict=True):
-                with target.open_output_stream(f"{root}/{EXPORT_NAME.format(file_id)}") as file:
-                    file.write(content.as_buffer())
-            yield batch.select(["file_id"])
+def _regrouped(files: DataFrame) -> DataFrame:
+    """Spark reads only a few dozen files per task however small they are, and each task would write its own file."""
+    return files.repartition(shuffle_partitions(files.sparkSession), "file_id")
 
-    # Closing an open last line keeps a carriage return at its very end from being read as a line ending.
-    content = F.col("content")
-    closed = F.when(content.endswith("\n"), content).otherwise(F.concat(content, F.lit("\r\n")))
-    files = exports.where(content != "").select("file_id", closed.alias("content"))
-    files.mapInArrow(write_files, "file_id bigint").count()
-    return folder
+
+def _with_header(files: DataFrame, line: Column) -> DataFrame:
+    layout = header_layout(F.col("header"), [field.csv_header for field in SALE_FIELDS])
+    return files.withColumn("header", header_names(line)).withColumns(layout)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -15,7 +14,7 @@ from tillcast.errors import TillcastError
 from tillcast.functions.calendar import parse_sale_date
 from tillcast.functions.csv_text import field_value, split_fields
 from tillcast.functions.values import parse_decimal, parse_integer
-from tillcast.schema import CSV_LINE_KEY, SALE_FIELDS, SaleField
+from tillcast.schema import CSV_LINE_KEY, SALE_COLUMNS, SALE_FIELDS
 from tillcast.sources.tables import write_table
 
 QUARANTINE_COLUMNS = (*CSV_LINE_KEY, "file_name", "reason", "line")
@@ -37,21 +36,25 @@ def _is_data_line() -> Column:
     return (F.col("line_no") > 1) & (F.col("line") != "")
 
 
-def _field_named(name: Column) -> Column:
-    """The line's field under the first header of that name, or null."""
-    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+def _value_at(offset: Column) -> Column:
+    return field_value(F.get("fields", offset))
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) -> DataFrame:
-    """One row per non-empty data line, with the typed ``fields`` it was read for and any ``reason`` to reject it."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """One row per non-empty data line: the typed sale, its unknown ``extras`` as text, and any ``reason`` to reject."""
     split = lines.where(_is_data_line()).withColumn("fields", split_fields(F.col("line")))
     # Binding the fields one expression each would generate a method too long for the JVM to compile.
-    texts = F.transform("offsets", lambda offset: field_value(F.get("fields", offset)))
-    text = {field.name: F.get("texts", index) for index, field in enumerate(fields)}
-    typed = split.withColumn("texts", texts).withColumns({name: _PARSERS[kind](text[name]) for name, _, kind in fields})
+    bound = split.withColumns(
+        {
+            "texts": F.transform("offsets", _value_at),
+            "extras": F.transform_values("extra_offsets", lambda name, offset: _value_at(offset)),
+        }
+    )
+    text = {name: F.get("texts", index) for index, name in enumerate(SALE_COLUMNS)}
+    typed = bound.withColumns({name: _PARSERS[kind](text[name]) for name, _, kind in SALE_FIELDS})
 
     def unreadable(*kinds: str) -> Column:
-        return reduce(or_, (text[name].isNotNull() & F.isnull(name) for name, _, kind in fields if kind in kinds))
+        return reduce(or_, (text[name].isNotNull() & F.isnull(name) for name, _, kind in SALE_FIELDS if kind in kinds))
 
     reason = (
         F.when(F.col("fields").isNull(), "broken_quoting")
@@ -59,7 +62,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[SaleField] = SALE_FIELDS) ->
         .when(unreadable("bigint", "double"), "bad_number")
         .when(unreadable("date"), "bad_date")
     )
-    return typed.withColumn("reason", reason).select(*QUARANTINE_COLUMNS, *(field.name for field in fields))
+    return typed.withColumn("reason", reason).select(*QUARANTINE_COLUMNS, *SALE_COLUMNS, "extras")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -70,17 +73,19 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).withColumn("reason", only_if_rejected).select(*QUARANTINE_COLUMNS)
 
 
-def load_sales(lines: DataFrame, path: str, fields: Sequence[SaleField] = SALE_FIELDS) -> LoadedSales:
+def load_sales(lines: DataFrame, path: str, keep_extras: bool = False) -> LoadedSales:
     """Parse every line once, into the partitions ``status=accepted`` and ``status=rejected`` under ``path``."""
     is_rejected = F.col("reason").isNotNull()
-    routed = parse_lines(lines, fields).withColumns(
+    columns = [*SALE_COLUMNS, "extras"] if keep_extras else SALE_COLUMNS
+    parsed = parse_lines(lines).select(*QUARANTINE_COLUMNS, *columns)
+    routed = parsed.withColumns(
         {"line": F.when(is_rejected, F.col("line")), "status": F.when(is_rejected, "rejected").otherwise("accepted")}
     )
     counts = Observation()
     sizes = F.count_if(~is_rejected).alias("n_accepted"), F.count_if(is_rejected).alias("n_rejected")
     stored = write_table(routed.observe(counts, *sizes), path, ["status"])
     return LoadedSales(
-        stored.where("status = 'accepted'").select(*CSV_LINE_KEY, *(field.name for field in fields)),
+        stored.where("status = 'accepted'").select(*CSV_LINE_KEY, *columns),
         stored.where("status = 'rejected'").select(*QUARANTINE_COLUMNS),
         **counts.get,
     )
@@ -94,7 +99,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     split = lines.withColumn("fields", F.when(_is_data_line(), split_fields(F.col("line"))))
     usable = split.withColumn("usable", F.col("fields").isNotNull() & (F.size("fields") <= F.col("width")))
     cells = usable.select("file_id", "usable", "fields", F.posexplode("header").alias("offset", "column_name"))
-    values = cells.withColumn("value", F.when(F.col("usable"), field_value(F.get("fields", F.col("offset")))))
+    values = cells.withColumn("value", F.when(F.col("usable"), _value_at(F.col("offset"))))
     n_rows, n_values = F.count_if("usable"), F.count("value")
     inferred = (
         F.when((n_rows == 0) | (F.count(parse_decimal(F.col("value"))) < n_values), "string")
@@ -106,30 +111,22 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def extra_fields(lines: DataFrame) -> list[SaleField]:
-    """The named columns beyond those of a sale, each with the narrowest type that holds its values in all files.
-
-    Rejected lines, such as a header repeated inside a file, have no say in the type.
-    """
-    known = F.lit(["", *(field.csv_header for field in SALE_FIELDS)])
-    with_extras = lines.withColumn("extras", F.array_except("header", known)).where(F.size("extras") > 0)
-    loadable = with_extras.join(rejected_lines(with_extras), list(CSV_LINE_KEY), "left_anti")
-    split = loadable.withColumn("fields", F.when(_is_data_line(), split_fields(F.col("line"))))
-    cells = split.select("header", "fields", F.explode("extras").alias("name"))
+def extra_columns(accepted: DataFrame) -> dict[str, Column]:
+    """A column ``extra_<name>`` for each name in ``extras``, of the narrowest type that holds it in all files."""
     value = F.col("value")
     narrowest = (
         F.when(F.count(parse_integer(value)) == F.count(value), "bigint")
         .when(F.count(parse_decimal(value)) == F.count(value), "double")
         .otherwise("string")
     )
-    types = cells.withColumn("value", field_value(_field_named(F.col("name")))).groupBy("name").agg(narrowest)
-    found = types.orderBy("name").take(MAX_EXTRA_COLUMNS + 1)
+    types = accepted.select(F.explode("extras").alias("header", "value")).groupBy("header").agg(narrowest)
+    found = types.orderBy("header").take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
         raise TillcastError(f"the files have over {MAX_EXTRA_COLUMNS} unknown columns; some may lack a header line")
-    fields: dict[str, SaleField] = {}
+    columns: dict[str, Column] = {}
     for header, kind in found:
         name = "extra_" + re.sub("[^a-z0-9]+", "_", header.lower())
-        while name in fields:
+        while name in columns:
             name += "_"
-        fields[name] = SaleField(name, header, kind)
-    return list(fields.values())
+        columns[name] = _PARSERS[kind](F.try_element_at("extras", F.lit(header)))
+    return columns

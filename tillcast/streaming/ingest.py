@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.schema import TARGET
-from tillcast.sources.csv_lines import LINE_OPTIONS, number_lines, read_exports, unpack_exports, with_origin
+from tillcast.sources.csv_lines import batch_lines, file_stream, read_exports, unpack_exports
 from tillcast.sources.outputs import Output
 from tillcast.sources.sales_csv import load_sales
 from tillcast.streaming.runner import CATCH_UP, Pace, run_stream
@@ -24,8 +24,8 @@ def watch_csv_folder(
     A file must appear whole, for example by being moved into the folder.
     """
 
-    def load_files(text: DataFrame, folder: str) -> None:
-        loaded = load_sales(number_lines(text), f"{folder}/sales")
+    def load_files(files: DataFrame, folder: str) -> None:
+        loaded = load_sales(batch_lines(files), f"{folder}/sales")
         outcomes = loaded.accepted.unionByName(loaded.rejected, allowMissingColumns=True)
         outcomes.groupBy("file_id").agg(
             F.count_if(F.col("reason").isNull()).alias("n_accepted"),
@@ -36,7 +36,7 @@ def watch_csv_folder(
         ).write.parquet(f"{folder}/load_log")
 
     store = Output(spark, output)
-    run_stream(with_origin(pace.reader(spark).options(**LINE_OPTIONS).text(csv_folder)), store, load_files, pace)
+    run_stream(file_stream(spark, pace.reader(spark), csv_folder), store, load_files, pace)
     return store.read_appended("load_log", LOAD_LOG_SCHEMA)
 
 
