@@ -82,6 +82,7 @@ class Ordering:
         self._reach = reach
         nulls_last = [part for name in (*group, *order) for part in (F.isnull(name).alias(f"{name}_is_null"), name)]
         key = F.struct(*nulls_last, *identity)
+        # The cuts have nullable fields. Casting the key once keeps Spark from doing so in every comparison.
         self._key_type = rows.select(key).schema.toNullable()[0].dataType
         self._key = key.cast(self._key_type)
         self._keyed = rows.select(*group, *self._sort, self._key.alias(_KEY))
@@ -143,6 +144,9 @@ class Ordering:
         wanted = ranked.where((rank % per_piece == 0) | ((rank + self._reach) % per_piece == 0))
         keys = {at: json.loads(key) for at, key in wanted.select(rank, F.to_json(_KEY)).collect()}
         ends = sorted(at for at in keys if at % per_piece == 0 and at - self._reach in keys)
+        if len(ends) * size >= n_rows:
+            # The last cut would leave only a sliver for a task of its own.
+            ends.pop()
         return [keys[at] for at in ends], [keys[at - self._reach] for at in ends]
 
     def _search_steps(self) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.metrics import TRAINING_METRICS, error_metrics, rmse
 from tillcast.functions.projection import DEFAULT_HORIZON, WEEKLY_BASELINE, bounds, check_horizon
 from tillcast.functions.values import all_present, named
-from tillcast.operators.series import LAGS, complete_sales, lag_name
+from tillcast.operators.series import LAGS, complete_sales, dated_sales, lag_name
 from tillcast.operators.splits import DEFAULT_FOLDS, Timeline, check_folds, fold_starts
 from tillcast.schema import TARGET
 from tillcast.sources.scratch import stage
@@ -120,7 +120,8 @@ def category_forecast(spark: SparkSession, data_dir: str, horizon: int = DEFAULT
     """Add up the products' baseline forecasts under each one's latest category, on one common calendar."""
     when_categorised = F.when(F.col("product_category").isNotNull(), F.struct("sale_date", "sale_id"))
     products = (
-        _dated_amounts(spark, data_dir)
+        dated_sales(read_sales(spark, data_dir))
+        .where(all_present([TARGET]))
         .groupBy("product_id")
         .agg(
             F.avg(TARGET).alias("base"),
@@ -148,10 +149,12 @@ def category_forecast(spark: SparkSession, data_dir: str, horizon: int = DEFAULT
 
 def baseline_backtest(spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Forecast the last days of the history from the sales before them, and compare with each day's mean amount."""
-    sales = _dated_amounts(spark, data_dir)
-    cutoff = F.date_sub(sales.agg(F.max("sale_date")).scalar(), check_horizon(horizon))
+    amounts = read_sales(spark, data_dir).where(all_present(["product_id", TARGET]))
+    cutoff = F.date_sub(amounts.agg(F.max("sale_date")).scalar(), check_horizon(horizon))
+    # All days up to the cutoff are step 0, whose mean is the base.
     means = (
-        sales.withColumn("step", F.greatest(F.datediff("sale_date", cutoff), F.lit(0)))
+        dated_sales(amounts)
+        .withColumn("step", F.greatest(F.datediff("sale_date", cutoff), F.lit(0)))
         .groupBy("product_id", "step")
         .agg(F.avg(TARGET).alias("actual"))
     )
@@ -169,10 +172,6 @@ def baseline_backtest(spark: SparkSession, data_dir: str, horizon: int = DEFAULT
     )
 
 
-def _dated_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_sales(spark, data_dir).where(all_present(["product_id", "sale_date", TARGET]))
-
-
 def _days_ahead(series: DataFrame, as_of: Column, horizon: int) -> DataFrame:
     """One row per series and future day, as ``step`` from 1 and ``forecast_date``."""
     steps = series.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(check_horizon(horizon)))))

@@ -102,8 +102,9 @@ def encode_new_sales(spark: SparkSession, data_dir: str, output: str | None = No
     with Output(spark, output).commit() as folder:
         Encodings.fit(read_sales(spark, data_dir)).save(f"{folder}/lookups")
     saved = Encodings.load(spark, f"{folder}/lookups")
-    feed = read_feed(spark, data_dir)
-    encoded = saved.apply(feed.dropDuplicates(["delivery_id"]), ["delivery_id"], keyed_like=feed)
+    inputs = [*DUMMY_COLUMNS, *MEAN_FEATURES.values(), *MEDIAN_FLAGS.values()]
+    feed = read_feed(spark, data_dir).select("delivery_id", "sale_id", *inputs)
+    encoded = saved.apply(feed.distinct(), ["delivery_id"], keyed_like=feed)
     lists = {"dummies": saved.levels.set_dummies(), "unseen": saved.unseen()}
     return encoded.select("delivery_id", "sale_id", *MEAN_FEATURES, *MEDIAN_FLAGS, *named(lists))
 

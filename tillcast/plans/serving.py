@@ -14,7 +14,7 @@ from tillcast.operators.joins import Lookup, as_of_join
 from tillcast.operators.responses import BaseLevels, forecast_responses
 from tillcast.operators.series import closing_sales
 from tillcast.schema import DUMMY_COLUMNS, MEASURES, SALE_KEY, TARGET
-from tillcast.session import concurrently
+from tillcast.session import concurrently, shuffle_partitions
 from tillcast.sources.outputs import Output
 from tillcast.sources.requests import REQUEST_KEY, read_forecast_requests, read_predict_requests
 from tillcast.sources.scratch import stage
@@ -77,7 +77,10 @@ def forecast_report(spark: SparkSession, data_dir: str, output: str | None = Non
 
     A failed request has a single row, with step 0 and its error.
     """
-    resolved = stage(BaseLevels.fit(read_sales(spark, data_dir)).resolve(read_forecast_requests(spark, data_dir)))
+    levels, requests = concurrently(
+        spark, lambda: BaseLevels.fit(read_sales(spark, data_dir)), lambda: _staged_forecast_requests(spark, data_dir)
+    )
+    resolved = levels.resolve(requests)
     with Output(spark, output).commit() as folder:
         forecast_responses(resolved).write.json(f"{folder}/responses")
 
@@ -100,7 +103,7 @@ def forecast_report(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def requested_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each forecast request with the sales dated up to its day, and compare with what was sold afterwards."""
-    valid = stage(read_forecast_requests(spark, data_dir)).where("error IS NULL")
+    valid = _staged_forecast_requests(spark, data_dir).where("error IS NULL")
     asked = valid.withColumn("scope", _scope())
     daily = _daily_means(read_sales(spark, data_dir), first_day=valid.agg(F.min("as_of")).scalar())
     known = daily.select("scope", F.col("sale_date").alias("as_of"), "base", "last_date")
@@ -131,6 +134,11 @@ def requested_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _staged_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A request is a few bytes that stand for many forecast days, so the number of tasks is not left to its size."""
+    return stage(read_forecast_requests(spark, data_dir).repartition(shuffle_partitions(spark), *REQUEST_KEY))
+
+
 def _scope() -> Column:
     """A join key for what a forecast is about: one product, or all sales where the product is null."""
     return F.coalesce(F.col("product_id").cast("string"), F.lit("all"))

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,9 +22,15 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Return a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    On one machine, a shuffle has one task per core unless the settings say otherwise.
+    """
     builder = SparkSession.builder.appName("tillcast").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def integer_setting(spark: SparkSession, name: str, default: int) -> int:
@@ -33,7 +40,7 @@ def integer_setting(spark: SparkSession, name: str, default: int) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    configured = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
 
 

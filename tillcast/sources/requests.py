@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillcast.functions.json_text import as_integer, as_string, member, object_members
 from tillcast.functions.projection import DEFAULT_HORIZON
 from tillcast.schema import require_columns
-from tillcast.session import shuffle_partitions
 from tillcast.sources.tables import on_all_cores, read_table
 
 REQUEST_KEY = ("request_id",)
@@ -59,18 +58,13 @@ def parse_predict_requests(log: DataFrame) -> DataFrame:
 
 
 def read_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct forecast request.
-
-    A request is a few bytes that stand for many forecast days, so the number of tasks is not left to its size.
-    """
-    requests = parse_forecast_requests(on_all_cores(read_table(spark, data_dir, "forecast_requests")))
-    return requests.distinct().repartition(shuffle_partitions(spark), *REQUEST_KEY)
+    """Each distinct forecast request. Repeats are dropped after parsing, when the rows are small."""
+    return parse_forecast_requests(on_all_cores(read_table(spark, data_dir, "forecast_requests"))).distinct()
 
 
 def read_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct prediction request."""
-    requests = parse_predict_requests(on_all_cores(read_table(spark, data_dir, "predict_requests")))
-    return requests.distinct()
+    return parse_predict_requests(on_all_cores(read_table(spark, data_dir, "predict_requests"))).distinct()
 
 
 def _with_members(log: DataFrame, names: Sequence[str]) -> DataFrame:

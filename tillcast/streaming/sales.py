@@ -39,7 +39,7 @@ def stream_daily_totals(
 ) -> DataFrame:
     """Keep each product's daily totals of the fed sales current, taking corrected versions back out."""
     store = Output(spark, output)
-    totals = RunningTotals(store, "daily_totals", PRODUCT_DAY, "n_sales")
+    totals = RunningTotals(store, "daily_totals", PRODUCT_DAY, "n_sales", {"total_amount": total_amount()})
 
     def add(folder: str, weighted: DataFrame) -> None:
         weight = F.col("weight")
@@ -49,7 +49,7 @@ def stream_daily_totals(
 
     nothing_yet = read_feed(spark, data_dir).select(*SALE_KEY, *PRODUCT_DAY, *LAGGED_COLUMNS).limit(0)
     _follow_feed_with_totals(store, data_dir, pace, nothing_yet, add)
-    return totals.read().select(*PRODUCT_DAY, "n_sales", total_amount().alias("total_amount"), "total_quantity")
+    return totals.read().select(*PRODUCT_DAY, "n_sales", "total_amount", "total_quantity")
 
 
 def stream_target_means(
@@ -57,7 +57,7 @@ def stream_target_means(
 ) -> DataFrame:
     """Keep the mean amount of every rep and category current, starting from the history."""
     store = Output(spark, output)
-    totals = RunningTotals(store, "level_totals", LEVEL_KEY, "n_rows")
+    totals = RunningTotals(store, "means", LEVEL_KEY, "n_rows", {"mean_amount": F.try_divide(total_amount(), "n_rows")})
 
     def add(folder: str, weighted: DataFrame) -> None:
         amounts = by_level(weighted.where(all_present([TARGET])), MEAN_ENCODED_COLUMNS, [TARGET, "weight"])
@@ -66,7 +66,7 @@ def stream_target_means(
 
     history = read_sales(spark, data_dir).select(*SALE_KEY, *MEAN_ENCODED_COLUMNS, TARGET)
     _follow_feed_with_totals(store, data_dir, pace, history, add)
-    return totals.read().select(*LEVEL_KEY, "n_rows", (total_amount() / F.col("n_rows")).alias("mean_amount"))
+    return totals.read().select(*LEVEL_KEY, "n_rows", "mean_amount")
 
 
 def stream_series_state(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,21 +33,25 @@ def total_amount() -> Column:
 
 
 class RunningTotals:
-    """A stored table of sums by key. A key whose ``count`` column falls to 0 leaves the table."""
+    """A stored table of sums by key, with the ``derived`` figures that its readers want.
 
-    def __init__(self, output: Output, name: str, keys: Sequence[str], count: str):
+    A key whose ``count`` column falls to 0 leaves the table.
+    """
+
+    def __init__(self, output: Output, name: str, keys: Sequence[str], count: str, derived: Mapping[str, Column]):
         self._table = KeyedTable(output, name, keys, keep=F.col(count) > 0)
+        self._derived = dict(derived)
 
     def add(self, folder: str, increments: DataFrame) -> None:
         """Add one row of increments per key, writing only the keys that they touch."""
         table = self._table
         if not table.output.commits:
-            table.write_whole(folder, increments)
+            table.write_whole(folder, increments.withColumns(self._derived))
             return
         increments = stage(increments)
-        so_far = table.look_up(increments)
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
-        table.upsert(folder, so_far.unionByName(increments).groupBy(*table.keys).agg(*sums))
+        totals = table.look_up(increments).select(*increments.columns).union(increments).groupBy(*table.keys).agg(*sums)
+        table.upsert(folder, totals.withColumns(self._derived))
 
     def read(self) -> DataFrame:
         """The sums as of the newest commit."""
