@@ -80,6 +80,16 @@ class History:
             values += [F.avg(TARGET).over(frame), F.stddev_samp(TARGET).over(frame)]
         return dict(zip(self.names, values, strict=True))
 
+    def of_last_sale(self) -> dict[str, Column]:
+        """The features of a series' last sale, as aggregates over the rows of ``series_tail``."""
+        back = F.col("recency") - 1
+        lagged = [F.when(back == lag, F.col(column)) for lag in self.lags for column in LAGGED_COLUMNS]
+        values = [F.max(value).cast("double") for value in lagged]
+        if self.rolling_rows:
+            in_frame = F.when(back < self.rolling_rows, F.col(TARGET))
+            values += [F.avg(in_frame), F.stddev_samp(in_frame)]
+        return dict(zip(self.names, values, strict=True))
+
     def next_lags(self, series: WindowSpec) -> dict[str, Column]:
         """The lags that a further sale would have if it came right after the current one."""
         values = [F.lag(column, lag - 1).over(series).cast("double") for lag in self.lags for column in LAGGED_COLUMNS]

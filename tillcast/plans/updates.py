@@ -70,7 +70,7 @@ def lag_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = changes.touched_products().attach(history, SALE_KEY, "left_semi")
     before, after = concurrently(
         spark,
-        lambda: with_history(stage(touched), LAGS_ONLY),
+        lambda: with_history(touched, LAGS_ONLY),
         lambda: with_history(stage(changes.applied_to(touched)), LAGS_ONLY),
     )
     lags = F.array(*LAGS_ONLY.names)

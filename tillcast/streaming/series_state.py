@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.values import named
 from tillcast.operators.deliveries import Changes
 from tillcast.operators.joins import Lookup
-from tillcast.operators.series import FULL_HISTORY, dated_sales, series_tail, series_window
+from tillcast.operators.series import FULL_HISTORY, dated_sales, series_tail
 from tillcast.schema import LAGGED_COLUMNS, SALE_KEY
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.outputs import Output
@@ -69,10 +70,9 @@ def _from_whole_series(sales: DataFrame) -> DataFrame:
 
 
 def _states(lengths: DataFrame, tails: DataFrame) -> DataFrame:
-    of_last_sale = [F.min_by(name, "recency").alias(name) for name in (*SALE_KEY, "sale_date", *FULL_HISTORY.names)]
-    summaries = (
-        tails.withColumns(FULL_HISTORY.columns(series_window()))
-        .groupBy("product_id")
-        .agg(*of_last_sale, F.collect_list(F.struct(*SERIES_ORDER, *LAGGED_COLUMNS)).alias("tail"))
+    summaries = tails.groupBy("product_id").agg(
+        *(F.min_by(name, "recency").alias(name) for name in (*SALE_KEY, "sale_date")),
+        *named(FULL_HISTORY.of_last_sale()),
+        F.collect_list(F.struct(*SERIES_ORDER, *LAGGED_COLUMNS)).alias("tail"),
     )
     return lengths.join(summaries, "product_id", "left")
