@@ -70,7 +70,7 @@ def test_looking_back_across_pieces(skewed, skewed_rows, reach):
 def test_looking_back_with_many_pieces_and_a_thin_sample_sorted_by_several_tasks(skewed, skewed_rows, monkeypatch):
     monkeypatch.setattr(ordering, "MAX_PIECE_ROWS", 100)
     monkeypatch.setattr(ordering, "SAMPLES_PER_PIECE", 10)
-    monkeypatch.setattr(ordering, "SAMPLES_PER_TASK", 100)
+    monkeypatch.setattr(ordering, "PIECES_PER_SAMPLE_TASK", 10)
     assert_looks_back(skewed, skewed_rows, 7)
 
 

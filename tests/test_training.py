@@ -200,3 +200,18 @@ def test_a_product_too_large_for_a_task_is_trained_on_the_cluster(spark, awkward
     assert {row.product_id: row.n_train + row.n_test for row in rows} == sizes
     assert [row.product_id for row in rows if row.base_score == 0] == [max(sizes, key=sizes.get)]
     assert all(row.rmse < row.baseline_rmse and len(row.forecast) == 7 for row in rows)
+
+
+def test_a_single_training_sale_is_enough_for_finite_predictions(spark, tmp_path):
+    sales = [made_up.sale(number) for number in range(92)]
+    often_without_rows = PRODUCTION._replace(n_estimators=8, subsample=0.3)
+    data_dir = made_up.write_tables(tmp_path, sale_history=sales)
+    (row,) = training.pooled_model_holdout(spark, data_dir, often_without_rows).collect()
+    assert row.sale_id == 91 and math.isfinite(row.prediction)
+
+
+def test_four_complete_sales_are_enough_for_the_whole_job(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, sale_history=[made_up.sale(number) for number in range(94)])
+    rows = training.train_and_forecast(spark, data_dir, settings=QUICK, cv_settings=QUICK).collect()
+    assert {row.section for row in rows} == {"count", "metric", "cv", "importance", "forecast"}
+    assert [row.name for row in rows if row.value is None or not math.isfinite(row.value)] == ["R2"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ class Lookup:
 
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys that need more than one salt. The number of tasks bounds how many there can be."""
-    size = -(-piece_size(rows.sparkSession, rows.count()) // SALTS_PER_TASK)
+    size = ceil(piece_size(rows.sparkSession, rows.count()) / SALTS_PER_TASK)
     share = min(SAMPLES_PER_SALT / size, 1.0)
     counted = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(share, seed=0).groupBy("_key_hash").count()
     salts = counted.select("_key_hash", F.ceil(F.col("count") / (share * size)).alias("_n_salts"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -26,8 +27,10 @@ MIN_PIECE_ROWS_SETTING = "spark.tillcast.minPieceRows"
 MIN_PIECE_ROWS = 10_000
 MAX_PIECE_ROWS = 5_000_000
 MAX_PIECES = 65_536
+
+# The sample has this many keys per piece, and one task sorts the keys of this many pieces.
 SAMPLES_PER_PIECE = 1024
-SAMPLES_PER_TASK = 250_000
+PIECES_PER_SAMPLE_TASK = 256
 
 # The columns that ``Ordering.spread`` adds. A guest is a row that is in a piece only to be seen by its windows.
 PIECE = "_piece"
@@ -37,8 +40,8 @@ _KEY = "_key"
 
 def piece_size(spark: SparkSession, n_rows: int) -> int:
     """How many rows a task should get: its even share of the table, within bounds."""
-    even_share = min(-(-n_rows // shuffle_partitions(spark)), MAX_PIECE_ROWS)
-    return max(even_share, integer_setting(spark, MIN_PIECE_ROWS_SETTING, MIN_PIECE_ROWS), -(-n_rows // MAX_PIECES))
+    even_share = min(ceil(n_rows / shuffle_partitions(spark)), MAX_PIECE_ROWS)
+    return max(even_share, integer_setting(spark, MIN_PIECE_ROWS_SETTING, MIN_PIECE_ROWS), ceil(n_rows / MAX_PIECES))
 
 
 def last_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
@@ -136,7 +139,7 @@ class Ordering:
             return [], []
         per_piece = max(min(SAMPLES_PER_PIECE, size), self._reach + 1)
         sample = self._keyed.where(F.pmod(F.xxhash64(*identity), F.lit(size)) < per_piece).select(_KEY)
-        n_tasks = -(-n_rows * per_piece // (size * max(SAMPLES_PER_TASK, 8 * per_piece)))
+        n_tasks = ceil(n_rows / size / PIECES_PER_SAMPLE_TASK)
         in_order = sample.repartitionByRange(n_tasks, _KEY).sortWithinPartitions(_KEY)
         # These ranks run on without gaps inside a task, and lie far apart between tasks.
         ranked = in_order.withColumn("rank", F.monotonically_increasing_id() + 1)

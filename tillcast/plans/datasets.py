@@ -18,7 +18,10 @@ from tillcast.sources.tables import read_sales, small_table, write_table
 def chronological_split(
     spark: SparkSession, data_dir: str, output: str | None = None, test_share: float = TEST_SHARE
 ) -> DataFrame:
-    """Split the complete sales in time order, and write the two sides as ``side=train`` and ``side=test``."""
+    """Split the complete sales in time order, and write the two sides as ``side=train`` and ``side=test``.
+
+    A side lists its sales and their positions, so it can be joined to any feature table by ``sale_id``.
+    """
     timeline = Timeline.of_complete_sales(read_sales(spark, data_dir))
     n_train = split_position(timeline.n_rows, test_share)
     sides = timeline.numbered().select(

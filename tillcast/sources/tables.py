@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillcast.errors import TillcastError
 from tillcast.functions.calendar import parse_sale_date
 from tillcast.functions.values import finite
 from tillcast.schema import REQUIRED_COLUMNS, SALE_FIELDS, SALE_KEY, require_columns
@@ -25,7 +26,10 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named table as stored."""
-    return spark.read.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if not matching(spark, path):
+        raise TillcastError(f"there is no table at {path}")
+    return spark.read.parquet(path)
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
