@@ -6,18 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.columns import text_or_empty
+from tillcast.llm.embedding_dedup import near_duplicate_vectors
 from tillcast.llm.exact_dedup import exact_duplicates
+from tillcast.llm.language_id import fit_languages, identify_languages
 from tillcast.llm.license_rules import COMMON_PHRASES, LICENSE_RULES
 from tillcast.llm.license_scan import scan_licenses
+from tillcast.llm.minhash_dedup import Resemblance, near_duplicates
 from tillcast.llm.mixing import plan_mix, repeating_weights
+from tillcast.llm.piece_codec import encode_documents
+from tillcast.llm.piece_model import PieceModel
 from tillcast.llm.secret_scan import GENERIC_RULES, scan_secrets
 from tillcast.llm.sharding import write_shards
+from tillcast.llm.toxicity import fit_toxicity, score_toxicity
 from tillcast.sources.outputs import Output
 from tillcast.sources.tables import read_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
 N_SHARDS = 40
 RECORD_HEADER_BYTES = 16
+NEAR_DUPLICATE_PERCENT = 85
+TOXIC_FROM = 0.7
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +97,41 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the copy of its text that stays and how many copies there are."""
     groups = exact_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked at a Jaccard similarity of 0.85 on five-word shingles."""
+    rule = Resemblance(percent=NEAR_DUPLICATE_PERCENT)
+    return near_duplicates(read_table(spark, data_dir, "documents"), rule).drop("identity")
+
+
+def embedding_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label, linked at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def token_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), PieceModel.load(model_path))
+    n_tokens = F.size("tokens.ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, F.col("tokens.ids").alias("token_ids"), "tokens.round_trip")
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, learnt from the four fifths of the corpus that are not ``held_out``."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(5) == 0)
+    judged = identify_languages(docs, fit_languages(docs.where(~F.col("held_out"))))
+    predicted = F.col("language.lang").alias("lang_pred")
+    return judged.select("doc_id", "held_out", predicted, "language.score", "language.bits", "language.rejected")
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels of the two thirds of the corpus that are not ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
+    scored = score_toxicity(docs, fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
