@@ -35,10 +35,10 @@ DECODED_AT_ONCE = 256
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``tokens``: the text's ``ids``, and ``round_trip``, which says that decoding them gave the text back.
 
-    A null or empty text has no ids, and a very long one is encoded whole. A character without a piece becomes its
-    bytes, or the unknown id if the model has no byte pieces. That includes a literal U+2581, which SentencePiece itself
-    would turn into a space. Every row is encoded by itself, so ids may be null or repeated. A column named ``tokens``
-    is replaced and all others stay. An empty table gives an empty result.
+    A null or empty text has no ids, and a very long one is encoded whole. Characters without a piece become their
+    bytes, or one unknown id per run if the model has no byte pieces. That includes a literal U+2581, which
+    SentencePiece itself would turn into a space. Every row is encoded by itself, so ids may be null or repeated. A
+    column named ``tokens`` is replaced and all others stay. An empty table gives an empty result.
     """
     encoder, decoder = Encoder(model), Decoder(model)
 
@@ -146,7 +146,10 @@ class Encoder:
 
         fragments = byte_strings(data, cuts).dictionary_encode()
         segmented = self._segment_all(fragments.dictionary.to_numpy(zero_copy_only=False)).take(fragments.indices)
-        return pa.ListArray.from_arrays(segmented.offsets.take(np.searchsorted(cuts, offsets)), segmented.values)
+        ids, starts = segmented.values.to_numpy(), segmented.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        if not self.byte_ids:
+            ids, starts = self._unknown_runs_merged(ids, starts)
+        return pa.ListArray.from_arrays(starts, ids)
 
     def segment(self, fragment: str) -> tuple[int, ...]:
         """The ids on the best path through a fragment."""
@@ -181,6 +184,12 @@ class Encoder:
         offsets = offsets_of(np.fromiter(map(len, paths), np.int32, len(paths))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(paths), np.int32, offsets[-1]))
 
+    def _unknown_runs_merged(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        stays = np.ones(len(ids) + 1, bool)
+        stays[1:-1] = (ids[1:] != self.unknown_id) | (ids[:-1] != self.unknown_id)
+        stays[starts] = True
+        return ids[stays[:-1]], offsets_of(stays[:-1])[starts].astype(np.int32)
+
     def _traced_back(self, fragment: str, last_piece: list[int]) -> tuple[int, ...]:
         backwards, end = [], len(fragment)
         while end:
