@@ -2,7 +2,7 @@
 
 The machine is trained on sentences. Every sentence of a clean document is clean; which sentences of a toxic one are
 toxic is settled by fitting and relabelling in turn (Andrews et al., 2002). The kernel counts subsequences, and toxic
-sentences are also shown with a character slipped into their words, so a disguised insult still scores. A logistic curve
+sentences are also shown with a character slipped into their insults, so a disguised insult still scores. A logistic curve
 turns a document's length and the number of words that the machine blames into its score.
 """
 
@@ -31,6 +31,11 @@ RELATED, SAME_WORD = 0.3, 0.5
 SUSPECT_FROM = 2.0
 # A word takes no blame up to the first margin, and all of it from the second.
 BLAME_MARGINS = (-0.5, 0.75)
+# From this length on, only the share of a text's words that are blamed matters.
+DENSITY_FROM_WORDS = 2000
+
+_EXAMPLES = "sentence bigint, toxic boolean, is_copy boolean, suspect boolean, features array<float>"
+_EXAMPLE_COLUMNS = [field.split()[0] for field in _EXAMPLES.split(",")]
 
 
 class ToxicityFit(NamedTuple):
@@ -63,7 +68,8 @@ class SentenceMachine:
         blame = np.interp(self._margins(split.words), BLAME_MARGINS, (0, 1))
         blamed = np.bincount(split.text_of, np.add.reduceat(blame[split.word_at], split.starts), len(texts))
         n_words = np.bincount(split.text_of, np.diff(split.starts, append=len(split.word_at)), len(texts))
-        return np.column_stack([np.ones(len(texts)), np.log1p(blamed), np.log1p(n_words / 100)])
+        scale = DENSITY_FROM_WORDS / np.maximum(n_words, DENSITY_FROM_WORDS)
+        return np.column_stack([np.ones(len(texts)), np.log1p(scale * blamed), np.log1p(scale * n_words / 100)])
 
     def _margins(self, words: np.ndarray) -> np.ndarray:
         """The margin to which each word by itself lifts a sentence."""
@@ -94,7 +100,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit: ToxicityFit = Toxicity
     evidence = in_slices(lambda texts: rows_as_lists(machine.evidence(texts)), "array<double>")
     seen = sample.select("toxic", evidence.alias("evidence")).toArrow()
     rows = seen["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, 3)
-    return ToxicityModel(machine, logistic_fit(rows, seen["toxic"].to_numpy()))
+    calibration = logistic_fit(rows, seen["toxic"].to_numpy())
+    if calibration[2] > 0:
+        # Length may excuse a few blamed words, but it must never convict a text by itself.
+        calibration = logistic_fit(rows * [1, 1, 0], seen["toxic"].to_numpy())
+    return ToxicityModel(machine, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -149,14 +159,7 @@ def _fitted_machine(sentences: DataFrame, fit: ToxicityFit) -> SentenceMachine:
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, WORDS_AT_ONCE):
-            for is_copy, part in ((False, rows), (True, rows.filter(rows["toxic"]))):
-                coded, offsets = part["words"].flatten().dictionary_encode(), part["words"].offsets.to_numpy()
-                words = [_disguised(word) if is_copy else word for word in coded.dictionary.to_pylist()]
-                values, starts = kernel.between(words, landmarks)[coded.indices.to_numpy()], offsets[:-1] - offsets[0]
-                features = np.column_stack([np.add.reduceat(values, starts) @ nystrom, np.ones(len(part))])
-                suspect = np.maximum.reduceat(values[:, : len(suspects)].max(axis=1), starts) > SAME_WORD
-                columns = [np.full(len(part), is_copy), suspect, rows_as_lists(features.astype(np.float32))]
-                yield pa.record_batch([part["sentence"], part["toxic"], *columns], _EXAMPLE_COLUMNS)
+            yield from _examples(rows, kernel, landmarks, len(suspects), nystrom)
 
     named = sentences.withColumn("sentence", F.xxhash64("toxic", "words"))
     chosen = _first_of_each_class(named, fit.max_sentences, "length", "sentence").select("sentence", "toxic", "words")
@@ -164,8 +167,21 @@ def _fitted_machine(sentences: DataFrame, fit: ToxicityFit) -> SentenceMachine:
     return SentenceMachine(kernel, landmarks, nystrom @ solution[:-1], float(solution[-1]))
 
 
-_EXAMPLES = "sentence bigint, toxic boolean, is_copy boolean, suspect boolean, features array<float>"
-_EXAMPLE_COLUMNS = [field.split()[0] for field in _EXAMPLES.split(",")]
+def _examples(
+    rows: pa.RecordBatch, kernel: SubsequenceKernel, landmarks: list[bytes], n_suspects: int, nystrom: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The sentences' Nyström features, and those of copies of the toxic ones with their suspect words disguised."""
+    coded, offsets = rows["words"].flatten().dictionary_encode(), rows["words"].offsets.to_numpy()
+    words, word_at, starts = coded.dictionary.to_numpy(False), coded.indices.to_numpy(), offsets[:-1] - offsets[0]
+    plain = kernel.between(words, landmarks)
+    is_suspect, disguised = plain[:, :n_suspects].max(axis=1) > SAME_WORD, plain.copy()
+    disguised[is_suspect] = kernel.between([_disguised(word) for word in words[is_suspect]], landmarks)
+    has_suspect = np.logical_or.reduceat(is_suspect[word_at], starts)
+    for is_copy, values in ((False, plain), (True, disguised)):
+        features = np.column_stack([np.add.reduceat(values[word_at], starts) @ nystrom, np.ones(len(rows))])
+        columns = [np.full(len(rows), is_copy), has_suspect, rows_as_lists(features.astype(np.float32))]
+        examples = pa.record_batch([rows["sentence"], rows["toxic"], *columns], _EXAMPLE_COLUMNS)
+        yield examples.filter(rows["toxic"]) if is_copy else examples
 
 
 def _relabelled_fit(examples: pa.Table, fit: ToxicityFit) -> np.ndarray:
