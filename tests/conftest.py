@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tillcast.models.registry import LOADED_NODES_SETTING
 from tillcast.operators.joins import BROADCAST_BYTES_SETTING
 from tillcast.operators.ordering import MIN_PIECE_ROWS_SETTING
 from tillcast.session import build_session
@@ -34,6 +35,7 @@ def strained(spark) -> SparkSession:
     session.conf.set(MIN_PIECE_ROWS_SETTING, "1")
     session.conf.set(BROADCAST_BYTES_SETTING, "-1")
     session.conf.set(WHOLE_FILE_BYTES_SETTING, "2000")
+    session.conf.set(LOADED_NODES_SETTING, "30")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
@@ -41,9 +43,16 @@ def strained(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folders sf0.001 and sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_sample_dir(sample_dir) -> str:
+    return str(Path(sample_dir).with_name("sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def awkward_tables() -> dict[str, list[dict]]:
     return made_up.awkward_tables()

@@ -1,21 +1,33 @@
 """What the loading and feature jobs write, and how they take their parameters."""
 
+import itertools
+from statistics import fmean
+
 import pytest
 
 from tests import made_up
 from tests.brute_force import typed
 from tests.compare import assert_matches_statement, assert_rows
 from tillcast.errors import MissingColumnsError, TillcastError
-from tillcast.operators import encoding
-from tillcast.operators.features import FeatureSpec, build_features
+from tillcast.operators.features import FeatureSpec, build_features, feature_vector
 from tillcast.operators.series import History
-from tillcast.plans.feature_tables import feature_table_build, feature_table_one_product, wide_features_from_csv_folder
+from tillcast.plans.datasets import stage_row_counts
+from tillcast.plans.feature_tables import (
+    feature_table_build,
+    feature_table_extra_columns,
+    feature_table_one_product,
+    features_from_csv_folder,
+    forecast_seed_rows,
+    wide_features_from_csv_folder,
+)
 from tillcast.plans.ingest import ingest_csv_folder
+from tillcast.plans.sale_features import encode_new_sales, fitted_lookups, one_hot_encoding
 from tillcast.plans.updates import feature_table_refresh, sales_feed_merge
 from tillcast.schema import SALE_FIELDS, SaleField
-from tillcast.sources.csv_lines import WHOLE_FILE_BYTES_SETTING
+from tillcast.sources.csv_lines import WHOLE_FILE_BYTES_SETTING, folder_lines
 from tillcast.sources.outputs import Output
-from tillcast.sources.tables import read_sales, read_table, typed_sales
+from tillcast.sources.sales_csv import parse_lines
+from tillcast.sources.tables import MAX_COLUMNS_SETTING, read_sales, read_table, typed_sales
 
 
 def test_feature_table_is_written_with_dummies_names_lookups_and_quarantine(
@@ -65,10 +77,60 @@ def test_absent_columns_are_named_but_the_label_column_is_optional(spark, awkwar
     assert typed_sales(raw.drop("region_and_sales_rep")).dtypes == typed_sales(typed_sales(raw)).dtypes
 
 
-def test_too_many_dummy_levels_are_an_error(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_DUMMY_LEVELS", 5)
+def test_only_jobs_that_make_a_column_per_level_limit_the_levels(spark, tmp_path):
+    history = [made_up.sale(number, region=f"r{number:05d}") for number in range(10_500)]
+    feed = [
+        made_up.sale(at, region=region, customer_type="New", payment_method="Card") | {"delivery_id": at}
+        for at, region in enumerate(["r00000", "r10499", "r99999"])
+    ]
+    data_dir = made_up.write_tables(tmp_path, sale_history=history, sale_feed=feed)
+    regions = fitted_lookups(spark, data_dir).where("column_name = 'region'").select("level", "value")
+    assert_rows(regions, [(f"r{number:05d}", float(number)) for number in range(10_500)])
+    assert stage_row_counts(spark, data_dir).where("stage = 'train'").first().n_features == 33 + 10_499 + 2
+    encoded = encode_new_sales(spark, data_dir).select("delivery_id", "dummies", "unseen")
+    assert_rows(encoded, [(0, [], []), (1, ["region_r10499"], []), (2, [], ["region"])])
+    assert forecast_seed_rows(spark, data_dir).first().dummies[0] == "region_r09999"
+    with pytest.raises(TillcastError, match=MAX_COLUMNS_SETTING):
+        one_hot_encoding(spark, data_dir)
+
+
+@pytest.mark.parametrize("job", [one_hot_encoding, feature_table_extra_columns])
+def test_the_limit_on_added_columns_is_a_setting(spark, awkward_dir, job):
+    session = spark.newSession()
+    session.conf.set(MAX_COLUMNS_SETTING, "1")
     with pytest.raises(TillcastError, match="too many"):
-        encoding.Levels.fit(read_sales(spark, awkward_dir))
+        job(session, awkward_dir)
+
+
+def test_whole_and_split_reading_agree_on_every_line_ending(spark, tmp_path):
+    endings = list(itertools.product(["\n", "\r\n", "\r", "\r\r\n"], ["", "\n", "\r\n", "\r", "\r\r", "\n\r"]))
+    for number, (inner, last) in enumerate(endings):
+        (tmp_path / f"export-{number}.csv").write_bytes(f"Product_ID,Quantity_Sold\n1,2{inner}3,4{last}".encode())
+    in_splits = spark.newSession()
+    in_splits.conf.set(WHOLE_FILE_BYTES_SETTING, "0")
+    whole, split = (parse_lines(folder_lines(session, str(tmp_path))).collect() for session in (spark, in_splits))
+    assert_rows(whole, split)
+    assert sorted(row.quantity_sold for row in whole if row.file_id == endings.index(("\n", "\r"))) == [2, 4]
+
+
+def test_features_do_not_depend_on_where_the_csv_folder_lies(spark, strained, tmp_path):
+    tables = []
+    for session, folder in ((spark, tmp_path / "here"), (strained, tmp_path / "some where" / "else")):
+        folder.mkdir(parents=True)
+        for shop in range(4):
+            sales = [made_up.sale(30 * shop + number, sale_date="1/1/2024") for number in range(30)]
+            (folder / f"shop {shop}.csv").write_text(made_up.csv_text(sales))
+        tables.append(features_from_csv_folder(session, str(folder)).collect())
+    assert len(tables[0]) == 30
+    assert_rows(*tables)
+
+
+def test_every_listed_feature_of_the_exports_can_be_packed_for_a_model(spark, sample_dir, tmp_path):
+    rows = feature_table_extra_columns(spark, sample_dir, tmp_path)
+    names = [row.feature for row in Output(spark, tmp_path).read("feature_names").collect()]
+    vectors = [row[0] for row in rows.select(feature_vector(rows, names)).collect()]
+    sometimes_null = {name for name, values in zip(names, zip(*vectors), strict=True) if None in values}
+    assert sometimes_null and all(name.startswith("extra_") for name in sometimes_null)
 
 
 def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
@@ -103,11 +165,13 @@ def test_unknown_csv_columns_become_typed_features(spark, tmp_path):
 
     rows = wide_features_from_csv_folder(spark, str(tmp_path / "in"), tmp_path / "out")
     types = {"extra_freight": "double", "extra_note": "string", "extra_store_no": "bigint", "extra_store_no_": "bigint"}
+    types["extra_note_encoded"] = "double"
     assert {name: kind for name, kind in rows.dtypes if name.startswith("extra_")} == types
-    expected = [(n, n / 2, f"n{n % 2}", n, -1) if n < 95 else (n, None, None, None, None) for n in range(90, 100)]
+    means = [fmean(sale["sales_amount"] for sale in sales[odd:95:2]) for odd in (0, 1)]
+    expected = [(n, n / 2, f"n{n % 2}", n, -1, means[n % 2]) if n < 95 else (n, *[None] * 5) for n in range(90, 100)]
     assert_rows(rows.select("time_index", *types), expected)
     output = Output(spark, tmp_path / "out")
-    assert set(types) <= {row.feature for row in output.read("feature_names").collect()}
+    assert set(types) - {row.feature for row in output.read("feature_names").collect()} == {"extra_note"}
     assert_rows(output.read("counts"), [("raw", 101), ("rejected", 1), ("kept", 10)])
 
 

@@ -13,9 +13,11 @@ from tests.compare import assert_matches_statement, assert_rows
 from tillcast.errors import MissingColumnsError, NoModelError, TillcastError
 from tillcast.models.registry import Registry
 from tillcast.models.scoring import score_sales
+from tillcast.operators import responses
 from tillcast.plans import baselines, evaluation, experiments, forecasts, serving
 from tillcast.sources.outputs import Output
 from tillcast.sources.tables import read_sales
+from tillcast.streaming.serving import stream_forecast_responses
 
 
 @pytest.fixture(scope="module")
@@ -101,12 +103,21 @@ def test_forecast_responses_hold_the_reported_rows(spark, awkward_dir, tmp_path)
     assert_rows(flattened, [(*row[:3], row.forecast_date and row.forecast_date.isoformat(), *row[4:]) for row in rows])
 
 
+@pytest.mark.parametrize("job", [serving.forecast_report, stream_forecast_responses])
+def test_a_response_written_in_chunks_is_the_same_record(spark, awkward_dir, tmp_path, monkeypatch, job):
+    job(spark, awkward_dir, tmp_path / "whole")
+    monkeypatch.setattr(responses, "POINTS_PER_CHUNK", 15)
+    job(spark, awkward_dir, tmp_path / "chunked")
+    whole, chunked = (sorted(published(spark, tmp_path / name, "responses"), key=repr) for name in ("whole", "chunked"))
+    assert whole == chunked and {30, 45, 400} <= {len(response.get("forecast", [])) for response in chunked}
+
+
 def test_every_prediction_request_gets_one_json_response(spark, awkward_dir, awkward_tables, tmp_path):
     serving.predict_responses(spark, awkward_dir, tmp_path)
-    responses = published(spark, tmp_path, "responses")
-    assert len(responses) == len({request["request_id"] for request in awkward_tables["predict_requests"]})
-    assert {response.get("error") for response in responses} >= {None, "bad_json", "no_model", "no_history"}
-    for response in responses:
+    answers = published(spark, tmp_path, "responses")
+    assert len(answers) == len({request["request_id"] for request in awkward_tables["predict_requests"]})
+    assert {response.get("error") for response in answers} >= {None, "bad_json", "no_model", "no_history"}
+    for response in answers:
         assert ({"prediction", "currency", "timestamp"} if response["success"] else {"error"}) <= response.keys()
 
 

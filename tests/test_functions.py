@@ -15,7 +15,7 @@ from tillcast.functions.csv_text import header_names, split_fields
 from tillcast.functions.financial import financial_columns
 from tillcast.functions.json_text import as_integer, as_string, member, object_members
 from tillcast.functions.metrics import TRAINING_METRICS, error_metrics
-from tillcast.functions.projection import WEEKLY_BASELINE, Baseline, check_horizon
+from tillcast.functions.projection import WEEKLY_BASELINE, Baseline, check_horizon, forecast_points
 from tillcast.functions.values import named, parse_decimal, parse_integer
 from tillcast.sources.tables import small_table
 
@@ -73,7 +73,7 @@ def test_training_metrics(spark, pairs, expected):
 
 def test_weekly_baseline_and_its_summary(spark):
     base, days = F.lit(5000.0), F.lit(7)
-    points = WEEKLY_BASELINE.points(base, F.lit(date(2024, 2, 28)), days)
+    points = forecast_points(lambda step: WEEKLY_BASELINE.at(base, step), F.lit(date(2024, 2, 28)), F.lit(1), days)
     row = spark.range(1).select(points, *named(WEEKLY_BASELINE.summary(base, days))).first()
     expected = [5000, 5831.8315, 6074.9279, 5583.8837, 4766.1163, 4275.0721, 4518.1685]
     assert [point.predicted_sales for point in row[0]] == pytest.approx(expected)
@@ -83,7 +83,7 @@ def test_weekly_baseline_and_its_summary(spark):
 
 def test_closed_form_summary_equals_the_sum_of_the_steps(spark):
     baseline, base, days = Baseline(-0.03, 40.0, 12), F.lit(321.0), F.col("id").cast("int")
-    steps = baseline.points(base, F.current_date(), days)["predicted_sales"]
+    steps = forecast_points(lambda step: baseline.at(base, step), F.current_date(), F.lit(1), days)["predicted_sales"]
     for path, total in spark.range(1, 40).select(steps, baseline.summary(base, days)["total_prediction"]).collect():
         assert total == pytest.approx(sum(path))
 

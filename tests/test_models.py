@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.brute_force import Walker
-from tillcast.errors import NoModelError, TooFewRowsError
-from tillcast.models.boosting import fit_boosted_trees, to_ensemble
+from tillcast.errors import DamagedModelError, NoModelError, TooFewRowsError
+from tillcast.models.boosting import TrainingVectors, fit_boosted_trees, to_ensemble
 from tillcast.models.ensemble import NODE_TYPES, TreeEnsemble
+from tillcast.models.per_product import fit_per_product
+from tillcast.models.recursion import EndlessForecast, with_endless_forecast, with_forecast
 from tillcast.models.registry import Registry
-from tillcast.models.scoring import with_prediction
+from tillcast.models.scoring import with_prediction, with_saved_prediction
 from tillcast.models.settings import PRODUCTION, Boosting
-from tillcast.models.small_fit import fit_small
 from tillcast.models.tracking import Tracker
 from tillcast.plans.experiments import saved_model_importance
 from tillcast.sources.outputs import Output
@@ -38,6 +39,18 @@ def as_table(spark, matrix, labels):
     return small_table(spark, rows, "a double, b double, noise double, sales_amount double")
 
 
+def fit_products(spark, settings, products, **options):
+    """Each product's model and result row. A product's rows all train, and come once more as its holdout."""
+    rows = [
+        (product, at, *values)
+        for product, (matrix, labels) in enumerate(products)
+        for at, values in enumerate(np.column_stack([matrix, labels]).tolist() * 2)
+    ]
+    schema = "product_id bigint, time_index bigint, a double, b double, noise double, sales_amount double"
+    fitted = fit_per_product(small_table(spark, rows, schema), FEATURES, settings, 2, test_share=0.5, **options)
+    return [(TreeEnsemble(FEATURES, row.base_score, row.asDict()), row) for row in fitted.orderBy("product_id").collect()]
+
+
 @pytest.mark.parametrize(("n_trees", "depth"), [(0, 0), (3, 0), (300, 3), (40, 9)])
 def test_ensemble_agrees_with_walking_each_tree(n_trees, depth):
     chance, features = random.Random(depth), list(made_up.THRESHOLDS)
@@ -60,9 +73,9 @@ def test_nodes_below_a_leaf_are_never_reached():
     assert ensemble.predict(np.array([[0.0], [1.0], [np.nan]])).tolist() == [8, 8, 8]
 
 
-def test_small_fit_takes_the_best_split_of_an_exhaustive_search():
+def test_a_product_takes_the_best_split_of_an_exhaustive_search(spark):
     matrix, labels = planted(200)
-    stump = fit_small(matrix, labels, FEATURES, Boosting(1, 1, 1.0, 1.0, 1.0))
+    ((stump, _),) = fit_products(spark, Boosting(1, 1, 1.0, 1.0, 1.0), [(matrix, labels)], block_rows=30)
     residual = labels - labels.mean()
 
     def gain(column, threshold):
@@ -73,17 +86,21 @@ def test_small_fit_takes_the_best_split_of_an_exhaustive_search():
     assert (stump.nodes["gain"][0], stump.nodes["feature"][0], stump.nodes["node_value"][0]) == pytest.approx(best)
 
 
-def test_small_fit_learns_a_planted_signal_and_is_repeatable():
-    first, again = (fit_small(*planted(500), FEATURES, PRODUCTION) for _ in range(2))
-    matrix, labels = planted(300, seed=1)
-    assert np.std(first.predict(matrix) - labels) < 0.1 * np.std(labels)
-    assert first.predict(matrix).tolist() == again.predict(matrix).tolist()
-    assert len(first.tree_numbers) == 200 and first.nodes["node_no"].max() < 2**6
-
+def test_products_learn_their_own_signal_and_the_same_trees_however_they_are_cut(spark, strained):
+    products = [planted(500), (planted(60)[0], -planted(60)[1]), (np.ones((1, 3)), np.array([7.0]))]
+    settings = PRODUCTION._replace(n_estimators=20, learning_rate=0.4)
+    whole, cut = fit_products(spark, settings, products), fit_products(strained, settings, products, block_rows=70)
+    for (_, row), (_, other) in zip(whole, cut, strict=True):
+        assert all(row[name] == other[name] for name in (*NODE_TYPES, "base_score", "forecast"))
+        assert (row.mae, row.rmse, row.baseline_rmse) == pytest.approx((other.mae, other.rmse, other.baseline_rmse))
 
-def test_small_fit_on_one_row_predicts_that_row():
-    model = fit_small(np.ones((1, 3)), np.array([7.0]), FEATURES, PRODUCTION)
-    assert model.predict(np.zeros((2, 3))).tolist() == [7, 7]
+    (rising, row), (falling, _), (single, _) = cut
+    matrix, labels = planted(300, seed=1)
+    assert np.std(rising.predict(matrix) - labels) < 0.1 * np.std(labels)
+    assert np.std(falling.predict(matrix) + labels) < 0.3 * np.std(labels)
+    assert single.predict(np.zeros((2, 3))).tolist() == [7, 7]
+    assert len(rising.tree_numbers) == 20 and 2**5 <= rising.nodes["node_no"].max() < 2**6
+    assert row.mae == pytest.approx(np.abs(rising.predict(products[0][0]) - products[0][1]).mean())
 
 
 def test_converted_model_predicts_exactly_like_mllib(spark):
@@ -119,12 +136,58 @@ def test_a_saved_model_is_loaded_unchanged(spark, tmp_path):
     with pytest.raises(NoModelError):
         Registry.read(spark, tmp_path).load_newest()
     matrix, labels = planted(100)
-    model = fit_small(matrix, labels, FEATURES, Boosting(20))
-    Registry.of(spark, model, Boosting(20)).write(tmp_path)
+    model = fit_boosted_trees(as_table(spark, matrix, labels), FEATURES, Boosting(3))
+    Registry.of(spark, model, Boosting(3)).write(tmp_path)
     loaded = Registry.read(spark, tmp_path).load_newest().ensemble
     assert loaded.features == FEATURES and loaded.predict(matrix).tolist() == model.predict(matrix).tolist()
 
 
+@pytest.mark.parametrize(
+    ("damage", "reason"),
+    [
+        (lambda nodes: nodes.limit(0), "0 of its 9 trees"),
+        (lambda nodes: nodes.where("tree_no <> 4"), "8 of its 9 trees"),
+        (lambda nodes: nodes.where("node_no <> 3"), "lacks a child"),
+        (lambda nodes: nodes.union(nodes), "listed twice"),
+        (lambda nodes: nodes.withColumn("feature", F.upper("feature")), "does not list"),
+    ],
+)
+def test_a_model_with_absent_or_partial_trees_is_refused(spark, awkward_dir, damage, reason):
+    registry = Registry.read(spark, awkward_dir)
+    with pytest.raises(DamagedModelError, match=reason):
+        registry._replace(nodes=damage(registry.nodes)).load_newest()
+
+
+def test_of_many_models_only_those_in_use_are_loaded(strained, awkward_dir):
+    registry = Registry.read(strained, awkward_dir)
+    assert sorted(model.model_id for group in registry.load_in_groups() for model in group) == [0, 2, 3, 7]
+    copies = F.explode(F.sequence(F.lit(100), F.lit(20_000).cast("bigint")))
+    without_trees = registry.catalog.where("model_id = 7").withColumn("model_id", copies)
+    rows = small_table(strained, [(7,), (None,)], "model_id bigint")
+    scored = dict(with_saved_prediction(rows, registry._replace(catalog=registry.catalog.union(without_trees))).collect())
+    assert scored[None] is None and 800 <= scored[7] <= 1200
+
+
+def test_fits_on_shared_vectors_see_only_their_own_rows(spark):
+    rows = as_table(spark, *planted(200)).withColumn("sales_amount", F.when(F.col("noise") < 10, 1.0).otherwise(9.0))
+    vectors = TrainingVectors(rows, ["a", "b"], keys=["noise"])
+    models = (vectors.fit(Boosting(2, 2), where) for where in (F.col("noise") < 10, F.col("noise") >= 10))
+    assert [model.predict(np.zeros((1, 2)))[0] for model in models] == [1, 9]
+
+
+def test_an_endless_forecast_equals_stepping_through_its_lead_in_and_cycle(spark):
+    lag = "sales_amount_lag_1"
+    nodes = [(0, 1, lag, 25.0), (0, 2, lag, 15.0), (0, 3, None, 20.0), (0, 4, lag, 5.0), (0, 5, None, 30.0)]
+    nodes = [(*node, False, 0.0) for node in [*nodes, (0, 8, None, 10.0), (0, 9, None, 20.0)]]
+    model = TreeEnsemble([lag], 0.0, dict(zip(NODE_TYPES, zip(*nodes, strict=True), strict=True)))
+    seeds = with_endless_forecast(small_table(spark, [(0.0,), (20.0,)], f"{lag} double"), model)
+    endless, step = EndlessForecast(F.col("path"), F.col("repeats_from")), F.col("step")
+    rows = with_forecast(seeds, model, 8).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(8))))
+    found = rows.select("forecast", step, endless.at(step), endless.summary(step)["total_prediction"]).collect()
+    assert found[0].forecast[:4] == [10, 20, 30, 20]
+    assert [row[2:] for row in found] == [(path[steps - 1], sum(path[:steps])) for path, steps, _, _ in found]
+
+
 def test_importances_are_written_as_one_ranked_csv_per_model(spark, sample_dir, tmp_path):
     rows = saved_model_importance(spark, sample_dir, tmp_path).orderBy("rank").collect()
     for model_id in {row.model_id for row in rows}:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, plan_of
 from tillcast.errors import TillcastError
 from tillcast.session import concurrently
-from tillcast.sources.keyed_table import KeyedTable
-from tillcast.sources.outputs import Output
+from tillcast.sources.keyed_table import BUCKET_BYTES_SETTING, KeyedTable
+from tillcast.sources.outputs import AppendedTable, Output
 from tillcast.sources.scratch import shared_folder, short_lived_scratch, stage
 from tillcast.sources.tables import small_table
 
@@ -31,33 +31,54 @@ def test_a_stopped_run_leaves_the_previous_output_in_place(spark, tmp_path):
     assert Output(spark, tmp_path).read("rows").count() == 3
 
 
-@pytest.mark.parametrize(("n_untouched", "n_whole_copies", "n_merges"), [(0, 3, 0), (20_000, 1, 2)])
-def test_keyed_table_takes_upserts_and_deletes_across_compactions(
-    spark, tmp_path, n_untouched, n_whole_copies, n_merges
-):
+@pytest.mark.parametrize("first_number", [0, 1])
+def test_the_newest_commit_is_found_by_number(spark, tmp_path, first_number):
+    for number in range(first_number, 19):
+        with Output(spark, tmp_path).commit(number) as folder:
+            pass
+        assert (Output(spark, tmp_path).last_number, Output(spark, tmp_path).latest()) == (number, folder)
+
+
+def test_appended_commits_are_merged_in_tiers(spark, tmp_path):
+    n_folders = []
+    for number in range(1, 12):
+        table = AppendedTable(Output(spark, tmp_path), "log", merge_every=3)
+        with table.output.commit(number) as folder:
+            table.append(folder, small_table(spark, [(number,)], "number int"))
+        rows = table.read("number int")
+        assert_rows(rows, list(zip(range(1, number + 1))))
+        n_folders.append(len({Path(file).parent for file in rows.inputFiles()}))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+
+
+@pytest.mark.parametrize(("n_untouched", "most_buckets"), [(0, range(1, 4)), (20_000, [32])])
+def test_keyed_table_takes_upserts_and_deletes_and_grows(spark, tmp_path, n_untouched, most_buckets):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "10000")
     first = {1: 1, 2: 1, 3: 1} | {key: key for key in range(10, 10 + n_untouched)}
     expected = {}
-    for changes in [first, {2: 2, 4: 2}, {2: 3, 1: 0}, {3: 0, 1: 4}, {4: 5}, {2: 0}, {5: 1}]:
-        output = Output(spark, tmp_path)
-        table = KeyedTable(output, "stock", ["id"], keep=F.col("units") > 0, compact_every=3)
-        write = table.upsert if output.commits else table.write_whole
+    for changes in [first, {2: 2, 4: 2}, {2: 3, 1: 0}, {}, {3: 0, 1: 4}, {4: 5}, {2: 0}, {5: 1}]:
+        output = Output(session, tmp_path)
+        table = KeyedTable(output, "stock", ["id"], keep=F.col("units") > 0)
+        write = table.upsert if output.has_commits else table.write_whole
         with output.commit() as folder:
-            write(folder, small_table(spark, changes.items(), "id int, units int"))
+            write(folder, small_table(session, changes.items(), "id int, units int"))
         expected |= changes
         assert_rows(table.read(), [item for item in expected.items() if item[1] > 0])
-    assert [len(list(tmp_path.glob(f"*/{name}"))) for name in ("stock", "stock_all_*")] == [n_whole_copies, n_merges]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) in most_buckets
 
 
-def test_looking_up_a_few_keys_filters_the_stored_rows_before_they_are_shuffled(strained, tmp_path):
+def test_a_small_batch_reads_and_writes_only_its_buckets_and_reading_never_shuffles(strained, tmp_path):
     output = Output(strained, tmp_path)
-    table = KeyedTable(output, "stock", ["id"])
-    for write, n_rows in [(table.write_whole, 100), (table.upsert, 50)]:
+    table = KeyedTable(output, "stock", ["id"], locality=F.floor(F.col("id") / 100))
+    for write, n_rows in [(table.write_whole, 10_000), (table.upsert, 50)]:
         with output.commit() as folder:
             write(folder, strained.range(n_rows).withColumn("units", F.lit(n_rows)))
-    looked_up = table.look_up(F.broadcast(strained.range(49, 51)))
-    below_the_first_shuffle = plan_of(looked_up).split("Exchange hashpartitioning")[1]
-    assert "LeftSemi" in below_the_first_shuffle
-    assert_rows(looked_up, [(49, 50), (50, 100)])
+    assert [len(list(commit.glob("stock/bucket=*"))) for commit in sorted(tmp_path.glob("0*"))] == [8, 1]
+    looked_up = table.look_up(strained.range(49, 51))
+    assert len({Path(file).parent for file in looked_up.inputFiles()}) == 1
+    assert_rows(looked_up, [(49, 50), (50, 10_000)])
+    assert "Exchange" not in plan_of(table.read()) and table.read().count() == 10_000
 
 
 def test_short_lived_scratch_removes_only_what_was_staged_inside(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.compare import assert_matches_statement, largest_task_share, plan_of
 from tillcast.operators.features import build_features, build_product_features
-from tillcast.operators.ordering import MAX_PIECE_ROWS, MAX_PIECES, piece_size
+from tillcast.operators.ordering import MAX_PIECE_ROWS, MAX_PIECES, last_rows, piece_size
 from tillcast.plans import forecasts, sale_features
 from tillcast.sources.tables import read_sales
 
@@ -58,6 +58,12 @@ def test_job_reads_only_its_columns_and_shuffles_no_more_than_it_must(spark, sam
     assert len(re.findall(r"\bExchange\b", plan)) == n_shuffles
 
 
+def test_a_long_tail_of_one_group_is_cut_down_in_salted_parts(spark):
+    tail = last_rows(spark.range(30_000).withColumn("product", F.col("id") % 1), ["product"], ["id"], 1500)
+    assert sorted(tail.select("id", "recency").collect()) == [(at, 30_000 - at) for at in range(28_500, 30_000)]
+    assert "xxhash64" in plan_of(tail)
+
+
 def test_the_product_filter_reaches_the_scan(spark, sample_dir):
     plan = plan_of(build_product_features(read_sales(spark, sample_dir), 1055).compact())
     assert "EqualTo(product_id,1055)" in plan

@@ -1,6 +1,7 @@
 """A stream's final result does not depend on order, batching, repeats, stops or replays."""
 
 import gzip
+import os
 from pathlib import Path
 
 import pytest
@@ -57,16 +58,25 @@ def test_stream_survives_stops_before_and_after_a_commit(
     assert_matches_statement(job(spark, data_dir, tmp_path / "out"), job.__name__, awkward_dir)
 
 
-def test_taking_back_a_huge_amount_leaves_no_residue(spark, awkward_tables, tmp_path):
+@pytest.mark.parametrize(
+    ("staying", "corrected", "total", "files_per_batch"),
+    [(0.1, 0.2, 0.3, 1), (2e12, 0.25, 2e12 + 0.25, 1), (2e12, 0.25, 2e12 + 0.25, 2), (1e-300, 0.0, 1e-300, 1)],
+)
+def test_taking_back_a_huge_amount_leaves_no_residue(
+    spark, awkward_tables, tmp_path, staying, corrected, total, files_per_batch
+):
     first = awkward_tables["sale_feed"][0]
-    versions = [(1, 0.1), (2, 1e30), (2, 0.2)]
     feed = [
-        first | made_up.sale(n, sales_amount=amount) | {"delivery_id": at} for at, (n, amount) in enumerate(versions)
+        first | made_up.sale(n, sales_amount=amount, sales_rep="Ada", product_category="Toys") | {"delivery_id": at}
+        for at, (n, amount) in enumerate([(1, staying), (2, 1e30), (2, corrected)])
     ]
+    data_dir, pace = made_up.write_tables(tmp_path, sale_history=[]), Pace(files_per_batch)
     made_up.write_table(tmp_path / "sale_feed.parquet" / "a.parquet", "sale_feed", feed[:2])
+    os.utime(tmp_path / "sale_feed.parquet" / "a.parquet", (1e9, 1e9))
     made_up.write_table(tmp_path / "sale_feed.parquet" / "b.parquet", "sale_feed", feed[2:])
-    (row,) = sales.stream_daily_totals(spark, str(tmp_path), pace=Pace(files_per_batch=1)).collect()
-    assert (row.n_sales, row.total_amount) == (2, 0.3)
+    (row,) = sales.stream_daily_totals(spark, data_dir, pace=pace).collect()
+    assert (row.n_sales, row.total_amount) == (2, total)
+    assert [row[2:] for row in sales.stream_target_means(spark, data_dir, pace=pace).collect()] == [(2, total / 2)] * 2
 
 
 def test_series_state_recovers_when_corrections_use_up_a_tail(spark, awkward_tables, tmp_path):

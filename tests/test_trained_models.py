@@ -1,17 +1,25 @@
 """From CSV files to a saved model, and from saved files back to predictions."""
 
+from datetime import datetime
+from statistics import fmean
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.brute_force import root_mean_square
-from tests.compare import assert_matches_statement
+from tests.compare import assert_matches_statement, assert_rows, run_statement
 from tillcast.errors import MissingColumnsError, NoModelError
+from tillcast.models.bundle import ModelBundle
 from tillcast.models.registry import NODE_SCHEMA
 from tillcast.models.settings import PRODUCTION
 from tillcast.plans import trained_models
 from tillcast.plans.serving import batch_score_sales
-from tillcast.plans.training import train_from_csv_folder
-from tillcast.sources.tables import small_table, table_path
+from tillcast.plans.training import train_and_forecast, train_from_csv_folder, train_from_exports
+from tillcast.schema import SALE_FIELDS, SaleField
+from tillcast.sources.outputs import Output
+from tillcast.sources.tables import read_table, small_table, table_path
 
 QUICK = PRODUCTION._replace(n_estimators=3, max_depth=4)
 STUMP = PRODUCTION._replace(n_estimators=1, max_depth=1)
@@ -22,7 +30,7 @@ def test_a_model_trained_from_csv_scores_and_forecasts_the_same_after_loading(sp
     (tmp_path / "sales.csv").write_text(made_up.csv_text(SALES))
     model_dir = str(tmp_path / "model")
     report = train_from_csv_folder(spark, str(tmp_path / "sales.csv"), model_dir, settings=QUICK, cv_settings=STUMP)
-    reported = {(row.section, row.name): row.value for row in report.collect()}
+    reported = {(row.section, row.name): row.data_value or row.model_value for row in report.collect()}
     assert (reported["count", "rows"], reported["count", "test"]) == (210, 42)
 
     data_dir = made_up.write_tables(tmp_path / "data", sale_history=SALES)
@@ -47,11 +55,15 @@ def test_only_a_better_model_goes_into_service(spark, tmp_path):
 
     def retrain(settings):
         result = trained_models.retrain_serving_model(spark, data_dir, data_dir, settings=settings)
-        return {row.model_id: row.in_service for row in result.collect()}
+        (row,) = result.collect()
+        assert (row.n_train, row.n_test) == (216, 54) and row.candidate_rmse < row.baseline_rmse
+        assert row.promoted == (row.current_rmse is None or row.current_rmse > row.candidate_rmse)
+        assert row.serving_rmse == pytest.approx(row.candidate_rmse if row.promoted else row.current_rmse)
+        return row.current_model_id, row.promoted, row.n_models, row.serving_model_id
 
-    assert retrain(STUMP) == {2: True}
-    assert retrain(QUICK) == {2: False, 3: True}
-    assert retrain(STUMP) == {3: True, 4: False}
+    assert retrain(STUMP) == (None, True, 1, 2)
+    assert retrain(QUICK) == (2, True, 2, 3)
+    assert retrain(STUMP) == (3, False, 2, 3)
     scores = batch_score_sales(spark, data_dir)
     assert scores.first().model_id == 3
     assert_matches_statement(scores, "batch_score_sales", data_dir)
@@ -62,3 +74,98 @@ def test_a_model_in_service_cannot_use_features_that_serving_lacks(spark, tmp_pa
         trained_models.retrain_serving_model(
             spark, made_up.write_tables(tmp_path, sale_history=SALES), features=["month", "net_revenue"]
         )
+
+
+def test_a_promoted_model_is_the_newest_even_after_one_dated_in_the_future(spark, awkward_tables, tmp_path):
+    models = [awkward_tables["saved_models"][0] | {"saved_at": datetime(2999, 1, 1)}]
+    tables = {"sale_history": SALES, "saved_models": models, "model_nodes": awkward_tables["model_nodes"]}
+    row = trained_models.retrain_serving_model(spark, made_up.write_tables(tmp_path, **tables), settings=QUICK).first()
+    assert (row.current_model_id, row.promoted, row.serving_model_id) == (7, True, 8)
+
+
+def test_training_from_the_exports_counts_their_lines(spark, awkward_dir):
+    rows = train_from_exports(spark, awkward_dir, product=None, settings=QUICK, cv_settings=STUMP).collect()
+    assert all((row.data_value is None) == (row.section not in ("count", "baseline")) for row in rows)
+    reported = {(row.section, row.name): row.data_value or row.model_value for row in rows}
+    sizes = [len(run_statement(name, awkward_dir)) for name in ("sales_csv_ingest", "csv_rejected_lines", "csv_to_feature_table")]
+    assert [reported["count", name] for name in ("accepted", "rejected", "rows")] == sizes
+    assert reported["metric", "RMSE"] < reported["baseline", "RMSE"]
+
+
+def test_lags_test_share_and_extra_columns_are_saved_with_the_model(spark, tmp_path):
+    plain = read_table(spark, made_up.write_tables(tmp_path / "plain", sale_history=SALES), "sale_history")
+    plain.withColumn("till no.", F.col("sales_amount") + 1).write.parquet(table_path(tmp_path, "sale_history"))
+    options = {"lags": (2, 14), "test_share": 0.5, "extra_columns": True}
+    report = train_and_forecast(spark, str(tmp_path), tmp_path / "model", None, QUICK, STUMP, **options)
+    reported = {(row.section, row.name): row.value for row in report.collect()}
+    assert (reported["count", "rows"], reported["count", "test"]) == (450 - 2 * 14, 211)
+    assert reported["importance", "extra_till_no_"] > 0 and ("importance", "sales_amount_lag_14") in reported
+
+    scored = trained_models.score_with_trained_model(spark, str(tmp_path), tmp_path / "model")
+    holdout = scored.orderBy("sale_date", "product_id", "sale_id").collect()[211:]
+    assert root_mean_square(row.prediction - row.actual for row in holdout) == pytest.approx(reported["metric", "RMSE"])
+
+
+def test_a_signal_in_extra_columns_is_learnt_saved_and_scored(spark, tmp_path):
+    """No standard feature tells the amount here: the quantity is 0, and the discount hides it in the other two."""
+    worth = {"gold": 900.0, "tin": 500.0, None: 100.0}
+    tiers = np.random.default_rng(0).choice(list(worth), 400).tolist()
+    sales = [
+        made_up.sale(n, sales_amount=worth[tier], quantity_sold=0, discount=(n % 41 - 20.5) * 1e4 / worth[tier])
+        | {"Tier": tier, "Aisle": n % 7}
+        for n, tier in enumerate(tiers)
+    ]
+    content = made_up.csv_text(sales, [*SALE_FIELDS, SaleField("Tier", "Tier", ""), SaleField("Aisle", "Aisle", "")])
+    lacking = made_up.csv_text([sales[-1] | {"sales_amount": 100.0}])
+    exports = [{"file_id": 1, "file_name": "a", "content": content}, {"file_id": 2, "file_name": "b", "content": lacking}]
+    data_dir, settings = made_up.write_tables(tmp_path, sale_exports=exports), QUICK._replace(colsample_bytree=1.0)
+
+    rows = trained_models.train_with_extra_columns(spark, data_dir, tmp_path / "out", settings, (1,), 0.25).collect()
+    expected = [(1, n + 2, 1055, 34, [n % 7 * 1.0, tiers[n] and worth[tiers[n]]], *[worth[tiers[n]]] * 3) for n in range(301, 400)]
+    assert_rows(rows, [*expected, (2, 2, 1055, 34, [None, None], 100.0, 100.0, 100.0)])
+    assert all(row.prediction == row.prediction_before_save for row in rows)
+    assert "extra_tier_encoded" in ModelBundle.load(spark, tmp_path / "out").model.nodes["feature"]
+
+
+def test_requests_are_answered_with_the_newly_trained_model(strained, awkward_dir, tmp_path):
+    rows = trained_models.train_and_serve_requests(strained, awkward_dir, tmp_path, QUICK).collect()
+    bundle, folder = ModelBundle.load(strained, tmp_path), Output(strained, tmp_path).latest()
+    model, median = bundle.model, bundle.encodings.medians["quantity_sold"].value
+    product_of = {sale["sale_id"]: sale["product_id"] for sale in run_statement("recorded_sales", awkward_dir).to_pylist()}
+    matrix = sorted(run_statement("feature_matrix", awkward_dir).to_pylist(), key=lambda sale: sale["position"])
+    seeds = {product_of[sale["sale_id"]]: sale for sale in matrix} | {None: matrix[-1]}
+
+    def answers(kind, request):
+        seed = seeds.get(request["product_id"])
+        if request["error"] or not seed:
+            return [(0, request["error"] or "no_history", *[None] * 4)]
+        values = dict(zip(model.features, seed["features"], strict=True))
+        if kind == "predict":
+            quantity = float(request["quantity"])
+            values |= {name: float(name == f"region_{request['region']}") for name in values if name.startswith("region_")}
+            values |= {"quantity_sold": quantity, "revenue": seed["label"] * quantity, "bulk_purchase": float(quantity > median)}
+        found = []
+        for step in range(1, request.get("days", 1) + 1):
+            vector = list(values.values())
+            (prediction,) = model.predict(np.array([vector])).tolist()
+            found.append((step, None, seed["sale_id"], seed["label"], vector if kind == "predict" else None, prediction))
+            values |= {"sales_amount_lag_1": prediction, "quantity_sold_lag_1": prediction}
+        return found
+
+    for kind in ("predict", "forecast"):
+        expected = {r["request_id"]: answers(kind, r) for r in run_statement(f"{kind}_request_parse", awkward_dir).to_pylist()}
+        assert_rows([row[1:] for row in rows if row.kind == kind], [(key, *row) for key in expected for row in expected[key]])
+        responses = strained.read.json(f"{folder}/{kind}_responses").collect()
+        assert_rows([(r.request_id, r.success, r.error) for r in responses], [(k, not a[0][1], a[0][1]) for k, a in expected.items()])
+    for response in (response for response in responses if response.success):
+        path = [row[-1] for row in expected[response.request_id]]
+        assert [point.predicted_sales for point in response.forecast] == pytest.approx(path)
+        assert response.summary.avg_prediction == pytest.approx(fmean(path))
+
+
+def test_without_sales_to_train_on_requests_fail_and_no_model_is_added(spark, empty_dir):
+    errors = {row.error for row in trained_models.train_and_serve_requests(spark, empty_dir).collect()}
+    assert {"no_model", "bad_json"} <= errors and not {None, "no_history"} & errors
+    assert trained_models.retrain_serving_model(spark, empty_dir).isEmpty()
+    assert trained_models.train_with_extra_columns(spark, empty_dir).isEmpty()
+    assert {row.section for row in train_from_exports(spark, empty_dir).collect()} == {"count"}

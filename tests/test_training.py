@@ -11,7 +11,7 @@ from tests.brute_force import root_mean_square
 from tests.compare import assert_rows, run_statement
 from tillcast.errors import NoModelError
 from tillcast.models.bundle import ModelBundle
-from tillcast.models.per_product import fit_per_product, load_product_model
+from tillcast.models.per_product import RESULT_COLUMNS, fit_per_product, load_product_model
 from tillcast.models.settings import PRODUCTION, VALIDATION, Boosting
 from tillcast.models.tracking import Tracker
 from tillcast.operators.features import STANDARD_FEATURES, build_product_features, feature_vector
@@ -159,7 +159,7 @@ def test_too_few_rows_give_counts_and_a_warning(spark, tmp_path, caplog):
     data_dir = made_up.write_tables(tmp_path, sale_history=[made_up.sale(number) for number in range(93)])
     rows = training.train_and_forecast(spark, data_dir, tmp_path / "out").collect()
     assert {row.name: row.value for row in rows} == {"rows": 3, "features": 38, "train": 2, "test": 1}
-    assert "Too few rows" in caplog.text and not Output(spark, tmp_path / "out").commits
+    assert "Too few rows" in caplog.text and not Output(spark, tmp_path / "out").has_commits
 
 
 @pytest.mark.parametrize("job", [training.pooled_model_holdout, training.time_series_cv, training.per_product_models])
@@ -193,13 +193,29 @@ def test_each_product_gets_a_model_that_can_be_loaded(spark, sample_dir, complet
         load_product_model(spark, path, 404)
 
 
-def test_a_product_too_large_for_a_task_is_trained_on_the_cluster(spark, awkward_dir):
+def test_a_product_that_spans_many_blocks_gets_the_same_result(spark, awkward_dir):
     features = build_product_features(read_sales(spark, awkward_dir))
     sizes = dict(features.model_inputs().groupBy("product_id").count().collect())
-    rows = fit_per_product(features.model_inputs(), features.names, QUICK, 7, max(sizes.values()) - 1).collect()
-    assert {row.product_id: row.n_train + row.n_test for row in rows} == sizes
-    assert [row.product_id for row in rows if row.base_score == 0] == [max(sizes, key=sizes.get)]
-    assert all(row.rmse < row.baseline_rmse and len(row.forecast) == 7 for row in rows)
+    cut, whole = (
+        fit_per_product(features.model_inputs(), features.names, QUICK, 7, block_rows=n).select(*RESULT_COLUMNS).collect()
+        for n in (17, max(sizes.values()))
+    )
+    assert_rows(cut, whole)
+    assert {row.product_id: row.n_train + row.n_test for row in cut} == sizes
+    assert all(row.rmse < row.baseline_rmse and len(row.forecast) == 7 for row in cut)
+
+
+def test_a_run_at_the_production_settings_is_recorded_in_full_and_fits_the_holdout(spark, larger_sample_dir):
+    rows = training.tracked_training_run(spark, larger_sample_dir).collect()
+    points = {(row.name, row.step): row.metric_value for row in rows if row.kind == "metric"}
+    assert len(rows) == 214 and [step for name, step in sorted(points) if name == "train_rmse"] == list(range(200))
+    assert points["R2", 0] >= 0.7 and points["train_rmse", 199] == pytest.approx(points["RMSE", 0])
+
+
+def test_a_constant_amount_gives_every_feature_an_equal_share(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, sale_history=[made_up.sale(n, sales_amount=50.0) for n in range(110)])
+    rows = training.train_and_forecast(spark, data_dir, settings=QUICK, cv_settings=QUICK).collect()
+    assert [row.value for row in rows if row.section == "importance"] == pytest.approx([1 / 38] * 38)
 
 
 def test_a_single_training_sale_is_enough_for_finite_predictions(spark, tmp_path):

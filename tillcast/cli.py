@@ -118,12 +118,20 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=_overriding(default), default=default, metavar="NAME=VALUE,...", help=shown)
         return
     kind = get_args(hint)[0] if default is None else hint
-    if get_origin(kind) is Sequence:
+    if kind is bool:
+        command.add_argument(option, action="store_true")
+    elif hint == int | None:
+        command.add_argument(option, type=_number_or_all, default=default, metavar="NUMBER|all", help=shown)
+    elif get_origin(kind) is Sequence:
         command.add_argument(option, type=get_args(kind)[0], nargs="+", default=default, help=shown)
     else:
         command.add_argument(option, type=kind, default=default, help=shown)
 
 
+def _number_or_all(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 def _overriding(defaults: Any) -> Callable[[str], Any]:
     """A reader of ``name=value,name=value`` that changes those fields of a named tuple of settings."""
 

@@ -13,5 +13,9 @@ class NoModelError(TillcastError):
     """The job needs a saved model and there is none."""
 
 
+class DamagedModelError(TillcastError):
+    """A saved model's nodes are not the trees that its catalog entry promises."""
+
+
 class TooFewRowsError(TillcastError):
     """Too few usable sales are left to train a model."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -44,6 +45,11 @@ def forecast_point(date: Column, predicted: Column) -> Column:
     )
 
 
+def forecast_points(at: Callable[[Column], Column], as_of: Column, first: Column, last: Column) -> Column:
+    """The published list for the steps from ``first`` to ``last`` of the forecast ``at(step)``."""
+    return F.transform(F.sequence(first, last), lambda step: forecast_point(F.date_add(as_of, step), at(step)))
+
+
 def forecast_summary(total: Column, steps: Column, first: Column, last: Column) -> dict[str, Column]:
     """Average, total and growth in percent of a forecast; growth is null if it starts at 0."""
     return {
@@ -79,11 +85,5 @@ class Baseline:
         wave = F.sin(half_angle * odd_days) * F.sin(half_angle * (odd_days - 1)) / math.sin(half_angle)
         return forecast_summary(trend + self.amplitude * wave, days, base, self.at(base, days))
 
-    def points(self, base: Column, as_of: Column, days: Column) -> Column:
-        """The list of dated forecasts for the ``days`` days after ``as_of``."""
-        return F.transform(
-            F.sequence(F.lit(1), days), lambda step: forecast_point(F.date_add(as_of, step), self.at(base, step))
-        )
-
 
 WEEKLY_BASELINE = Baseline()

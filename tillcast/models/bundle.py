@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,33 +13,39 @@ from tillcast.models.ensemble import TreeEnsemble
 from tillcast.models.registry import Registry, write_importances
 from tillcast.models.settings import Boosting
 from tillcast.operators.encoding import Encodings
-from tillcast.operators.features import features_for
+from tillcast.operators.features import FeatureSpec, FeatureTable, features_for
+from tillcast.schema import SALE_KEY
 from tillcast.session import concurrently
+from tillcast.sources.folders import read_text, write_text
 from tillcast.sources.outputs import Output
-from tillcast.sources.tables import small_table
-
-SCOPE_SCHEMA = "product_id bigint"
 
 
 class ModelBundle(NamedTuple):
-    """The trees with their feature order, and the levels, means and medians that their features were encoded with.
+    """The trees with their feature order, the lags and extras behind the features, and how these were encoded.
 
-    ``product`` is the one product that the model was trained on, or None for all of them.
+    Which way a missing value goes is part of the trees. ``product`` is the one product that the model was trained on,
+    or None for all of them.
     """
 
     model: TreeEnsemble
     encodings: Encodings
-    product: int | None = None
+    spec: FeatureSpec
+    product: int | None
+
+    @classmethod
+    def of(cls, model: TreeEnsemble, features: FeatureTable, product: int | None = None) -> ModelBundle:
+        """The bundle of a model that was trained on ``features``."""
+        return cls(model, features.encodings, features.spec, product)
 
     def save(self, spark: SparkSession, folder: str, settings: Boosting) -> DataFrame:
         """Write the bundle and its importance CSV, and return the importances. The folder is also a ``Registry``."""
         registry = Registry.of(spark, self.model, settings)
-        importances = registry.importances()
+        importances = registry.importances(even_without_splits=True)
+        write_text(spark, f"{folder}/features.json", json.dumps({"spec": asdict(self.spec), "product": self.product}))
         concurrently(
             spark,
             lambda: registry.write(folder),
             lambda: self.encodings.save(f"{folder}/lookups"),
-            lambda: small_table(spark, [(self.product,)], SCOPE_SCHEMA).write.parquet(f"{folder}/scope"),
             lambda: write_importances(importances, f"{folder}/feature_importance"),
         )
         return importances
@@ -45,11 +54,12 @@ class ModelBundle(NamedTuple):
     def load(cls, spark: SparkSession, folder: str) -> ModelBundle:
         """Read what ``save`` wrote into ``folder``, or into its newest commit if it is a job's output folder."""
         output = Output(spark, folder)
-        folder = output.latest() if output.commits else output.root
+        folder = output.latest() if output.has_commits else output.root
         model = Registry.read(spark, folder).load_newest().ensemble
-        scope = spark.read.schema(SCOPE_SCHEMA).parquet(f"{folder}/scope").first()
-        return cls(model, Encodings.load(spark, f"{folder}/lookups"), scope.product_id)
+        saved = json.loads(read_text(spark, f"{folder}/features.json"))
+        spec = FeatureSpec.from_dict(saved["spec"])
+        return cls(model, Encodings.load(spark, f"{folder}/lookups", spec.mean_encoded), spec, saved["product"])
 
-    def features_of(self, sales: DataFrame) -> DataFrame:
+    def features_of(self, sales: DataFrame, identity: Sequence[str] = SALE_KEY) -> DataFrame:
         """The complete sales that the model applies to, prepared as its training sales were."""
-        return features_for(sales, self.product, encodings=self.encodings).sales
+        return features_for(sales, self.product, replace(self.spec, identity=tuple(identity)), self.encodings).sales

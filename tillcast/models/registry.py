@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.errors import NoModelError, TillcastError
+from tillcast.errors import DamagedModelError, NoModelError
 from tillcast.models.ensemble import NODE_TYPES, TreeEnsemble
 from tillcast.models.settings import Boosting
+from tillcast.session import integer_setting
 from tillcast.sources.tables import has_table, small_table, table_path
 
 MODEL_TABLES = ("model_nodes", "saved_models")
@@ -23,14 +26,13 @@ NODE_SCHEMA = "model_id bigint, " + ", ".join(f"{name} {kind}" for name, kind in
 MODEL_TYPE = "boosted_trees"
 BOOSTER = "gbtree"
 
-# Loaded models travel to every task, so their size is checked. The production model has about 12,000 nodes.
-MAX_LOADED_MODELS = 10_000
-MAX_LOADED_NODES = 5_000_000
+# Loaded models travel to every task, so many of them are loaded in groups. The production model has 12,000 nodes.
+LOADED_NODES_SETTING = "spark.tillcast.loadedNodes"
+LOADED_NODES = 1_000_000
 
 
 class SavedModel(NamedTuple):
     model_id: int
-    saved_at: str
     ensemble: TreeEnsemble
 
 
@@ -72,6 +74,12 @@ class Registry(NamedTuple):
         self.nodes.write.parquet(table_path(folder, "model_nodes"), mode="append")
         self.catalog.write.parquet(table_path(folder, "saved_models"), mode="append")
 
+    def newer_than(self, others: Registry) -> Registry:
+        """These models with a save time after that of all ``others``, even if some clock was ahead."""
+        last_time = others.catalog.agg(F.max("saved_at").cast("string")).first()[0]
+        just_after = F.lit(last_time).cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND")
+        return self._replace(catalog=self.catalog.withColumn("saved_at", F.greatest("saved_at", just_after)))
+
     def unused_id(self) -> int:
         """An id above that of every model, even one whose nodes were written by a save that was then stopped."""
         ids = self.catalog.select("model_id").union(self.nodes.select("model_id"))
@@ -87,39 +95,78 @@ class Registry(NamedTuple):
             return model
         raise NoModelError("there is no saved model; train and save one first")
 
-    def load_all(self) -> list[SavedModel]:
-        """All models, oldest first."""
-        entries = self.catalog.orderBy("saved_at", "model_id").take(MAX_LOADED_MODELS + 1)
-        if len(entries) > MAX_LOADED_MODELS:
-            raise TillcastError(f"cannot load over {MAX_LOADED_MODELS} models at once; narrow the catalog")
-        return list(self._load(entries))
+    def features(self) -> list[str]:
+        """The features that any of the models reads."""
+        return sorted(name for (name,) in self.catalog.select(F.explode("feature_names")).distinct().collect())
+
+    def only(self, used: DataFrame) -> Registry:
+        """The models whose ``model_id`` occurs in ``used``."""
+        return self._replace(catalog=self.catalog.join(used.select("model_id").distinct(), "model_id", "left_semi"))
+
+    def fits_in_one_group(self) -> bool:
+        """Whether ``load_in_groups`` is sure to give all models at once."""
+        return self.nodes.count() <= self._group_nodes()
+
+    def load_in_groups(self) -> Iterator[list[SavedModel]]:
+        """All models, a bounded number of nodes at a time. There is always a group, even if it is empty."""
+        sized = self.catalog.join(self.nodes.groupBy("model_id").count(), "model_id", "left").fillna(0, ["count"])
+        group, n_nodes, most_nodes = [], 0, self._group_nodes()
+        for entry in sized.toLocalIterator():
+            if group and n_nodes + entry["count"] > most_nodes:
+                yield list(self._load(group))
+                group, n_nodes = [], 0
+            group.append(entry)
+            n_nodes += entry["count"]
+        yield list(self._load(group))
+
+    def _group_nodes(self) -> int:
+        return integer_setting(self.nodes.sparkSession, LOADED_NODES_SETTING, LOADED_NODES)
 
     def _load(self, entries: Sequence[Row]) -> Iterator[SavedModel]:
-        wanted = self.nodes.where(F.col("model_id").isin([entry.model_id for entry in entries]))
-        nodes = wanted.limit(MAX_LOADED_NODES + 1).toArrow()
-        if len(nodes) > MAX_LOADED_NODES:
-            raise TillcastError(f"cannot load over {MAX_LOADED_NODES} tree nodes at once; narrow the catalog")
+        nodes = self.nodes.where(F.col("model_id").isin([entry.model_id for entry in entries])).toArrow()
         owner = nodes["model_id"].to_numpy()
         for entry in entries:
-            ensemble = TreeEnsemble(entry.feature_names, entry.base_score, nodes.filter(owner == entry.model_id))
-            yield SavedModel(entry.model_id, entry.saved_at.isoformat(), ensemble)
+            own = nodes.filter(owner == entry.model_id)
+            if damage := _damage(entry, own):
+                raise DamagedModelError(f"the saved model {entry.model_id} is not whole: {damage}")
+            yield SavedModel(entry.model_id, TreeEnsemble(entry.feature_names, entry.base_score, own))
+
+    def importances(self, even_without_splits: bool = False) -> DataFrame:
+        """Each model's features by their share of the mean gain per split, with ``rank`` 1 for the largest.
 
-    def importances(self) -> DataFrame:
-        """Each model's features by their share of the mean gain per split, with ``rank`` 1 for the largest."""
+        In a model without any split every share is 0, or on request an equal part of 1.
+        """
         features = self.catalog.select("model_id", F.posexplode("feature_names").alias("feature_position", "feature"))
         splits = self.nodes.groupBy("model_id", "feature").agg(
             F.count("*").alias("n_splits"), F.avg("gain").alias("mean_gain")
         )
         model = Window.partitionBy("model_id")
+        without_splits = 1 / F.count("*").over(model) if even_without_splits else F.lit(0.0)
+        share = F.coalesce(F.try_divide("mean_gain", F.sum("mean_gain").over(model)), without_splits)
         return (
             features.join(splits, ["model_id", "feature"], "left")
             .fillna(0, ["n_splits", "mean_gain"])
-            .withColumn("importance", F.coalesce(F.try_divide("mean_gain", F.sum("mean_gain").over(model)), F.lit(0.0)))
+            .withColumn("importance", share)
             .withColumn("rank", F.row_number().over(model.orderBy(F.desc("importance"), "feature")))
             .drop("mean_gain")
         )
 
 
+def _damage(entry: Row, nodes: pa.Table) -> str | None:
+    """What keeps ``nodes`` from being the model that ``entry`` describes, if anything."""
+    tree, node_no = nodes["tree_no"].to_numpy().astype(np.int64) << 32, nodes["node_no"].to_numpy().astype(np.int64)
+    listed, left_children = tree + node_no, (tree + 2 * node_no)[nodes["feature"].is_valid().to_numpy()]
+    if len(np.unique(listed)) < len(listed):
+        return "a node is listed twice"
+    if np.sum(node_no == 1) != entry.n_estimators:
+        return f"it has {np.sum(node_no == 1)} of its {entry.n_estimators} trees"
+    if not np.isin([left_children, left_children + 1], listed).all():
+        return "a split lacks a child"
+    if not set(nodes["feature"].unique().drop_null().to_pylist()) <= set(entry.feature_names):
+        return "a split is on a feature that the model does not list"
+    return None
+
+
 def write_importances(importances: DataFrame, path: str) -> None:
     """Write one headed CSV file per model: feature position, importance and feature name, largest first."""
     ranked = importances.repartition("model_id").sortWithinPartitions("model_id", "rank")

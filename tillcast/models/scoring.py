@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.models.ensemble import TreeEnsemble
-from tillcast.models.registry import SavedModel
+from tillcast.models.registry import Registry, SavedModel
 from tillcast.operators.features import feature_vector
+from tillcast.operators.joins import Lookup
 from tillcast.operators.series import LAGS_ONLY, History, parse_lag_name, with_history
 from tillcast.schema import DUMMY_COLUMNS, MEASURES, TARGET
+from tillcast.sources.scratch import scratch_folder, stage
 
 # Beside the date, the columns from which the features of a model in service are taken.
 SERVED_COLUMNS = (*MEASURES, *DUMMY_COLUMNS, *LAGS_ONLY.names)
@@ -24,17 +26,15 @@ def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
-def history_for(models: Iterable[TreeEnsemble]) -> History:
-    """The lags that the models read."""
-    lagged = (parse_lag_name(name) for model in models for name in model.features)
-    return History(tuple(sorted({lag for _, lag in filter(None, lagged)})), rolling_rows=0)
+def history_for(features: Iterable[str]) -> History:
+    """The lags among the features."""
+    return History(tuple(sorted({lag for _, lag in filter(None, map(parse_lag_name, features))})), rolling_rows=0)
 
 
-def source_columns(models: Iterable[TreeEnsemble]) -> list[str]:
-    """Those of the served columns that the models read, as they are or through a dummy."""
-    features = {name for model in models for name in model.features}
+def source_columns(features: Sequence[str]) -> list[str]:
+    """Those of the served columns that are among the features, as they are or through a dummy."""
     with_dummies = {column for column in DUMMY_COLUMNS for name in features if name.startswith(f"{column}_")}
-    return [column for column in SERVED_COLUMNS if column in features | with_dummies]
+    return [column for column in SERVED_COLUMNS if column in {*features, *with_dummies}]
 
 
 def with_prediction(rows: DataFrame, model: TreeEnsemble, name: str = "prediction") -> DataFrame:
@@ -49,11 +49,37 @@ def with_prediction(rows: DataFrame, model: TreeEnsemble, name: str = "predictio
 
 def score_sales(sales: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Every sale with the lags that the model reads and its ``prediction``."""
-    return with_prediction(with_history(sales, history_for([model])), model)
+    return with_prediction(with_history(sales, history_for(model.features)), model)
+
+
+def for_all_models(registry: Registry, compute: Callable[[Sequence[SavedModel]], DataFrame]) -> DataFrame:
+    """The rows that ``compute`` gives for each group of models. They are stored, so only one group is loaded at a time."""
+    spark = registry.catalog.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    for models in registry.load_in_groups():
+        compute(models).write.parquet(path, mode="append")
+    return spark.read.parquet(path)
+
+
+def with_saved_prediction(rows: DataFrame, registry: Registry) -> DataFrame:
+    """Add the ``prediction`` of the saved model that each row names in ``model_id``; null where it names none.
+
+    Of a large registry, only the models that rows name are loaded, group by group.
+    """
+    if registry.fits_in_one_group():
+        (models,) = registry.load_in_groups()
+        return with_prediction_by_model(rows, models)
+
+    def score(models: Sequence[SavedModel]) -> DataFrame:
+        return with_prediction_by_model(stored.where(F.col("model_id").isin([m.model_id for m in models])), models)
+
+    stored = stage(rows.sortWithinPartitions("model_id"))
+    unscored = stored.where("model_id IS NULL")
+    return for_all_models(registry.only(stored), score).unionByName(unscored, allowMissingColumns=True)
 
 
 def with_prediction_by_model(rows: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
-    """Add the ``prediction`` of the model that each row names in ``model_id``; null where it names none."""
+    """Add the ``prediction`` of the one of ``models`` that each row names in ``model_id``; null where it names none."""
     features = sorted({name for model in models for name in model.ensemble.features})
     ensembles = {model.model_id: model.ensemble for model in models}
 
@@ -71,12 +97,25 @@ def with_prediction_by_model(rows: DataFrame, models: Sequence[SavedModel]) -> D
     return rows.withColumn("prediction", predict("model_id", feature_vector(rows, features)))
 
 
-def model_in_service(models: Sequence[SavedModel], was_saved: Callable[[Column], Column]) -> Column:
-    """The id of the newest of ``models``, given oldest first, whose save time passes ``was_saved``; else null."""
-    candidates = [
-        F.when(was_saved(F.lit(model.saved_at).cast("timestamp_ntz")), model.model_id) for model in reversed(models)
-    ]
-    return F.coalesce(*candidates, F.lit(None)).cast("bigint")
+def with_model_in_service(
+    rows: DataFrame, registry: Registry, moment: Column, identity: Sequence[str], keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``model_id``, that of the newest model saved at or before each row's ``moment``; null if there was none.
+
+    The catalog is joined by the latest month with a save, which lists its own models and the last one before them.
+    """
+    month = F.unix_date(F.trunc("saved_at", "month")).alias("month")
+    saves = registry.catalog.groupBy(month).agg(F.collect_list(F.struct("saved_at", "model_id")).alias("saves"))
+    months = F.lit(sorted(row.month for row in saves.select("month").collect())).cast("array<int>")
+    next_month = F.array_min(F.filter(months, lambda later: later > F.col("month")))
+    carried_over = saves.select(next_month.alias("month"), F.array(F.array_max("saves")).alias("saves")).dropna()
+    by_month = saves.union(carried_over).groupBy("month").agg(F.flatten(F.collect_list("saves")).alias("saves"))
+
+    own_month = F.array_max(F.filter(months, lambda first_day: first_day <= F.unix_date(F.to_date(moment))))
+    keyed, alike = (table.withColumn("save_month", own_month) for table in (rows, rows if keyed_like is None else keyed_like))
+    joined = Lookup.of(by_month.withColumnRenamed("month", "save_month"), ["save_month"]).attach(keyed, identity, "left", alike)
+    newest = F.array_max(F.filter("saves", lambda save: save["saved_at"] <= moment))
+    return joined.withColumn("model_id", newest["model_id"]).drop("save_month", "saves")
 
 
 def error_curve(rows: DataFrame, model: TreeEnsemble) -> DataFrame:

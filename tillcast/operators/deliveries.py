@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 from tillcast.operators.joins import Lookup
 from tillcast.operators.ordering import last_rows
 from tillcast.schema import SALE_KEY
-from tillcast.sources.keyed_table import replace_rows
+from tillcast.sources.keyed_table import KeyedTable, replace_rows
+from tillcast.sources.outputs import Output
 from tillcast.sources.scratch import stage
 
 # What makes one version of a sale later than another, with the columns' types. Both are null for a recorded sale.
 VERSION = {"received_at": "timestamp_ntz", "delivery_id": "bigint"}
+ID_RUN_BITS = 14
+
+
+def stored_sales(store: Output) -> KeyedTable:
+    """The sales of an output. Runs of ids share a bucket, because most of a batch is new sales with adjacent ids."""
+    return KeyedTable(store, "sales", SALE_KEY, locality=F.shiftright("sale_id", ID_RUN_BITS))
 
 
 def versioned(sales: DataFrame) -> DataFrame:
@@ -39,15 +46,16 @@ class Changes:
 
     def __init__(self, stored: DataFrame, feed: DataFrame):
         self._columns = feed.columns
-        # The id range skips stored files of other sales, and for a small feed the semi join filters the rest in place.
-        id_range = feed.agg(F.min("sale_id"), F.max("sale_id")).first()
-        in_range = versioned(stored).where(F.col("sale_id").between(*id_range))
-        held = in_range.join(feed.select(*SALE_KEY).distinct(), list(SALE_KEY), "left_semi")
-        replaced = held.select(*SALE_KEY, F.struct("*").alias("replaced"))
+        replaced = versioned(stored).select(*SALE_KEY, F.struct("*").alias("replaced"))
         paired = latest_versions(feed).join(replaced, list(SALE_KEY), "left")
         held_version = F.struct(*(F.col("replaced")[name].alias(name) for name in VERSION))
         self.table = stage(paired.where(F.struct(*VERSION) > held_version))
 
+    @classmethod
+    def to_whole_table(cls, stored: DataFrame, feed: DataFrame) -> Changes:
+        """The changes to a table that has no buckets to look sales up in. A small feed filters it without a shuffle."""
+        return cls(stored.join(feed.select(*SALE_KEY).distinct(), list(SALE_KEY), "left_semi"), feed)
+
     def added(self) -> DataFrame:
         """The versions that now hold."""
         return self.table.select(*self._columns)

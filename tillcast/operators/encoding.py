@@ -5,25 +5,25 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.errors import TillcastError
 from tillcast.functions.values import flag, named
 from tillcast.operators.joins import Lookup, size_in_bytes
-from tillcast.operators.medians import Median, exact_medians
+from tillcast.operators.medians import Median, exact_medians, finish_searches
+from tillcast.operators.ordering import Ordering
 from tillcast.schema import DUMMY_COLUMNS, MEAN_ENCODED_COLUMNS, SALE_KEY, TARGET
 from tillcast.session import concurrently
 from tillcast.sources.scratch import stage_and_measure
-from tillcast.sources.tables import small_table, write_table
+from tillcast.sources.tables import collect_as_columns, small_table, write_table
 
 # Each flag marks the sales that lie strictly above the median of a column.
 MEDIAN_FLAGS = {"high_value_sale": "sales_amount", "bulk_purchase": "quantity_sold"}
 MEAN_FEATURES = {f"{column}_encoded": column for column in MEAN_ENCODED_COLUMNS}
 
-MAX_DUMMY_LEVELS = 10_000
 MAX_NAME_LENGTH = 64
 LEVEL_KEY = ("column_name", "level")
 LOOKUP_SCHEMA = "column_name string, level string, kind string, value double, n_rows bigint"
@@ -56,33 +56,63 @@ class Dummy(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Levels:
-    """For each one-hot column, its levels in code point order with their number of sales."""
+class _LevelTable:
+    """A stored row per column and level, with ``value`` and ``n_rows``. It grows with the data, so it stays a table.
 
-    counts: Mapping[str, Mapping[str, int]]
+    ``sizes`` has each column's ``n_levels``, ``first`` level and ``n_bytes``, so that few categories are broadcast even
+    when the reps are too many.
+    """
+
+    table: DataFrame
+    sizes: Mapping[str, Row]
 
     @classmethod
-    def fit(cls, sales: DataFrame) -> Levels:
-        combinations = sales.groupBy(*DUMMY_COLUMNS).count()
-        levels = by_level(combinations, DUMMY_COLUMNS, ["count"]).groupBy(*LEVEL_KEY)
-        return cls.gather(levels.agg(F.sum("count").alias("n_rows")))
+    def within(cls, table: DataFrame, measured: Mapping[str, Row], columns: Sequence[str]) -> Self:
+        """The part of a measured table that is about ``columns``."""
+        own = table.where(F.col("column_name").isin(*columns)).select(*LEVEL_KEY, "value", "n_rows")
+        return cls(own, {column: measured[column] for column in columns})
+
+    def attach(
+        self, rows: DataFrame, identity: Sequence[str] = SALE_KEY, keyed_like: DataFrame | None = None
+    ) -> DataFrame:
+        """Add ``<column>_encoded``, and ``<column>_seen``, which is true for a fitted level and otherwise null."""
+        keyed_like = rows if keyed_like is None else keyed_like
+        for column, size in self.sizes.items():
+            added = {column: F.col("level"), f"{column}_encoded": F.col("value"), f"{column}_seen": F.lit(True)}
+            fitted = self.table.where(F.col("column_name") == column).select(*named(added))
+            rows = Lookup(fitted, [column], size.n_bytes).attach(rows, identity, keyed_like=keyed_like)
+        return rows
+
+
+class Means(_LevelTable):
+    """The plain mean amount of every rep, category and further text value."""
+
+    @classmethod
+    def fit(cls, sales: DataFrame) -> Means:
+        return cls.within(*_profile(sales, averaged=MEAN_ENCODED_COLUMNS), MEAN_ENCODED_COLUMNS)
+
+
+class Levels(_LevelTable):
+    """The levels of the one-hot columns. They are listed in memory only where each really becomes a column."""
 
     @classmethod
-    def gather(cls, counted: DataFrame) -> Levels:
-        """Read a table of counted levels. Every level becomes a column, so too many of them are an error."""
-        rows = counted.orderBy(*LEVEL_KEY).select(*LEVEL_KEY, "n_rows").take(MAX_DUMMY_LEVELS + 1)
-        if len(rows) > MAX_DUMMY_LEVELS:
-            raise TillcastError(
-                f"{', '.join(DUMMY_COLUMNS)} have over {MAX_DUMMY_LEVELS} levels, too many for one column each"
-            )
-        return cls({name: {row.level: row.n_rows for row in rows if row.column_name == name} for name in DUMMY_COLUMNS})
+    def fit(cls, sales: DataFrame) -> Levels:
+        return cls.within(*_profile(sales, counted=DUMMY_COLUMNS), DUMMY_COLUMNS)
+
+    @property
+    def n_dummies(self) -> int:
+        return sum(max(size.n_levels - 1, 0) for size in self.sizes.values())
+
+    @cached_property
+    def _listed(self) -> list[Row]:
+        return sorted(collect_as_columns(self.table.select(*LEVEL_KEY), f"levels of {', '.join(DUMMY_COLUMNS)}"))
 
     def dummies(self, columns: Sequence[str] = DUMMY_COLUMNS) -> list[Dummy]:
         """All levels but each column's first. A null or unseen value sets none of them."""
         return [
             Dummy(column, level, position)
             for column in columns
-            for position, level in enumerate(self.counts[column])
+            for position, level in enumerate(level for name, level in self._listed if name == column)
             if position > 0
         ]
 
@@ -90,50 +120,52 @@ class Levels:
         """One boolean column per dummy."""
         return {dummy.column_name: dummy.is_set for dummy in self.dummies()}
 
-    def set_dummies(self) -> Column:
-        """The feature names of the dummies that a sale sets."""
-        names = [
-            F.when(F.col(column).isin(list(levels)[1:]), F.concat(F.lit(f"{column}_"), column)).otherwise("")
-            for column, levels in self.counts.items()
-        ]
-        return F.array_remove(F.array(*names), "")
+    def set_dummies(self, rows: DataFrame) -> Column:
+        """The feature names of the dummies that a sale sets. Sales that were not fitted on must be ``attach``-ed."""
 
+        def name(column: str) -> Column:
+            is_seen = F.col(f"{column}_seen") if f"{column}_seen" in rows.columns else F.lit(True)
+            is_kept = is_seen & (F.col(column) > F.lit(self.sizes[column].first))
+            return F.when(is_kept, F.concat(F.lit(f"{column}_"), column)).otherwise("")
 
-@dataclass(frozen=True)
-class Means:
-    """The plain mean amount of every rep and category. It grows with the data, so it stays a table.
+        return F.array_remove(F.array(*map(name, DUMMY_COLUMNS)), "")
 
-    Its size is measured per column, so that few categories are broadcast even when the reps are too many.
-    """
+    def with_positions(self) -> DataFrame:
+        """The table with each level's position in code point order as its ``value``."""
+        n_rows = sum(size.n_levels for size in self.sizes.values())
+        return Ordering(self.table, [], ["level"], ["column_name"], n_rows=n_rows).number(self.table, "value")
 
-    table: DataFrame
-    n_bytes: Mapping[str, int]
 
-    @classmethod
-    def fit(cls, sales: DataFrame) -> Means:
-        amounts = by_level(sales, MEAN_ENCODED_COLUMNS, [TARGET]).groupBy(*LEVEL_KEY)
-        means = amounts.agg(F.avg(TARGET).alias("value"), F.count(TARGET).alias("n_rows"))
-        return cls(*stage_and_measure(means, **cls._sizes(means)))
+def _profile(
+    sales: DataFrame, counted: Sequence[str] = (), averaged: Sequence[str] = (), medians: Sequence[Median] = ()
+) -> tuple[DataFrame, dict]:
+    """One pass for the sales per level, the mean amount per level and the first histogram of each median."""
 
-    @classmethod
-    def of_stored(cls, table: DataFrame) -> Means:
-        return cls(table, table.agg(*named(cls._sizes(table))).first().asDict())
+    def entry(column: str, level: Column, bucket: Column, value: Column) -> Column:
+        fields = {"column_name": F.lit(column), "level": level, "bucket": bucket, "value": value.cast("double")}
+        return F.struct(*named(fields))
 
-    @staticmethod
-    def _sizes(table: DataFrame) -> dict[str, Column]:
-        return {column: size_in_bytes(table, F.col("column_name") == column) for column in MEAN_ENCODED_COLUMNS}
+    no_level, no_bucket, value = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.col("value")
+    entries = [entry(column, F.col(column), no_bucket, F.lit(0)) for column in counted]
+    entries += [entry(column, F.col(column), no_bucket, F.col(TARGET)) for column in averaged]
+    entries += [entry(median.column, no_level, median.bucket(), F.col(median.column)) for median in medians]
+    profile = (
+        sales.select(F.inline(F.array(*entries)))
+        .where("level IS NOT NULL OR bucket IS NOT NULL")
+        .groupBy(*LEVEL_KEY, "bucket")
+        .agg(*named({"value": F.avg(value), "n_rows": F.count(value), "low": F.min(value), "high": F.max(value)}))
+    )
+    bucket = F.struct("column_name", "bucket", F.col("n_rows").alias("n"), "low", "high")
+    histograms = F.collect_list(F.when(F.col("bucket").isNotNull(), bucket))
+    return stage_and_measure(profile, histograms=histograms, **_sizes(profile, [*counted, *averaged]))
 
-    def attach(
-        self, rows: DataFrame, identity: Sequence[str] = SALE_KEY, keyed_like: DataFrame | None = None
-    ) -> DataFrame:
-        """Add ``<column>_encoded``, and ``<column>_seen``, which is true for a fitted level and otherwise null."""
-        keyed_like = rows if keyed_like is None else keyed_like
-        for feature, column in MEAN_FEATURES.items():
-            fitted = self.table.where(F.col("column_name") == column).select(
-                F.col("level").alias(column), F.col("value").alias(feature), F.lit(True).alias(f"{column}_seen")
-            )
-            rows = Lookup(fitted, [column], self.n_bytes[column]).attach(rows, identity, keyed_like=keyed_like)
-        return rows
+
+def _sizes(table: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    def size(is_own: Column) -> Column:
+        first = F.min(F.when(is_own, F.col("level")))
+        return F.struct(*named({"n_levels": F.count_if(is_own), "first": first, "n_bytes": size_in_bytes(table, is_own)}))
+
+    return {column: size(F.col("column_name") == column) for column in columns}
 
 
 def fit_past_means(sales: DataFrame, column: str, name: str) -> Lookup:
@@ -164,28 +196,32 @@ class Encodings:
     medians: Mapping[str, Median]
 
     @classmethod
-    def fit(cls, sales: DataFrame) -> Encodings:
-        jobs = (lambda: Levels.fit(sales), lambda: Means.fit(sales), lambda: fit_medians(sales))
-        return cls(*concurrently(sales.sparkSession, *jobs))
+    def fit(cls, sales: DataFrame, mean_encoded: Sequence[str] = MEAN_ENCODED_COLUMNS) -> Encodings:
+        medians = [Median(column) for column in MEDIAN_FLAGS.values()]
+        table, measured = _profile(sales, DUMMY_COLUMNS, mean_encoded, medians)
+
+        def is_found(median: Median) -> bool:
+            return median.narrow(sorted({row for row in measured["histograms"] if row.column_name == median.column}))
+
+        finish_searches(sales, [median for median in medians if not is_found(median)])
+        levels, means = Levels.within(table, measured, DUMMY_COLUMNS), Means.within(table, measured, mean_encoded)
+        return cls(levels, means, {median.column: median for median in medians})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Encodings:
-        stored = spark.read.schema(LOOKUP_SCHEMA).parquet(path)
-        levels, means, medians = concurrently(
-            spark,
-            lambda: Levels.gather(stored.where("kind = 'dummy'")),
-            lambda: Means.of_stored(stored.where("kind = 'mean'").drop("kind")),
-            stored.where("kind = 'median'").select("column_name", "value", "n_rows").collect,
-        )
-        return cls(levels, means, {row.column_name: Median(*row) for row in medians})
+    def load(cls, spark: SparkSession, path: str, mean_encoded: Sequence[str] = MEAN_ENCODED_COLUMNS) -> Encodings:
+        table = spark.read.schema(LOOKUP_SCHEMA).parquet(path)
+        medians = F.collect_list(F.when(F.col("kind") == "median", F.struct("column_name", "value", "n_rows")))
+        measured = table.agg(medians.alias("medians"), *named(_sizes(table, [*DUMMY_COLUMNS, *mean_encoded]))).first()
+        levels, means = Levels.within(table, measured, DUMMY_COLUMNS), Means.within(table, measured, mean_encoded)
+        return cls(levels, means, {row.column_name: Median(*row) for row in measured.medians})
 
     def save(self, path: str) -> DataFrame:
         """Write one row per dummy level, mean and median, and return the table as read back."""
         rows = [(median.column, "all", "median", median.value, median.n_values) for median in self.medians.values()]
-        for column, counts in self.levels.counts.items():
-            rows += [(column, level, "dummy", float(position), counts[level]) for position, level in enumerate(counts)]
+        levels = self.levels.with_positions().withColumn("kind", F.lit("dummy"))
         means = self.means.table.withColumn("kind", F.lit("mean"))
-        return write_table(small_table(means.sparkSession, rows, LOOKUP_SCHEMA).unionByName(means), path)
+        medians = small_table(means.sparkSession, rows, LOOKUP_SCHEMA)
+        return write_table(medians.unionByName(levels).unionByName(means), path)
 
     def apply(
         self, rows: DataFrame, identity: Sequence[str] = SALE_KEY, keyed_like: DataFrame | None = None
@@ -194,8 +230,7 @@ class Encodings:
         return self.means.attach(rows, identity, keyed_like).withColumns(median_flag_columns(self.medians))
 
     def unseen(self) -> Column:
-        """For a row that went through ``apply``: the names of the columns whose value was never fitted."""
-        is_seen = {column: F.col(f"{column}_seen").isNotNull() for column in MEAN_ENCODED_COLUMNS}
-        is_seen |= {column: F.col(column).isin(list(levels)) for column, levels in self.levels.counts.items()}
-        names = [F.when(F.col(column).isNotNull() & ~is_seen[column], column) for column in sorted(is_seen)]
+        """For a row with means and levels attached: the names of the columns whose value was never fitted."""
+        columns = sorted([*self.means.sizes, *self.levels.sizes])
+        names = [F.when(F.col(column).isNotNull() & F.col(f"{column}_seen").isNull(), column) for column in columns]
         return F.array_compact(F.array(*names))

@@ -1,4 +1,4 @@
-"""The model-ready feature table: building, storing and refreshing it."""
+"""The model-ready feature table: building and storing it."""
 
 from __future__ import annotations
 
@@ -11,21 +11,12 @@ from pyspark.sql import functions as F
 from tillcast.errors import MissingColumnsError
 from tillcast.functions.calendar import CALENDAR_FEATURES, CALENDAR_FIELDS, CALENDAR_FLAGS, calendar_columns
 from tillcast.functions.financial import FINANCIAL_FEATURES, financial_columns
-from tillcast.functions.values import named
+from tillcast.functions.values import named, quoted
 from tillcast.operators.encoding import MEAN_FEATURES, MEDIAN_FLAGS, Encodings
-from tillcast.operators.joins import Lookup
-from tillcast.operators.ordering import Ordering, last_rows
-from tillcast.operators.series import FULL_HISTORY, History, is_complete, with_history
-from tillcast.schema import (
-    DUMMY_COLUMNS,
-    MEAN_ENCODED_COLUMNS,
-    MEASURES,
-    PRODUCT_DAY,
-    REQUIRED_COLUMNS,
-    SALE_KEY,
-    TARGET,
-    TIME_ORDER,
-)
+from tillcast.operators.extras import Extra, infer_extras
+from tillcast.operators.ordering import last_rows
+from tillcast.operators.series import FULL_HISTORY, LAGS, History, is_complete, with_history
+from tillcast.schema import DUMMY_COLUMNS, MEAN_ENCODED_COLUMNS, MEASURES, PRODUCT_DAY, SALE_KEY, TARGET
 from tillcast.session import concurrently
 from tillcast.sources.tables import small_table, write_table
 
@@ -38,11 +29,35 @@ class FeatureSpec:
 
     history: History = FULL_HISTORY
     identity: tuple[str, ...] = SALE_KEY
-    extra: tuple[str, ...] = ()
+    extras: tuple[Extra, ...] = ()
+
+    @classmethod
+    def of(cls, sales: DataFrame, lags: Sequence[int] = LAGS, identity: Sequence[str] = SALE_KEY) -> FeatureSpec:
+        """The standard features with these lags, and one more for each unknown column that ``sales`` has kept."""
+        return cls(History(tuple(lags)), tuple(identity), infer_extras(sales) if "extras" in sales.columns else ())
+
+    @classmethod
+    def from_dict(cls, fields: dict) -> FeatureSpec:
+        """The spec that ``dataclasses.asdict`` and a trip through JSON turned into ``fields``."""
+        history = History(tuple(fields["history"]["lags"]), fields["history"]["rolling_rows"])
+        return cls(history, tuple(fields["identity"]), tuple(Extra(*extra) for extra in fields["extras"]))
+
+    def with_extra_columns(self, sales: DataFrame) -> DataFrame:
+        """The sales with a typed column for each extra."""
+        return sales.withColumns({extra.name: extra.value() for extra in self.extras}).drop("extras")
+
+    @property
+    def extra_features(self) -> list[str]:
+        return [extra.feature for extra in self.extras]
+
+    @property
+    def mean_encoded(self) -> list[str]:
+        """The text columns that are encoded by their mean amount."""
+        return [*MEAN_ENCODED_COLUMNS, *(extra.name for extra in self.extras if extra.is_text)]
 
     @property
     def features_before_dummies(self) -> list[str]:
-        return [*MEASURES, *self.extra, *CALENDAR_FIELDS, *self.history.names]
+        return [*MEASURES, *self.extra_features, *CALENDAR_FIELDS, *self.history.names]
 
     @property
     def numeric_features(self) -> list[str]:
@@ -86,12 +101,12 @@ class FeatureTable:
         return self._laid_out(*DUMMY_COLUMNS)
 
     def wide(self) -> DataFrame:
-        """One boolean column per dummy, beside the categorical columns, from which a refresh encodes again."""
-        return self._laid_out(*named(self.encodings.levels.columns()), then=[*MEAN_ENCODED_COLUMNS, *DUMMY_COLUMNS])
+        """One boolean column per dummy, followed by the text columns that were encoded."""
+        return self._laid_out(*named(self.encodings.levels.columns()), then=[*self.spec.mean_encoded, *DUMMY_COLUMNS])
 
     def compact(self) -> DataFrame:
         """The set dummies as one list, so that the schema does not depend on the data."""
-        return self._laid_out(self.encodings.levels.set_dummies().alias("dummies"))
+        return self._laid_out(self.encodings.levels.set_dummies(self.sales).alias("dummies"))
 
     def _laid_out(self, *dummies: Column | str, then: Sequence[str] = ()) -> DataFrame:
         keys = [*self.spec.identity, *PRODUCT_DAY, TARGET]
@@ -105,9 +120,10 @@ class FeatureTable:
 
     def save(self, folder: str) -> FeatureTable:
         """Write the wide table with its feature names and lookups, and return it as read back."""
+        wide = self.wide()
         stored, _, _ = concurrently(
             self.sales.sparkSession,
-            lambda: write_table(self.wide(), f"{folder}/features"),
+            lambda: write_table(wide, f"{folder}/features"),
             lambda: self.encodings.save(f"{folder}/lookups"),
             lambda: self.save_names(folder),
         )
@@ -116,7 +132,8 @@ class FeatureTable:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, spec: FeatureSpec = STANDARD_FEATURES) -> FeatureTable:
         """Read what ``save`` wrote."""
-        return cls(spark.read.parquet(f"{folder}/features"), Encodings.load(spark, f"{folder}/lookups"), spec)
+        encodings = Encodings.load(spark, f"{folder}/lookups", spec.mean_encoded)
+        return cls(spark.read.parquet(f"{folder}/features"), encodings, spec)
 
 
 def build_features(
@@ -126,12 +143,7 @@ def build_features(
 
     The sales are shuffled once. Everything else that has to be known about them comes from aggregates.
     """
-    rows, fitted = concurrently(
-        sales.sparkSession,
-        lambda: with_history(sales, spec.history, spec.identity, time_index=True),
-        lambda: encodings or Encodings.fit(sales),
-    )
-    return _finish(rows, sales, fitted, spec)
+    return _build(sales, sales, spec, encodings, time_index=True)
 
 
 def build_product_features(
@@ -145,12 +157,7 @@ def build_product_features(
     Unless they are given, encodings are fitted on the sales of all products.
     """
     chosen = sales if product is None else sales.where(F.col("product_id") == product)
-    rows, fitted = concurrently(
-        sales.sparkSession,
-        lambda: with_history(chosen, spec.history, spec.identity, position="time_index"),
-        lambda: encodings or Encodings.fit(sales),
-    )
-    return _finish(rows, chosen, fitted, spec)
+    return _build(chosen, sales, spec, encodings, position="time_index")
 
 
 def features_for(
@@ -162,30 +169,19 @@ def features_for(
     return build_product_features(sales, product, spec, encodings)
 
 
-def refresh_features(stored: FeatureTable, sales: DataFrame, touched: Lookup) -> FeatureTable:
-    """The all-products table for ``sales``, which differ from those behind ``stored`` only in the ``touched`` products.
-
-    The rows of those products are derived afresh, which inserts, updates and deletes them. All other rows keep their
-    stored lags. Means, medians, levels and the time index depend on all sales, so they are renewed on every row.
-    """
-    inputs = sales.select(*SALE_KEY, *REQUIRED_COLUMNS)
-    renewed, time_order, encodings = concurrently(
-        sales.sparkSession,
-        lambda: with_history(touched.attach(inputs, SALE_KEY, "left_semi"), stored.spec.history),
-        lambda: Ordering(sales, TIME_ORDER, SALE_KEY),
-        lambda: Encodings.fit(sales),
+def _build(
+    chosen: DataFrame, all_sales: DataFrame, spec: FeatureSpec, given: Encodings | None, **numbering: str | bool
+) -> FeatureTable:
+    """The complete sales among ``chosen``. Per-row features come last, so they never pass through the shuffle."""
+    chosen = spec.with_extra_columns(chosen)
+    rows, encodings = concurrently(
+        chosen.sparkSession,
+        lambda: with_history(chosen, spec.history, spec.identity, **numbering),
+        lambda: given or Encodings.fit(spec.with_extra_columns(all_sales), spec.mean_encoded),
     )
-    kept = touched.attach(stored.sales.select(*renewed.columns), SALE_KEY, "left_anti")
-    # Incomplete sales are not stored, but they take up positions in the time index.
-    untouched_keys = touched.attach(sales.select(*SALE_KEY, *PRODUCT_DAY), SALE_KEY, "left_anti")
-    incomplete = untouched_keys.join(kept, list(SALE_KEY), "left_anti")
-    rows = renewed.unionByName(kept).unionByName(incomplete, allowMissingColumns=True)
-    return _finish(time_order.number(rows, "time_index"), sales, encodings, stored.spec)
-
-
-def _finish(rows: DataFrame, sales: DataFrame, encodings: Encodings, spec: FeatureSpec) -> FeatureTable:
-    """Keep the complete sales and add the per-row features. They come last, so they never pass through a shuffle."""
-    encoded = encodings.apply(rows.where(is_complete(spec.history)), spec.identity, keyed_like=sales)
+    encoded = encodings.apply(rows.where(is_complete(spec.history)), spec.identity, keyed_like=chosen)
+    if given:
+        encoded = given.levels.attach(encoded, spec.identity, keyed_like=chosen)
     derived = {**calendar_columns(F.col("sale_date")), **financial_columns()}
     return FeatureTable(encoded.withColumns(derived), encodings, spec)
 
@@ -195,6 +191,11 @@ def seed_rows(feature_rows: DataFrame) -> DataFrame:
     return last_rows(feature_rows, ["product_id"], ["time_index"]).drop("recency")
 
 
+def last_row(feature_rows: DataFrame) -> DataFrame:
+    """The very last feature row, from which a forecast for no particular product starts."""
+    return feature_rows.orderBy(F.desc("time_index")).limit(1)
+
+
 def feature_vector(rows: DataFrame, names: Sequence[str]) -> Column:
     """The named features of ``rows`` as an array of doubles.
 
@@ -210,7 +211,7 @@ def feature_vector(rows: DataFrame, names: Sequence[str]) -> Column:
 
 def _feature_value(name: str, present: set[str]) -> Column | None:
     if name in present:
-        return F.col(f"`{name.replace('`', '``')}`")
+        return quoted(name)
     if name in CALENDAR_FEATURES and "sale_date" in present:
         return CALENDAR_FEATURES[name](F.col("sale_date"))
     for source in DUMMY_COLUMNS:

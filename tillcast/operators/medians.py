@@ -58,7 +58,12 @@ class Median:
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
     """The interpolated median of each column's non-null values, which must be finite. Columns share the passes."""
     medians = {column: Median(column) for column in columns}
-    pending = list(medians.values())
+    finish_searches(rows, list(medians.values()))
+    return medians
+
+
+def finish_searches(rows: DataFrame, pending: list[Median]) -> None:
+    """Count further histograms of ``rows`` until every pending search is over."""
     while pending:
         entries = [
             F.struct(F.col(median.column).cast("double").alias("value"), median.bucket().alias("bucket"))
@@ -76,4 +81,3 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
             for search, median in enumerate(pending)
             if not median.narrow([bucket for bucket in buckets if bucket.search == search])
         ]
-    return medians

@@ -47,10 +47,18 @@ def piece_size(spark: SparkSession, n_rows: int) -> int:
 def last_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
     """Each group's last ``count`` rows, with ``recency`` 1 on the very last. Nulls sort last.
 
-    Spark applies a limit of up to 1,000 in every map task before the shuffle, so a large group is never gathered.
+    Spark applies a small limit in every map task before the shuffle. A larger one is first applied to salted parts of
+    each group, so either way a large group is never gathered.
     """
-    last_first = Window.partitionBy(*group).orderBy(*map(F.desc_nulls_first, order))
-    return rows.withColumn("recency", F.row_number().over(last_first)).where(F.col("recency") <= count)
+
+    def limited(table: DataFrame, *keys: Column | str) -> DataFrame:
+        last_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first, order))
+        return table.withColumn("recency", F.row_number().over(last_first)).where(F.col("recency") <= count)
+
+    spark = rows.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = limited(rows, *group, F.pmod(F.xxhash64(*order), F.lit(shuffle_partitions(spark))))
+    return limited(rows, *group)
 
 
 def own_rows_before(window: WindowSpec) -> Column:

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.projection import WEEKLY_BASELINE, Baseline
+from tillcast.functions.projection import WEEKLY_BASELINE, forecast_points
 from tillcast.functions.values import named
 from tillcast.operators.joins import Lookup
 from tillcast.schema import TARGET
+from tillcast.session import shuffle_partitions
+from tillcast.sources.folders import matching, rename
 from tillcast.sources.requests import REQUEST_KEY
 
+ALL_PRODUCTS = "all"
+CURRENCY = "USD"
+POINTS_PER_CHUNK = 5000
+
+
+def forecast_scope() -> Column:
+    """A join key for what a forecast is about: one product, or all sales where the product is null."""
+    return F.coalesce(F.col("product_id").cast("string"), F.lit(ALL_PRODUCTS))
+
 
 class BaseLevels(NamedTuple):
     """The mean sales amount of each product and of all sales, from which requested forecasts start."""
@@ -40,14 +52,54 @@ class BaseLevels(NamedTuple):
         )
 
 
-def forecast_responses(resolved: DataFrame, baseline: Baseline = WEEKLY_BASELINE) -> DataFrame:
-    """One nested response per resolved request: its dated forecast and summary, or its error."""
-    base, days, success = F.col("base"), F.col("days"), F.col("error").isNull()
-    return resolved.select(
-        *REQUEST_KEY,
-        success.alias("success"),
-        "error",
-        "days",
-        F.when(success, baseline.points(base, F.col("as_of"), days)).alias("forecast"),
-        F.when(success, F.struct(*named(baseline.summary(base, days)))).alias("summary"),
+def baseline_summary() -> dict[str, Column]:
+    """The summary of a resolved request's trend-and-season forecast."""
+    return WEEKLY_BASELINE.summary(F.col("base"), F.col("days"))
+
+
+def write_baseline_responses(resolved: DataFrame, path: str) -> None:
+    """Answer resolved requests with the trend-and-season forecast."""
+    write_forecast_responses(resolved, lambda step: WEEKLY_BASELINE.at(F.col("base"), step), baseline_summary(), path)
+
+
+def write_forecast_responses(
+    requests: DataFrame, at: Callable[[Column], Column], summary: Mapping[str, Column], path: str
+) -> None:
+    """Write one JSON line per request: the forecast ``at`` each of its ``days`` with its summary, or its ``error``.
+
+    A valid request may ask for millions of days. Its line is then made and written in chunks, and is never in memory.
+    """
+    days, success = F.col("days"), F.col("error").isNull()
+    heading, summed_up = [*REQUEST_KEY, success.alias("success"), "error", "days"], F.struct(*named(summary))
+    is_long = success & (days > POINTS_PER_CHUNK)
+    requests.where(~is_long).select(
+        *heading,
+        F.when(success, forecast_points(at, F.col("as_of"), F.lit(1), days)).alias("forecast"),
+        F.when(success, summed_up).alias("summary"),
+    ).write.json(path)
+    if not requests.where(is_long).isEmpty():
+        _write_in_chunks(requests.where(is_long), at, F.struct(*heading), summed_up, path)
+
+
+def _write_in_chunks(
+    requests: DataFrame, at: Callable[[Column], Column], heading: Column, summary: Column, path: str
+) -> None:
+    """A task writes a response's chunks in order. The writer puts a space between them, which JSON ignores."""
+
+    def members(value: Column) -> Column:
+        return F.regexp_replace(F.to_json(value), r"\A.|.\z", "")
+
+    spark, days, first = requests.sparkSession, F.col("days"), F.col("first_step")
+    last = F.least(first + POINTS_PER_CHUNK - 1, days)
+    is_first_in_task = F.monotonically_increasing_id() % (1 << 33) == 0
+    chunks = (
+        requests.repartition(shuffle_partitions(spark), *REQUEST_KEY)
+        .withColumn("line_start", F.when(is_first_in_task, "{").otherwise("\n{"))
+        .withColumn("first_step", F.explode(F.sequence(F.lit(1), days, F.lit(POINTS_PER_CHUNK))))
     )
+    before = F.when(first == 1, F.concat("line_start", members(heading), F.lit(',"forecast":['))).otherwise(",")
+    after = F.when(last == days, F.concat(F.lit('],"summary":'), F.to_json(summary), F.lit("}"))).otherwise("")
+    text = chunks.select(F.concat(before, members(forecast_points(at, F.col("as_of"), first, last)), after))
+    text.write.option("maxRecordsPerFile", 0).text(f"{path}/_long", lineSep=" ")
+    for number, file in enumerate(matching(spark, f"{path}/_long/part-*")):
+        rename(spark, file, f"{path}/long-{number:05d}.json")

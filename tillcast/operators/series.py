@@ -26,7 +26,7 @@ from tillcast.schema import (
     TARGET,
     require_columns,
 )
-from tillcast.sources.scratch import stage
+from tillcast.sources.scratch import stage, stage_and_measure
 
 # How many sales back the lag features look, and how many sales the rolling statistics cover.
 LAGS = (1, 7, 30, 90)
@@ -52,8 +52,8 @@ class History:
     rolling_rows: int = ROLLING_ROWS
 
     def __post_init__(self) -> None:
-        if any(lag < 1 for lag in self.lags) or self.rolling_rows < 0:
-            raise TillcastError(f"lags must be positive and the rolling frame not negative: {self}")
+        if len({lag for lag in self.lags if lag > 0}) < len(self.lags) or self.rolling_rows < 0:
+            raise TillcastError(f"lags must be positive and distinct, and the rolling frame not negative: {self}")
 
     @property
     def reach(self) -> int:
@@ -112,7 +112,11 @@ def over_series(
 
     The same shuffle can give each sale its ``position`` in its series and its ``time_index`` among all sales.
     """
-    series = Ordering(sales, ["sale_date"], identity, ["product_id"], reach)
+    keys, measured = sales, {}
+    if time_index:
+        # The keys are counted, sampled and counted again by piece, so they are read and parsed once for all three.
+        keys, measured = stage_and_measure(sales.select(*PRODUCT_DAY, *identity), n_rows=F.count("*"))
+    series = Ordering(keys, ["sale_date"], identity, ["product_id"], reach, **measured)
     pieces = spread_with_time_index(sales, series, identity) if time_index else series.spread(sales)
     added = columns(series.window()) | ({position: series.position()} if position else {})
     has_product = F.col("product_id").isNotNull()

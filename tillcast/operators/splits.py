@@ -24,11 +24,12 @@ DEFAULT_FOLDS = 5
 
 
 class Split(NamedTuple):
-    """Rows with a ``side`` of 'train' or 'test', and the size of each side."""
+    """Rows with a ``side`` of 'train' or 'test', the size of each side, and the test on their keys that decides it."""
 
     rows: DataFrame
     n_train: int
     n_test: int
+    is_train: Column
 
     @property
     def train(self) -> DataFrame:
@@ -39,11 +40,16 @@ class Split(NamedTuple):
         return self.rows.where("side = 'test'")
 
 
-def split_position(n_rows: int, test_share: float = TEST_SHARE) -> int:
-    """How many of ``n_rows`` rows train."""
+def check_test_share(test_share: float) -> float:
+    """Return ``test_share``, or stop if it would leave a side empty."""
     if not 0 < test_share < 1:
         raise TillcastError(f"the test share must lie between 0 and 1, not {test_share}")
-    return int(n_rows * (1 - test_share))
+    return test_share
+
+
+def split_position(n_rows: int, test_share: float = TEST_SHARE) -> int:
+    """How many of ``n_rows`` rows train."""
+    return int(n_rows * (1 - check_test_share(test_share)))
 
 
 def check_folds(n_folds: int) -> int:
@@ -65,6 +71,7 @@ class Timeline:
     def __init__(self, rows: DataFrame, identity: Sequence[str] = SALE_KEY):
         self.rows, measured = stage_and_measure(rows, n_rows=F.count("*"))
         self.n_rows = measured["n_rows"]
+        self.keys = [*TIME_ORDER, *identity]
         self._identity = identity
 
     @classmethod
@@ -107,18 +114,18 @@ class Timeline:
     def split(self, test_share: float = TEST_SHARE) -> Split:
         """Earlier rows to train on and the last ``test_share`` to test on. The cut may fall inside a day."""
         n_train = split_position(self.n_rows, test_share)
-        return _split_at_block(self.in_blocks([n_train]), 1, n_train, self.n_rows - n_train)
+        (is_test,) = self._is_at_or_after([n_train]) if n_train < self.n_rows else [F.lit(False)]
+        return _split(self.rows, ~is_test, n_train, self.n_rows - n_train)
 
     def folds(self, n_folds: int = DEFAULT_FOLDS) -> list[Split]:
         """Expanding folds: each tests on one of the last ``n_folds`` equal blocks and trains on all earlier rows."""
         starts = fold_starts(self.n_rows, n_folds)
-        rows = self.in_blocks(starts)
+        has_begun = self._is_at_or_after(starts)
         return [
-            _split_at_block(rows.where(F.col("block") <= block), block, start, starts.step)
-            for block, start in enumerate(starts, 1)
+            _split(self.rows.where(~has_ended), ~is_later, start, starts.step)
+            for start, is_later, has_ended in zip(starts, has_begun, [*has_begun[1:], F.lit(False)], strict=False)
         ]
 
 
-def _split_at_block(rows: DataFrame, block: int, n_train: int, n_test: int) -> Split:
-    side = F.when(F.col("block") < block, "train").otherwise("test")
-    return Split(rows.withColumn("side", side).drop("block"), n_train, n_test)
+def _split(rows: DataFrame, is_train: Column, n_train: int, n_test: int) -> Split:
+    return Split(rows.withColumn("side", F.when(is_train, "train").otherwise("test")), n_train, n_test, is_train)

@@ -74,7 +74,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
     )
-    n_features = len(STANDARD_FEATURES.numeric_features) + len(levels.dummies())
+    n_features = len(STANDARD_FEATURES.numeric_features) + levels.n_dummies
     widths = {"raw": None, "cleaned": n_features, "train": n_features, "test": n_features}
     stages = small_table(spark, widths.items(), "stage string, n_features int")
     return stages.join(sizes, "stage", "left").fillna(0, ["n_rows", "n_products"]).select(*sizes.columns, "n_features")

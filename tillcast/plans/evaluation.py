@@ -12,17 +12,19 @@ from tillcast.functions.values import all_present
 from tillcast.models.registry import Registry, SavedModel
 from tillcast.models.scoring import (
     error_curve,
+    for_all_models,
     history_for,
-    model_in_service,
     score_sales,
     source_columns,
+    with_model_in_service,
     with_prediction,
     with_prediction_by_model,
+    with_saved_prediction,
 )
 from tillcast.operators.encoding import by_level
 from tillcast.operators.series import with_history
 from tillcast.operators.splits import Timeline
-from tillcast.schema import TARGET
+from tillcast.schema import SALE_KEY, TARGET
 from tillcast.sources.tables import read_sales
 
 SEGMENTS = ("region", "sales_channel", "product_category", "sales_rep")
@@ -32,12 +34,16 @@ BAND_ACCURACY = 500
 
 
 def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate every saved model on the same holdout, in one pass over it, and rank them by RMSE."""
-    models = Registry.read(spark, data_dir).load_all()
-    holdout = _holdout(spark, data_dir, models)
-    model_ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    scored = with_prediction_by_model(holdout.withColumn("model_id", F.explode(model_ids)), models)
-    scores = scored.groupBy("model_id").agg(*_metrics("n_rows", *TRAINING_METRICS))
+    """Evaluate every saved model on the same holdout, in one pass per group of models, and rank them by RMSE."""
+    registry = Registry.read(spark, data_dir)
+    holdout = _holdout(spark, data_dir, registry.features())
+
+    def score(models: Sequence[SavedModel]) -> DataFrame:
+        model_ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
+        scored = with_prediction_by_model(holdout.withColumn("model_id", F.explode(model_ids)), models)
+        return scored.groupBy("model_id").agg(*_metrics("n_rows", *TRAINING_METRICS))
+
+    scores = for_all_models(registry, score)
     best_first = F.sort_array(F.collect_list(F.struct("rmse", F.struct("*").alias("scores"))))
     return scores.select(F.posexplode(best_first)).select("col.scores.*", (F.col("pos") + 1).alias("rank"))
 
@@ -45,7 +51,7 @@ def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the newest model's holdout error down by region, channel, category and rep."""
     model = Registry.read(spark, data_dir).load_newest()
-    holdout = _holdout(spark, data_dir, [model], SEGMENTS)
+    holdout = _holdout(spark, data_dir, model.ensemble.features, SEGMENTS)
     segments = by_level(with_prediction(holdout, model.ensemble), SEGMENTS, [TARGET, "prediction"])
     return segments.groupBy(F.col("column_name").alias("dimension"), "level").agg(
         *_metrics("n_rows", *MONITORING_METRICS)
@@ -57,7 +63,7 @@ def holdout_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Registry.read(spark, data_dir).load_newest()
     best_first = F.sort_array(F.collect_list(F.struct("rmse", "step")))
     return (
-        error_curve(_holdout(spark, data_dir, [model]), model.ensemble)
+        error_curve(_holdout(spark, data_dir, model.ensemble.features), model.ensemble)
         .select(F.posexplode(best_first))
         .select(
             F.lit(model.model_id).cast("bigint").alias("model_id"),
@@ -87,12 +93,11 @@ def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployed_model_monthly_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by month the error of the model that was in service when each day began, to show when to retrain."""
-    models = Registry.read(spark, data_dir).load_all()
-    sales = with_history(read_sales(spark, data_dir), history_for(model.ensemble for model in models))
-    in_service = model_in_service(models, lambda saved_at: F.to_date(saved_at) < F.col("sale_date"))
-    served = sales.withColumn("model_id", in_service).where(all_present(["model_id", TARGET]))
+    registry, sales = Registry.read(spark, data_dir), read_sales(spark, data_dir)
+    eve = F.col("sale_date").cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND")
+    served = with_model_in_service(with_history(sales, history_for(registry.features())), registry, eve, SALE_KEY, sales)
     return (
-        with_prediction_by_model(served, models)
+        with_saved_prediction(served.where(all_present(["model_id", TARGET])), registry)
         .groupBy(F.trunc("sale_date", "month").alias("month_start"), "model_id")
         .agg(*_metrics("n_rows", *MONITORING_METRICS))
     )
@@ -103,10 +108,10 @@ def _metrics(*names: str) -> list[Column]:
 
 
 def _holdout(
-    spark: SparkSession, data_dir: str, models: Sequence[SavedModel], further_columns: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, features: Sequence[str], further_columns: Sequence[str] = ()
 ) -> DataFrame:
-    """The test side of the complete sales, with the columns that the models read."""
-    columns = [TARGET, *source_columns(model.ensemble for model in models), *further_columns]
+    """The test side of the complete sales, with the columns behind the features."""
+    columns = [TARGET, *source_columns(features), *further_columns]
     return Timeline.of_complete_sales(read_sales(spark, data_dir), columns).split().test
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,14 @@ from tillcast.operators.features import (
     features_for,
     seed_rows,
 )
+from tillcast.operators.series import LAGS
 from tillcast.operators.splits import Timeline
 from tillcast.plans.ingest import report_counts
 from tillcast.schema import CSV_LINE_KEY, TARGET
 from tillcast.session import concurrently
 from tillcast.sources.csv_lines import folder_lines, read_exports, unpack_exports
 from tillcast.sources.outputs import Output
-from tillcast.sources.sales_csv import extra_columns, load_sales
+from tillcast.sources.sales_csv import LoadedSales, load_sales
 from tillcast.sources.tables import has_invalid_date, read_sales, read_table, typed_sales
 
 # The product that one-product jobs work on unless they are given another.
@@ -27,7 +30,7 @@ DEFAULT_PRODUCT = 1055
 
 
 def feature_table_build(
-    spark: SparkSession, data_dir: str, output: str | None = None, product: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, product: int | None = None, lags: Sequence[int] = LAGS
 ) -> DataFrame:
     """Write the feature table of all products, or of one, with its feature names and lookups.
 
@@ -38,7 +41,7 @@ def feature_table_build(
     with Output(spark, output).commit() as folder:
         stored, _ = concurrently(
             spark,
-            lambda: features_for(sales, product).save(folder),
+            lambda: features_for(sales, product, FeatureSpec.of(sales, lags)).save(folder),
             lambda: raw.where(has_invalid_date(raw)).write.parquet(f"{folder}/quarantine"),
         )
     return stored.compact()
@@ -52,10 +55,15 @@ def feature_table_one_product(
 
 
 def features_from_csv_folder(
-    spark: SparkSession, csv_folder: str, output: str | None = None, product: int | None = None
+    spark: SparkSession,
+    csv_folder: str,
+    output: str | None = None,
+    product: int | None = None,
+    lags: Sequence[int] = LAGS,
 ) -> DataFrame:
     """Run the whole preparation from a folder of CSV files to the written feature table."""
-    return save_csv_features(Output(spark, output), csv_folder, product).compact()
+    features, _ = save_csv_features(Output(spark, output), csv_folder, product, lags)
+    return features.compact()
 
 
 def wide_features_from_csv_folder(
@@ -63,9 +71,11 @@ def wide_features_from_csv_folder(
 ) -> DataFrame:
     """Build the feature table from CSV files with each unknown column as a further feature, ``extra_<name>``.
 
-    Most files lack any given extra column, so a sale without a value for one is kept, with a null.
+    The feature of a text column is its mean amount, ``extra_<name>_encoded``. Most files lack any given extra column,
+    so a sale without a value for one is kept, with a null.
     """
-    return save_csv_features(Output(spark, output), csv_folder, product, keep_extras=True).wide()
+    features, _ = save_csv_features(Output(spark, output), csv_folder, product, keep_extras=True)
+    return features.wide()
 
 
 def csv_to_feature_table(
@@ -100,13 +110,14 @@ def forecast_seed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return seed_rows(build_features(read_sales(spark, data_dir)).compact())
 
 
-def save_csv_features(store: Output, csv_folder: str, product: int | None, keep_extras: bool = False) -> FeatureTable:
+def save_csv_features(
+    store: Output, csv_folder: str, product: int | None, lags: Sequence[int] = LAGS, keep_extras: bool = False
+) -> tuple[FeatureTable, LoadedSales]:
     """Load CSV files and commit their sales, rejected lines, feature table and row counts together."""
     with store.commit() as folder:
         loaded = load_sales(folder_lines(store.spark, csv_folder), f"{folder}/sales", keep_extras)
-        extras = extra_columns(loaded.accepted) if keep_extras else {}
-        spec = FeatureSpec(identity=CSV_LINE_KEY, extra=tuple(extras))
-        stored = features_for(loaded.accepted.withColumns(extras), product, spec).save(folder)
+        spec = FeatureSpec.of(loaded.accepted, lags, CSV_LINE_KEY)
+        stored = features_for(loaded.accepted, product, spec).save(folder)
         n_raw, n_kept = loaded.n_accepted + loaded.n_rejected, stored.sales.count()
         report_counts(store.spark, folder, {"raw": n_raw, "rejected": loaded.n_rejected, "kept": n_kept})
-    return stored
+    return stored, loaded

@@ -42,7 +42,7 @@ def recursive_forecast_rolled(spark: SparkSession, data_dir: str, horizon: int =
 def recursive_backtest(spark: SparkSession, data_dir: str, horizon: int = SHORT_HORIZON) -> DataFrame:
     """Forecast each product's last sales from the one before them, and compare by step with repeating its amount."""
     model = Registry.read(spark, data_dir).load_newest().ensemble
-    history, series = history_for([model]), series_window()
+    history, series = history_for(model.features), series_window()
     later_amounts = F.array(*(F.lead(TARGET, step + 1).over(series) for step in range(check_horizon(horizon))))
     starts = (
         series_tail(read_sales(spark, data_dir), history.reach + 1 + horizon)
@@ -86,4 +86,4 @@ def model_forecast_report(
 
 def _forecast_from_last_sale(spark: SparkSession, data_dir: str, horizon: int) -> DataFrame:
     model = Registry.read(spark, data_dir).load_newest().ensemble
-    return with_forecast(latest_sales(read_sales(spark, data_dir), history_for([model])), model, horizon)
+    return with_forecast(latest_sales(read_sales(spark, data_dir), history_for(model.features)), model, horizon)

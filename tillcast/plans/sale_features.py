@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tillcast.operators.encoding import (
     fit_past_means,
     median_flag_columns,
 )
-from tillcast.operators.series import LAGS, LAGS_ONLY, ROLLING_ROWS, History, dated_sales, over_series, with_history
+from tillcast.operators.series import LAGS, ROLLING_ROWS, History, dated_sales, over_series, with_history
 from tillcast.operators.time_order import with_time_index
 from tillcast.schema import DUMMY_COLUMNS, PRODUCT_DAY, SALE_KEY, TARGET
 from tillcast.session import concurrently
@@ -36,10 +38,11 @@ def financial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sales(spark, data_dir).select("sale_id", *named(financial_columns()))
 
 
-def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_features(spark: SparkSession, data_dir: str, lags: Sequence[int] = LAGS) -> DataFrame:
     """Give each sale its place in its product's series and the amounts and quantities of earlier sales."""
-    lagged = with_history(read_sales(spark, data_dir), LAGS_ONLY, position="series_position")
-    return lagged.select("sale_id", "product_id", "sale_date", "series_position", *LAGS_ONLY.names)
+    history = History(tuple(lags), rolling_rows=0)
+    lagged = with_history(read_sales(spark, data_dir), history, position="series_position")
+    return lagged.select("sale_id", "product_id", "sale_date", "series_position", *history.names)
 
 
 def rolling_amount_stats(spark: SparkSession, data_dir: str, frame_rows: int = ROLLING_ROWS) -> DataFrame:
@@ -104,8 +107,8 @@ def encode_new_sales(spark: SparkSession, data_dir: str, output: str | None = No
     saved = Encodings.load(spark, f"{folder}/lookups")
     inputs = [*DUMMY_COLUMNS, *MEAN_FEATURES.values(), *MEDIAN_FLAGS.values()]
     feed = read_feed(spark, data_dir).select("delivery_id", "sale_id", *inputs)
-    encoded = saved.apply(feed.distinct(), ["delivery_id"], keyed_like=feed)
-    lists = {"dummies": saved.levels.set_dummies(), "unseen": saved.unseen()}
+    encoded = saved.apply(saved.levels.attach(feed.distinct(), ["delivery_id"], feed), ["delivery_id"], feed)
+    lists = {"dummies": saved.levels.set_dummies(encoded), "unseen": saved.unseen()}
     return encoded.select("delivery_id", "sale_id", *MEAN_FEATURES, *MEDIAN_FLAGS, *named(lists))
 
 

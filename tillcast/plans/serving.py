@@ -9,18 +9,17 @@ from tillcast.functions.metrics import error_metrics
 from tillcast.functions.projection import WEEKLY_BASELINE, bounds
 from tillcast.functions.values import all_present, named
 from tillcast.models.registry import Registry
-from tillcast.models.scoring import history_for, model_in_service, score_sales, with_prediction_by_model
+from tillcast.models.scoring import history_for, score_sales, with_model_in_service, with_saved_prediction
 from tillcast.operators.joins import Lookup, as_of_join
-from tillcast.operators.responses import BaseLevels, forecast_responses
+from tillcast.operators.responses import CURRENCY, BaseLevels, forecast_scope, write_baseline_responses
 from tillcast.operators.series import closing_sales
 from tillcast.schema import DUMMY_COLUMNS, MEASURES, SALE_KEY, TARGET
-from tillcast.session import concurrently, shuffle_partitions
+from tillcast.session import concurrently
 from tillcast.sources.outputs import Output
-from tillcast.sources.requests import REQUEST_KEY, read_forecast_requests, read_predict_requests
+from tillcast.sources.requests import REQUEST_KEY, read_predict_requests, staged_forecast_requests
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import read_sales, write_json, write_table
 
-CURRENCY = "USD"
 # Daily actuals meet forecasts in spans of this many days, so that a request joins a few rows instead of one per day.
 SPAN_DAYS = 16
 
@@ -41,18 +40,18 @@ def predict_responses(spark: SparkSession, data_dir: str, output: str | None = N
     A request names just a product, a region and a quantity. The other features are those of the product's last sale
     before the day of the call.
     """
-    models = Registry.read(spark, data_dir).load_all()
-    history = history_for(model.ensemble for model in models)
+    registry, called_at = Registry.read(spark, data_dir), F.col("received_at").cast("timestamp_ntz")
+    history = history_for(registry.features())
     requests, closing = concurrently(
         spark,
-        lambda: stage(read_predict_requests(spark, data_dir)),
+        lambda: stage(with_model_in_service(read_predict_requests(spark, data_dir), registry, called_at, REQUEST_KEY)),
         lambda: closing_sales(read_sales(spark, data_dir), history.columns, history.reach),
     )
     asked = requests.withColumnRenamed("quantity", "quantity_sold").withColumn("on_day", F.to_date("received_at"))
     borrowed = [name for name in (*MEASURES, *DUMMY_COLUMNS, *history.names) if name not in asked.columns]
     known = closing.select("product_id", F.col("sale_date").alias("on_day"), "sale_id", "sale_date", *borrowed)
 
-    model_id = model_in_service(models, lambda saved_at: saved_at <= F.col("received_at"))
+    model_id = F.col("model_id")
     error = F.coalesce("error", F.when(model_id.isNull(), "no_model").when(F.col("sale_id").isNull(), "no_history"))
     success = error.isNull()
     resolved = as_of_join(asked, known, ["product_id"], "on_day", REQUEST_KEY, tie_break=SALE_KEY).withColumns(
@@ -65,7 +64,7 @@ def predict_responses(spark: SparkSession, data_dir: str, output: str | None = N
             "timestamp": F.current_timestamp(),
         }
     )
-    responses = with_prediction_by_model(resolved, models).select(
+    responses = with_saved_prediction(resolved, registry).select(
         *REQUEST_KEY, "success", "error", "model_id", "sale_id", "prediction", "currency", "timestamp"
     )
     with Output(spark, output).commit() as folder:
@@ -78,11 +77,11 @@ def forecast_report(spark: SparkSession, data_dir: str, output: str | None = Non
     A failed request has a single row, with step 0 and its error.
     """
     levels, requests = concurrently(
-        spark, lambda: BaseLevels.fit(read_sales(spark, data_dir)), lambda: _staged_forecast_requests(spark, data_dir)
+        spark, lambda: BaseLevels.fit(read_sales(spark, data_dir)), lambda: staged_forecast_requests(spark, data_dir)
     )
     resolved = levels.resolve(requests)
     with Output(spark, output).commit() as folder:
-        forecast_responses(resolved).write.json(f"{folder}/responses")
+        write_baseline_responses(resolved, f"{folder}/responses")
 
     base, days, step = F.col("base"), F.col("days"), F.col("step")
     summary, predicted = WEEKLY_BASELINE.summary(base, days), WEEKLY_BASELINE.at(base, step)
@@ -103,8 +102,8 @@ def forecast_report(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def requested_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each forecast request with the sales dated up to its day, and compare with what was sold afterwards."""
-    valid = _staged_forecast_requests(spark, data_dir).where("error IS NULL")
-    asked = valid.withColumn("scope", _scope())
+    valid = staged_forecast_requests(spark, data_dir).where("error IS NULL")
+    asked = valid.withColumn("scope", forecast_scope())
     daily = _daily_means(read_sales(spark, data_dir), first_day=valid.agg(F.min("as_of")).scalar())
     known = daily.select("scope", F.col("sale_date").alias("as_of"), "base", "last_date")
     spans = daily.groupBy("scope", _span(F.col("sale_date")).alias("span")).agg(
@@ -134,16 +133,6 @@ def requested_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _staged_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A request is a few bytes that stand for many forecast days, so the number of tasks is not left to its size."""
-    return stage(read_forecast_requests(spark, data_dir).repartition(shuffle_partitions(spark), *REQUEST_KEY))
-
-
-def _scope() -> Column:
-    """A join key for what a forecast is about: one product, or all sales where the product is null."""
-    return F.coalesce(F.col("product_id").cast("string"), F.lit("all"))
-
-
 def _span(date: Column) -> Column:
     return F.floor(F.unix_date(date) / SPAN_DAYS)
 
@@ -160,7 +149,7 @@ def _daily_means(sales: DataFrame, first_day: Column) -> DataFrame:
         .groupingSets(grains, "product_id", "sale_date")
         .agg(F.sum(TARGET).alias("total"), F.count("*").alias("n"), F.grouping("product_id").alias("is_overall"))
         .where("is_overall = 1 OR product_id IS NOT NULL")
-        .withColumn("scope", _scope())
+        .withColumn("scope", forecast_scope())
     )
     days = Window.partitionBy("scope").orderBy("sale_date")
     all_days = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -7,18 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.metrics import TRAINING_METRICS
 from tillcast.functions.projection import DEFAULT_HORIZON, check_horizon
 from tillcast.models.bundle import ModelBundle
 from tillcast.models.recursion import forecast_steps, with_forecast
 from tillcast.models.registry import MODEL_TABLES, Registry
 from tillcast.models.scoring import SERVED_COLUMNS, with_prediction
+from tillcast.models.service import ModelService
 from tillcast.models.settings import PRODUCTION, Boosting
 from tillcast.models.validation import fit_on, holdout_scores
-from tillcast.operators.features import seed_rows
-from tillcast.operators.splits import Timeline
-from tillcast.schema import PRODUCT_DAY, TARGET
+from tillcast.operators.features import feature_vector, seed_rows
+from tillcast.operators.series import LAGS
+from tillcast.operators.splits import TEST_SHARE, Timeline
+from tillcast.plans.feature_tables import save_csv_features
+from tillcast.plans.training_sets import empty_if_too_few_rows, pooled_timeline, trainable_split
+from tillcast.schema import CSV_LINE_KEY, PRODUCT_DAY, TARGET
+from tillcast.session import concurrently
+from tillcast.sources.csv_lines import read_exports, unpack_exports
 from tillcast.sources.outputs import Output
+from tillcast.sources.requests import read_predict_requests, staged_forecast_requests
 from tillcast.sources.tables import copy_absent_tables, read_sales, small_table, write_table
 
 # What the model in service is trained on by default. All of it is known for a sale that has no amount yet.
@@ -37,6 +43,15 @@ SERVING_FEATURES = (
     "region_West",
 )
 
+RETRAINING_SCHEMA = (
+    "n_train bigint, n_test bigint, baseline_rmse double, current_model_id bigint, current_rmse double, "
+    "candidate_rmse double, promoted boolean, n_models bigint, serving_model_id bigint, serving_rmse double"
+)
+EXTRA_SCORE_SCHEMA = (
+    "file_id bigint, line_no int, product_id bigint, n_features int, extra_features array<double>, actual double, "
+    "prediction double, prediction_before_save double"
+)
+
 
 def score_with_trained_model(
     spark: SparkSession, data_dir: str, model_dir: str, output: str | None = None
@@ -46,7 +61,7 @@ def score_with_trained_model(
     The sales are encoded with the lookups saved beside the model. A one-product model scores only its own product.
     """
     bundle = ModelBundle.load(spark, model_dir)
-    scored = with_prediction(bundle.features_of(read_sales(spark, data_dir)), bundle.model)
+    scored = with_prediction(bundle.features_of(read_sales(spark, data_dir, keep_extras=True)), bundle.model)
     scores = scored.select("sale_id", *PRODUCT_DAY, F.col(TARGET).alias("actual"), "prediction")
     with Output(spark, output).commit() as folder:
         return write_table(scores, f"{folder}/scores")
@@ -58,42 +73,109 @@ def forecast_with_trained_model(
     """Forecast each product from its last complete sale, with the model that a training job saved in ``model_dir``."""
     check_horizon(horizon)
     bundle = ModelBundle.load(spark, model_dir)
-    seeds = seed_rows(bundle.features_of(read_sales(spark, data_dir)))
+    seeds = seed_rows(bundle.features_of(read_sales(spark, data_dir, keep_extras=True)))
     return forecast_steps(with_forecast(seeds, bundle.model, horizon)).select(
         "product_id", "step", F.col("sale_id").alias("seed_sale_id"), "prediction"
     )
 
 
+@empty_if_too_few_rows(RETRAINING_SCHEMA)
 def retrain_serving_model(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     features: Sequence[str] = SERVING_FEATURES,
     settings: Boosting = PRODUCTION,
+    test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """Train a model for the scoring and forecasting jobs, and save it if it beats the one in service on the holdout.
 
     The model is added to the saved models under ``output``, which start as copies of those in the data folder. To put
-    it into service, name the data folder itself as the output. Each of the two models gets a row of metrics.
+    it into service, name the data folder itself as the output. The report ends with the newest model as read back.
     """
     folder = Output(spark, output).root
     copy_absent_tables(spark, data_dir, folder, MODEL_TABLES)
-    registry = Registry.read(spark, folder)
-    split = Timeline.of_complete_sales(read_sales(spark, data_dir), [TARGET, *SERVED_COLUMNS]).split()
-
-    new_id = registry.unused_id()
-    models = {new_id: fit_on(split, features, settings)}
-    if not registry.catalog.isEmpty():
-        in_service = registry.load_newest()
-        models[in_service.model_id] = in_service.ensemble
-    scores = {model_id: holdout_scores(split, model) for model_id, model in models.items()}
-    winner = min(scores, key=lambda model_id: (scores[model_id].rmse, model_id))
-    if winner == new_id:
-        Registry.of(spark, models[new_id], settings, new_id).write(folder)
-
-    rows = [
-        (model_id, model_id == new_id, model_id == winner, *(score[name] for name in TRAINING_METRICS))
-        for model_id, score in scores.items()
-    ]
-    metrics = ", ".join(f"{name} double" for name in TRAINING_METRICS)
-    return small_table(spark, rows, f"model_id bigint, is_new boolean, in_service boolean, {metrics}")
+    timeline = Timeline.of_complete_sales(read_sales(spark, data_dir), [TARGET, *SERVED_COLUMNS])
+    split = trainable_split(timeline, test_share)
+
+    def newest_with_rmse(registry: Registry) -> tuple[int | None, float | None]:
+        if registry.catalog.isEmpty():
+            return None, None
+        newest = registry.load_newest()
+        return newest.model_id, holdout_scores(split, newest.ensemble).rmse
+
+    before = Registry.read(spark, folder)
+    current_id, current_rmse = newest_with_rmse(before)
+    candidate = fit_on(split, features, settings)
+    scores = holdout_scores(split, candidate)
+    promoted = current_rmse is None or current_rmse > scores.rmse
+    if promoted:
+        Registry.of(spark, candidate, settings, before.unused_id()).newer_than(before).write(folder)
+
+    after = Registry.read(spark, folder)
+    comparison = split.n_train, split.n_test, scores.baseline_rmse, current_id, current_rmse, scores.rmse, promoted
+    return small_table(spark, [(*comparison, after.catalog.count(), *newest_with_rmse(after))], RETRAINING_SCHEMA)
+
+
+@empty_if_too_few_rows(EXTRA_SCORE_SCHEMA)
+def train_with_extra_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Boosting = PRODUCTION,
+    lags: Sequence[int] = LAGS,
+    test_share: float = TEST_SHARE,
+) -> DataFrame:
+    """Train on the shop exports with every unknown column as a feature, and score the holdout from the saved files.
+
+    ``extra_features`` lists the extras by header. ``prediction_before_save`` comes from the model and the encodings as
+    fitted, as proof that saving lost nothing.
+    """
+    store, csv_folder = Output(spark, output), unpack_exports(read_exports(spark, data_dir))
+    features, loaded = save_csv_features(Output(spark, f"{store.root}/prepared"), csv_folder, None, lags, keep_extras=True)
+    split = trainable_split(Timeline(features.model_inputs(), CSV_LINE_KEY), test_share)
+    trained = fit_on(split, features.names, settings)
+    with store.commit() as folder:
+        ModelBundle.of(trained, features).save(spark, folder, settings)
+        saved = ModelBundle.load(spark, folder)
+        holdout = saved.features_of(loaded.accepted, CSV_LINE_KEY).where(~split.is_train)
+        scores = with_prediction(holdout, saved.model).select(
+            *CSV_LINE_KEY,
+            "product_id",
+            F.lit(len(saved.model.features)).alias("n_features"),
+            feature_vector(holdout, saved.spec.extra_features).alias("extra_features"),
+            F.col(TARGET).alias("actual"),
+            "prediction",
+        )
+        as_trained = with_prediction(split.test, trained, "prediction_before_save")
+        both = scores.join(as_trained.select(*CSV_LINE_KEY, "prediction_before_save"), list(CSV_LINE_KEY))
+        return write_table(both, f"{folder}/scores")
+
+
+def train_and_serve_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Boosting = PRODUCTION,
+    lags: Sequence[int] = LAGS,
+    test_share: float = TEST_SHARE,
+) -> DataFrame:
+    """Train and save the all-products model, and answer every logged request as JSON with the model as loaded.
+
+    A request starts from its product's last complete sale, or from the very last if it names no product. The result
+    has a row per request and step; a failed request has one row, with step 0 and its error.
+    """
+    features, timeline = pooled_timeline(spark, data_dir, lags)
+    split = timeline.split(test_share)
+    with Output(spark, output).commit() as folder:
+        saved = None
+        if split.n_train:
+            ModelBundle.of(fit_on(split, features.names, settings), features).save(spark, folder, settings)
+            saved = ModelBundle.load(spark, folder)
+        service = ModelService(saved, features, timeline.rows)
+        predictions, forecasts = concurrently(
+            spark,
+            lambda: service.predict(read_predict_requests(spark, data_dir), f"{folder}/predict_responses"),
+            lambda: service.forecast(staged_forecast_requests(spark, data_dir), f"{folder}/forecast_responses"),
+        )
+    return predictions.unionByName(forecasts)

@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.deliveries import VERSION, Changes, versioned
-from tillcast.operators.features import FeatureTable, build_features, refresh_features
+from tillcast.operators.deliveries import VERSION, Changes, stored_sales, versioned
+from tillcast.operators.features import FeatureTable, build_features
 from tillcast.operators.series import LAGS_ONLY, with_history
 from tillcast.schema import LAGGED_COLUMNS, SALE_COLUMNS, SALE_KEY
 from tillcast.session import concurrently
-from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.outputs import Output
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import read_feed, read_sales, write_table
 
 
 def sales_feed_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert the feed into the stored sales table, which starts as the history. Only changed sales are written.
+    """Upsert the feed into the stored sales table, which starts as the history. Only touched buckets are rewritten.
 
     ``action`` compares a sale with the history: 'kept', 'updated' or 'inserted'.
     """
     store = Output(spark, output)
-    table = KeyedTable(store, "sales", SALE_KEY)
-    if not store.commits:
+    table = stored_sales(store)
+    if not store.has_commits:
         with store.commit() as folder:
             table.write_whole(folder, versioned(read_sales(spark, data_dir)).withColumn("action", F.lit("kept")))
 
@@ -39,34 +38,32 @@ def feature_table_refresh(spark: SparkSession, data_dir: str, output: str | None
     """Apply the feed to the stored all-products feature table, building it from the history first if there is none.
 
     Rows, lookups and feature names change together in one commit, which also keeps the merged sales for the next feed.
-    A feed that was already applied writes nothing.
+    Means, medians and the time index change on every row, so all rows are derived afresh, which takes one shuffle. A
+    feed that was already applied writes nothing.
     """
     store = Output(spark, output)
     sales = store.read("sales") if store.holds("sales") else versioned(read_sales(spark, data_dir))
 
     def stored_table() -> FeatureTable:
-        if store.commits:
+        if store.has_commits:
             return FeatureTable.load(spark, store.latest())
         with store.commit() as first:
             return build_features(sales).save(first)
 
-    versions = sales.select(*SALE_KEY, "product_id", *VERSION)
-    stored, changes = concurrently(spark, stored_table, lambda: Changes(versions, read_feed(spark, data_dir)))
+    versions = sales.select(*SALE_KEY, *VERSION)
+    feed = read_feed(spark, data_dir)
+    stored, changes = concurrently(spark, stored_table, lambda: Changes.to_whole_table(versions, feed))
     if changes.table.isEmpty():
         return stored.compact()
     with store.commit() as folder:
-        merged, touched = concurrently(
-            spark,
-            lambda: write_table(changes.applied_to(sales).drop("is_new"), f"{folder}/sales"),
-            changes.touched_products,
-        )
-        return refresh_features(stored, merged, touched).save(folder).compact()
+        merged = write_table(changes.applied_to(sales).drop("is_new"), f"{folder}/sales")
+        return build_features(merged).save(folder).compact()
 
 
 def lag_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sales whose lags the feed adds or changes. Only the series that it touches are computed."""
     history = read_sales(spark, data_dir).select(*SALE_KEY, "product_id", "sale_date", *LAGGED_COLUMNS)
-    changes = Changes(history, read_feed(spark, data_dir).select(*history.columns, *VERSION))
+    changes = Changes.to_whole_table(history, read_feed(spark, data_dir).select(*history.columns, *VERSION))
     touched = changes.touched_products().attach(history, SALE_KEY, "left_semi")
     before, after = concurrently(
         spark,

@@ -1,7 +1,8 @@
 """CSV files as a table of numbered lines.
 
 Every reader here returns ``file_id``, ``file_name``, ``line_no`` (the header is line 1) and ``line`` without its
-ending. Each line also carries its file's ``header`` as a list of names, and the columns of ``header_layout``.
+ending, which is LF, CRLF or, at the very end of a file in a folder, a lone CR. Each line also carries its file's
+``header`` as a list of names, and the columns of ``header_layout``.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from tillcast.functions.csv_text import header_layout, header_names
 from tillcast.operators.joins import Lookup
 from tillcast.schema import CSV_LINE_KEY, SALE_FIELDS, require_columns
 from tillcast.session import integer_setting, shuffle_partitions
-from tillcast.sources.folders import hadoop_path
+from tillcast.sources.folders import folder_depth, hadoop_path
 from tillcast.sources.scratch import scratch_folder, stage, stage_and_measure
 from tillcast.sources.tables import on_all_cores, read_table
 
-# A file with such a name carries its own id. Any other file is identified by a hash of its path.
+# A file with such a name carries its own id. Any other is identified by a hash of its path within its folder.
 EXPORT_NAME = "export-{}.csv"
 EXPORT_NAME_PATTERN = r"\Aexport-(0|-?[1-9][0-9]*)\.csv\z"
 
@@ -93,21 +94,22 @@ def archived_lines(exports: DataFrame) -> DataFrame:
 def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file or of every file in a folder."""
     files, is_small = spark.read.load(path, format="binaryFile"), _is_small_plain_file(spark)
-    lines = export_lines(_regrouped(files.where(is_small).select(*_origin(), _content())))
+    origin = _origin(spark, path)
+    lines = export_lines(_regrouped(files.where(is_small).select(*origin, _content())))
     if files.where(~is_small).isEmpty():
         return lines
-    return lines.unionByName(_number_lines(spark.read.text(path, lineSep="\n").where(~is_small)))
+    return lines.unionByName(_number_lines(spark.read.text(path, lineSep="\n").where(~is_small), origin))
 
 
 def file_stream(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
     """The files that land in a folder, for ``batch_lines``: small ones with their content, others with their path."""
     files = reader.load(folder, format="binaryFile", schema=BINARY_FILE_SCHEMA)
     is_small = _is_small_plain_file(spark)
-    small = files.where(is_small).select(*_origin(), _content())
+    small = files.where(is_small).select(*_origin(spark, folder), _content())
     return small.unionByName(files.where(~is_small).select("path"), allowMissingColumns=True)
 
 
-def batch_lines(batch: DataFrame) -> DataFrame:
+def batch_lines(batch: DataFrame, folder: str) -> DataFrame:
     """The lines of one micro-batch of ``file_stream``, whose number of files the stream bounds."""
     # Spark lists a batch's files twice if the name of one of them holds a wildcard character.
     once_each = _regrouped(batch).dropDuplicates(["file_id", "path"])
@@ -116,10 +118,10 @@ def batch_lines(batch: DataFrame) -> DataFrame:
         return export_lines(files)
     without_wildcards = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in measured["large_paths"]]
     large = batch.sparkSession.read.text(without_wildcards, lineSep="\n")
-    return export_lines(files).unionByName(_number_lines(large))
+    return export_lines(files).unionByName(_number_lines(large, _origin(batch.sparkSession, folder)))
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
+def _number_lines(text: DataFrame, origin: list[Column]) -> DataFrame:
     """Number the lines from Spark's text reader and give each its header.
 
     A large file is read as many splits in parallel. A line's number is its place in its split plus the lines of the
@@ -128,7 +130,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
     line, value = F.col("line"), F.col("value")
     lines = stage(
         text.select(
-            *_origin(),
+            *origin,
             F.col("_metadata.file_block_start").alias("split_start"),
             F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
             F.monotonically_increasing_id().alias("read_no"),
@@ -161,13 +163,18 @@ def _is_small_plain_file(spark: SparkSession) -> Column:
     return is_plain & (F.col("_metadata.file_size") <= _whole_file_bytes(spark))
 
 
-def _origin() -> list[Column]:
+def _origin(spark: SparkSession, path: str) -> list[Column]:
+    """A file's id and name. The id breaks ties between sales, so it must not depend on where the folder lies."""
+    up_to_folder = rf"\A[^/]*(?://[^/]*)?(?:/[^/]*){{{folder_depth(spark, path)}}}/"
     own_id = F.regexp_extract("_metadata.file_name", EXPORT_NAME_PATTERN, 1).try_cast("bigint")
-    return [F.coalesce(own_id, F.xxhash64("_metadata.file_path")).alias("file_id"), F.col("_metadata.file_name")]
+    hashed_path = F.xxhash64(F.regexp_replace("_metadata.file_path", up_to_folder, ""))
+    return [F.coalesce(own_id, hashed_path).alias("file_id"), F.col("_metadata.file_name")]
 
 
 def _content() -> Column:
-    return F.col("content").cast("string").alias("content")
+    """The text reader cannot tell whether a last line was closed, so here too a CR at the very end ends the line."""
+    text = F.col("content").cast("string")
+    return F.when(text.endswith("\r"), F.concat(text, F.lit("\n"))).otherwise(text).alias("content")
 
 
 def _regrouped(files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,36 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(located, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file, and create the folders above it."""
+    file_system, located = hadoop_path(spark, path)
+    with closing(file_system.create(located, True)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, located = hadoop_path(spark, path)
+    with closing(file_system.open(located)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name in an existing folder of the same file system."""
+    file_system, located = hadoop_path(spark, path)
+    if not file_system.rename(located, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many levels below the root a folder lies, or the innermost folder around a file or glob pattern."""
+    file_system, located = hadoop_path(spark, path)
+    folder = file_system.makeQualified(located)
+    while folder.depth() and not file_system.isDirectory(folder):
+        folder = folder.getParent()
+    return folder.depth()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     file_system, located = hadoop_path(spark, pattern)

@@ -1,24 +1,24 @@
-"""Upserts on plain Parquet: a whole copy of a table, with the rows that changed since laid over it."""
+"""Upserts on plain Parquet: a table in buckets of keys, of which a commit reads and rewrites only those it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.errors import TillcastError
-from tillcast.sources.folders import exists, stored_bytes
+from tillcast.session import integer_setting, shuffle_partitions
+from tillcast.sources.folders import matching, read_text, stored_bytes, write_text
 from tillcast.sources.outputs import Output
-from tillcast.sources.tables import write_table
 
-# What a commit holds of a table, as the ending of its folder name: all rows, the rows that the commit changed, or
-# all rows changed since the last whole copy.
-WHOLE, CHANGES, ALL_CHANGES = "", "_changes", "_all_changes"
-
-# A new whole copy is worth writing once the changes take this share of the old one's bytes.
-REWRITE_SHARE = 0.25
+# A table whose buckets have grown beyond this on average is dealt into several times as many.
+BUCKET_BYTES_SETTING = "spark.tillcast.bucketBytes"
+BUCKET_BYTES = 256 * 1024 * 1024
+GROWTH_FACTOR = 4
 
 
 def replace_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,87 +27,81 @@ def replace_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return untouched.unionByName(changes, allowMissingColumns=True)
 
 
+class _Layout(NamedTuple):
+    """A table as of one commit: for each bucket with rows, its folder below the output and its size in bytes."""
+
+    schema: dict
+    n_buckets: int
+    buckets: dict[str, tuple[str, int]]
+
+
 class KeyedTable:
-    """A table with one row per key that takes upserts without being rewritten each time.
+    """A table with one row per key. Reading it is a plain scan, however many upserts it has taken.
 
-    Every ``compact_every`` commits, the changes are merged so that reading stays cheap. A changed row that fails
-    ``keep`` deletes its key.
+    Rows that agree in ``locality``, an expression of the keys, share a bucket, so choose what a batch of changes tends
+    to have in common. A changed row that fails ``keep`` deletes its key.
     """
 
     def __init__(
-        self, output: Output, name: str, keys: Sequence[str], keep: Column | None = None, compact_every: int = 32
+        self, output: Output, name: str, keys: Sequence[str], keep: Column | None = None, locality: Column | None = None
     ):
         self.output = output
         self.name = name
         self.keys = list(keys)
         self._keep = F.lit(True) if keep is None else keep
-        self._compact_every = compact_every
-        self._schema: StructType | None = None
-        self._contents: dict[str, str] = {}
+        together = map(F.col, keys) if locality is None else [locality]
+        self._hash = F.xxhash64(*(value.cast("string") for value in together))
 
-    def write_whole(self, folder: str, rows: DataFrame) -> None:
+    def write_whole(self, folder: str, rows: DataFrame, n_buckets: int | None = None) -> None:
         """Make ``rows`` the table's content as of the commit being written to ``folder``."""
-        self._schema = write_table(rows.where(self._keep), self._path(folder, WHOLE)).schema
+        empty = _Layout(rows.schema.jsonValue(), n_buckets or shuffle_partitions(self.output.spark), {})
+        self._write(folder, rows, empty)
 
     def upsert(self, folder: str, changes: DataFrame) -> None:
-        """Add or replace rows as part of the commit being written to ``folder``."""
-        spark, (whole_path, change_paths) = self.output.spark, self._current_paths()
-        numbered = changes.withColumn("commit_no", F.lit(self.output.last_number + 1).cast("bigint"))
-        if len(change_paths) + 1 < self._compact_every:
-            write_table(numbered, self._path(folder, CHANGES))
-        elif stored_bytes(spark, change_paths) < REWRITE_SHARE * stored_bytes(spark, [whole_path]):
-            merged = replace_rows(self._read_changes(whole_path, change_paths), numbered, self.keys)
-            write_table(merged, self._path(folder, ALL_CHANGES))
-        else:
-            self.write_whole(folder, replace_rows(self.read(), changes, self.keys))
+        """Add or replace rows as part of the commit being written to ``folder``. ``changes`` is read several times."""
+        layout = self._layout()
+        room = layout.n_buckets * integer_setting(self.output.spark, BUCKET_BYTES_SETTING, BUCKET_BYTES)
+        if sum(n_bytes for _, n_bytes in layout.buckets.values()) > room:
+            self.write_whole(folder, replace_rows(self.read(), changes, self.keys), GROWTH_FACTOR * layout.n_buckets)
+            return
+        touched = self._buckets_of(changes, layout)
+        untouched = {bucket: place for bucket, place in layout.buckets.items() if bucket not in touched}
+        rewritten = replace_rows(self._scan(layout, touched), changes, self.keys)
+        self._write(folder, rewritten, layout._replace(buckets=untouched))
 
     def read(self) -> DataFrame:
         """The table as of the newest commit."""
-        return self._overlay(lambda part: part)
+        layout = self._layout()
+        return self._scan(layout, layout.buckets)
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with a key that occurs in ``rows``. For few keys, all others are dropped as they are read."""
-        wanted = rows.select(*self.keys).distinct()
-        return self._overlay(lambda part: part.join(wanted, self.keys, "left_semi"))
-
-    def _overlay(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        whole_path, change_paths = self._current_paths()
-        whole = narrow(self.output.spark.read.schema(self._schema_at(whole_path)).parquet(whole_path))
-        if not change_paths:
-            return whole
-        changes = narrow(self._read_changes(whole_path, change_paths)).drop("commit_no")
-        return replace_rows(whole, changes, self.keys).where(self._keep)
-
-    def _read_changes(self, whole_path: str, change_paths: Sequence[str]) -> DataFrame:
-        """The last change of each key."""
-        schema = StructType([*self._schema_at(whole_path)]).add("commit_no", "long")
-        changes = self.output.spark.read.schema(schema).parquet(*change_paths)
-        if len(change_paths) == 1:
-            return changes
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit_no"))
-        return changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
-
-    def _schema_at(self, whole_path: str) -> StructType:
-        self._schema = self._schema or self.output.spark.read.parquet(whole_path).schema
-        return self._schema
-
-    def _current_paths(self) -> tuple[str, list[str]]:
-        """The last whole copy and the changes that are laid over it."""
-        changes, has_all_changes = [], False
-        for folder in reversed(self.output.commits):
-            content = self._content_of(folder)
-            if content == WHOLE:
-                return self._path(folder, WHOLE), changes
-            if not has_all_changes:
-                changes.append(self._path(folder, content))
-                has_all_changes = content == ALL_CHANGES
-        raise TillcastError(f"{self.output.root} holds no table named {self.name}")
-
-    def _content_of(self, folder: str) -> str:
-        if folder not in self._contents:
-            found = (kind for kind in (WHOLE, ALL_CHANGES) if exists(self.output.spark, self._path(folder, kind)))
-            self._contents[folder] = next(found, CHANGES)
-        return self._contents[folder]
-
-    def _path(self, folder: str, content: str) -> str:
-        return f"{folder}/{self.name}{content}"
+        """The stored rows with a key that occurs in ``rows``, from the buckets of those keys alone."""
+        layout, wanted = self._layout(), rows.select(*self.keys)
+        return self._scan(layout, self._buckets_of(wanted, layout)).join(wanted.distinct(), self.keys, "left_semi")
+
+    def _layout(self) -> _Layout:
+        if not self.output.holds(f"{self.name}.json"):
+            raise TillcastError(f"{self.output.root} holds no table named {self.name}")
+        return _Layout(**json.loads(read_text(self.output.spark, f"{self.output.latest()}/{self.name}.json")))
+
+    def _bucket(self, layout: _Layout) -> Column:
+        return F.pmod(self._hash, F.lit(layout.n_buckets)).cast("int").alias("bucket")
+
+    def _buckets_of(self, rows: DataFrame, layout: _Layout) -> set[str]:
+        return {str(bucket) for (bucket,) in rows.select(self._bucket(layout)).distinct().collect()}
+
+    def _scan(self, layout: _Layout, buckets: Iterable[str]) -> DataFrame:
+        paths = [f"{self.output.root}/{layout.buckets[bucket][0]}" for bucket in buckets if bucket in layout.buckets]
+        return self.output.spark.read.schema(StructType.fromJson(layout.schema)).parquet(*paths)
+
+    def _write(self, folder: str, rows: DataFrame, others: _Layout) -> None:
+        """Write ``rows`` into their buckets, and a layout of these and the ``others``."""
+        spark, path = self.output.spark, f"{folder}/{self.name}"
+        bucketed = rows.where(self._keep).select("*", self._bucket(others))
+        bucketed.hint("rebalance", "bucket").write.parquet(path, partitionBy="bucket")
+        buckets = dict(others.buckets)
+        for written in matching(spark, f"{path}/bucket=*"):
+            bucket = written.rpartition("=")[2]
+            below_root = f"{path.removeprefix(f'{self.output.root}/')}/bucket={bucket}"
+            buckets[bucket] = below_root, stored_bytes(spark, [written])
+        write_text(spark, f"{path}.json", json.dumps(others._replace(buckets=buckets)._asdict()))

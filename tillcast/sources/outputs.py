@@ -2,64 +2,120 @@
 
 A job never overwrites. It writes all its tables into a new numbered folder and then marks that folder as committed;
 readers see committed folders only. Old and abandoned folders are left to the storage's retention rules.
+
+``_attempts/N`` names the folder of the last attempt at commit N, so commits are found by number and never listed.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillcast.errors import TillcastError
-from tillcast.sources.folders import exists, matching, touch
+from tillcast.sources.folders import exists, read_text, touch, write_text
 from tillcast.sources.scratch import scratch_folder
 
 COMMIT_MARKER = "_COMMITTED"
 
 
 class Output:
-    """The commits under one output folder, for one writer at a time. Without a folder, scratch space is used."""
+    """The commits under one output folder, for one writer at a time. Without a folder, scratch space is used.
+
+    Commits count from 0 or 1 without gaps. ``last_number`` is that of the newest, and -1 before the first.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
-        markers = matching(spark, f"{self.root}/*/{COMMIT_MARKER}")
-        self.commits = [f"{self.root}/{marker.split('/')[-2]}" for marker in markers]
+        self.last_number = self._find_last_commit() if root else -1
 
     @property
-    def last_number(self) -> int:
-        """The number of the newest commit; -1 before the first."""
-        return int(self.commits[-1].rsplit("/", 1)[1].split("-")[0]) if self.commits else -1
+    def has_commits(self) -> bool:
+        """Whether any job has finished writing here."""
+        return self.last_number >= 0
+
+    def folder_of(self, number: int) -> str:
+        """The folder of a commit."""
+        return f"{self.root}/{read_text(self.spark, self._attempt(number))}"
 
     def latest(self) -> str:
         """The folder of the newest commit."""
-        if not self.commits:
+        if not self.has_commits:
             raise TillcastError(f"no job has finished writing to {self.root}")
-        return self.commits[-1]
+        return self.folder_of(self.last_number)
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder, and make it visible if the block ends without an error."""
         number = self.last_number + 1 if number is None else number
-        folder = f"{self.root}/{number:010d}-{uuid4().hex[:8]}"
-        yield folder
-        touch(self.spark, f"{folder}/{COMMIT_MARKER}")
-        self.commits.append(folder)
+        name = f"{number:010d}-{uuid4().hex[:8]}"
+        yield f"{self.root}/{name}"
+        write_text(self.spark, self._attempt(number), name)
+        touch(self.spark, f"{self.root}/{name}/{COMMIT_MARKER}")
+        self.last_number = number
 
     def holds(self, name: str) -> bool:
         """Whether there is a commit and the newest has a table of that name."""
-        return bool(self.commits) and exists(self.spark, f"{self.latest()}/{name}")
+        return self.has_commits and exists(self.spark, f"{self.latest()}/{name}")
 
     def read(self, name: str) -> DataFrame:
         """The named Parquet table of the newest commit."""
         return self.spark.read.parquet(f"{self.latest()}/{name}")
 
-    def read_appended(self, name: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-        """The rows that all commits together hold under ``name``."""
-        paths = [f"{folder}/{name}" for folder in self.commits]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.load(paths, format=file_format, schema=schema)
+    def _attempt(self, number: int) -> str:
+        return f"{self.root}/_attempts/{number}"
+
+    def _is_committed(self, number: int) -> bool:
+        was_attempted = exists(self.spark, self._attempt(number))
+        return was_attempted and exists(self.spark, f"{self.folder_of(number)}/{COMMIT_MARKER}")
+
+    def _find_last_commit(self) -> int:
+        absent = 1
+        while self._is_committed(absent):
+            absent *= 2
+        if absent == 1:
+            return 0 if self._is_committed(0) else -1
+        return bisect_left(range(absent), True, lo=absent // 2, key=lambda number: not self._is_committed(number)) - 1
+
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table to which every commit from number 1 on adds rows.
+
+    Every ``merge_every`` commits their rows are merged, and so in turn are that many merges. A million commits are
+    therefore read from fewer than a hundred folders, and no row is written more than four times.
+    """
+
+    output: Output
+    name: str
+    merge_every: int = 32
+
+    def append(self, folder: str, rows: DataFrame) -> None:
+        """Add ``rows`` as part of the commit being written to ``folder``."""
+        rows.write.parquet(f"{folder}/{self.name}")
+        number = max(self.output.last_number, 0) + 1
+        if earlier := self._paths(after=number - self._span(number)):
+            merged = self.output.spark.read.schema(rows.schema).parquet(f"{folder}/{self.name}", *earlier)
+            merged.write.parquet(f"{folder}/{self.name}_merged")
+
+    def read(self, schema: str) -> DataFrame:
+        """These columns of the rows of all commits."""
+        spark, paths = self.output.spark, self._paths(after=0)
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def _span(self, number: int) -> int:
+        """How many commits' rows a commit holds, its own included."""
+        return 1 if number % self.merge_every else self.merge_every * self._span(number // self.merge_every)
+
+    def _paths(self, after: int) -> list[str]:
+        paths, number = [], self.output.last_number
+        while number > after:
+            span = self._span(number)
+            paths.append(f"{self.output.folder_of(number)}/{self.name}{'_merged' if span > 1 else ''}")
+            number -= span
+        return paths

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.json_text import as_integer, as_string, member, object_members
 from tillcast.functions.projection import DEFAULT_HORIZON
 from tillcast.schema import require_columns
+from tillcast.session import shuffle_partitions
+from tillcast.sources.scratch import stage
 from tillcast.sources.tables import on_all_cores, read_table
 
 REQUEST_KEY = ("request_id",)
@@ -62,6 +64,11 @@ def read_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_forecast_requests(on_all_cores(read_table(spark, data_dir, "forecast_requests"))).distinct()
 
 
+def staged_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, stored. A request is a few bytes that stand for many days, so its size does not choose the tasks."""
+    return stage(read_forecast_requests(spark, data_dir).repartition(shuffle_partitions(spark), *REQUEST_KEY))
+
+
 def read_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct prediction request."""
     return parse_predict_requests(on_all_cores(read_table(spark, data_dir, "predict_requests"))).distinct()

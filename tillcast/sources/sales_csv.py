@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -10,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillcast.errors import TillcastError
 from tillcast.functions.calendar import parse_sale_date
 from tillcast.functions.csv_text import field_value, split_fields
 from tillcast.functions.values import parse_decimal, parse_integer
@@ -18,7 +16,6 @@ from tillcast.schema import CSV_LINE_KEY, SALE_COLUMNS, SALE_FIELDS
 from tillcast.sources.tables import write_table
 
 QUARANTINE_COLUMNS = (*CSV_LINE_KEY, "file_name", "reason", "line")
-MAX_EXTRA_COLUMNS = 10_000
 
 _PARSERS = {"bigint": parse_integer, "double": parse_decimal, "date": parse_sale_date, "string": lambda text: text}
 
@@ -109,24 +106,3 @@ def infer_types(lines: DataFrame) -> DataFrame:
     return values.groupBy("file_id", (F.col("offset") + 1).alias("position"), "column_name").agg(
         inferred.alias("inferred_type"), n_rows.alias("n_rows"), (n_rows - n_values).alias("n_missing")
     )
-
-
-def extra_columns(accepted: DataFrame) -> dict[str, Column]:
-    """A column ``extra_<name>`` for each name in ``extras``, of the narrowest type that holds it in all files."""
-    value = F.col("value")
-    narrowest = (
-        F.when(F.count(parse_integer(value)) == F.count(value), "bigint")
-        .when(F.count(parse_decimal(value)) == F.count(value), "double")
-        .otherwise("string")
-    )
-    types = accepted.select(F.explode("extras").alias("header", "value")).groupBy("header").agg(narrowest)
-    found = types.orderBy("header").take(MAX_EXTRA_COLUMNS + 1)
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise TillcastError(f"the files have over {MAX_EXTRA_COLUMNS} unknown columns; some may lack a header line")
-    columns: dict[str, Column] = {}
-    for header, kind in found:
-        name = "extra_" + re.sub("[^a-z0-9]+", "_", header.lower())
-        while name in columns:
-            name += "_"
-        columns[name] = _PARSERS[kind](F.try_element_at("extras", F.lit(header)))
-    return columns

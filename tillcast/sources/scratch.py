@@ -6,7 +6,7 @@ A staged table cuts lineage, lets later passes read only the columns they need,
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -56,9 +56,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _enclosing_folder.reset(token)
-        file_system, located = hadoop_path(spark, own_folder)
-        file_system.delete(located, True)
-        file_system.cancelDeleteOnExit(located)
+        _remove_own(spark, own_folder)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -70,3 +68,22 @@ def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     """Stage ``rows`` and evaluate the named aggregates over them in the same pass."""
     measured = Observation()
     return stage(rows.observe(measured, *named(aggregates))), measured.get
+
+
+def stage_steps(rows: DataFrame, advance: Callable[[DataFrame, int], DataFrame], n_steps: int) -> DataFrame:
+    """Stage ``advance(rows, step)`` for one step after another, removing each table once the next is stored."""
+    spark, superseded = rows.sparkSession, None
+    for step in range(n_steps):
+        own_folder = scratch_folder(spark)
+        rows = write_table(advance(rows, step), f"{own_folder}/rows")
+        if superseded:
+            _remove_own(spark, superseded)
+        superseded = own_folder
+    return rows
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``scratch_folder`` made in this run."""
+    file_system, located = hadoop_path(spark, folder)
+    file_system.delete(located, True)
+    file_system.cancelDeleteOnExit(located)

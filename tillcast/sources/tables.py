@@ -5,19 +5,24 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillcast.errors import TillcastError
 from tillcast.functions.calendar import parse_sale_date
-from tillcast.functions.values import finite
-from tillcast.schema import REQUIRED_COLUMNS, SALE_FIELDS, SALE_KEY, require_columns
+from tillcast.functions.values import finite, quoted
+from tillcast.schema import REQUIRED_COLUMNS, SALE_COLUMNS, SALE_FIELDS, SALE_KEY, require_columns
+from tillcast.session import integer_setting
 from tillcast.sources.folders import is_file, matching
 
 DELIVERY_KEY = ("delivery_id", "received_at", "sale_id")
 
+# The most columns that dummy levels, or unknown input columns, may add to a table.
+MAX_COLUMNS_SETTING = "spark.tillcast.maxColumns"
+MAX_COLUMNS = 10_000
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps the named table, as one Parquet file or a folder of them."""
@@ -76,8 +81,20 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
-def typed_sales(raw: DataFrame, identity: Sequence[str] = SALE_KEY) -> DataFrame:
-    """Give raw sales their types. Invalid dates and non-finite numbers become null; text stays as it is."""
+def collect_as_columns(rows: DataFrame, description: str) -> list[Row]:
+    """Collect a table of which every row is about to become a column, unless that is more than the session allows."""
+    most = integer_setting(rows.sparkSession, MAX_COLUMNS_SETTING, MAX_COLUMNS)
+    collected = rows.limit(most + 1).collect()
+    if len(collected) > most:
+        raise TillcastError(f"there are too many {description}: over {most}, which {MAX_COLUMNS_SETTING} can raise")
+    return collected
+
+
+def typed_sales(raw: DataFrame, identity: Sequence[str] = SALE_KEY, keep_extras: bool = False) -> DataFrame:
+    """Give raw sales their types. Invalid dates and non-finite numbers become null; text stays as it is.
+
+    Columns that are no part of a sale are dropped, or with ``keep_extras`` kept as text in the map ``extras``.
+    """
     require_columns(raw, [*identity, *REQUIRED_COLUMNS], "the sales table")
     stored_types = dict(raw.dtypes)
     columns = []
@@ -90,9 +107,17 @@ def typed_sales(raw: DataFrame, identity: Sequence[str] = SALE_KEY) -> DataFrame
             columns.append(finite(F.col(name).cast(wanted)).alias(name))
         else:
             columns.append(name if stored_types[name] == wanted else F.col(name).cast(wanted))
+    if keep_extras:
+        unknown = [name for name in raw.columns if name not in (*identity, *SALE_COLUMNS)]
+        entries = (part for name in unknown for part in (F.lit(name), _as_text(name, stored_types[name])))
+        columns.append(F.create_map(*entries).cast("map<string, string>").alias("extras"))
     return raw.select(*identity, *columns)
 
 
+def _as_text(name: str, stored_type: str) -> Column:
+    return (finite(quoted(name)) if stored_type in ("float", "double") else quoted(name)).cast("string")
+
+
 def has_invalid_date(raw: DataFrame) -> Column:
     """True for a raw sale whose date is text that names no day."""
     if dict(raw.dtypes)["sale_date"] != "string":
@@ -100,9 +125,9 @@ def has_invalid_date(raw: DataFrame) -> Column:
     return F.col("sale_date").isNotNull() & parse_sale_date(F.col("sale_date")).isNull()
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_sales(spark: SparkSession, data_dir: str, keep_extras: bool = False) -> DataFrame:
     """The recorded sales, typed."""
-    return typed_sales(read_table(spark, data_dir, "sale_history"))
+    return typed_sales(read_table(spark, data_dir, "sale_history"), keep_extras=keep_extras)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

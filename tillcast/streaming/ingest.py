@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.schema import TARGET
 from tillcast.sources.csv_lines import batch_lines, file_stream, read_exports, unpack_exports
-from tillcast.sources.outputs import Output
+from tillcast.sources.outputs import AppendedTable, Output
 from tillcast.sources.sales_csv import load_sales
 from tillcast.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -25,19 +25,21 @@ def watch_csv_folder(
     """
 
     def load_files(files: DataFrame, folder: str) -> None:
-        loaded = load_sales(batch_lines(files), f"{folder}/sales")
+        loaded = load_sales(batch_lines(files, csv_folder), f"{folder}/sales")
         outcomes = loaded.accepted.unionByName(loaded.rejected, allowMissingColumns=True)
-        outcomes.groupBy("file_id").agg(
+        per_file = outcomes.groupBy("file_id").agg(
             F.count_if(F.col("reason").isNull()).alias("n_accepted"),
             F.count("reason").alias("n_rejected"),
             F.sum(TARGET).alias("total_amount"),
             F.min("sale_date").alias("first_date"),
             F.max("sale_date").alias("last_date"),
-        ).write.parquet(f"{folder}/load_log")
+        )
+        load_log.append(folder, per_file)
 
     store = Output(spark, output)
+    load_log = AppendedTable(store, "load_log")
     run_stream(file_stream(spark, pace.reader(spark), csv_folder), store, load_files, pace)
-    return store.read_appended("load_log", LOAD_LOG_SCHEMA)
+    return load_log.read(LOAD_LOG_SCHEMA)
 
 
 def stream_csv_ingest(

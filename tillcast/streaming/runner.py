@@ -6,8 +6,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -41,19 +39,6 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
     return reader.parquet(table_path(data_dir, f"{{{name}}}") if is_file(spark, path) else path)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each row the first time that its ``key`` is seen. Rows with one key must be copies of each other.
-
-    Spark would send every copy to the task that holds the key's state, so copies are first thinned where they are read.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
-
-
 def run_stream(stream: DataFrame, output: Output, write_batch: Callable[[DataFrame, str], None], pace: Pace) -> None:
     """Call ``write_batch(batch, folder)`` for every micro-batch, and commit that folder.
 

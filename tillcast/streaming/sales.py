@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import all_present
-from tillcast.operators.deliveries import VERSION, Changes, versioned
+from tillcast.operators.deliveries import VERSION, Changes, stored_sales, versioned
 from tillcast.operators.encoding import LEVEL_KEY, by_level
 from tillcast.operators.series import dated_sales
 from tillcast.schema import LAGGED_COLUMNS, MEAN_ENCODED_COLUMNS, PRODUCT_DAY, SALE_COLUMNS, SALE_KEY, TARGET
@@ -23,7 +23,7 @@ from tillcast.sources.outputs import Output
 from tillcast.sources.tables import DELIVERY_KEY, read_feed, read_sales, typed_sales
 from tillcast.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
 from tillcast.streaming.series_state import SERIES_COLUMNS, SeriesState
-from tillcast.streaming.totals import RunningTotals, amount_sums, total_amount
+from tillcast.streaming.totals import add_to_totals, total_amount
 
 
 def stream_sales_upsert(
@@ -39,13 +39,11 @@ def stream_daily_totals(
 ) -> DataFrame:
     """Keep each product's daily totals of the fed sales current, taking corrected versions back out."""
     store = Output(spark, output)
-    totals = RunningTotals(store, "daily_totals", PRODUCT_DAY, "n_sales", {"total_amount": total_amount()})
+    totals = KeyedTable(store, "daily_totals", PRODUCT_DAY, keep=F.col("n_sales") > 0, locality=F.col("sale_date"))
 
     def add(folder: str, weighted: DataFrame) -> None:
-        weight = F.col("weight")
-        quantity = F.sum(weight * F.coalesce("quantity_sold", F.lit(0))).alias("total_quantity")
-        days = dated_sales(weighted).groupBy(*PRODUCT_DAY)
-        totals.add(folder, days.agg(F.sum(weight).alias("n_sales"), *amount_sums(weight), quantity))
+        counts = {"n_sales": F.lit(1), "total_quantity": F.coalesce("quantity_sold", F.lit(0))}
+        add_to_totals(totals, folder, dated_sales(weighted), counts, {"total_amount": total_amount()})
 
     nothing_yet = read_feed(spark, data_dir).select(*SALE_KEY, *PRODUCT_DAY, *LAGGED_COLUMNS).limit(0)
     _follow_feed_with_totals(store, data_dir, pace, nothing_yet, add)
@@ -57,12 +55,12 @@ def stream_target_means(
 ) -> DataFrame:
     """Keep the mean amount of every rep and category current, starting from the history."""
     store = Output(spark, output)
-    totals = RunningTotals(store, "means", LEVEL_KEY, "n_rows", {"mean_amount": F.try_divide(total_amount(), "n_rows")})
+    totals = KeyedTable(store, "means", LEVEL_KEY, keep=F.col("n_rows") > 0)
 
     def add(folder: str, weighted: DataFrame) -> None:
         amounts = by_level(weighted.where(all_present([TARGET])), MEAN_ENCODED_COLUMNS, [TARGET, "weight"])
-        weight = F.col("weight")
-        totals.add(folder, amounts.groupBy(*LEVEL_KEY).agg(F.sum(weight).alias("n_rows"), *amount_sums(weight)))
+        mean = F.try_divide(total_amount(), "n_rows")
+        add_to_totals(totals, folder, amounts, {"n_rows": F.lit(1)}, {"mean_amount": mean})
 
     history = read_sales(spark, data_dir).select(*SALE_KEY, *MEAN_ENCODED_COLUMNS, TARGET)
     _follow_feed_with_totals(store, data_dir, pace, history, add)
@@ -94,8 +92,8 @@ def _follow_feed(
     the sales as they were before them. Without it, only the versions of the stored sales are ever read.
     """
     spark = store.spark
-    sales = KeyedTable(store, "sales", SALE_KEY)
-    if not store.commits:
+    sales = stored_sales(store)
+    if not store.has_commits:
         with store.commit() as first:
             concurrently(spark, lambda: sales.write_whole(first, versioned(first_sales)), lambda: on_start(first))
 

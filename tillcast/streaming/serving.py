@@ -7,22 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.values import named
 from tillcast.models.registry import Registry
 from tillcast.models.scoring import history_for, source_columns, with_prediction
-from tillcast.operators.responses import BaseLevels, forecast_responses
+from tillcast.operators.responses import BaseLevels, baseline_summary, write_baseline_responses
 from tillcast.operators.series import StoredLags
 from tillcast.schema import PRODUCT_DAY, TARGET
-from tillcast.sources.outputs import Output
+from tillcast.sources.outputs import AppendedTable, Output
 from tillcast.sources.requests import REQUEST_KEY, parse_forecast_requests
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import DELIVERY_KEY, read_sales, typed_sales
-from tillcast.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream, table_stream
+from tillcast.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
 
 SCORE_SCHEMA = "delivery_id bigint, sale_id bigint, model_id bigint, actual double, prediction double"
 ERROR_SUMS_SCHEMA = "window_start date, n_rows bigint, error double, absolute_error double, squared_error double"
 RESPONSE_SUMMARY_SCHEMA = (
     "request_id bigint, success boolean, error string, days int, "
-    "summary struct<avg_prediction: double, total_prediction: double, growth_rate: double>"
+    "avg_prediction double, total_prediction double, growth_rate double"
 )
 MONITOR_DAYS = 7
 
@@ -31,9 +32,9 @@ def stream_score_sales(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Score each delivery once with the newest saved model, taking its lags from the history before its day."""
-    store = Output(spark, output)
-    _score_feed(store, data_dir, pace, lambda scored, folder: scored.write.parquet(f"{folder}/scores"))
-    return store.read_appended("scores", SCORE_SCHEMA)
+    scores = AppendedTable(Output(spark, output), "scores")
+    _score_feed(scores.output, data_dir, pace, scores.append)
+    return scores.read(SCORE_SCHEMA)
 
 
 def stream_error_monitor(
@@ -47,9 +48,9 @@ def stream_error_monitor(
 
     Each micro-batch appends its sums per window, so a delivery counts however late it comes.
     """
-    store = Output(spark, output)
+    error_sums = AppendedTable(Output(spark, output), "error_sums")
 
-    def add_errors(scored: DataFrame, folder: str) -> None:
+    def add_errors(folder: str, scored: DataFrame) -> None:
         error = F.col("prediction") - F.col("actual")
         windows = F.window(F.col("received_at").cast("timestamp_ntz"), f"{window_days} days", "1 day")
         sums = scored.where("actual IS NOT NULL").groupBy(windows).agg(
@@ -58,12 +59,12 @@ def stream_error_monitor(
             F.sum(F.abs(error)).alias("absolute_error"),
             F.sum(error * error).alias("squared_error"),
         )
-        sums.withColumn("window_start", F.to_date("window.start")).drop("window").write.parquet(f"{folder}/error_sums")
+        error_sums.append(folder, sums.withColumn("window_start", F.to_date("window.start")).drop("window"))
 
-    _score_feed(store, data_dir, pace, add_errors)
+    _score_feed(error_sums.output, data_dir, pace, add_errors)
     n_rows = F.sum("n_rows")
     return (
-        store.read_appended("error_sums", ERROR_SUMS_SCHEMA)
+        error_sums.read(ERROR_SUMS_SCHEMA)
         .groupBy("window_start")
         .agg(
             n_rows.alias("n_rows"),
@@ -79,21 +80,25 @@ def stream_forecast_responses(
 ) -> DataFrame:
     """Append one JSON response per forecast request as it arrives, and return the summaries of all responses."""
     store = Output(spark, output)
+    summaries = AppendedTable(store, "summaries")
     levels = BaseLevels.fit(read_sales(spark, data_dir))
 
     def respond(requests: DataFrame, folder: str) -> None:
-        forecast_responses(levels.resolve(stage(requests))).write.json(f"{folder}/responses")
+        resolved = levels.resolve(stage(requests))
+        write_baseline_responses(resolved, f"{folder}/responses")
+        success = F.col("error").isNull().alias("success")
+        summaries.append(folder, resolved.select(*REQUEST_KEY, success, "error", "days", *named(baseline_summary())))
 
     log = table_stream(spark, data_dir, "forecast_requests", pace)
-    run_stream(first_arrivals(parse_forecast_requests(log), *REQUEST_KEY), store, respond, pace)
-    return store.read_appended("responses", RESPONSE_SUMMARY_SCHEMA, "json").select("*", "summary.*").drop("summary")
+    run_stream(parse_forecast_requests(log).dropDuplicates(list(REQUEST_KEY)), store, respond, pace)
+    return summaries.read(RESPONSE_SUMMARY_SCHEMA)
 
 
-def _score_feed(store: Output, data_dir: str, pace: Pace, write_scores: Callable[[DataFrame, str], None]) -> None:
+def _score_feed(store: Output, data_dir: str, pace: Pace, write_scores: Callable[[str, DataFrame], None]) -> None:
     """Hand every distinct delivery, scored, to ``write_scores``. The model and the lags are prepared once."""
     spark = store.spark
     model = Registry.read(spark, data_dir).load_newest()
-    lags = StoredLags(read_sales(spark, data_dir), history_for([model.ensemble]))
+    lags = StoredLags(read_sales(spark, data_dir), history_for(model.ensemble.features))
 
     def score(deliveries: DataFrame, folder: str) -> None:
         lagged = lags.attach(stage(deliveries), ["delivery_id"])
@@ -103,9 +108,9 @@ def _score_feed(store: Output, data_dir: str, pace: Pace, write_scores: Callable
             F.col(TARGET).alias("actual"),
             "prediction",
         )
-        write_scores(scored, folder)
+        write_scores(folder, scored)
 
     feed = typed_sales(table_stream(spark, data_dir, "sale_feed", pace), DELIVERY_KEY)
-    own_columns = [name for name in source_columns([model.ensemble]) if name in feed.columns]
+    own_columns = [name for name in source_columns(model.ensemble.features) if name in feed.columns]
     inputs = feed.select(*DELIVERY_KEY, *PRODUCT_DAY, TARGET, *own_columns)
-    run_stream(first_arrivals(inputs, "delivery_id"), store, score, pace)
+    run_stream(inputs.dropDuplicates(["delivery_id"]), store, score, pace)

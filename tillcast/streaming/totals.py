@@ -1,58 +1,77 @@
-"""Sums that are kept current by adding each micro-batch's contribution, which may be negative."""
+"""Sums that are kept current by adding each micro-batch's contribution, which may be negative.
+
+Doubles would drift as amounts are added and taken back, and differently for every batching. So an amount is summed as
+a decimal, and whatever a decimal cannot hold of it as a whole number of some power of two. Both sums are exact.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.values import named
 from tillcast.schema import TARGET
 from tillcast.sources.keyed_table import KeyedTable
-from tillcast.sources.outputs import Output
 from tillcast.sources.scratch import stage
 
 EXACT_AMOUNT = "decimal(18, 6)"
 EXACT_TOTAL = "decimal(38, 6)"
 
+# Doubles within this many powers of two share a unit, which lies below the last bit of the smallest of them.
+POWERS_PER_UNIT = 8
+BITS_BELOW = 54
+SMALLEST_POWER = -1074
 
-def amount_sums(weight: Column) -> list[Column]:
-    """Aggregates for the weighted sum of the sales amount; ``total_amount`` puts them together.
 
-    Doubles would drift as amounts are added and taken back, and differently for every batching. So amounts are summed
-    as decimals, and only what a decimal cannot hold is summed as a double.
-    """
-    amount = F.coalesce(TARGET, F.lit(0.0)) * weight
-    exact = F.coalesce(amount.try_cast(EXACT_AMOUNT), F.lit(0).cast(EXACT_AMOUNT))
-    return [F.sum(exact).cast(EXACT_TOTAL).alias("exact_amount"), F.sum(amount - exact).alias("inexact_amount")]
+def total_amount() -> Column:
+    """The sum of the sales amount that a row of running totals stands for."""
 
+    def add_part(so_far: Column, part: Column) -> Column:
+        return so_far + part["value"].cast("double") * F.pow(2, part["key"])
 
-def total_amount() -> Column:
-    """The sum that the columns of ``amount_sums`` stand for."""
-    return F.col("exact_amount").cast("double") + F.col("inexact_amount")
+    largest_first = F.sort_array(F.map_entries("units_by_power"), asc=False)
+    return F.aggregate(largest_first, F.lit(0.0), add_part) + F.col("exact_amount").cast("double")
 
 
-class RunningTotals:
-    """A stored table of sums by key, with the ``derived`` figures that its readers want.
+def add_to_totals(
+    table: KeyedTable, folder: str, weighted: DataFrame, counts: Mapping[str, Column], derived: Mapping[str, Column]
+) -> None:
+    """Add the amounts and integer ``counts`` of rows with a ``weight`` of 1 or -1 to the totals of their keys.
 
-    A key whose ``count`` column falls to 0 leaves the table.
+    The ``derived`` figures are stored with the totals, for the table's readers.
     """
+    increments = _increments(weighted, table.keys, counts)
+    if not table.output.has_commits:
+        table.write_whole(folder, increments.withColumns(derived))
+        return
 
-    def __init__(self, output: Output, name: str, keys: Sequence[str], count: str, derived: Mapping[str, Column]):
-        self._table = KeyedTable(output, name, keys, keep=F.col(count) > 0)
-        self._derived = dict(derived)
-
-    def add(self, folder: str, increments: DataFrame) -> None:
-        """Add one row of increments per key, writing only the keys that they touch."""
-        table = self._table
-        if not table.output.commits:
-            table.write_whole(folder, increments.withColumns(self._derived))
-            return
-        increments = stage(increments)
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
-        totals = table.look_up(increments).select(*increments.columns).union(increments).groupBy(*table.keys).agg(*sums)
-        table.upsert(folder, totals.withColumns(self._derived))
-
-    def read(self) -> DataFrame:
-        """The sums as of the newest commit."""
-        return self._table.read()
+    def plus(added: Column, stored: Column) -> Column:
+        return F.coalesce(added + stored, added, stored)
+
+    increments = stage(increments)
+    before = table.look_up(increments).select(*table.keys, F.struct("*").alias("before"))
+    units = F.map_zip_with("units_by_power", "before.units_by_power", lambda _, added, stored: plus(added, stored))
+    sums = {name: plus(F.col(name), F.col("before")[name]) for name in (*counts, "exact_amount")}
+    sums["units_by_power"] = F.coalesce(F.map_filter(units, lambda _, n_units: n_units != 0), "units_by_power")
+    totals = increments.join(before, table.keys, "left").select(*table.keys, *named(sums))
+    table.upsert(folder, stage(totals.withColumns(derived)))
+
+
+def _increments(weighted: DataFrame, keys: list[str], counts: Mapping[str, Column]) -> DataFrame:
+    amount = F.coalesce(TARGET, F.lit(0.0)) * F.col("weight")
+    exact = F.coalesce(amount.try_cast(EXACT_AMOUNT), F.lit(0).cast(EXACT_AMOUNT))
+    rest = F.col("rest")
+    power = F.floor(F.log2(F.abs(rest)) / POWERS_PER_UNIT) * POWERS_PER_UNIT - BITS_BELOW
+    parts = (
+        weighted.withColumn("exact_amount", exact)
+        .withColumn("rest", amount - F.col("exact_amount"))
+        .withColumn("power", F.greatest(power, F.lit(SMALLEST_POWER)))
+        .withColumn("n_units", (rest / F.pow(2, "power")).cast("bigint").cast("decimal(28, 0)"))
+        .withColumns({name: count * F.col("weight") for name, count in counts.items()})
+    )
+    sums = [*(F.sum(name).alias(name) for name in counts), F.sum("exact_amount").cast(EXACT_TOTAL).alias("exact_amount")]
+    by_power = parts.groupBy(*keys, "power").agg(*sums, F.sum("n_units").alias("n_units"))
+    units = F.collect_list(F.when(F.col("n_units") != 0, F.struct("power", "n_units")))
+    return by_power.groupBy(*keys).agg(*sums, F.map_from_entries(units).alias("units_by_power"))
