@@ -48,7 +48,7 @@ def fit_products(spark, settings, products, **options):
     ]
     schema = "product_id bigint, time_index bigint, a double, b double, noise double, sales_amount double"
     fitted = fit_per_product(small_table(spark, rows, schema), FEATURES, settings, 2, test_share=0.5, **options)
-    return [(TreeEnsemble(FEATURES, row.base_score, row.asDict()), row) for row in fitted.orderBy("product_id").collect()]
+    return [(TreeEnsemble(FEATURES, row.base_score, row.asDict()), row) for row in sorted(fitted.collect())]
 
 
 @pytest.mark.parametrize(("n_trees", "depth"), [(0, 0), (3, 0), (300, 3), (40, 9)])
@@ -164,7 +164,8 @@ def test_of_many_models_only_those_in_use_are_loaded(strained, awkward_dir):
     copies = F.explode(F.sequence(F.lit(100), F.lit(20_000).cast("bigint")))
     without_trees = registry.catalog.where("model_id = 7").withColumn("model_id", copies)
     rows = small_table(strained, [(7,), (None,)], "model_id bigint")
-    scored = dict(with_saved_prediction(rows, registry._replace(catalog=registry.catalog.union(without_trees))).collect())
+    crowded = registry._replace(catalog=registry.catalog.union(without_trees))
+    scored = dict(with_saved_prediction(rows, crowded).collect())
     assert scored[None] is None and 800 <= scored[7] <= 1200
 
 

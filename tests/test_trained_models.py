@@ -87,7 +87,8 @@ def test_training_from_the_exports_counts_their_lines(spark, awkward_dir):
     rows = train_from_exports(spark, awkward_dir, product=None, settings=QUICK, cv_settings=STUMP).collect()
     assert all((row.data_value is None) == (row.section not in ("count", "baseline")) for row in rows)
     reported = {(row.section, row.name): row.data_value or row.model_value for row in rows}
-    sizes = [len(run_statement(name, awkward_dir)) for name in ("sales_csv_ingest", "csv_rejected_lines", "csv_to_feature_table")]
+    statements = "sales_csv_ingest", "csv_rejected_lines", "csv_to_feature_table"
+    sizes = [len(run_statement(name, awkward_dir)) for name in statements]
     assert [reported["count", name] for name in ("accepted", "rejected", "rows")] == sizes
     assert reported["metric", "RMSE"] < reported["baseline", "RMSE"]
 
@@ -117,46 +118,55 @@ def test_a_signal_in_extra_columns_is_learnt_saved_and_scored(spark, tmp_path):
     ]
     content = made_up.csv_text(sales, [*SALE_FIELDS, SaleField("Tier", "Tier", ""), SaleField("Aisle", "Aisle", "")])
     lacking = made_up.csv_text([sales[-1] | {"sales_amount": 100.0}])
-    exports = [{"file_id": 1, "file_name": "a", "content": content}, {"file_id": 2, "file_name": "b", "content": lacking}]
+    exports = [{"file_id": 1, "content": content}, {"file_id": 2, "content": lacking}]
     data_dir, settings = made_up.write_tables(tmp_path, sale_exports=exports), QUICK._replace(colsample_bytree=1.0)
 
     rows = trained_models.train_with_extra_columns(spark, data_dir, tmp_path / "out", settings, (1,), 0.25).collect()
-    expected = [(1, n + 2, 1055, 34, [n % 7 * 1.0, tiers[n] and worth[tiers[n]]], *[worth[tiers[n]]] * 3) for n in range(301, 400)]
+    expected = [
+        (1, n + 2, 1055, 34, [float(n % 7), tier and worth[tier]], *[worth[tier]] * 3)
+        for n, tier in enumerate(tiers[301:], 301)
+    ]
     assert_rows(rows, [*expected, (2, 2, 1055, 34, [None, None], 100.0, 100.0, 100.0)])
     assert all(row.prediction == row.prediction_before_save for row in rows)
     assert "extra_tier_encoded" in ModelBundle.load(spark, tmp_path / "out").model.nodes["feature"]
 
 
-def test_requests_are_answered_with_the_newly_trained_model(strained, awkward_dir, tmp_path):
+def answers_by_hand(bundle: ModelBundle, request: dict, seed: dict | None) -> list[tuple]:
+    """A parsed request's rows, from its step to its prediction."""
+    if request["error"] or not seed:
+        return [(0, request["error"] or "no_history", *[None] * 4)]
+    values, is_forecast = dict(zip(bundle.model.features, seed["features"], strict=True)), "days" in request
+    if not is_forecast:
+        quantity, dummy = float(request["quantity"]), f"region_{request['region']}"
+        values |= {name: float(name == dummy) for name in values if name.startswith("region_")}
+        values |= {"quantity_sold": quantity, "revenue": seed["label"] * quantity}
+        values["bulk_purchase"] = float(quantity > bundle.encodings.medians["quantity_sold"].value)
+    found = []
+    for step in range(1, request.get("days", 1) + 1):
+        vector = list(values.values())
+        (prediction,) = bundle.model.predict(np.array([vector])).tolist()
+        found.append((step, None, seed["sale_id"], seed["label"], None if is_forecast else vector, prediction))
+        values |= {"sales_amount_lag_1": prediction, "quantity_sold_lag_1": prediction}
+    return found
+
+
+def test_requests_are_answered_with_the_newly_trained_model(strained, awkward_dir, awkward_tables, tmp_path):
     rows = trained_models.train_and_serve_requests(strained, awkward_dir, tmp_path, QUICK).collect()
     bundle, folder = ModelBundle.load(strained, tmp_path), Output(strained, tmp_path).latest()
-    model, median = bundle.model, bundle.encodings.medians["quantity_sold"].value
-    product_of = {sale["sale_id"]: sale["product_id"] for sale in run_statement("recorded_sales", awkward_dir).to_pylist()}
+    product_of = {sale["sale_id"]: sale["product_id"] for sale in awkward_tables["sale_history"]}
     matrix = sorted(run_statement("feature_matrix", awkward_dir).to_pylist(), key=lambda sale: sale["position"])
     seeds = {product_of[sale["sale_id"]]: sale for sale in matrix} | {None: matrix[-1]}
 
-    def answers(kind, request):
-        seed = seeds.get(request["product_id"])
-        if request["error"] or not seed:
-            return [(0, request["error"] or "no_history", *[None] * 4)]
-        values = dict(zip(model.features, seed["features"], strict=True))
-        if kind == "predict":
-            quantity = float(request["quantity"])
-            values |= {name: float(name == f"region_{request['region']}") for name in values if name.startswith("region_")}
-            values |= {"quantity_sold": quantity, "revenue": seed["label"] * quantity, "bulk_purchase": float(quantity > median)}
-        found = []
-        for step in range(1, request.get("days", 1) + 1):
-            vector = list(values.values())
-            (prediction,) = model.predict(np.array([vector])).tolist()
-            found.append((step, None, seed["sale_id"], seed["label"], vector if kind == "predict" else None, prediction))
-            values |= {"sales_amount_lag_1": prediction, "quantity_sold_lag_1": prediction}
-        return found
-
     for kind in ("predict", "forecast"):
-        expected = {r["request_id"]: answers(kind, r) for r in run_statement(f"{kind}_request_parse", awkward_dir).to_pylist()}
-        assert_rows([row[1:] for row in rows if row.kind == kind], [(key, *row) for key in expected for row in expected[key]])
+        expected = {
+            request["request_id"]: answers_by_hand(bundle, request, seeds.get(request["product_id"]))
+            for request in run_statement(f"{kind}_request_parse", awkward_dir).to_pylist()
+        }
+        by_step = [(key, *row) for key, steps in expected.items() for row in steps]
+        assert_rows([row[1:] for row in rows if row.kind == kind], by_step)
         responses = strained.read.json(f"{folder}/{kind}_responses").collect()
-        assert_rows([(r.request_id, r.success, r.error) for r in responses], [(k, not a[0][1], a[0][1]) for k, a in expected.items()])
+        outcomes = {(key, error is None, error) for key, _, error, *_ in by_step}
+        assert_rows([(response.request_id, response.success, response.error) for response in responses], [*outcomes])
     for response in (response for response in responses if response.success):
         path = [row[-1] for row in expected[response.request_id]]
         assert [point.predicted_sales for point in response.forecast] == pytest.approx(path)

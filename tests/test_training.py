@@ -1,6 +1,7 @@
 """The training jobs, judged on held-out sales. Few trees keep the tests short; the jobs take them as a setting."""
 
 import math
+from functools import partial
 from statistics import fmean, pstdev
 
 import numpy as np
@@ -196,10 +197,8 @@ def test_each_product_gets_a_model_that_can_be_loaded(spark, sample_dir, complet
 def test_a_product_that_spans_many_blocks_gets_the_same_result(spark, awkward_dir):
     features = build_product_features(read_sales(spark, awkward_dir))
     sizes = dict(features.model_inputs().groupBy("product_id").count().collect())
-    cut, whole = (
-        fit_per_product(features.model_inputs(), features.names, QUICK, 7, block_rows=n).select(*RESULT_COLUMNS).collect()
-        for n in (17, max(sizes.values()))
-    )
+    fit = partial(fit_per_product, features.model_inputs(), features.names, QUICK, 7)
+    cut, whole = (fit(block_rows=n_rows).select(*RESULT_COLUMNS).collect() for n_rows in (17, max(sizes.values())))
     assert_rows(cut, whole)
     assert {row.product_id: row.n_train + row.n_test for row in cut} == sizes
     assert all(row.rmse < row.baseline_rmse and len(row.forecast) == 7 for row in cut)

@@ -91,7 +91,8 @@ def points(*rows: tuple) -> list[dict]:
 
 def test_best_round_by_run(spark, tmp_path):
     curve = [(0, 9.0, 1), (1, 1.0, 1), (1, 4.0, 2), (3, 4.0, 1), (7, 5.0, 1), (7, 4.5, 1), (8, float("nan"), 1)]
-    logged = points(*(("a", "train_rmse", *point) for point in curve), ("b", "train_rmse", 0, 0.0, 1), ("c", "RMSE", 0, 1.0, 1))
+    logged = points(*(("a", "train_rmse", *point) for point in curve))
+    logged += points(("b", "train_rmse", 0, 0.0, 1), ("c", "RMSE", 0, 1.0, 1))
     rounds = experiments.best_round_by_run(spark, write_tables(tmp_path, run_metrics=logged))
     assert_rows(rounds, [("a", 4, 1, 4.0, 7, 5.0, 25.0), ("b", 1, 0, 0.0, 0, 0.0, None)])
 
@@ -104,7 +105,8 @@ def test_parameter_comparison(spark, tmp_path):
     errors = {"a": 2.0, "b": 2.0, "c": 5.0, "d": 0.1, "e": 7.0}
     logged = points(*((run_id, "RMSE", 0, error, 1) for run_id, error in errors.items()))
     compared = experiments.parameter_comparison(spark, write_tables(tmp_path, training_runs=runs, run_metrics=logged))
-    assert_rows(compared, [("default", "5", "default", 3, 3.0, sqrt(2), 2.0, "a"), (*["default"] * 3, 1, 7.0, 0.0, 7.0, "e")])
+    by_depth = [("5", 3, 3.0, sqrt(2), 2.0, "a"), ("default", 1, 7.0, 0.0, 7.0, "e")]
+    assert_rows(compared, [("default", depth, "default", *figures) for depth, *figures in by_depth])
 
 
 def test_holdout_feature_drift(spark, tmp_path):

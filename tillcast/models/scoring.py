@@ -53,7 +53,7 @@ def score_sales(sales: DataFrame, model: TreeEnsemble) -> DataFrame:
 
 
 def for_all_models(registry: Registry, compute: Callable[[Sequence[SavedModel]], DataFrame]) -> DataFrame:
-    """The rows that ``compute`` gives for each group of models. They are stored, so only one group is loaded at a time."""
+    """The rows that ``compute`` gives for each group of models, stored so that one group is loaded at a time."""
     spark = registry.catalog.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     for models in registry.load_in_groups():
@@ -112,8 +112,9 @@ def with_model_in_service(
     by_month = saves.union(carried_over).groupBy("month").agg(F.flatten(F.collect_list("saves")).alias("saves"))
 
     own_month = F.array_max(F.filter(months, lambda first_day: first_day <= F.unix_date(F.to_date(moment))))
-    keyed, alike = (table.withColumn("save_month", own_month) for table in (rows, rows if keyed_like is None else keyed_like))
-    joined = Lookup.of(by_month.withColumnRenamed("month", "save_month"), ["save_month"]).attach(keyed, identity, "left", alike)
+    keyed_like = None if keyed_like is None else keyed_like.withColumn("save_month", own_month)
+    lookup = Lookup.of(by_month.withColumnRenamed("month", "save_month"), ["save_month"])
+    joined = lookup.attach(rows.withColumn("save_month", own_month), identity, keyed_like=keyed_like)
     newest = F.array_max(F.filter("saves", lambda save: save["saved_at"] <= moment))
     return joined.withColumn("model_id", newest["model_id"]).drop("save_month", "saves")
 

@@ -23,10 +23,11 @@ from tillcast.sources.scratch import stage
 
 
 class ModelService:
-    """A model with the seeds that ``feature_rows`` offer. Without a model, every valid request fails with 'no_model'."""
+    """A model with the seeds that ``feature_rows`` offer. Without a model, valid requests fail with 'no_model'."""
 
     def __init__(self, saved: ModelBundle | None, features: FeatureTable, feature_rows: DataFrame):
-        self._bundle = saved or ModelBundle.of(TreeEnsemble(features.names, 0.0, dict.fromkeys(NODE_TYPES, ())), features)
+        without_trees = TreeEnsemble(features.names, 0.0, dict.fromkeys(NODE_TYPES, ()))
+        self._bundle = saved or ModelBundle.of(without_trees, features)
         self._unanswerable = "no_history" if saved else "no_model"
         products = stage(seed_rows(feature_rows if saved else feature_rows.limit(0)))
         overall = last_row(products).withColumn("scope", F.lit(ALL_PRODUCTS))
@@ -68,7 +69,8 @@ class ModelService:
 
 def _reported(rows: DataFrame, kind: str, step: Column, features: Column, prediction: Column) -> DataFrame:
     success = F.col("error").isNull()
-    values = {"seed_sale_id": F.col("sale_id"), "seed_amount": F.col(TARGET), "features": features, "prediction": prediction}
+    values = {"seed_sale_id": F.col("sale_id"), "seed_amount": F.col(TARGET)}
+    values |= {"features": features, "prediction": prediction}
     return rows.select(
         F.lit(kind).alias("kind"),
         *REQUEST_KEY,

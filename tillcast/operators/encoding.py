@@ -16,7 +16,6 @@ from tillcast.operators.joins import Lookup, size_in_bytes
 from tillcast.operators.medians import Median, exact_medians, finish_searches
 from tillcast.operators.ordering import Ordering
 from tillcast.schema import DUMMY_COLUMNS, MEAN_ENCODED_COLUMNS, SALE_KEY, TARGET
-from tillcast.session import concurrently
 from tillcast.sources.scratch import stage_and_measure
 from tillcast.sources.tables import collect_as_columns, small_table, write_table
 
@@ -162,8 +161,8 @@ def _profile(
 
 def _sizes(table: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     def size(is_own: Column) -> Column:
-        first = F.min(F.when(is_own, F.col("level")))
-        return F.struct(*named({"n_levels": F.count_if(is_own), "first": first, "n_bytes": size_in_bytes(table, is_own)}))
+        first, n_bytes = F.min(F.when(is_own, F.col("level"))), size_in_bytes(table, is_own)
+        return F.struct(F.count_if(is_own).alias("n_levels"), first.alias("first"), n_bytes.alias("n_bytes"))
 
     return {column: size(F.col("column_name") == column) for column in columns}
 

@@ -95,7 +95,8 @@ def deployed_model_monthly_error(spark: SparkSession, data_dir: str) -> DataFram
     """Track by month the error of the model that was in service when each day began, to show when to retrain."""
     registry, sales = Registry.read(spark, data_dir), read_sales(spark, data_dir)
     eve = F.col("sale_date").cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND")
-    served = with_model_in_service(with_history(sales, history_for(registry.features())), registry, eve, SALE_KEY, sales)
+    lagged = with_history(sales, history_for(registry.features()))
+    served = with_model_in_service(lagged, registry, eve, SALE_KEY, sales)
     return (
         with_saved_prediction(served.where(all_present(["model_id", TARGET])), registry)
         .groupBy(F.trunc("sale_date", "month").alias("month_start"), "model_id")

@@ -30,7 +30,11 @@ DEFAULT_PRODUCT = 1055
 
 
 def feature_table_build(
-    spark: SparkSession, data_dir: str, output: str | None = None, product: int | None = None, lags: Sequence[int] = LAGS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    product: int | None = None,
+    lags: Sequence[int] = LAGS,
 ) -> DataFrame:
     """Write the feature table of all products, or of one, with its feature names and lookups.
 

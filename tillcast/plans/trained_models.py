@@ -132,7 +132,8 @@ def train_with_extra_columns(
     fitted, as proof that saving lost nothing.
     """
     store, csv_folder = Output(spark, output), unpack_exports(read_exports(spark, data_dir))
-    features, loaded = save_csv_features(Output(spark, f"{store.root}/prepared"), csv_folder, None, lags, keep_extras=True)
+    prepared = Output(spark, f"{store.root}/prepared")
+    features, loaded = save_csv_features(prepared, csv_folder, None, lags, keep_extras=True)
     split = trainable_split(Timeline(features.model_inputs(), CSV_LINE_KEY), test_share)
     trained = fit_on(split, features.names, settings)
     with store.commit() as folder:

@@ -71,7 +71,8 @@ def _increments(weighted: DataFrame, keys: list[str], counts: Mapping[str, Colum
         .withColumn("n_units", (rest / F.pow(2, "power")).cast("bigint").cast("decimal(28, 0)"))
         .withColumns({name: count * F.col("weight") for name, count in counts.items()})
     )
-    sums = [*(F.sum(name).alias(name) for name in counts), F.sum("exact_amount").cast(EXACT_TOTAL).alias("exact_amount")]
+    sums = [F.sum(name).alias(name) for name in counts]
+    sums.append(F.sum("exact_amount").cast(EXACT_TOTAL).alias("exact_amount"))
     by_power = parts.groupBy(*keys, "power").agg(*sums, F.sum("n_units").alias("n_units"))
     units = F.collect_list(F.when(F.col("n_units") != 0, F.struct("power", "n_units")))
     return by_power.groupBy(*keys).agg(*sums, F.map_from_entries(units).alias("units_by_power"))
