@@ -1,12 +1,10 @@
-from pathlib import Path
-
 import pytest
 
 
 @pytest.fixture(scope="session")
-def corpus_dir(sample_dir) -> str:
+def corpus_dir(larger_sample_dir) -> str:
     """A thousand sample documents, which is enough to learn from."""
-    return str(Path(sample_dir).with_name("sf0.01"))
+    return larger_sample_dir
 
 
 @pytest.fixture(scope="session")

@@ -25,7 +25,8 @@ def test_decoding_finds_a_lattice_point_that_no_neighbour_beats():
     points = np.random.default_rng(0).normal(0, 3, (2000, 8))
     decoded = nearest_e8(points)
     assert E8_ROOTS.shape == (240, 8) and set((E8_ROOTS**2).sum(axis=1)) == {2}
-    assert set(map(frozenset, decoded % 1)) == {frozenset([0]), frozenset([0.5])} and not (decoded.sum(axis=1) % 2).any()
+    assert set(map(frozenset, decoded % 1)) == {frozenset([0]), frozenset([0.5])}
+    assert not (decoded.sum(axis=1) % 2).any()
     error = points - decoded
     assert (np.linalg.norm(error[:, None] - E8_ROOTS, axis=2).min(axis=1) >= np.linalg.norm(error, axis=1)).all()
 
@@ -49,16 +50,19 @@ def test_links_equal_comparing_all_pairs_in_one_block_or_many(spark, scattered,
     near, far = 5 * at_cosine(sample[:60], 0.9801, random), at_cosine(sample[60:120], 0.9799, random)
     vectors = np.vstack([sample, *chain, crowd, copies, near, far])
     rows = [(at - 50, vector, int(at % 5 == 0)) for at, vector in enumerate(random.permutation(vectors).tolist())]
-    small_table(spark, rows, SCHEMA.replace("double", "float")).repartition(3).write.parquet(f"{tmp_path}/embeddings.parquet")
+    table = small_table(spark, rows, SCHEMA.replace("double", "float"))
+    table.repartition(3).write.parquet(f"{tmp_path}/embeddings.parquet")
 
-    in_many_blocks = near_duplicate_vectors(read_table(scattered, tmp_path, "embeddings"), LatticeSearch(block_vectors=20))
+    small_blocks = LatticeSearch(block_vectors=20)
+    in_many_blocks = near_duplicate_vectors(read_table(scattered, tmp_path, "embeddings"), small_blocks)
     for found in (embedding_duplicate_report(spark, str(tmp_path)), in_many_blocks):
         assert_matches_statement(found, "embedding_duplicate_report", tmp_path)
 
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    rows = [(at, vector, 0) for at, vector in enumerate(unusable * 2)] + [(12, [1.0, 2.0], None), (13, [1.0, 2.0], None)]
+    rows = [(at, vector, 0) for at, vector in enumerate(unusable * 2)]
+    rows += [(12, [1.0, 2.0], None), (13, [1.0, 2.0], None)]
     expected = [(at, 0, at, True) for at in range(14)] + [(None, 0, None, True), (30, 0, 30, True), (31, 0, 31, True)]
     rows += [(None, [1.0, 2.0], 0), (30, [1.0, 2.0], 1), (31, [1.0, 2.0, 0.0], 0)]
     rows += [(20, [1.0, 2.0], 0), (20, [1.0, 2.0], 0), (21, [1e300, 2e300], 0), (22, [1e-300, 2e-300], 0)]

@@ -29,7 +29,7 @@ def test_a_key_with_half_of_the_rows_is_joined_in_many_tasks(scattered):
 
 
 def test_rows_are_numbered_in_order_with_nulls_and_ties(scattered):
-    names = [None, None, "", "Z", "a", "a", "Ｎ", "\U0001f30d", 'q"\\', *(f"n{at}" for at in range(500))]
+    names = [None, None, "", "Z", "a", "a", "\uff2e", "\U0001f30d", 'q"\\', *(f"n{at}" for at in range(500))]
     rows, n_rows = numbered(small_table(scattered, zip(names), "name string").repartition(5), [F.col("name")], "rank")
     assert n_rows == len(names) and largest_task_share(rows) < 0.4
     assert sorted((row.rank, row.name) for row in rows.collect()) == list(enumerate([None, None, *sorted(names[2:])]))

@@ -22,7 +22,8 @@ TRAINING_TEXTS = [prose(80, seed) for seed in range(5)]
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(prose(60, seed, name), name) for seed in range(150) for name in ("north", "south")]
-    return small_table(spark, [*rows, rows[0], (None, "silent"), ("123", "digits"), ("ka", None)], "text string, lang string")
+    rows += [rows[0], (None, "silent"), ("123", "digits"), ("ka", None)]
+    return small_table(spark, rows, "text string, lang string")
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,8 @@ def kneser_ney(counts: Counter, gram: str) -> float:
     lower = kneser_ney(Counter(seen[1:] for seen in counts), gram[1:])
     followers, frequencies = [n for seen, n in counts.items() if seen[:-1] == gram[:-1]], Counter(counts.values())
     discount = min(max(frequencies[1] / max(frequencies[1] + 2 * frequencies[2], 1), 0.1), 0.9)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    interpolated = max(counts[gram] - discount, 0) + discount * len(followers) * lower
+    return interpolated / sum(followers) if followers else lower
 
 
 def test_cross_entropy_equals_the_textbook_recursion(characters):
@@ -70,14 +72,15 @@ def test_held_out_documents_are_identified_and_their_labels_are_not_used(spark,
     assert all(0 <= row.score <= 1 for row in rows) and np.mean([row.rejected for row in rows]) < 0.005
 
     is_held_out = F.col("doc_id").isin([row.doc_id for row in rows if row.held_out])
-    spoilt = read_table(spark, corpus_dir, "documents").withColumn("lang", F.when(is_held_out, "xx").otherwise(F.col("lang")))
+    wrong_label = F.when(is_held_out, "xx").otherwise(F.col("lang"))
+    spoilt = read_table(spark, corpus_dir, "documents").withColumn("lang", wrong_label)
     spoilt.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(language_report(spark, str(tmp_path)).collect()) == rows
 
 
 def test_unknown_languages_and_letterless_texts_are_rejected(spark, model):
     known = [prose(5, 900), prose(400_000, 901, "south").upper(), prose(5, 900)]
-    foreign, letterless = [prose(30, 902, "east"), "zxqv wrrp hgj", "\U00020000"], [None, "", " 12 !? ́"]
+    foreign, letterless = [prose(30, 902, "east"), "zxqv wrrp hgj", "\U00020000"], [None, "", " 12 !? \u0301"]
     docs = with_clashing_columns(documents(spark, known + foreign + letterless, [1, None, *[1] * 8]))
     rows = identify_languages(docs.withColumn("language", F.lit(0)), model).collect()
     assert list(model.models) == ["north", "south"] and all(map(has_own_columns, rows))

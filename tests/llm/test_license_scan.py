@@ -19,6 +19,10 @@ def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
+def places_of(phrase, words):
+    return [at for at in range(len(words)) if tuple(words[at : at + len(phrase)]) == phrase]
+
+
 def brute_force(text):
     """The standing and the suppressed detections, as start, end and rule."""
     joined, found = " " + " ".join(words_of(text)) + " ", []
@@ -94,14 +98,16 @@ def test_a_contained_detection_stands_only_with_a_higher_priority(spark, inner_p
 
 
 def test_report_counts_every_place_of_the_common_phrases(spark, corpus_dir, tmp_path):
-    odd = [None, "", "#1 CC_BY cc cc by; by", "ccby Écc by cc byÉ", "İcc by K ALL rights\nreserved", "cc by " * 50_000]
+    odd = [None, "", "#1 CC_BY cc cc by; by", "ccby Écc by cc byÉ", "\u0130cc by \u212a ALL rights\nreserved"]
+    odd.append("cc by " * 50_000)
     texts = [*odd, *odd[2:4], "lesser general public license", *(doc["text"] for doc in stored(corpus_dir))]
     with_clashing_columns(documents(spark, texts)).write.parquet(str(tmp_path / "documents.parquet"))
     report = license_report(spark, str(tmp_path))
     assert not re.search("Python|Arrow|Exchange", plan_of(report))
     for row, words in zip(report.orderBy("doc_id").collect(), map(words_of, texts), strict=True):
-        base = {at: label for key, label in PHRASES.items() for at in range(len(words)) if tuple(words[at : at + len(key)]) == key}
-        expected = len(words), len(base), min(base, default=None), max(base, default=None), ",".join(sorted({*base.values()}))
+        base = {at: label for key, label in PHRASES.items() for at in places_of(key, words)}
+        labels = ",".join(sorted(set(base.values())))
+        expected = len(words), len(base), min(base, default=None), max(base, default=None), labels
         assert row[1:6] == expected and set(base.values()) <= set(row.labels.split(","))
         assert 0 <= row.score <= 1 and (row.score > 0) == bool(row.labels)
 

@@ -9,7 +9,14 @@ import pytest
 
 from tests.compare import assert_matches_statement, assert_rows
 from tests.llm.corpus import documents, has_own_columns, prose, smallest_reachable, with_clashing_columns
-from tillcast.llm.minhash_dedup import EMPTY_BIN, Resemblance, drop_near_duplicates, fast_sketches, near_duplicates, similar_pairs
+from tillcast.llm.minhash_dedup import (
+    EMPTY_BIN,
+    Resemblance,
+    drop_near_duplicates,
+    fast_sketches,
+    near_duplicates,
+    similar_pairs,
+)
 from tillcast.llm.queries import near_duplicate_report
 
 
@@ -66,7 +73,8 @@ def test_no_link_is_lost_in_groups_that_span_many_blocks(scattered):
 
     found = near_duplicates(documents(scattered, texts).repartition(5), Resemblance(block_docs=8))
     component = smallest_reachable(range(len(texts)), true_links(texts, 80))
-    assert_rows(found.drop("identity"), [(at, len(shingles(texts[at])), root, at == root) for at, root in component.items()])
+    expected = [(at, len(shingles(texts[at])), root, at == root) for at, root in component.items()]
+    assert_rows(found.drop("identity"), expected)
 
 
 def test_odd_rows(spark):

@@ -16,7 +16,8 @@ IN_TURN = repeating_weights((3, 1, 2))
 
 def expected_targets(sizes: dict) -> dict:
     in_order = sorted(sizes, key=lambda source: (source is None, source))
-    weights, budget, targets = {name: (3, 1, 2)[at % 3] for at, name in enumerate(in_order)}, 1.5 * sum(sizes.values()), {}
+    weights = {name: (3, 1, 2)[at % 3] for at, name in enumerate(in_order)}
+    budget, targets = 1.5 * sum(sizes.values()), {}
     while True:
         shares = {name: budget * weight / sum(weights.values()) for name, weight in weights.items()}
         full = [name for name in shares if shares[name] > 2 * sizes[name]]
@@ -56,7 +57,7 @@ def test_report_on_the_sample(spark, corpus_dir):
 
 
 def test_a_hot_source_goes_through_a_deep_tree_whatever_the_partitioning(spark, scattered):
-    sources = ["hot", "hot", "hot", None, "", "Z", "é", "\U0001f30d", "Ｎ"]
+    sources = ["hot", "hot", "hot", None, "", "Z", "é", "\U0001f30d", "\uff2e"]
     docs = [(at, "w " * (1 + at * 7 % 23), sources[at % 9]) for at in range(1200)] + [(-1, "a b", "tiny")]
     first, second = (
         sorted(plan_mix(small_table(session, docs, SCHEMA).repartition(n), IN_TURN, Mix(fan_in=6)).collect())
@@ -69,7 +70,8 @@ def test_a_hot_source_goes_through_a_deep_tree_whatever_the_partitioning(spark,
 def test_odd_rows_are_copied_as_planned(spark):
     docs = [(1, "a b", "x"), (1, "a b", "x"), (1, "c", "x"), (None, "d e f", "x"), (2, None, "x"), (3, "", "x")]
     docs += [(4, "w " * 500_000, "long"), (5, " \n", "wordless"), (6, "g", "unnamed"), (7, "h", None)]
-    table, weights = with_clashing_columns(small_table(spark, docs, SCHEMA)), named_weights({"x": 1, "long": 1, "wordless": 1})
+    table = with_clashing_columns(small_table(spark, docs, SCHEMA))
+    weights = named_weights({"x": 1, "long": 1, "wordless": 1})
     mix = Mix(volume=(500_000 + 16) / 500_010)
     mixed = mix_documents(table, weights, mix)
     rows = mixed.collect()

@@ -20,6 +20,8 @@ from tillcast.llm.piece_model import DEFAULT_MODEL_FILE, UNKNOWN, Piece, PieceMo
 from tillcast.llm.queries import token_report
 from tillcast.sources.tables import small_table
 
+ANY_TEXT = st.text(st.characters(codec="utf-8", exclude_characters="▁"))
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -43,13 +45,13 @@ def field(number: int, payload: bytes) -> bytes:
 def unigram_file(path: Path, scores: dict[str, float], normalizer: bytes = b"") -> str:
     """Write a model file with an unknown piece and these made-up pieces."""
     entries = [("<unk>", 0.0, UNKNOWN), *((text, score, 1) for text, score in scores.items())]
-    pieces = (field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]) for text, score, kind in entries)
+    pieces = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries)
     path.write_bytes(b"".join(field(1, piece) for piece in pieces) + field(3, normalizer))
     return str(path)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.characters(codec="utf-8", exclude_characters="▁")) | st.text("  -=aelnst\né", max_size=80), min_size=1))
+@given(st.lists(ANY_TEXT | st.text("  -=aelnst\né", max_size=80), min_size=1))
 def test_any_text_gets_the_ids_of_the_library_and_comes_back(codec, library, texts):
     encoder, decoder = codec
     ids = encoder.encode(pa.array(texts))
@@ -106,4 +108,4 @@ def test_odd_rows_survive_encoding_and_a_separate_decoding(spark, model):
 def test_decoding_odd_ids(spark, model, library):
     word, stray_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xFF>")
     lists = small_table(spark, zip([None, [1, word, 2], [word, None, 10**6], [stray_byte]]), "ids array<int>")
-    assert [row.text for row in decode_documents(lists, model, "ids").collect()] == ["", "the", "the ⁇  ⁇ ", "�"]
+    assert [row.text for row in decode_documents(lists, model, "ids").collect()] == ["", "the", "the ⁇  ⁇ ", "\ufffd"]

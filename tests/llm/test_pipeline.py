@@ -11,8 +11,9 @@ SCHEMA = "doc_id bigint, text string, lang string, source string"
 
 
 def test_planted_documents_go_at_their_stage_and_clean_ones_stay(spark):
-    clean = [(at, prose(120, at, ("north", "south")[at % 2]), ("north", "south")[at % 2], f"s{at % 5}") for at in range(200)]
-    clean += [(200, prose(150_000, 200), "north", None), (201, prose(50, 201), None, "s0"), (None, prose(50, 202), "north", "s1")]
+    clean = [(at, prose(120, at, name), name, f"s{at % 5}") for at, name in enumerate(["north", "south"] * 100)]
+    clean += [(200, prose(150_000, 200), "north", None), (201, prose(50, 201), None, "s0")]
+    clean += [(None, prose(50, 202), "north", "s1")]
     unreadable = [(300, None, "north", "s0"), (301, "", None, None), (302, prose(50, 302, "east"), None, "s0")]
     exact = [clean[3], (310, clean[0][1].replace(" ", "\n "), "north", "s1")]
     near = [(320, clean[1][1] + " bula", "south", "s2"), (321, clean[2][1].upper(), "north", "s3")]
@@ -26,7 +27,8 @@ def test_planted_documents_go_at_their_stage_and_clean_ones_stay(spark):
     known, distinct, dissimilar, mixed, tokenized = (Counter(row[:4] for row in rows) for rows in results)
     assert (known, distinct, dissimilar) == (Counter(clean + exact + near), Counter(clean + near), Counter(clean))
     assert set(mixed) <= set(clean) and max(mixed.values()) == 2 and tokenized == mixed
-    assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 and has_own_columns(row) for row in results[-1])
+    assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in results[-1])
+    assert all(map(has_own_columns, results[-1]))
 
 
 def test_the_whole_run_on_the_sample(spark, sample_dir):

@@ -39,7 +39,7 @@ FAKE_CREDENTIALS = [
     "ftp://nobody:xxxx@example.invalid/",
 ]
 NEAR_MISSES = ["token=short", "token=secret: abcdefghij", "AKIA" + "X" * 11, "akia" + "x" * 16, "f" * 31, "F" * 32]
-NEAR_MISSES += ["toKen=abcdefghij", "token\t=abcdefghij"]
+NEAR_MISSES += ["to\u212aen=abcdefghij", "token\t=abcdefghij"]
 
 
 def holds(query, text):
@@ -72,13 +72,9 @@ def test_trigrams_that_a_pattern_asks_about(pattern, trigrams):
     assert trigram_query(pattern).trigrams() == trigrams and (trigram_query(pattern) == ANY_TEXT) == (not trigrams)
 
 
-PATTERNS = st.recursive(
-    st.sampled_from(["a", "B", "ab", "abc", "[ab]", "[a-d]", "[^a]", ".", r"\d"]),
-    lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "{}{}c", "(?:{}|{})", "({})?{}", "(?:{})+{}", "{}(?:{}){{2}}"]), inner, inner
-    ),
-    max_leaves=8,
-)
+ATOMS = st.sampled_from(["a", "B", "ab", "abc", "[ab]", "[a-d]", "[^a]", ".", r"\d"])
+SHAPES = st.sampled_from(["{}{}", "{}{}c", "(?:{}|{})", "({})?{}", "(?:{})+{}", "{}(?:{}){{2}}"])
+PATTERNS = st.recursive(ATOMS, lambda inner: st.builds(str.format, SHAPES, inner, inner), max_leaves=8)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -99,7 +95,8 @@ def test_scan_equals_brute_force_on_odd_rows(strained):
     assert [rule.kind for rule in SECRET_RULES if trigram_query(rule.pattern) == ANY_TEXT] == ["hex"]
     texts = [f"\U0001f511é {secret} \U0001f511 {secret}" for secret in FAKE_CREDENTIALS] + NEAR_MISSES
     texts += [None, "", "\n".join(FAKE_CREDENTIALS), "x" * 1_000_000 + " token=abcdefgh" * 20_000, "a" * 1_000_000]
-    rows = [*enumerate(texts, -9), (None, texts[0]), (None, texts[1]), (0, texts[1]), (0, texts[1]), (2**63 - 1, texts[3])]
+    rows = [*enumerate(texts, -9), (None, texts[0]), (None, texts[1])]
+    rows += [(0, texts[1]), (0, texts[1]), (2**63 - 1, texts[3])]
     ids, texts = zip(*rows)
     found = scan_secrets(with_clashing_columns(documents(strained, texts, ids))).collect()
     expected = [(doc_id, brute_force(text)) for doc_id, text in rows]
@@ -109,7 +106,8 @@ def test_scan_equals_brute_force_on_odd_rows(strained):
 
 
 def test_a_stored_index_serves_new_rules_and_only_its_candidates_are_verified(spark):
-    docs, rules = documents(spark, ["pin 1234", "pin 5678"]), [SecretRule("pin", r"pin (\d+)", 1), SecretRule("n", r"\d+")]
+    docs = documents(spark, ["pin 1234", "pin 5678"])
+    rules = [SecretRule("pin", r"pin (\d+)", 1), SecretRule("n", r"\d+")]
     rows = scan_secrets(docs, rules, build_index(docs.where("doc_id = 0"))).orderBy("doc_id").collect()
     assert [[secret.kind for secret in row.secrets] for row in rows] == [["pin", "n"], ["n"]]
     assert scan_secrets(docs, rules[1:]).count() == 2 and scan_secrets(documents(spark, [])).isEmpty()
@@ -117,7 +115,8 @@ def test_a_stored_index_serves_new_rules_and_only_its_candidates_are_verified(sp
 
 def test_report_on_the_sample(spark, corpus_dir):
     assign = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    base = [SecretRule("assign", assign, 2, 8), SecretRule("access", "AKIA[A-Z0-9]+", 0, 16), SecretRule("hex", "[0-9a-f]+", 0, 32)]
+    base = [SecretRule("assign", assign, 2, 8), SecretRule("access", "AKIA[A-Z0-9]+", 0, 16)]
+    base.append(SecretRule("hex", "[0-9a-f]+", 0, 32))
     report = secret_report(spark, corpus_dir)
     assert not re.search("Python|Arrow", plan_of(report))
     rows = {row.doc_id: row for row in report.collect()}

@@ -42,7 +42,8 @@ def test_manifest_lists_every_stored_document_in_even_gapless_shards(spark, corp
 
 def test_the_shuffle_follows_the_seed_and_not_the_partitioning(spark, scattered):
     def shuffled(session, n_partitions, seed):
-        return sorted(assign_shards(documents(session, map(str, range(300))).repartition(n_partitions), 7, seed).collect())
+        docs = documents(session, map(str, range(300))).repartition(n_partitions)
+        return sorted(assign_shards(docs, 7, seed).collect())
 
     assert shuffled(spark, 1, seed=1) == shuffled(scattered, 5, seed=1) != shuffled(spark, 1, seed=2)
 

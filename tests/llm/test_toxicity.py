@@ -1,4 +1,4 @@
-"""The kernel against its definition, and the machine on held-out and disguised insults, which are made up for the tests."""
+"""The kernel against its definition, and the machine on held-out texts. The insults are made up for the tests."""
 
 import math
 import random
@@ -50,8 +50,11 @@ def test_kernel_equals_listing_all_subsequences(kernel):
             found["".join(edged[at] for at in places)] += kernel.decay**gaps * (gaps <= kernel.max_gaps)
         return {key: weight / math.hypot(*found.values()) for key, weight in found.items()}
 
+    def cosine(first, second):
+        return sum(weight * weights(second).get(key, 0) for key, weight in weights(first).items())
+
     words = ["a", "cat", "cart", "banana", "bandana", "жажа"]
-    expected = [[sum(w * weights(b).get(key, 0) for key, w in weights(a).items()) ** kernel.degree for b in words] for a in words]
+    expected = [[cosine(first, second) ** kernel.degree for second in words] for first in words]
     encoded = [word.encode(WORD_ENCODING) for word in words]
     assert kernel.between(encoded, encoded) == pytest.approx(np.array(expected), abs=1e-6)
 
@@ -72,7 +75,8 @@ def test_the_machine_is_at_the_minimum_of_its_objective():
 
 
 def test_gapped_and_padded_insults_are_caught_and_clean_texts_are_not(spark, model):
-    disguises = [INSULTS[:2], ["g r u m w o r t", "s.p.l.o.d.g.e.r"], ["GRUM*WORT", "fuzz​brain"], ["gruumwort", "sploxdger"]]
+    disguises = [INSULTS[:2], ["g r u m w o r t", "s.p.l.o.d.g.e.r"], ["GRUM*WORT", "fuzz\u200bbrain"]]
+    disguises.append(["gruumwort", "sploxdger"])
     assert min(scores(spark, model, [with_insults(500 + at, insults) for at, insults in enumerate(disguises)])) > 0.7
     assert max(scores(spark, model, [prose(60, seed) for seed in range(600, 700)])) < 0.2
 
@@ -86,9 +90,9 @@ def test_odd_rows(spark, model):
     assert rows[0].toxicity == rows[1].toxicity and rows[-1] == rows[-2] and scores(spark, model, []) == []
 
 
-@pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([(0, 0), (1, 0)], 0, 0.3), ([(0, 1), (1, 1)], 0.7, 1)])
+@pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([0, 0], 0, 0.3), ([1, 1], 0.7, 1)])
 def test_labels_of_one_class_or_none(spark, labels, low, high):
-    model = fit_toxicity(documents(spark, ["kata", "teno"]), small_table(spark, labels, LABELS))
+    model = fit_toxicity(documents(spark, ["kata", "teno"]), small_table(spark, enumerate(labels), LABELS))
     assert all(low <= score <= high for score in scores(spark, model, ["kata", None]))
 
 
@@ -98,11 +102,13 @@ def test_held_out_documents_are_judged_well_and_their_labels_are_not_used(spark,
     assert [row[:2] for row in rows] == [(key, zlib.crc32(str(key).encode()) % 3 == 1) for key in ids]
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     truth = {label["doc_id"]: label["toxic"] for label in stored(corpus_dir, "labels")}
-    clean, toxic = (np.mean([r.predicted for r in rows if r.held_out and truth.get(r.doc_id) == side]) for side in (0, 1))
+    held_out = [row for row in rows if row.held_out]
+    clean, toxic = (np.mean([row.predicted for row in held_out if truth.get(row.doc_id) == side]) for side in (0, 1))
     assert clean < 0.03 and toxic > 0.75
 
     is_held_out = F.col("doc_id").isin([row.doc_id for row in rows if row.held_out]).cast("int")
-    read_table(spark, corpus_dir, "labels").withColumn("toxic", F.abs(is_held_out - F.col("toxic"))).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = read_table(spark, corpus_dir, "labels").withColumn("toxic", F.abs(is_held_out - F.col("toxic")))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, corpus_dir, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     again = sorted(toxicity_report(spark, str(tmp_path)).collect())
     assert [row.score for row in again] == pytest.approx([row.score for row in rows], abs=1e-3)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tillcast.functions.values import quoted
+
 
 def text_or_empty() -> Column:
     """A document's text, with null read as empty."""
@@ -44,11 +46,6 @@ def running_totals(numbers: Column) -> Column:
     return let(numbers, summed)
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def row_hash(rows: DataFrame) -> Column:
     """A hash of all columns, to break ties in the same way in every run."""
     return F.xxhash64(*(quoted(name).cast("string") for name in rows.columns))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import TillcastError
+from tillcast.functions.values import all_present
 from tillcast.llm.batches import mix64, row_slices
 from tillcast.llm.candidates import TILE, in_blocks, in_tiles, neighbourhoods
 from tillcast.llm.components import connected_components, spanning_stars, with_components
@@ -65,7 +66,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: LatticeSearch = LatticeSe
         raise TillcastError("the cosine threshold must lie between 0 and 1")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
-    usable = F.coalesce(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite & has_direction, F.lit(False))
+    usable = F.coalesce(all_present(["vec_id", "label"]) & is_finite & has_direction, F.lit(False))
     # Two hashes identify a labelled vector. The first alone routes it, where a collision only adds candidates.
     key = {"node": F.xxhash64("label", "embedding"), "check": F.xxhash64(F.lit(1), "label", "embedding")}
     rows = vectors.select("vec_id", "label", "embedding").where(usable).withColumns(key)
@@ -137,9 +138,10 @@ def _verified(vectors: DataFrame, search: LatticeSearch) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, search.threshold)
 
-    placed = vectors.select("node", "scope", "embedding").mapInArrow(place, "node bigint, bucket bigint, is_home boolean")
-    members = neighbourhoods(stage(placed).withColumn("load", F.lit(1 / search.block_vectors)))
-    homes = in_blocks(members).groupBy("node").agg(F.collect_list(F.struct("hub", "block", "n_open", "n_blocks")).alias("homes"))
+    placements = "node bigint, bucket bigint, is_home boolean"
+    placed = stage(vectors.select("node", "scope", "embedding").mapInArrow(place, placements))
+    members = in_blocks(neighbourhoods(placed.withColumn("load", F.lit(1 / search.block_vectors))))
+    homes = members.groupBy("node").agg(F.collect_list(F.struct("hub", "block", "n_open", "n_blocks")).alias("homes"))
     loaded = vectors.join(homes, "node").select(*vectors.columns, F.col("homes.hub").alias("hubs"), F.inline("homes"))
     result = "node bigint, check bigint, first_id bigint, n_links bigint, root bigint"
     return in_tiles(loaded).groupBy(*TILE).applyInArrow(compare, result)

@@ -60,7 +60,7 @@ class HashArray(NamedTuple):
 
 
 class CharacterModel(NamedTuple):
-    """From order 1 up: each n-gram's discounted probability, and the share that each context leaves to the order below."""
+    """From order 1 up: each n-gram's discounted probability, and what each context leaves to the order below."""
 
     levels: list[tuple[HashArray, HashArray]]
 

@@ -43,10 +43,10 @@ def _rules(priority: int, confidence: float, lines: str) -> tuple[LicenseRule, .
 
 # Sentences from the licences' own texts.
 LICENSE_TEXTS = _rules(4, 0.99, r"""
-mit           hereby           permission is hereby granted free of charge to any person obtaining a copy of this software
+mit           hereby           is hereby granted free of charge to any person obtaining a copy of this software
 mit           substantial      this permission notice shall be included in all copies or substantial portions
 x11           consortium       the name of the x consortium shall not be used in advertising
-bsd           redistribution   redistribution and use in source and binary forms with or without modification are permitted
+bsd           redistribution   redistribution and use in source and binary forms with or without modification
 bsd-3-clause  endorse          be used to endorse or promote products derived from this software without specific prior
 bsd-4-clause  mentioning       all advertising materials mentioning features or use of this software must display
 isc           hereby           for any purpose with or without fee is hereby granted provided that the above copyright
@@ -55,7 +55,7 @@ hpnd          hereby           and its documentation for any purpose and without
 postgresql    hereby           for any purpose without fee and without a written agreement is hereby granted
 zlib          misrepresented   the origin of this software must not be misrepresented
 zlib          plainly          altered source versions must be plainly marked as such
-bsl-1.0       hereby           permission is hereby granted free of charge to any person or organization obtaining a copy
+bsl-1.0       hereby           permission is hereby granted free of charge to any person or organization obtaining
 ncsa          restriction      to deal with the software without restriction
 apache-2.0    apache           licensed to the apache software foundation asf under one or more contributor
 apache-2.0    reproduction     terms and conditions for use reproduction and distribution
@@ -63,7 +63,7 @@ apache-1.1    apache           this product includes software developed by the a
 openssl       openssl          this product includes software developed by the openssl project
 php           php              this product includes php software freely available from
 gpl-3.0       copyleft         the gnu general public license is a free copyleft license for software
-gpl-2.0       contrast         by contrast the gnu general public license is intended to guarantee your freedom to share and change free
+gpl-2.0       guarantee        general public license is intended to guarantee your freedom to share and change free
 agpl-3.0      affero           the gnu affero general public license is a free copyleft license
 lgpl-3.0      lesser           this version of the gnu lesser general public license incorporates the terms
 lgpl-2.1      lesser           this license the lesser general public license applies to some specially designated
@@ -305,7 +305,7 @@ cc            reserved         some rights reserved
 public-domain  domain          (?:released|placed|dedicated) (?:in|into|to) the public domain
 public-domain  domain          this (?:work|file|code|text|software|image) is in the public domain
 proprietary   proprietary      proprietary and confidential|confidential and proprietary
-proprietary   prohibited       unauthori[sz]ed (?:copying|reproduction|distribution) (?:\S+ ){0,8}?is (?:strictly )?prohibited
+proprietary   prohibited       unauthori[sz]ed (?:copying|reproduction|distribution) (?:\S+ ){1,10}?prohibited
 proprietary   reproduced       no part of this \S+ may be reproduced
 proprietary   redistributed    may not be published broadcast rewritten or redistributed
 eula          agreement        end user <license> agreement

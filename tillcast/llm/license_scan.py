@@ -18,7 +18,10 @@ from tillcast.llm.license_rules import LICENSE_RULES, LicenseRule
 # Anything but ASCII punctuation, white space and control characters.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
-_RULE_TABLE = "array<struct<rule:int, label:string, keywords:array<string>, pattern:string, priority:int, confidence:double>>"
+_RULE_TABLE = (
+    "array<struct<rule: int, label: string, keywords: array<string>, pattern: string, priority: int, "
+    "confidence: double>>"
+)
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = LICENSE_RULES) -> DataFrame:

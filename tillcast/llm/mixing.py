@@ -26,7 +26,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 
 class Mix(NamedTuple):
-    """``volume`` is the size of the mix as a multiple of the corpus, and no document is taken over ``max_copies`` times.
+    """The mix has ``volume`` times the words of the corpus, and takes no document over ``max_copies`` times.
 
     About ``fan_in`` documents meet in one node of the tree.
     """

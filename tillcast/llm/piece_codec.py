@@ -154,8 +154,8 @@ class Encoder:
     def segment(self, fragment: str) -> tuple[int, ...]:
         """The ids on the best path through a fragment."""
         automaton, texts, scores, ids = self.automaton, self.texts, self.scores, self.ids
-        moves, failure, piece_at, output_link = automaton.moves, automaton.failure, automaton.piece, automaton.output_link
-        is_bpe, stays_apart = self.is_bpe, self.stays_apart
+        moves, failure, output_link = automaton.moves, automaton.failure, automaton.output_link
+        piece_at, is_bpe, stays_apart = automaton.piece, self.is_bpe, self.stays_apart
         best, last_piece, state = [0.0], [NO_PIECE], 0
         for character in fragment:
             while state and character not in moves[state]:
@@ -176,11 +176,11 @@ class Encoder:
         return self._traced_back(fragment, last_piece)
 
     def _segment_all(self, fragments: np.ndarray) -> pa.Array:
-        known = self.known_fragments
+        known, segment = self.known_fragments, self.segment
         for cache in (known, self.stays_apart):
             if len(cache) > CACHE_ENTRIES:
                 cache.clear()
-        paths = [known.get(raw) or known.setdefault(raw, self.segment(raw.decode(errors="replace"))) for raw in fragments]
+        paths = [known.get(raw) or known.setdefault(raw, segment(raw.decode(errors="replace"))) for raw in fragments]
         offsets = offsets_of(np.fromiter(map(len, paths), np.int32, len(paths))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(paths), np.int32, offsets[-1]))
 

@@ -79,7 +79,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the shuffled corpus as 40 shards of equal row counts, and list each stored document's place and checksum."""
+    """Write the shuffled corpus as 40 shards of equal row counts, and list each document's place and checksum."""
     with Output(spark, output).commit() as folder:
         stored = write_shards(read_table(spark, data_dir, "documents"), f"{folder}/shards", N_SHARDS)
     return stored.select(

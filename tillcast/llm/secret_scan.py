@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.columns import constant, let, running_totals, text_or_empty
+from tillcast.llm.columns import constant, running_totals, text_or_empty
 from tillcast.llm.trigram_index import ANY_TEXT, bit_of, block_of, build_index, search, trigram_query, vocabulary_of
 from tillcast.operators.joins import Lookup
 
@@ -54,7 +54,7 @@ FORMAT_RULES = (
     SecretRule("hugging_face_token", r"\bhf_[A-Za-z]{34}\b"),
     SecretRule("age_key", r"AGE-SECRET-KEY-1[A-Z0-9]{58}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{11,23}-----)?"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[\w+/=\s]*(?:-----END [A-Z ]{11,23}-----)?"),
     SecretRule("bearer", r"(?i)\bbearer +([a-z0-9._~+/-]{24,}=*)", 1),
     SecretRule("url_password", r"://[^\s:/@]{1,64}:([^\s:/@]{4,128})(?=@)", 1),
 )

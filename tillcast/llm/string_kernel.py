@@ -37,7 +37,7 @@ class Sentences(NamedTuple):
     def of(cls, texts: pa.Array) -> Sentences:
         """Split texts into lower-case words of letters only, and sentences of at most ``SENTENCE_WORDS`` words.
 
-        Only white space separates words, and single letters in a row are joined, so "f.o.o" and "f o o" both read "foo".
+        Only white space separates words, and single letters in a row are joined, so "f.o.o" and "f o o" read "foo".
         """
         points, offsets = code_points(texts)
         symbols = map_characters(points, _symbol, np.uint32)

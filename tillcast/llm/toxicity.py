@@ -2,8 +2,8 @@
 
 The machine is trained on sentences. Every sentence of a clean document is clean; which sentences of a toxic one are
 toxic is settled by fitting and relabelling in turn (Andrews et al., 2002). The kernel counts subsequences, and toxic
-sentences are also shown with a character slipped into their insults, so a disguised insult still scores. A logistic curve
-turns a document's length and the number of words that the machine blames into its score.
+sentences are also shown with a character slipped into their insults, so a disguised insult still scores. A logistic
+curve turns a document's length and the number of words that the machine blames into its score.
 """
 
 from __future__ import annotations
@@ -185,7 +185,7 @@ def _examples(
 
 
 def _relabelled_fit(examples: pa.Table, fit: ToxicityFit) -> np.ndarray:
-    """Fit, starting with the toxic documents' sentences that hold a suspect word. A copy is labelled like its original."""
+    """At first, a toxic document's sentences with a suspect word are toxic. A copy is labelled like its original."""
     sentence, in_toxic, is_copy, guilty = (examples[name].to_numpy() for name in _EXAMPLE_COLUMNS[:-1])
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1)
     for _ in range(fit.relabellings + 1):
