@@ -45,7 +45,7 @@ class LanguageModel(NamedTuple):
 
 
 def fit_languages(docs: DataFrame, fit: LanguageFit = LanguageFit()) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of all rows that have both. Repeated rows count again; no rows give no language."""
+    """Learn from all rows with a ``text`` and a ``lang``. Repeated rows count again, and no rows give no language."""
     held_back = F.pmod(F.xxhash64("text"), F.lit(fit.calibrate_on)) == 0
     labelled = docs.select("lang", "text").dropna().withColumn("held_back", held_back)
     partial = labelled.mapInArrow(_count_grams, "lang string, gram bigint, n bigint, n_trial bigint")
@@ -58,7 +58,7 @@ def fit_languages(docs: DataFrame, fit: LanguageFit = LanguageFit()) -> Language
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``language``: the best ``lang``, its ``bits`` per character, a ``score`` from 0 to 1, and if it is ``rejected``.
+    """Add ``language``: the best ``lang``, its ``bits`` per character, a ``score`` from 0 to 1, and ``rejected``.
 
     Only the text is read, and it is read whole. Of tied languages the first by code point wins. A text that is null,
     empty or without a letter is ``und``, scores 0 and is rejected. A model without languages calls every text ``und``
@@ -135,18 +135,22 @@ def _estimated(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
 
 
 def _calibrated_limits(held_back: DataFrame, models: dict[str, CharacterModel], false_rejections: float) -> dict:
-    """Each language's limit: halfway from the bits of its own texts to the bits they would need if it were unknown.
+    """Each language's limit: halfway from the bits of its own texts to those of texts in no known language.
 
-    The limit is raised if it would reject more than the allowed share of those texts.
+    A text read backwards stands in for such a text. Another known language would not do, because corpora quote each
+    other. The limit is raised if it would reject more than the allowed share of the language's own texts.
     """
 
     def measure(texts: pa.Array) -> pa.Array:
-        return rows_as_lists(cross_entropies(list(models.values()), texts)[0].round(2))
+        forwards, _ = cross_entropies(list(models.values()), texts)
+        backwards, _ = cross_entropies(list(models.values()), pc.utf8_reverse(texts))
+        fields = [rows_as_lists(forwards.round(2)), backwards.min(axis=1, initial=SYMBOL_BITS).round(2)]
+        return pa.StructArray.from_arrays(fields, ["by_language", "unknown"])
 
     place = F.array_position(constant(list(models), "array<string>"), F.col("lang")).cast("int") - 1
-    measured = held_back.select("lang", in_slices(measure, "array<double>").alias("bits"))
-    own, next_best = F.get("bits", place), F.coalesce(F.get(F.sort_array("bits"), 1), F.lit(SYMBOL_BITS))
-    recognised = measured.where((own > 0) & (own == F.array_min("bits")))
+    measured = held_back.select("lang", in_slices(measure, "by_language array<double>, unknown double").alias("bits"))
+    own = F.get("bits.by_language", place)
+    recognised = measured.where((own > 0) & (own == F.array_min("bits.by_language")))
     # Bits are rounded, so these exact percentiles hold few distinct values however many texts there are.
-    limit = F.greatest((F.median(own) + F.median(next_best)) / 2, F.percentile(own, 1 - false_rejections))
+    limit = F.greatest((F.median(own) + F.median("bits.unknown")) / 2, F.percentile(own, 1 - false_rejections))
     return dict(recognised.groupBy("lang").agg(limit).collect())
