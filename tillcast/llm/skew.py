@@ -29,35 +29,28 @@ class KeySummary:
 
     table: DataFrame
     keys: Sequence[str]
-    total_rows: int
-    most_rows: int
+    n_salts: Column
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> KeySummary:
-        """Store ``table`` and total its counts in the same pass."""
+        """Store ``table`` and find its frequent keys."""
         stored, measured = stage_and_measure(table, total=F.sum("n_rows"), most=F.max("n_rows"))
-        return cls(stored, keys, measured["total"] or 0, measured["most"] or 0)
+        n_parts = PARTS_PER_TASK * shuffle_partitions(table.sparkSession)
+        share = max((measured["total"] or 0) / n_parts, MIN_ROWS_PER_SALT)
+        key_hash, n_salts = F.xxhash64(*keys), F.lit(1)
+        if (measured["most"] or 0) > share:
+            # Fewer than n_parts keys can hold more than an n_parts-th of the rows, which bounds what is collected.
+            tiers = stored.where(F.col("n_rows") > share).groupBy(F.ceil(F.log2(F.col("n_rows") / share)))
+            for tier, hashes in tiers.agg(F.collect_list(key_hash)).collect():
+                n_salts = F.when(key_hash.isin(hashes), 2**tier).otherwise(n_salts)
+        return cls(stored, keys, n_salts)
 
     def attach(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Inner-join the summary to ``rows``, dealing the rows of a frequent key to many tasks by ``spread_by``."""
-        n_parts = PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-        share = max(self.total_rows / n_parts, MIN_ROWS_PER_SALT)
-        if self.most_rows <= share:
-            return rows.join(self.table, list(self.keys))
-
-        # Fewer than n_parts keys can hold more than an n_parts-th of the rows, which bounds this broadcast.
-        key_hash = F.xxhash64(*self.keys).alias("_key_hash")
-        frequent = self.table.where(F.col("n_rows") > share).groupBy(key_hash)
-        salt_counts = F.broadcast(frequent.agg(F.ceil(F.max("n_rows") / share).alias("_n_salts")))
-        n_salts = F.coalesce("_n_salts", F.lit(1))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.select("*", key_hash).join(salt_counts, "_key_hash", "left")
-            return marked.withColumn("_salt", salt).drop("_key_hash", "_n_salts")
-
-        spread = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
-        copied = salted(self.table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return spread.join(copied, [*self.keys, "_salt"]).drop("_salt")
+        spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), self.n_salts))
+        salts = self.table.withColumn("_salt", F.sequence(F.lit(0), self.n_salts - 1))
+        copied = salts.withColumn("_salt", F.explode("_salt"))
+        return spread.join(copied.hint("merge"), [*self.keys, "_salt"]).drop("_salt")
 
 
 def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
