@@ -23,6 +23,7 @@ from tillcast.llm.batches import in_slices, mix64, offsets_of, ranges, rows_as_l
 from tillcast.llm.candidates import TILE, in_blocks, in_tiles, neighbourhoods
 from tillcast.llm.components import LINKS, connected_components, spanning_stars, with_components
 from tillcast.llm.skew import KeySummary, identity, only_documents
+from tillcast.operators.joins import Lookup
 from tillcast.sources.scratch import stage, stage_and_measure
 
 MAX_BAND_WIDTH = 16
@@ -98,7 +99,8 @@ def _verified_components(docs: DataFrame, members: DataFrame, known_links: DataF
         return pa.table(spanning_stars(nodes[left], nodes[right]))
 
     texts = docs.select(F.col("doc_id").alias("node"), "text").dropna()
-    texts = stage(texts.join(members, "node", "left_semi").distinct())
+    wanted = Lookup.of(members.select("node").distinct(), ["node"])
+    texts = stage(wanted.attach(texts, ["text"], "left_semi").distinct()).hint("merge")
     blocked, measured = stage_and_measure(in_blocks(members), most_blocks=F.max("n_blocks"))
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     blocks = F.when(F.col("node") == F.col("hub"), every_block).otherwise(F.array("block"))
