@@ -17,15 +17,15 @@ SLICE_ROWS = 4096
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
 
 
-def in_slices(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text") -> Column:
-    """The column that ``compute`` makes from slices of texts, with null read as empty."""
+def in_slices(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """The column that ``compute`` makes from slices of the column ``text``, with null read as empty."""
 
     @F.arrow_udf(result_type)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(compute, slices(batches))
 
     # This keeps Catalyst from computing the column a second time for a filter on it.
-    return over_slices.asNondeterministic()(text)
+    return over_slices.asNondeterministic()(F.col("text").cast("string"))
 
 
 def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:

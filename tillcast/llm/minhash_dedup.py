@@ -120,7 +120,8 @@ def _with_settled(members: DataFrame, components: DataFrame) -> DataFrame:
     """Mark the members that are in their neighbourhood's largest component."""
     labelled = with_components(members, "node", components)
     counted = labelled.groupBy("hub", "component_id").count()
-    largest = counted.groupBy("hub").agg(F.max_by("component_id", "count").alias("main"), F.sum("count").alias("n_rows"))
+    main, n_rows = F.max_by("component_id", "count").alias("main"), F.sum("count").alias("n_rows")
+    largest = counted.groupBy("hub").agg(main, n_rows)
     marked = KeySummary.of(largest, ["hub"]).attach(labelled, spread_by="node")
     return stage(marked.select(*members.columns, (F.col("component_id") == F.col("main")).alias("settled")))
 
