@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -10,29 +11,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.skew import KeySummary
-from tillcast.sources.scratch import stage
+from tillcast.sources.scratch import stage, stage_and_measure
 
 LINKS = "node bigint, other bigint"
+LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For every node that a ``node``-``other`` link joins to another: ``component_id``, the smallest node it reaches.
 
     In each step, every node's parent is its smallest neighbour. Links to a parent jump to the grandparent and all
-    other links move to their ends' parents (Liu and Tarjan, 2019), until only stars are left. The number of links
-    never grows, the number of steps is about logarithmic, and each step is stored, so a lost executor costs little.
+    other links move to their ends' parents (Liu and Tarjan, 2019), and each task contracts the links that it holds,
+    until only stars are left. The number of links never grows, the number of steps is about logarithmic, and each step
+    is stored, so a lost executor costs little.
     """
+    downwards = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    links, measured = stage_and_measure(downwards.where("node <> other"), n_links=F.count("*"))
+    # The session's partitions are sized for the corpus. Links are far smaller, and each step would pay for every task.
+    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, ceil(measured["n_links"] / LINKS_PER_TASK))
     while True:
-        links = stage(links.mapInArrow(_contract, LINKS))
+        links = stage(links.distinct().coalesce(n_tasks).mapInArrow(_contract, LINKS))
         ends = links.unionByName(links.select(F.col("other").alias("node"), "other"))
         degrees = ends.groupBy("node").agg(F.min("other").alias("parent"), F.count("*").alias("n_rows"))
-        nodes = KeySummary.of(degrees, ["node"])
+        nodes = KeySummary.of(degrees.coalesce(n_tasks), ["node"])
         if nodes.table.where((F.col("parent") != F.col("node")) & (F.col("n_rows") > 1)).isEmpty():
             return nodes.table.select("node", F.col("parent").alias("component_id"))
 
         moved = F.when(F.col("parent") == F.col("other"), F.col("node")).otherwise(F.col("parent"))
         half_moved = nodes.attach(links, spread_by="other").select(F.col("other").alias("node"), moved.alias("other"))
-        links = nodes.attach(half_moved, spread_by="other").select(F.col("parent").alias("node"), "other").distinct()
+        links = nodes.attach(half_moved, spread_by="other").select(F.col("parent").alias("node"), "other")
 
 
 def with_components(rows: DataFrame, id_column: str, components: DataFrame) -> DataFrame:
@@ -59,5 +66,15 @@ def spanning_stars(nodes: np.ndarray, others: np.ndarray) -> dict[str, np.ndarra
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for links in batches:
-        yield pa.record_batch(spanning_stars(links["node"].to_numpy(), links["other"].to_numpy()))
+    def contracted(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        links = pa.Table.from_batches(held)
+        return pa.record_batch(spanning_stars(links["node"].to_numpy(), links["other"].to_numpy()))
+
+    held, n_held = [], 0
+    for batch in batches:
+        held, n_held = [*held, batch], n_held + len(batch)
+        if n_held >= LINKS_PER_TASK:
+            yield contracted(held)
+            held, n_held = [], 0
+    if held:
+        yield contracted(held)
