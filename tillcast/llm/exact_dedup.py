@@ -36,7 +36,8 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Callable[[Colu
     """
     content = F.regexp_replace(text_or_empty(), _IRREGULAR_SPACE, " ")
     rows = docs.select("doc_id", identity().alias("identity"), content.alias("content"))
-    rows = rows.withColumn("digest", digest(F.col("content")))
+    # If the digest could be null, Catalyst would compute it once more just to filter the join's input on that.
+    rows = rows.withColumn("digest", F.concat_ws("", digest(F.col("content"))))
     groups = KeySummary.of(_combined(rows, salts), ["digest", "variant"])
 
     members = groups.attach(_with_variants(rows, groups.table), spread_by="identity")
