@@ -4,6 +4,8 @@ from collections import Counter
 
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import has_own_columns, prose, with_clashing_columns
+from tillcast.cli import build_parser, jobs, main
+from tillcast.llm import queries
 from tillcast.sources.scratch import stage
 from tillcast.sources.tables import small_table
 
@@ -40,3 +42,10 @@ def test_the_whole_run_on_the_sample(spark, sample_dir):
 def test_an_empty_corpus(spark, tmp_path):
     small_table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert run(spark, str(tmp_path)).select("doc_id", "token_ids").isEmpty()
+
+
+def test_the_reports_are_commands(spark, sample_dir, tmp_path):
+    assert len(jobs([queries])) == 10
+    assert "150% of the corpus" in " ".join(build_parser([queries]).format_help().split())
+    assert main(["license_report", sample_dir, "--result", f"{tmp_path}/result"], [queries]) == 0
+    assert spark.read.parquet(f"{tmp_path}/result").where("labels <> ''").count() > 0
