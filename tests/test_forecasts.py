@@ -12,7 +12,7 @@ from tests.brute_force import Walker, dated_series, features_of_last, root_mean_
 from tests.compare import assert_matches_statement, assert_rows
 from tillcast.errors import MissingColumnsError, NoModelError, TillcastError
 from tillcast.models.registry import Registry
-from tillcast.models.scoring import score_sales
+from tillcast.models.scoring import LISTED_SAVES, score_sales
 from tillcast.operators import responses
 from tillcast.plans import baselines, evaluation, experiments, forecasts, serving
 from tillcast.sources.outputs import Output
@@ -141,6 +141,18 @@ def test_reports_over_all_models_work_without_any(spark, no_models_dir, job):
     assert_matches_statement(job(spark, no_models_dir), job.__name__, no_models_dir)
 
 
+@pytest.mark.parametrize("job", [serving.predict_responses, evaluation.deployed_model_monthly_error])
+def test_the_model_in_service_is_found_in_a_long_catalog(spark, awkward_tables, tmp_path, job):
+    first = awkward_tables["saved_models"][0] | {"n_estimators": 1}
+    hours = [*range(0, 240, 11), *range(1200, 1500, 12), 1488]
+    models = [first | {"model_id": -n, "saved_at": first["saved_at"] + timedelta(hours=h)} for n, h in enumerate(hours)]
+    leaf = {"tree_no": 0, "node_no": 1, "missing_left": False, "gain": 0.0}
+    nodes = [leaf | {"model_id": -n, "node_value": float(n)} for n in range(len(models))]
+    data_dir = made_up.write_tables(tmp_path, **awkward_tables | {"saved_models": models, "model_nodes": nodes})
+    assert len(models) > LISTED_SAVES
+    assert_matches_statement(job(spark, data_dir), job.__name__, data_dir)
+
+
 @pytest.mark.parametrize(
     ("column", "named"), [("unit_cost", "unit_cost"), ("region", "region_North"), ("sales_amount", "sales_amount")]
 )

@@ -18,7 +18,7 @@ from tillcast.models.ensemble import NODE_TYPES, TreeEnsemble
 from tillcast.models.per_product import fit_per_product
 from tillcast.models.recursion import EndlessForecast, with_endless_forecast, with_forecast
 from tillcast.models.registry import Registry
-from tillcast.models.scoring import with_prediction, with_saved_prediction
+from tillcast.models.scoring import scorer_for, with_prediction
 from tillcast.models.settings import PRODUCTION, Boosting
 from tillcast.models.tracking import Tracker
 from tillcast.plans.experiments import saved_model_importance
@@ -87,9 +87,9 @@ def test_a_product_takes_the_best_split_of_an_exhaustive_search(spark):
 
 
 def test_products_learn_their_own_signal_and_the_same_trees_however_they_are_cut(spark, strained):
-    products = [planted(500), (planted(60)[0], -planted(60)[1]), (np.ones((1, 3)), np.array([7.0]))]
+    products = [planted(500), (planted(150)[0], -planted(150)[1]), (np.ones((1, 3)), np.array([7.0]))]
     settings = PRODUCTION._replace(n_estimators=20, learning_rate=0.4)
-    whole, cut = fit_products(spark, settings, products), fit_products(strained, settings, products, block_rows=70)
+    whole, cut = fit_products(spark, settings, products), fit_products(strained, settings, products, block_rows=160)
     for (_, row), (_, other) in zip(whole, cut, strict=True):
         assert all(row[name] == other[name] for name in (*NODE_TYPES, "base_score", "forecast"))
         assert (row.mae, row.rmse, row.baseline_rmse) == pytest.approx((other.mae, other.rmse, other.baseline_rmse))
@@ -165,7 +165,7 @@ def test_of_many_models_only_those_in_use_are_loaded(strained, awkward_dir):
     without_trees = registry.catalog.where("model_id = 7").withColumn("model_id", copies)
     rows = small_table(strained, [(7,), (None,)], "model_id bigint")
     crowded = registry._replace(catalog=registry.catalog.union(without_trees))
-    scored = dict(with_saved_prediction(rows, crowded).collect())
+    scored = dict(rows.transform(scorer_for(crowded)).collect())
     assert scored[None] is None and 800 <= scored[7] <= 1200
 
 

@@ -1,8 +1,10 @@
-"""The training jobs, judged on held-out sales. Few trees keep the tests short; the jobs take them as a setting."""
+"""The training jobs, judged on held-out sales. Few trees keep most tests short; the jobs take them as a setting."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from statistics import fmean, pstdev
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -30,6 +32,24 @@ def complete(sample_dir):
     return sorted(run_statement("ordered_complete_sales", sample_dir).to_pylist(), key=lambda sale: sale["position"])
 
 
+@pytest.fixture(scope="module", autouse=True)
+def start_full_fits_early(request):
+    """A fit of 200 trees is a thousand small jobs that mostly wait, so it runs beside the tests that come before."""
+    if any("full_fits" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("full_fits")
+
+
+@pytest.fixture(scope="module")
+def full_fits(spark, sample_dir, larger_sample_dir, tmp_path_factory):
+    output = tmp_path_factory.mktemp("product_models")
+    with ThreadPoolExecutor(2) as pool:
+        yield SimpleNamespace(
+            output=output,
+            per_product=pool.submit(lambda: training.per_product_models(spark, sample_dir, output).collect()),
+            pooled=pool.submit(lambda: training.tracked_training_run(spark, larger_sample_dir).collect()),
+        )
+
+
 def mean_predictor_rmse(train, test):
     mean = fmean(sale["sales_amount"] for sale in train)
     return root_mean_square(sale["sales_amount"] - mean for sale in test)
@@ -175,25 +195,6 @@ def test_two_complete_sales_are_enough(spark, tmp_path):
     assert row.sale_id == 91 and math.isfinite(row.prediction)
 
 
-def test_each_product_gets_a_model_that_can_be_loaded(spark, sample_dir, complete, tmp_path):
-    rows = training.per_product_models(spark, sample_dir, tmp_path).collect()
-    expected = []
-    for product in {sale["product_id"] for sale in complete}:
-        train, test = sides([sale for sale in complete if sale["product_id"] == product])
-        expected += [(product, len(train), len(test), mean_predictor_rmse(train, test))] if train else []
-    assert_rows([row[:4] for row in rows], expected)
-    assert all(row.mae <= row.rmse < row.baseline_rmse for row in rows if row.n_train >= 100)
-
-    path = f"{Output(spark, tmp_path).latest()}/product_models"
-    model = load_product_model(spark, path, 1055)
-    features = build_product_features(read_sales(spark, sample_dir), 1055)
-    own = features.model_inputs().orderBy("time_index", ascending=False)
-    last = np.array(own.select(feature_vector(own, model.features)).first())
-    assert [row.forecast[0] for row in rows if row.product_id == 1055] == pytest.approx(model.predict(last))
-    with pytest.raises(NoModelError):
-        load_product_model(spark, path, 404)
-
-
 def test_a_product_that_spans_many_blocks_gets_the_same_result(spark, awkward_dir):
     features = build_product_features(read_sales(spark, awkward_dir))
     sizes = dict(features.model_inputs().groupBy("product_id").count().collect())
@@ -204,13 +205,6 @@ def test_a_product_that_spans_many_blocks_gets_the_same_result(spark, awkward_di
     assert all(row.rmse < row.baseline_rmse and len(row.forecast) == 7 for row in cut)
 
 
-def test_a_run_at_the_production_settings_is_recorded_in_full_and_fits_the_holdout(spark, larger_sample_dir):
-    rows = training.tracked_training_run(spark, larger_sample_dir).collect()
-    points = {(row.name, row.step): row.metric_value for row in rows if row.kind == "metric"}
-    assert len(rows) == 214 and [step for name, step in sorted(points) if name == "train_rmse"] == list(range(200))
-    assert points["R2", 0] >= 0.7 and points["train_rmse", 199] == pytest.approx(points["RMSE", 0])
-
-
 def test_a_constant_amount_gives_every_feature_an_equal_share(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, sale_history=[made_up.sale(n, sales_amount=50.0) for n in range(110)])
     rows = training.train_and_forecast(spark, data_dir, settings=QUICK, cv_settings=QUICK).collect()
@@ -230,3 +224,29 @@ def test_four_complete_sales_are_enough_for_the_whole_job(spark, tmp_path):
     rows = training.train_and_forecast(spark, data_dir, settings=QUICK, cv_settings=QUICK).collect()
     assert {row.section for row in rows} == {"count", "metric", "cv", "importance", "forecast"}
     assert [row.name for row in rows if row.value is None or not math.isfinite(row.value)] == ["R2"]
+
+
+def test_each_product_gets_a_model_that_can_be_loaded(spark, sample_dir, complete, full_fits):
+    rows = full_fits.per_product.result()
+    expected = []
+    for product in {sale["product_id"] for sale in complete}:
+        train, test = sides([sale for sale in complete if sale["product_id"] == product])
+        expected += [(product, len(train), len(test), mean_predictor_rmse(train, test))] if train else []
+    assert_rows([row[:4] for row in rows], expected)
+    assert all(row.mae <= row.rmse < row.baseline_rmse for row in rows if row.n_train >= 100)
+
+    path = f"{Output(spark, full_fits.output).latest()}/product_models"
+    model = load_product_model(spark, path, 1055)
+    features = build_product_features(read_sales(spark, sample_dir), 1055)
+    own = features.model_inputs().orderBy("time_index", ascending=False)
+    last = np.array(own.select(feature_vector(own, model.features)).first())
+    assert [row.forecast[0] for row in rows if row.product_id == 1055] == pytest.approx(model.predict(last))
+    with pytest.raises(NoModelError):
+        load_product_model(spark, path, 404)
+
+
+def test_a_run_at_the_production_settings_is_recorded_in_full_and_fits_the_holdout(full_fits):
+    rows = full_fits.pooled.result()
+    points = {(row.name, row.step): row.metric_value for row in rows if row.kind == "metric"}
+    assert len(rows) == 214 and [step for name, step in sorted(points) if name == "train_rmse"] == list(range(200))
+    assert points["R2", 0] >= 0.7 and points["train_rmse", 199] == pytest.approx(points["RMSE", 0])

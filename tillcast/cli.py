@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -57,11 +58,11 @@ JOB_SIGNATURES = (["spark", "data_dir"], ["spark", "csv_folder"])
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a session and an input folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -70,13 +71,14 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="tillcast", description="Sales features, models and forecasts on Spark.")
+    parser = argparse.ArgumentParser(prog="tillcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         hints = get_type_hints(job)
         for parameter in _parameters(job):
             _add_argument(command, parameter, hints[parameter.name])
@@ -85,12 +87,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job. A problem with its input or settings is reported in one line, with exit code 1."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
-    job = jobs()[arguments["job"]]
+    job = jobs(modules)[arguments["job"]]
     try:
         result = job(build_session(arguments["master"]), *(arguments[parameter.name] for parameter in _parameters(job)))
     except TillcastError as error:

@@ -103,9 +103,9 @@ class Registry(NamedTuple):
         """The models whose ``model_id`` occurs in ``used``."""
         return self._replace(catalog=self.catalog.join(used.select("model_id").distinct(), "model_id", "left_semi"))
 
-    def fits_in_one_group(self) -> bool:
-        """Whether ``load_in_groups`` is sure to give all models at once."""
-        return self.nodes.count() <= self._group_nodes()
+    def load_if_small(self) -> list[SavedModel] | None:
+        """All models, or None if they are more than one group."""
+        return list(self._load(self.catalog.collect())) if self.nodes.count() <= self._group_nodes() else None
 
     def load_in_groups(self) -> Iterator[list[SavedModel]]:
         """All models, a bounded number of nodes at a time. There is always a group, even if it is empty."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from tillcast.sources.scratch import scratch_folder, stage
 # Beside the date, the columns from which the features of a model in service are taken.
 SERVED_COLUMNS = (*MEASURES, *DUMMY_COLUMNS, *LAGS_ONLY.names)
 
+# A catalog of up to this many models is searched as a constant. A longer one is joined.
+LISTED_SAVES = 32
+
 
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """An Arrow column of equally long vectors as a matrix, with NaN for null."""
@@ -61,21 +65,23 @@ def for_all_models(registry: Registry, compute: Callable[[Sequence[SavedModel]],
     return spark.read.parquet(path)
 
 
-def with_saved_prediction(rows: DataFrame, registry: Registry) -> DataFrame:
-    """Add the ``prediction`` of the saved model that each row names in ``model_id``; null where it names none.
+def scorer_for(registry: Registry) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds the ``prediction`` of the saved model that each row names in ``model_id``, or null for none.
 
     Of a large registry, only the models that rows name are loaded, group by group.
     """
-    if registry.fits_in_one_group():
-        (models,) = registry.load_in_groups()
-        return with_prediction_by_model(rows, models)
 
-    def score(models: Sequence[SavedModel]) -> DataFrame:
-        return with_prediction_by_model(stored.where(F.col("model_id").isin([m.model_id for m in models])), models)
+    def score_in_groups(rows: DataFrame) -> DataFrame:
+        def score(models: Sequence[SavedModel]) -> DataFrame:
+            is_own = F.col("model_id").isin([model.model_id for model in models])
+            return with_prediction_by_model(stored.where(is_own), models)
+
+        stored = stage(rows.sortWithinPartitions("model_id"))
+        unscored = stored.where("model_id IS NULL")
+        return for_all_models(registry.only(stored), score).unionByName(unscored, allowMissingColumns=True)
 
-    stored = stage(rows.sortWithinPartitions("model_id"))
-    unscored = stored.where("model_id IS NULL")
-    return for_all_models(registry.only(stored), score).unionByName(unscored, allowMissingColumns=True)
+    all_models = registry.load_if_small()
+    return score_in_groups if all_models is None else partial(with_prediction_by_model, models=all_models)
 
 
 def with_prediction_by_model(rows: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
@@ -100,10 +106,21 @@ def with_prediction_by_model(rows: DataFrame, models: Sequence[SavedModel]) -> D
 def with_model_in_service(
     rows: DataFrame, registry: Registry, moment: Column, identity: Sequence[str], keyed_like: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``model_id``, that of the newest model saved at or before each row's ``moment``; null if there was none.
+    """Add ``model_id``, that of the newest model saved at or before each row's ``moment``; null if there was none."""
+    first_saves = registry.catalog.select(F.col("saved_at").cast("string"), "model_id").take(LISTED_SAVES + 1)
+    if len(first_saves) <= LISTED_SAVES:
+        listed = F.array(*(F.struct(*map(F.lit, values)) for values in first_saves))
+        rows = rows.withColumn("saves", listed.cast("array<struct<saved_at: timestamp_ntz, model_id: bigint>>"))
+    else:
+        rows = _with_saves_of_month(rows, registry, moment, identity, keyed_like)
+    newest = F.array_max(F.filter("saves", lambda save: save["saved_at"] <= moment))
+    return rows.withColumn("model_id", newest["model_id"]).drop("saves")
 
-    The catalog is joined by the latest month with a save, which lists its own models and the last one before them.
-    """
+
+def _with_saves_of_month(
+    rows: DataFrame, registry: Registry, moment: Column, identity: Sequence[str], keyed_like: DataFrame | None
+) -> DataFrame:
+    """Join the catalog by the latest month with a save, which lists its own models and the last one before them."""
     month = F.unix_date(F.trunc("saved_at", "month")).alias("month")
     saves = registry.catalog.groupBy(month).agg(F.collect_list(F.struct("saved_at", "model_id")).alias("saves"))
     months = F.lit(sorted(row.month for row in saves.select("month").collect())).cast("array<int>")
@@ -114,9 +131,7 @@ def with_model_in_service(
     own_month = F.array_max(F.filter(months, lambda first_day: first_day <= F.unix_date(F.to_date(moment))))
     keyed_like = None if keyed_like is None else keyed_like.withColumn("save_month", own_month)
     lookup = Lookup.of(by_month.withColumnRenamed("month", "save_month"), ["save_month"])
-    joined = lookup.attach(rows.withColumn("save_month", own_month), identity, keyed_like=keyed_like)
-    newest = F.array_max(F.filter("saves", lambda save: save["saved_at"] <= moment))
-    return joined.withColumn("model_id", newest["model_id"]).drop("save_month", "saves")
+    return lookup.attach(rows.withColumn("save_month", own_month), identity, keyed_like=keyed_like).drop("save_month")
 
 
 def error_curve(rows: DataFrame, model: TreeEnsemble) -> DataFrame:

@@ -139,20 +139,30 @@ def _profile(
     sales: DataFrame, counted: Sequence[str] = (), averaged: Sequence[str] = (), medians: Sequence[Median] = ()
 ) -> tuple[DataFrame, dict]:
     """One pass for the sales per level, the mean amount per level and the first histogram of each median."""
-
-    def entry(column: str, level: Column, bucket: Column, value: Column) -> Column:
-        fields = {"column_name": F.lit(column), "level": level, "bucket": bucket, "value": value.cast("double")}
-        return F.struct(*named(fields))
-
-    no_level, no_bucket, value = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.col("value")
-    entries = [entry(column, F.col(column), no_bucket, F.lit(0)) for column in counted]
-    entries += [entry(column, F.col(column), no_bucket, F.col(TARGET)) for column in averaged]
-    entries += [entry(median.column, no_level, median.bucket(), F.col(median.column)) for median in medians]
+    no_level, no_bucket = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    buckets = {f"{median.column}_bucket": median for median in medians}
+    grains = [grain for grain in (list(counted), *([name] for name in (*averaged, *buckets))) if grain]
+    keys = [name for grain in grains for name in grain]
+
+    def entry(key: str, column: str, level: Column, bucket: Column, value: Column) -> Column:
+        names = {"column_name": F.when(F.grouping(key) == 0, column), "level": level, "bucket": bucket}
+        sums = {"total": F.sum(value), "n_rows": F.count(value), "low": F.min(value), "high": F.max(value)}
+        return F.struct(*named(names | sums))
+
+    entries = [entry(column, column, F.col(column), no_bucket, F.lit(0.0)) for column in counted]
+    entries += [entry(column, column, F.col(column), no_bucket, F.col(TARGET)) for column in averaged]
+    for key, median in buckets.items():
+        entries.append(entry(key, median.column, no_level, F.col(key), F.col(median.column).cast("double")))
+    n_rows = F.sum("n_rows")
+    merged = {"value": F.try_divide(F.sum("total"), n_rows), "n_rows": n_rows}
     profile = (
-        sales.select(F.inline(F.array(*entries)))
-        .where("level IS NOT NULL OR bucket IS NOT NULL")
+        sales.withColumns({key: median.bucket() for key, median in buckets.items()})
+        .groupingSets(grains, *keys)
+        .agg(F.array(*entries).alias("entries"))
+        .select(F.inline("entries"))
+        .where("column_name IS NOT NULL AND (level IS NOT NULL OR bucket IS NOT NULL)")
         .groupBy(*LEVEL_KEY, "bucket")
-        .agg(*named({"value": F.avg(value), "n_rows": F.count(value), "low": F.min(value), "high": F.max(value)}))
+        .agg(*named(merged), F.min("low").alias("low"), F.max("high").alias("high"))
     )
     bucket = F.struct("column_name", "bucket", F.col("n_rows").alias("n"), "low", "high")
     histograms = F.collect_list(F.when(F.col("bucket").isNotNull(), bucket))

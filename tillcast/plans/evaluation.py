@@ -15,11 +15,11 @@ from tillcast.models.scoring import (
     for_all_models,
     history_for,
     score_sales,
+    scorer_for,
     source_columns,
     with_model_in_service,
     with_prediction,
     with_prediction_by_model,
-    with_saved_prediction,
 )
 from tillcast.operators.encoding import by_level
 from tillcast.operators.series import with_history
@@ -98,7 +98,8 @@ def deployed_model_monthly_error(spark: SparkSession, data_dir: str) -> DataFram
     lagged = with_history(sales, history_for(registry.features()))
     served = with_model_in_service(lagged, registry, eve, SALE_KEY, sales)
     return (
-        with_saved_prediction(served.where(all_present(["model_id", TARGET])), registry)
+        served.where(all_present(["model_id", TARGET]))
+        .transform(scorer_for(registry))
         .groupBy(F.trunc("sale_date", "month").alias("month_start"), "model_id")
         .agg(*_metrics("n_rows", *MONITORING_METRICS))
     )

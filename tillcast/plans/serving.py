@@ -9,7 +9,7 @@ from tillcast.functions.metrics import error_metrics
 from tillcast.functions.projection import WEEKLY_BASELINE, bounds
 from tillcast.functions.values import all_present, named
 from tillcast.models.registry import Registry
-from tillcast.models.scoring import history_for, score_sales, with_model_in_service, with_saved_prediction
+from tillcast.models.scoring import history_for, score_sales, scorer_for, with_model_in_service
 from tillcast.operators.joins import Lookup, as_of_join
 from tillcast.operators.responses import CURRENCY, BaseLevels, forecast_scope, write_baseline_responses
 from tillcast.operators.series import closing_sales
@@ -42,10 +42,11 @@ def predict_responses(spark: SparkSession, data_dir: str, output: str | None = N
     """
     registry, called_at = Registry.read(spark, data_dir), F.col("received_at").cast("timestamp_ntz")
     history = history_for(registry.features())
-    requests, closing = concurrently(
+    requests, closing, score = concurrently(
         spark,
         lambda: stage(with_model_in_service(read_predict_requests(spark, data_dir), registry, called_at, REQUEST_KEY)),
         lambda: closing_sales(read_sales(spark, data_dir), history.columns, history.reach),
+        lambda: scorer_for(registry),
     )
     asked = requests.withColumnRenamed("quantity", "quantity_sold").withColumn("on_day", F.to_date("received_at"))
     borrowed = [name for name in (*MEASURES, *DUMMY_COLUMNS, *history.names) if name not in asked.columns]
@@ -64,7 +65,7 @@ def predict_responses(spark: SparkSession, data_dir: str, output: str | None = N
             "timestamp": F.current_timestamp(),
         }
     )
-    responses = with_saved_prediction(resolved, registry).select(
+    responses = score(resolved).select(
         *REQUEST_KEY, "success", "error", "model_id", "sale_id", "prediction", "currency", "timestamp"
     )
     with Output(spark, output).commit() as folder:

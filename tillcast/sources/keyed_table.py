@@ -14,6 +14,7 @@ from tillcast.errors import TillcastError
 from tillcast.session import integer_setting, shuffle_partitions
 from tillcast.sources.folders import matching, read_text, stored_bytes, write_text
 from tillcast.sources.outputs import Output
+from tillcast.sources.tables import writer_for
 
 # A table whose buckets have grown beyond this on average is dealt into several times as many.
 BUCKET_BYTES_SETTING = "spark.tillcast.bucketBytes"
@@ -98,7 +99,7 @@ class KeyedTable:
         """Write ``rows`` into their buckets, and a layout of these and the ``others``."""
         spark, path = self.output.spark, f"{folder}/{self.name}"
         bucketed = rows.where(self._keep).select("*", self._bucket(others))
-        bucketed.hint("rebalance", "bucket").write.parquet(path, partitionBy="bucket")
+        writer_for(bucketed.hint("rebalance", "bucket")).parquet(path, partitionBy="bucket")
         buckets = dict(others.buckets)
         for written in matching(spark, f"{path}/bucket=*"):
             bucket = written.rpartition("=")[2]

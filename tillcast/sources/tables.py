@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,11 +56,15 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     return table if table.rdd.getNumPartitions() >= n_cores else table.repartition(n_cores)
 
 
+def writer_for(rows: DataFrame) -> DataFrameWriter:
+    """A writer that tries no dictionary on doubles, which seldom repeat. That saves a third of a wide write."""
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    return rows.write.options(**plain)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet to a path that does not exist yet, and return them as read back."""
-    # Doubles seldom repeat, and trying a dictionary on them takes a third of the time of a wide write.
-    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
-    rows.write.options(**plain).parquet(path, partitionBy=list(partition_by) or None)
+    writer_for(rows).parquet(path, partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     if partition_by and not matching(rows.sparkSession, f"{path}/*=*"):
         # Without rows there is no partition, and so no file from which a later reader could take the schema.
