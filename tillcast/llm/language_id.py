@@ -148,7 +148,8 @@ def _calibrated_limits(held_back: DataFrame, models: dict[str, CharacterModel],
         return pa.StructArray.from_arrays(fields, ["by_language", "unknown"])
 
     place = F.array_position(constant(list(models), "array<string>"), F.col("lang")).cast("int") - 1
-    measured = held_back.select("lang", in_slices(measure, "by_language array<double>, unknown double").alias("bits"))
+    readable = held_back.withColumn("text", F.make_valid_utf8("text"))
+    measured = readable.select("lang", in_slices(measure, "by_language array<double>, unknown double").alias("bits"))
     own = F.get("bits.by_language", place)
     recognised = measured.where((own > 0) & (own == F.array_min("bits.by_language")))
     # Bits are rounded, so these exact percentiles hold few distinct values however many texts there are.
