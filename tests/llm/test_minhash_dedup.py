@@ -9,6 +9,8 @@ import pytest
 
 from tests.compare import assert_matches_statement, assert_rows
 from tests.llm.corpus import documents, has_own_columns, prose, smallest_reachable, with_clashing_columns
+from tillcast.llm import minhash_dedup
+from tillcast.llm.candidates import in_tiles
 from tillcast.llm.minhash_dedup import (
     EMPTY_BIN,
     Resemblance,
@@ -77,6 +79,16 @@ def test_no_link_is_lost_in_groups_that_span_many_blocks(scattered):
     assert_rows(found.drop("identity"), expected)
 
 
+def test_pages_around_one_boilerplate_are_not_compared_across_blocks(spark, monkeypatch):
+    pages = [f"{prose(170, 8)} {prose(30, seed)}" for seed in range(1000, 1600)]
+    texts = pages + [page + " more" for page in pages[:3]]
+    tiled = []
+    monkeypatch.setattr(minhash_dedup, "in_tiles", lambda blocked: tiled.append(blocked) or in_tiles(blocked))
+    found = near_duplicates(documents(spark, texts), Resemblance(block_docs=8))
+    assert_rows(found.where("NOT kept").select("doc_id", "component_id"), [(600, 0), (601, 1), (602, 2)])
+    assert {row.node for row in tiled[0].collect()} <= {0, 1, 2, 600, 601, 602}
+
+
 def test_odd_rows(spark):
     long, text = prose(200_000, 6), prose(30, 7)
     rows = [(0, None), (1, ""), (2, " \n"), (3, "Two words"), (4, "two\tWORDS "), (5, long), (6, long + " more")]

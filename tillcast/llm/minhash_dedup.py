@@ -1,9 +1,10 @@
 """Near-duplicate documents by fast similarity sketching (Dahlgaard, Knudsen and Thorup, 2017).
 
 Sketches are cut into bands, and texts that share a band are compared on their full sets of word shingles. Only a
-spanning forest of the links leaves a task. A large neighbourhood is first compared block by block; after that, only
-members that are still outside its main component meet the other blocks. So a million near copies cost linear work,
-and still no candidate is skipped unless its link could not change a component.
+spanning forest of the links leaves a task. A large neighbourhood is first compared block by block. After that, a member
+meets the other blocks only if it is still outside the main component and has few enough shingles of its own to link at
+all. So a million near copies, or a million pages around one boilerplate, cost linear work, and still no candidate is
+skipped unless its link could not change a component.
 """
 
 from __future__ import annotations
@@ -110,20 +111,48 @@ def _verified_components(docs: DataFrame, members: DataFrame, known_links: DataF
     if (measured["most_blocks"] or 0) <= 1:
         return components
 
-    unfinished = _with_settled(blocked.where(F.col("n_blocks") > 1).select(*members.columns), components)
+    crowded = blocked.where(F.col("n_blocks") > 1).select(*members.columns)
+    overlaps = _overlaps(texts.join(crowded, "node", "left_semi"), rule)
+    unfinished = _unfinished(stage(with_components(crowded.join(overlaps, "node"), "node", components)), rule)
     tiles = in_tiles(in_blocks(unfinished).join(texts, "node")).select(*TILE, "node", "text")
     outer_links = tiles.groupBy(*TILE).applyInArrow(verify, LINKS)
     return connected_components(outer_links.unionByName(components.withColumnRenamed("component_id", "other")))
 
 
-def _with_settled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Mark the members that are in their neighbourhood's largest component."""
-    labelled = with_components(members, "node", components)
-    counted = labelled.groupBy("hub", "component_id").count()
-    main, n_rows = F.max_by("component_id", "count").alias("main"), F.sum("count").alias("n_rows")
-    largest = counted.groupBy("hub").agg(main, n_rows)
-    marked = KeySummary.of(largest, ["hub"]).attach(labelled, spread_by="node")
-    return stage(marked.select(*members.columns, (F.col("component_id") == F.col("main")).alias("settled")))
+def _overlaps(texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each node's ``size``, and how many of its shingles are its ``own`` or ``shared`` with another of these texts.
+
+    A hash collision, or a node with several texts, can only make a node look closer to the others than it is.
+    """
+
+    def hash_lists(batch: pa.Array) -> pa.Array:
+        shingles = Shingles.of(batch, rule.shingle_words)
+        offsets = offsets_of(np.bincount(shingles.owner, minlength=len(batch))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, shingles.hashes(rule.seed)[shingles.owner.argsort()].view(np.int64))
+
+    hashed = texts.select("node", "text", in_slices(hash_lists, "array<bigint>").alias("shingles"))
+    # Each text also holds a tag that no other has, so that one without any shingle of its own is still counted.
+    tagged = hashed.withColumns({"tag": F.xxhash64("node", "text"), "size": F.size("shingles")})
+    held = tagged.withColumn("shingle", F.explode(F.array_append("shingles", F.col("tag"))))
+    holder = "node", "tag", "size"
+    holders = held.groupBy("shingle").agg(*(F.min(name).alias(name) for name in holder), F.count("*").alias("n"))
+    own = F.col("count") - 1
+    by_text = holders.where("n = 1").groupBy(*holder).count()
+    return by_text.groupBy("node").agg(
+        F.min("size").alias("size"), F.min(own).alias("own"), F.max(F.col("size") - own).alias("shared")
+    )
+
+
+def _unfinished(members: DataFrame, rule: Resemblance) -> DataFrame:
+    """The members that can have a link at all. Those in their neighbourhood's largest component are ``settled``."""
+    counted = members.groupBy("hub", "component_id").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    by_hub = counted.groupBy("hub").agg(
+        F.max_by("component_id", "n").alias("main"), F.min("size").alias("smallest"), F.sum("n").alias("n_rows")
+    )
+    smallest_union = F.greatest("shared", "smallest") + F.col("own")
+    marked = KeySummary.of(by_hub, ["hub"]).attach(members, spread_by="node")
+    hopeful = marked.where(100 * F.col("shared") >= rule.percent * smallest_union)
+    return stage(hopeful.select("hub", "node", "load", (F.col("component_id") == F.col("main")).alias("settled")))
 
 
 class Shingles(NamedTuple):
