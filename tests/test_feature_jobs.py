@@ -4,11 +4,13 @@ import itertools
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.brute_force import typed
 from tests.compare import assert_matches_statement, assert_rows
 from tillcast.errors import MissingColumnsError, TillcastError
+from tillcast.operators.encoding import Encodings
 from tillcast.operators.features import FeatureSpec, build_features, feature_vector
 from tillcast.operators.series import History
 from tillcast.plans.datasets import stage_row_counts
@@ -102,6 +104,13 @@ def test_the_limit_on_added_columns_is_a_setting(spark, awkward_dir, job):
         job(session, awkward_dir)
 
 
+def test_more_text_columns_are_mean_encoded_than_one_aggregation_can_hold(spark, tmp_path):
+    history = [made_up.sale(number, sales_amount=10.0 * number) for number in range(3)]
+    notes = {f"note_{number}": F.lit("same") for number in range(70)}
+    sales = read_sales(spark, made_up.write_tables(tmp_path, sale_history=history)).withColumns(notes)
+    assert_rows(Encodings.fit(sales, list(notes)).means.table, [(name, "same", 10.0, 3) for name in notes])
+
+
 def test_whole_and_split_reading_agree_on_every_line_ending(spark, tmp_path):
     endings = list(itertools.product(["\n", "\r\n", "\r", "\r\r\n"], ["", "\n", "\r\n", "\r", "\r\r", "\n\r"]))
     for number, (inner, last) in enumerate(endings):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -23,6 +23,9 @@ from tillcast.sources.tables import collect_as_columns, small_table, write_table
 MEDIAN_FLAGS = {"high_value_sale": "sales_amount", "bulk_purchase": "quantity_sold"}
 MEAN_FEATURES = {f"{column}_encoded": column for column in MEAN_ENCODED_COLUMNS}
 
+# Spark allows 64 columns in grouping sets, so dozens of text extras take a further pass.
+GRAINS_PER_PASS = 32
+
 MAX_NAME_LENGTH = 64
 LEVEL_KEY = ("column_name", "level")
 LOOKUP_SCHEMA = "column_name string, level string, kind string, value double, n_rows bigint"
@@ -142,24 +145,26 @@ def _profile(
     no_level, no_bucket = F.lit(None).cast("string"), F.lit(None).cast("bigint")
     buckets = {f"{median.column}_bucket": median for median in medians}
     grains = [grain for grain in (list(counted), *([name] for name in (*averaged, *buckets))) if grain]
-    keys = [name for grain in grains for name in grain]
 
     def entry(key: str, column: str, level: Column, bucket: Column, value: Column) -> Column:
         names = {"column_name": F.when(F.grouping(key) == 0, column), "level": level, "bucket": bucket}
         sums = {"total": F.sum(value), "n_rows": F.count(value), "low": F.min(value), "high": F.max(value)}
         return F.struct(*named(names | sums))
 
-    entries = [entry(column, column, F.col(column), no_bucket, F.lit(0.0)) for column in counted]
-    entries += [entry(column, column, F.col(column), no_bucket, F.col(TARGET)) for column in averaged]
+    entries = {column: entry(column, column, F.col(column), no_bucket, F.lit(0.0)) for column in counted}
+    entries |= {column: entry(column, column, F.col(column), no_bucket, F.col(TARGET)) for column in averaged}
     for key, median in buckets.items():
-        entries.append(entry(key, median.column, no_level, F.col(key), F.col(median.column).cast("double")))
-    n_rows = F.sum("n_rows")
-    merged = {"value": F.try_divide(F.sum("total"), n_rows), "n_rows": n_rows}
+        entries[key] = entry(key, median.column, no_level, F.col(key), F.col(median.column).cast("double"))
+
+    def aggregated(some_grains: list[list[str]]) -> DataFrame:
+        keys = [name for grain in some_grains for name in grain]
+        return bucketed.groupingSets(some_grains, *keys).agg(F.array(*map(entries.get, keys)).alias("entries"))
+
+    bucketed = sales.withColumns({key: median.bucket() for key, median in buckets.items()})
+    parts = (aggregated(grains[at : at + GRAINS_PER_PASS]) for at in range(0, len(grains), GRAINS_PER_PASS))
+    merged = {"value": F.try_divide(F.sum("total"), F.sum("n_rows")), "n_rows": F.sum("n_rows")}
     profile = (
-        sales.withColumns({key: median.bucket() for key, median in buckets.items()})
-        .groupingSets(grains, *keys)
-        .agg(F.array(*entries).alias("entries"))
-        .select(F.inline("entries"))
+        reduce(DataFrame.union, (part.select(F.inline("entries")) for part in parts))
         .where("column_name IS NOT NULL AND (level IS NOT NULL OR bucket IS NOT NULL)")
         .groupBy(*LEVEL_KEY, "bucket")
         .agg(*named(merged), F.min("low").alias("low"), F.max("high").alias("high"))
