@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from tests.compare import assert_matches_statement, assert_rows
+from tests.compare import assert_rows, assert_tables, run_statement
 from tests.llm.corpus import with_clashing_columns
 from tillcast.llm.embedding_dedup import E8_ROOTS, LatticeSearch, lattice_cells, near_duplicate_vectors, nearest_e8
 from tillcast.llm.queries import embedding_duplicate_report
@@ -55,8 +55,9 @@ def test_links_equal_comparing_all_pairs_in_one_block_or_many(spark, scattered,
 
     small_blocks = LatticeSearch(block_vectors=20)
     in_many_blocks = near_duplicate_vectors(read_table(scattered, tmp_path, "embeddings"), small_blocks)
+    expected = run_statement("embedding_duplicate_report", tmp_path)
     for found in (embedding_duplicate_report(spark, str(tmp_path)), in_many_blocks):
-        assert_matches_statement(found, "embedding_duplicate_report", tmp_path)
+        assert_tables(found.toArrow(), expected)
 
 
 def test_odd_rows(spark):

@@ -2,12 +2,16 @@
 
 from collections import Counter
 
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import has_own_columns, prose, with_clashing_columns
 from tillcast.cli import build_parser, jobs, main
 from tillcast.llm import queries
 from tillcast.sources.scratch import stage
-from tillcast.sources.tables import small_table
+from tillcast.sources.tables import read_table, small_table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 
@@ -33,11 +37,22 @@ def test_planted_documents_go_at_their_stage_and_clean_ones_stay(spark):
     assert all(map(has_own_columns, results[-1]))
 
 
-def test_the_whole_run_on_the_sample(spark, sample_dir):
-    rows = run(spark, sample_dir).collect()
+def test_the_whole_run_is_the_same_when_every_task_that_reads_texts_fails_once(spark, sample_dir):
+    @F.arrow_udf("string")
+    def fail_on_first_attempt(texts: pa.Array) -> pa.Array:
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+        return texts
+
+    rows = sorted(run(spark, sample_dir).collect())
     assert len({row.doc_id for row in rows}) == len({" ".join(row.text.split()) for row in rows}) > 150
     assert all(row.round_trip for row in rows)
 
+    docs = read_table(spark, sample_dir, "documents")
+    for _, apply in STAGES:
+        docs = stage(apply(spark, docs.withColumn("text", fail_on_first_attempt("text")), sample_dir))
+    assert sorted(docs.collect()) == rows
+
 
 def test_an_empty_corpus(spark, tmp_path):
     small_table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
