@@ -21,7 +21,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns, and names that need quoting.
 CLASHING_NAMES = (
     "content digest salt keep_id kept identity _identity repeat node hub block load bucket sketch words size "
-    "unit copies weight rank position part key rejected held_back found index n_rows check scope a.b `q`"
+    "unit copies weight rank position part key rejected held_back found index n_rows check scope a.b `q` "
+    "row row_hash fingerprint source_key turn serial position_serial winner _salt"
 ).split()
 
 

@@ -31,10 +31,17 @@ def test_a_key_with_half_of_the_rows_is_joined_in_many_tasks(scattered):
 def test_rows_are_numbered_in_order_with_nulls_and_ties(scattered):
     names = [None, None, "", "Z", "a", "a", "\uff2e", "\U0001f30d", 'q"\\', *(f"n{at}" for at in range(500))]
     rows, n_rows = numbered(small_table(scattered, zip(names), "name string").repartition(5), [F.col("name")], "rank")
-    assert n_rows == len(names) and largest_task_share(rows) < 0.4
+    assert n_rows == len(names) and largest_task_share(rows.where("rank >= 0")) < 0.4
     assert sorted((row.rank, row.name) for row in rows.collect()) == list(enumerate([None, None, *sorted(names[2:])]))
 
 
+def test_a_tie_among_half_of_the_rows_is_numbered_in_many_tasks(scattered):
+    keys = scattered.range(20_000).select((F.col("id") * (F.col("id") % 2)).alias("key"))
+    rows, n_rows = numbered(keys, [F.col("key")], "rank")
+    assert n_rows == 20_000 and largest_task_share(rows.where("rank >= 0")) < 0.3
+    assert sorted(rows.collect()) == list(zip([0] * 10_000 + list(range(1, 20_000, 2)), range(20_000)))
+
+
 def test_components_of_a_long_path_a_star_and_random_links(scattered):
     chance = random.Random(1)
     path = chance.sample(range(-150, 150), 300)

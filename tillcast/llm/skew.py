@@ -45,7 +45,7 @@ class KeySummary:
                 n_salts = F.when(key_hash.isin(hashes), 2**tier).otherwise(n_salts)
         return cls(stored, keys, n_salts)
 
-    def attach(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def attach(self, rows: DataFrame, spread_by: str | Column) -> DataFrame:
         """Inner-join the summary to ``rows``, dealing the rows of a frequent key to many tasks by ``spread_by``."""
         spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), self.n_salts))
         salts = self.table.withColumn("_salt", F.sequence(F.lit(0), self.n_salts - 1))
@@ -53,12 +53,34 @@ class KeySummary:
         return spread.join(copied.hint("merge"), [*self.keys, "_salt"]).drop("_salt")
 
 
+def by_task_and(column: str | Column) -> Column:
+    """What to spread rows by if they may be equal in every column: the task that reads them also tells them apart."""
+    return F.xxhash64(F.spark_partition_id(), column)
+
+
+def with_serials(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row an arbitrary number of its own. The rows are stored, so every later pass sees the same numbers."""
+    return stage(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0 by the integers or strings in ``order``, nulls first. Also returns the number of rows.
 
     The sort keys alone are cut into even ranges, and only each range's first key and size are collected. A row's
-    number is then its range's offset plus its rank in the range, so no window holds the whole table.
+    number is then its range's offset plus its rank in the range, so no window holds the whole table. Rows that tie are
+    numbered in any order, and are cut into ranges too if they exceed one task's share.
     """
+    in_order, sizes = _numbered_in_ranges(rows, order, name)
+    task_share = max(sum(sizes) / shuffle_partitions(rows.sparkSession), PARTS_PER_TASK * MIN_ROWS_PER_SALT)
+    if max(sizes, default=0) > task_share:
+        serial = spare_name(rows, f"{name}_serial")
+        in_order, _ = _numbered_in_ranges(with_serials(rows, serial), [*order, F.col(serial)], name)
+        in_order = in_order.drop(serial)
+    return in_order, sum(sizes)
+
+
+def _numbered_in_ranges(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, list[int]]:
+    """The numbered rows, and the size of each range."""
     sort_key = F.struct(*(column.alias(f"by_{at}") for at, column in enumerate(order)))
     keys = stage(rows.select(sort_key.alias("key")))
     ranges = sorted(
@@ -68,7 +90,8 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataF
         .collect()
     )
     first_keys = constant([json.loads(found.first_key) for found in ranges], ArrayType(keys.schema["key"].dataType))
-    offsets = list(accumulate((found.n_rows for found in ranges), initial=0))
+    sizes = [found.n_rows for found in ranges]
+    offsets = list(accumulate(sizes, initial=0))
     key, part = spare_name(rows, f"{name}_key"), spare_name(rows, f"{name}_range")
 
     def search(low: Column, step: Column) -> Column:
@@ -78,7 +101,7 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataF
     placed = rows.withColumn(key, sort_key).withColumn(part, F.aggregate(steps, F.lit(0), search))
     rank = F.row_number().over(Window.partitionBy(part).orderBy(key)) - 1
     number = F.get(constant(offsets, "array<bigint>"), F.col(part)) + rank
-    return placed.withColumn(name, number).drop(key, part), offsets[-1]
+    return placed.withColumn(name, number).drop(key, part), sizes
 
 
 def identity() -> Column:
