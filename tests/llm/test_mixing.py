@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import largest_task_share
 from tests.llm.corpus import has_own_columns, stored, with_clashing_columns
 from tillcast.llm.mixing import Mix, mix_documents, named_weights, pivotal_round, plan_mix, repeating_weights
 from tillcast.llm.queries import source_mix
@@ -67,6 +69,20 @@ def test_a_hot_source_goes_through_a_deep_tree_whatever_the_partitioning(spark,
     assert_on_target(first)
 
 
+def test_a_row_repeated_for_half_of_the_corpus_is_spread_and_the_target_still_met(scattered):
+    doc_id = F.col("id") * (F.col("id") % 2)
+    columns = {"doc_id": doc_id, "text": F.concat(F.lit("a b c "), doc_id), "source": F.lit("s")}
+    docs = scattered.range(12_000, numPartitions=16).withColumns({**columns, "id": F.col("id") % 3})
+    plan = plan_mix(docs, IN_TURN).collect()
+    assert_on_target(plan)
+
+    mixed = mix_documents(docs, IN_TURN)
+    rows = mixed.collect()
+    assert Counter(row.doc_id for row in rows) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert all(2000 <= sum(row[:2] == (extra, 0) for row in rows) <= 4000 for extra in range(3))
+    assert largest_task_share(mixed) < 0.25
+
+
 def test_odd_rows_are_copied_as_planned(spark):
     docs = [(1, "a b", "x"), (1, "a b", "x"), (1, "c", "x"), (None, "d e f", "x"), (2, None, "x"), (3, "", "x")]
     docs += [(4, "w " * 500_000, "long"), (5, " \n", "wordless"), (6, "g", "unnamed"), (7, "h", None)]

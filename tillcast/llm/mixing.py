@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import TillcastError
-from tillcast.llm.columns import constant, spare_name, word_count
-from tillcast.llm.skew import numbered
+from tillcast.llm.columns import constant, row_hash, word_count
+from tillcast.llm.skew import KeySummary, by_task_and, numbered
 from tillcast.operators.joins import Lookup
 from tillcast.sources.scratch import stage, stage_and_measure
 
@@ -28,7 +28,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 class Mix(NamedTuple):
     """The mix has ``volume`` times the words of the corpus, and takes no document over ``max_copies`` times.
 
-    About ``fan_in`` documents meet in one node of the tree.
+    Up to ``fan_in`` documents meet in one node of the tree.
     """
 
     volume: float = 1.5
@@ -62,35 +62,46 @@ def plan_mix(docs: DataFrame, weighting: Weighting, mix: Mix = Mix()) -> DataFra
     """Decide how many copies of each document the mix takes. Sizes and targets are in words.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (the source's),
-    ``copies`` and ``unit``, a hash of id, source and text. Rows of one unit, such as repeated rows, all count and get
-    the same number of copies. The null source is a source, and ids may be null or equal. A null or empty text has size
-    0 and is rounded by itself; a very long one is taken whole or not at all. A source without words or positive weight
-    is left out. Partitioning and other columns make no difference, and an empty table gives an empty result.
+    ``copies`` and ``fingerprint``, a hash of id, source and text. Each of several repeated rows is a document of its
+    own. The null source is a source, and ids may be null or equal. A null or empty text has size 0 and is rounded by
+    itself; a very long one is taken whole or not at all. A source without words or positive weight gets no copies.
+    Partitioning and other columns make no difference, and an empty table gives an empty result.
     """
     if mix.fan_in < 2 or mix.volume < 0 or mix.max_copies < 0:
         raise TillcastError("a mix needs a fan-in of 2 or more, and neither volume nor copies can be negative")
     size = word_count(F.col("text")).alias("size")
-    sized = stage(docs.select("doc_id", "source", _source_key().alias("source_key"), _unit().alias("unit"), size))
+    sized = stage(docs.select("doc_id", "source", _source_key(), _fingerprint(), size))
     totals = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     sources, corpus = stage_and_measure(weighting(stage(totals)), size=F.sum("source_size"), most=F.max("n_docs"))
 
     target = _target(sources, mix.volume * (corpus["size"] or 0), mix.max_copies)
     targets = Lookup.of(sources.select("source_key", "source_size", "n_docs", target.alias("target")), ["source_key"])
     due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    leaf = F.pmod("unit", F.ceil(F.col("n_docs") / mix.fan_in))
-    leaves = targets.attach(sized, ["unit"]).withColumns({"copies": due, "node": leaf})
-    rounded = _rounded_in_tree(leaves, corpus["most"] or 0, mix)
-    return rounded.select("doc_id", "source", "size", "source_size", "target", F.col("copies").cast("int"), "unit")
+    # A source's rows get consecutive positions, which deal them evenly to its leaves even if they are all alike.
+    in_order, _ = numbered(sized, _order(), "position")
+    leaf = F.col("position") % F.ceil(F.col("n_docs") / mix.fan_in)
+    leaves = targets.attach(in_order, ["position"], keyed_like=sized).withColumns({"copies": due, "node": leaf})
+    rounded = _rounded_in_tree(leaves, corpus["most"] or 0, mix).withColumn("copies", F.col("copies").cast("int"))
+    return rounded.select("doc_id", "source", "size", "source_size", "target", "copies", "fingerprint")
 
 
 def mix_documents(docs: DataFrame, weighting: Weighting, mix: Mix = Mix()) -> DataFrame:
-    """Every row of ``docs``, with all its columns unchanged, as often as ``plan_mix`` says."""
-    key, copies = spare_name(docs, "unit"), spare_name(docs, "copies")
-    plan = plan_mix(docs, weighting, mix).where(F.col("copies") > 0)
-    taken = plan.select(F.struct(_source_key().alias("source"), "unit").alias(key), F.col("copies").alias(copies))
-    keyed = docs.withColumn(key, F.struct(_source_key().alias("source"), _unit().alias("unit")))
-    chosen = keyed.join(stage(taken.distinct()), key)
-    return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    """Every row of ``docs``, with all its columns unchanged, as often as ``plan_mix`` says.
+
+    Rows that agree in id, source and text share the copies that the plan gives them as evenly as possible.
+    """
+    plan = plan_mix(docs, weighting, mix)
+    due = plan.groupBy(_source_key(), "fingerprint").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("copies"))
+    taken = KeySummary.of(due.where(F.col("copies") > 0), ["source_key", "fingerprint"])
+    packed = docs.select(F.struct("*").alias("row"), _source_key(), _fingerprint(), row_hash(docs).alias("row_hash"))
+    chosen = taken.attach(packed, by_task_and("row_hash")).withColumn("turn", F.lit(0))
+
+    is_uneven = F.col("copies") % F.col("n_rows") > 0
+    if not taken.table.where(is_uneven).isEmpty():
+        repeats, _ = numbered(stage(chosen.where(is_uneven)), [*_order(), F.col("row_hash")], "turn")
+        chosen = chosen.where(~is_uneven).unionByName(repeats)
+    own_copies = F.expr("(copies + turn % n_rows) div n_rows").cast("int")
+    return chosen.select("row", F.explode(F.array_repeat(F.lit(0), own_copies))).select("row.*")
 
 
 def pivotal_round(shares: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -109,11 +120,15 @@ def pivotal_round(shares: np.ndarray, sizes: np.ndarray, random: np.random.Gener
 
 
 def _source_key() -> Column:
-    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")
+
+
+def _fingerprint() -> Column:
+    return F.xxhash64("doc_id", "source", "text").alias("fingerprint")
 
 
-def _unit() -> Column:
-    return F.xxhash64("doc_id", "source", "text")
+def _order() -> list[Column]:
+    return [F.xxhash64("source_key"), F.col("fingerprint")]
 
 
 def _target(sources: DataFrame, budget: float, max_copies: int) -> Column:
@@ -131,17 +146,17 @@ def _target(sources: DataFrame, budget: float, max_copies: int) -> Column:
 
 
 def _rounded_in_tree(undecided: DataFrame, most_docs: int, mix: Mix, level: int = 0) -> DataFrame:
-    """Round within each ``node``, then send each node's one fractional unit to the node above."""
+    """Round within each ``node``, then send each node's one fractional document to the node above."""
     is_root = most_docs <= mix.fan_in ** (level + 1)
 
     def round_node(rows: pa.Table) -> pa.Table:
-        units, first_row, unit_of_row = np.unique(rows["unit"].to_numpy(), return_index=True, return_inverse=True)
-        shares, whole = np.modf(rows["copies"].to_numpy()[first_row])
-        random = np.random.default_rng([mix.seed, level, int(units.view(np.uint64)[0])])
-        shares = pivotal_round(shares, np.bincount(unit_of_row, rows["size"].to_numpy()), random)
+        rows = rows.sort_by("position")
+        shares, whole = np.modf(rows["copies"].to_numpy())
+        random = np.random.default_rng([mix.seed, level, rows["position"][0].as_py()])
+        shares = pivotal_round(shares, rows["size"].to_numpy(), random)
         if is_root:
             shares = random.random(len(shares)) < shares
-        return rows.set_column(rows.column_names.index("copies"), "copies", pa.array((whole + shares)[unit_of_row]))
+        return rows.set_column(rows.column_names.index("copies"), "copies", pa.array(whole + shares))
 
     rounded = undecided.groupBy("source_key", "node").applyInArrow(round_node, undecided.schema.toNullable())
     if is_root:
