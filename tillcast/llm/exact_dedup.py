@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.columns import text_or_empty
-from tillcast.llm.skew import KeySummary, identity, only_documents
+from tillcast.llm.skew import KeySummary, by_task_and, identity, only_documents, with_serials
 
 SALTS = 64
 
 # A run of ASCII white space other than a lone space. Leaving those alone saves a replacement per word.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_GROUP = ("digest", "variant")
 
 
 def sha256(content: Column) -> Column:
@@ -38,14 +39,11 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Callable[[Colu
     rows = docs.select("doc_id", identity().alias("identity"), content.alias("content"))
     # If the digest could be null, Catalyst would compute it once more just to filter the join's input on that.
     rows = rows.withColumn("digest", F.concat_ws("", digest(F.col("content"))))
-    groups = KeySummary.of(_combined(rows, salts), ["digest", "variant"])
+    groups = KeySummary.of(_combined(rows, salts), _GROUP)
 
-    members = groups.attach(_with_variants(rows, groups.table), spread_by="identity")
-    repeat = F.row_number().over(Window.partitionBy("digest", "variant", "doc_id").orderBy("identity"))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (repeat == 1)
-    return members.select(
-        "doc_id", "keep_id", F.col("n_rows").alias("group_size"), kept.alias("kept"), "digest", "identity"
-    )
+    members = groups.attach(_with_variants(rows, groups.table), by_task_and("identity"))
+    judged = _with_one_kept(members.drop("collides").withColumnRenamed("n_rows", "group_size"))
+    return judged.select("doc_id", "keep_id", "group_size", "kept", "digest", "identity")
 
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
@@ -78,5 +76,17 @@ def _with_variants(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(collisions.distinct(), "digest", "left").withColumn("variant", _variant()).drop("content")
 
 
+def _with_one_kept(members: DataFrame) -> DataFrame:
+    """Add ``kept``. If several rows have their group's smallest id, an aggregation picks one, so they need not meet."""
+    members, has_keep_id = with_serials(members, "serial"), F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    contends, claim = has_keep_id & (F.col("group_size") > 1), F.struct("identity", "serial")
+    claims = members.where(contends).groupBy(*_GROUP).agg(F.min(claim).alias("winner"), F.count("*").alias("n_rows"))
+    if claims.where(F.col("n_rows") > 1).isEmpty():
+        return members.withColumn("kept", has_keep_id)
+    contenders = KeySummary.of(claims, _GROUP).attach(members.where(contends), spread_by="serial")
+    settled = contenders.withColumn("kept", claim == F.col("winner")).drop("winner", "n_rows")
+    return members.where(~contends).withColumn("kept", has_keep_id).unionByName(settled)
+
+
 def _variant() -> Column:
     return F.when(F.col("collides"), F.col("content")).otherwise("")
