@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, has_own_columns, prose, stored, with_clashing_columns
-from tillcast.llm.kneser_ney import CharacterModel, cross_entropies, probabilities, text_grams
+from tillcast.llm.kneser_ney import cross_entropies, estimate_models, probabilities, text_grams
 from tillcast.llm.language_id import LanguageFit, drop_unidentified, fit_languages, identify_languages
 from tillcast.llm.queries import language_report
 from tillcast.sources.tables import read_table, small_table
@@ -32,8 +32,20 @@ def model(labelled):
 
 
 @pytest.fixture(scope="module")
-def characters():
-    return CharacterModel.estimate(*np.unique(text_grams(pa.array(TRAINING_TEXTS))[0], return_counts=True))
+def characters(spark):
+    return estimated(spark, quota=10_000)
+
+
+@pytest.fixture(scope="module")
+def pruned(spark):
+    """Under half of the 4-grams of a corpus so large that none of them is rare."""
+    return estimated(spark, quota=100, repeats=10**9)
+
+
+def estimated(spark, quota, repeats=1):
+    counts = Counter(text_grams(pa.array(TRAINING_TEXTS))[0].view(np.int64).tolist())
+    rows = [("north", gram, n * repeats) for gram, n in counts.items()]
+    return estimate_models(small_table(spark, rows, "lang string, gram bigint, n bigint"), ["lang"], quota)[("north",)]
 
 
 def grams_of(text):
@@ -59,10 +71,21 @@ def test_cross_entropy_equals_the_textbook_recursion(characters):
 
 
 @pytest.mark.parametrize("context", ["kat", "zka", "zzz"])
-def test_probabilities_after_any_context_sum_to_one(characters, context):
+def test_probabilities_after_any_context_sum_to_one(characters, pruned, context):
     before = sum(ord(character) << 16 * at for at, character in enumerate(context))
-    (chances,) = probabilities([characters], np.arange(2**16, dtype=np.uint64) << 48 | np.uint64(before))
-    assert chances.sum() == pytest.approx(1, abs=1e-5)
+    chances = probabilities([characters, pruned], np.arange(2**16, dtype=np.uint64) << 48 | np.uint64(before))
+    assert [of_model.sum() for of_model in chances] == pytest.approx([1, 1], abs=1e-5)
+
+
+def test_pruning_a_huge_corpus_costs_its_own_texts_few_bits(characters, pruned):
+    assert 2 * len(pruned.levels[-1][0].hashes) < len(characters.levels[-1][0].hashes)
+    ((whole_bits, pruned_bits),), _ = cross_entropies([characters, pruned], pa.array([prose(500, 77)]))
+    assert pruned_bits < whole_bits + 0.5
+
+
+def test_a_model_with_room_for_nothing_is_left_out(spark):
+    counts = small_table(spark, [("north", -1, 5)], "lang string, gram bigint, n bigint")
+    assert estimate_models(counts, ["lang"], quota=0) == {}
 
 
 def test_held_out_documents_are_identified_and_their_labels_are_not_used(spark, corpus_dir, tmp_path):

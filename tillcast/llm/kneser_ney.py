@@ -1,17 +1,21 @@
 """Interpolated Kneser-Ney models of character 4-grams (Chen and Goodman, 1999), stored in sorted hash arrays.
 
-A character is a 16-bit symbol, so a 4-gram is one 64-bit number with its last character in the highest bits.
+A character is a 16-bit symbol, so a 4-gram is one 64-bit number with its last character in the highest bits. Spark
+derives every statistic from all counts, and only the finished probabilities are pruned to the size of a task's memory.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillcast.llm.batches import code_points, map_characters, mix64, offsets_of
 
@@ -19,6 +23,11 @@ ORDER = 4
 SYMBOL_BITS = 16
 SPACE = ord(" ")
 
+# What a context leaves to the order below is never taken for less, which could be an error of rounding.
+LEAST_LEFT_OVER = 2.0**-40
+# Grams with equal counts are ranked in this many classes by a hash, so that pruning can cut through a tie.
+TIE_CLASSES = 256
+
 
 def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 4-gram that ends at each symbol of each text, and the number of symbols in each text.
@@ -41,7 +50,7 @@ def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class HashArray(NamedTuple):
-    """Values ordered by the hashes of their keys, and found by binary search."""
+    """Values ordered by the hashes of their keys, and found by binary search. It may be empty."""
 
     hashes: np.ndarray
     values: np.ndarray
@@ -55,6 +64,8 @@ class HashArray(NamedTuple):
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         """The value for each hash, or the default."""
+        if not len(self.hashes):
+            return np.full(len(hashes), default, np.float32)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.values[at], default)
 
@@ -65,22 +76,47 @@ class CharacterModel(NamedTuple):
     levels: list[tuple[HashArray, HashArray]]
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-        """The model of distinct 4-grams with these counts. A shorter gram counts the characters seen before it."""
+    def of(cls, estimates: pa.Table) -> CharacterModel:
+        """The model of some ``order``, ``gram`` and ``chance`` rows. A context leaves what its grams do not take."""
         levels = []
-        for order in range(ORDER, 0, -1):
-            once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
-            contexts, context_of, n_followers = np.unique(
-                grams & _oldest(order - 1), return_inverse=True, return_counts=True
-            )
-            totals = np.bincount(context_of, counts)
-            own = HashArray.of(grams, (counts - discount) / totals[context_of])
-            levels.insert(0, (own, HashArray.of(contexts, discount * n_followers / totals)))
-            grams, counts = np.unique(grams >> SYMBOL_BITS, return_counts=True)
+        for order in range(1, ORDER + 1):
+            rows = estimates.filter(pc.field("order") == order).sort_by("gram")
+            grams, chances = rows["gram"].to_numpy().view(np.uint64), rows["chance"].to_numpy()
+            contexts, context_of = np.unique(grams & _oldest(order - 1), return_inverse=True)
+            left_over = np.maximum(1 - np.bincount(context_of, chances), LEAST_LEFT_OVER)
+            levels.append((HashArray.of(grams, chances), HashArray.of(contexts, left_over)))
         return cls(levels)
 
 
+def estimate_models(counts: DataFrame, keys: Sequence[str], quota: int) -> dict[tuple, CharacterModel]:
+    """A model for each value of ``keys``, in their order, from rows that count each 4-``gram`` once as ``n``.
+
+    A model keeps at most ``quota`` grams of each length, the most frequent ones. The probability of the others goes to
+    the order below, so a pruned gram is judged by its suffix and not as one that was never seen.
+    """
+    level = [*keys, "order"]
+    by_order = [counts.select(*keys, F.lit(ORDER).alias("order"), "gram", "n")]
+    suffix = (F.col("order") - 1).alias("order"), F.shiftrightunsigned("gram", SYMBOL_BITS).alias("gram")
+    while len(by_order) < ORDER:
+        # A shorter gram counts the different characters seen before it.
+        by_order.append(by_order[-1].groupBy(*keys, *suffix).agg(F.count("*").alias("n")))
+    grams = reduce(DataFrame.union, by_order)
+    grams = grams.withColumn("rank", F.col("n") * TIE_CLASSES + F.pmod(F.xxhash64("gram"), F.lit(TIE_CLASSES)))
+
+    # The alphabet bounds a context's window, and only models with a quota have cuts, one for each order.
+    context = F.expr(f"gram & (shiftleft(1L, {SYMBOL_BITS} * (`order` - 1)) - 1)")
+    totalled = grams.withColumn("total", F.sum("n").over(Window.partitionBy(*level, context)))
+    kept = totalled.join(F.broadcast(_cuts(grams, level, quota)), level).where(F.col("rank") >= F.col("lowest_rank"))
+    chance = (F.col("n") - F.col("discount")) / F.col("total")
+    estimates = kept.select(*level, "gram", chance.alias("chance")).toArrow()
+
+    models = {}
+    for key in estimates.group_by(list(keys)).aggregate([]).to_pylist():
+        is_own = reduce(pc.and_, (pc.equal(estimates[name], value) for name, value in key.items()))
+        models[tuple(key.values())] = CharacterModel.of(estimates.filter(is_own))
+    return dict(sorted(models.items()))
+
+
 def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> Iterator[np.ndarray]:
     """For each model, the probability of every gram's last character after the three before it."""
     lookups = []
@@ -108,6 +144,16 @@ def cross_entropies(models: Sequence[CharacterModel], texts: pa.Array) -> tuple[
     return bits, lengths
 
 
+def _cuts(grams: DataFrame, level: Sequence[str], quota: int) -> DataFrame:
+    """Each level's ``discount``, and the ``lowest_rank`` that fits into the quota, from a histogram of the counts."""
+    at_or_above = F.sum("count").over(Window.partitionBy(*level).orderBy(F.desc("rank")))
+    histogram = grams.groupBy(*level, "n", "rank").count().withColumn("fits", at_or_above <= quota)
+    once, twice = (F.sum(F.when(F.col("n") == times, F.col("count")).otherwise(0)) for times in (1, 2))
+    discount = F.least(F.greatest(F.try_divide(once, once + 2 * twice), F.lit(0.1)), F.lit(0.9))
+    lowest_rank = F.min(F.when(F.col("fits"), F.col("rank")))
+    return histogram.groupBy(*level).agg(discount.alias("discount"), lowest_rank.alias("lowest_rank")).dropna()
+
+
 def _oldest(n_symbols: int) -> np.uint64:
     return np.uint64((1 << SYMBOL_BITS * n_symbols) - 1)
 

@@ -12,12 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.batches import in_slices, rows_as_lists, slices
 from tillcast.llm.columns import constant, spare_name
-from tillcast.llm.kneser_ney import SYMBOL_BITS, CharacterModel, cross_entropies, text_grams
+from tillcast.llm.kneser_ney import SYMBOL_BITS, CharacterModel, cross_entropies, estimate_models, text_grams
 from tillcast.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -27,7 +27,7 @@ COUNTS_IN_TASK = 1_000_000
 
 
 class LanguageFit(NamedTuple):
-    """``max_grams`` bounds the model that tasks receive; beyond it, each language keeps its most frequent 4-grams.
+    """The model that tasks receive has at most ``max_grams`` n-grams of each length, an equal share per language.
 
     One text in ``calibrate_on`` is held back to set the limits, which reject at most ``false_rejections`` of those.
     """
@@ -50,9 +50,8 @@ def fit_languages(docs: DataFrame, fit: LanguageFit = LanguageFit()) -> Language
     labelled = docs.select("lang", "text").dropna().withColumn("held_back", held_back)
     partial = labelled.mapInArrow(_count_grams, "lang string, gram bigint, n bigint, n_trial bigint")
     counts = stage(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_trial").alias("n_trial")))
-    frequent = _most_frequent(counts, fit.max_grams).toArrow()
-    models = _estimated(frequent, "n")
-    limits = _calibrated_limits(labelled.where("held_back"), _estimated(frequent, "n_trial"), fit.false_rejections)
+    models, trial_models = _estimated(counts, fit.max_grams)
+    limits = _calibrated_limits(labelled.where("held_back"), trial_models, fit.false_rejections)
     loosest = max(limits.values(), default=SYMBOL_BITS / 2)
     return LanguageModel(models, {language: limits.get(language, loosest) for language in models})
 
@@ -115,23 +114,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed(pending).to_batches()
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """At most ``max_grams`` rows, an equal quota per language. The cut is found on a histogram of the counts."""
+def _estimated(counts: DataFrame, max_grams: int) -> list[dict[str, CharacterModel]]:
+    """The languages' models from all texts, and their trial models."""
     quota = max_grams // max(counts.select("lang").distinct().count(), 1)
-    ranked = counts.withColumn("rank", F.col("n") * 256 + F.pmod(F.xxhash64("gram"), F.lit(256)))
-    at_or_above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("rank")))
-    histogram = ranked.groupBy("lang", "rank").count().withColumn("at_or_above", at_or_above)
-    cuts = histogram.where(F.col("at_or_above") <= quota).groupBy("lang").agg(F.min("rank").alias("lowest_rank"))
-    # There is a cut only for a language with a quota, so there are at most max_grams of them.
-    return ranked.join(F.broadcast(cuts), "lang").where(F.col("rank") >= F.col("lowest_rank")).select(*counts.columns)
-
-
-def _estimated(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
-    seen, models = counts.filter(pc.greater(counts[column], 0)), {}
-    for language in sorted(pc.unique(seen["lang"]).to_pylist()):
-        own = seen.filter(pc.equal(seen["lang"], language))
-        models[language] = CharacterModel.estimate(own["gram"].to_numpy().view(np.uint64), own[column].to_numpy())
-    return models
+    both_fits = counts.selectExpr("lang", "gram", "stack(2, false, n, true, n_trial) AS (is_trial, n)").where("n > 0")
+    models = estimate_models(both_fits, ["is_trial", "lang"], quota)
+    return [{name: model for (fit, name), model in models.items() if fit == is_trial} for is_trial in (False, True)]
 
 
 def _calibrated_limits(held_back: DataFrame, models: dict[str, CharacterModel], false_rejections: float) -> dict:
