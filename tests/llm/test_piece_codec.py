@@ -10,11 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.compare import plan_of
 from tests.llm.corpus import documents, has_own_columns, prose, stored, with_clashing_columns
 from tillcast.errors import TillcastError
+from tillcast.llm.character_map import CharacterMap
 from tillcast.llm.piece_codec import Decoder, Encoder, decode_documents, encode_documents
 from tillcast.llm.piece_model import DEFAULT_MODEL_FILE, UNKNOWN, Piece, PieceModel
 from tillcast.llm.queries import token_report
@@ -42,11 +43,11 @@ def field(number: int, payload: bytes) -> bytes:
     return bytes([number << 3 | 2, len(payload)]) + payload
 
 
-def unigram_file(path: Path, scores: dict[str, float], normalizer: bytes = b"") -> str:
-    """Write a model file with an unknown piece and these made-up pieces."""
+def unigram_file(path: Path, scores: dict[str, float], settings: bytes = b"") -> str:
+    """Write a model file with an unknown piece, these made-up pieces and any further fields."""
     entries = [("<unk>", 0.0, UNKNOWN), *((text, score, 1) for text, score in scores.items())]
     pieces = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries)
-    path.write_bytes(b"".join(field(1, piece) for piece in pieces) + field(3, normalizer))
+    path.write_bytes(b"".join(field(1, piece) for piece in pieces) + settings)
     return str(path)
 
 
@@ -91,9 +92,35 @@ def test_a_unigram_model_without_bytes_agrees_with_the_library(tmp_path):
     assert Decoder(model).decode(ids).to_pylist() == [library.decode(row) for row in ids.to_pylist()]
 
 
-def test_a_model_that_normalises_is_refused(tmp_path):
-    with pytest.raises(TillcastError, match="normalises"):
-        PieceModel.load(unigram_file(tmp_path / "made_up.model", {"a": -1.0}, field(2, b"map")))
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_a_model_that_normalises_agrees_with_the_library(spark, tmp_path, rules):
+    chance, normalizer = random.Random(2), SentencePieceNormalizer(rule_name=rules)
+    scores = {piece: -chance.uniform(1, 6) for piece in ["▁", "a", "A", "f", "i", "fi", "é", "▁é", "1", "ガ"]}
+    path = unigram_file(tmp_path / "made_up.model", scores, normalizer.serialized_model_proto())
+    model = PieceModel.load(path)
+
+    texts = [chr(point) for point in range(0x30000) if not 0xD800 <= point < 0xE000 and chr(point) != "▁"]
+    texts += ["".join(chance.choices("ae A\u0301\u0323\u0302\u1100\u1161\u11a8ｶﾞ\t\0", k=9)) for _ in range(3000)]
+    normal_forms = CharacterMap(model.character_map).apply(pa.array(texts)).to_pylist()
+    with_space_marks = ["".join(f"▁{word}" for word in text.split(" ") if word) for text in normal_forms]
+    assert with_space_marks == normalizer.normalize(texts)
+
+    texts = ["a fi", "", "ﬁ e\u0301\u00a0 Ａ①", "\u3000ｶﾞ\ta"]
+    rows = encode_documents(documents(spark, texts), model).collect()
+    assert [row.tokens.ids for row in rows] == SentencePieceProcessor(model_file=path).encode(texts)
+    assert [row.tokens.round_trip for row in rows] == [True, True, False, False]
+
+
+def test_a_normalising_rule_may_span_a_space(tmp_path):
+    (tmp_path / "rules.tsv").write_text("61 20 62\t63\n")
+    rules = SentencePieceNormalizer(rule_tsv=str(tmp_path / "rules.tsv")).serialized_model_proto()
+    model = PieceModel.load(unigram_file(tmp_path / "made_up.model", {"c": -1.0}, rules))
+    assert CharacterMap(model.character_map).apply(pa.array(["a a b b", ""])).to_pylist() == ["a c b", ""]
+
+
+def test_a_model_of_whole_words_is_refused(tmp_path):
+    with pytest.raises(TillcastError, match="neither unigram nor BPE"):
+        PieceModel.load(unigram_file(tmp_path / "made_up.model", {"a": -1.0}, field(2, bytes([3 << 3, 3]))))
 
 
 def test_odd_rows_survive_encoding_and_a_separate_decoding(spark, model):

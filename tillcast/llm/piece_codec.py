@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.batches import byte_strings, in_slices, offsets_of, row_slices, utf8
+from tillcast.llm.character_map import CharacterMap
 from tillcast.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 
 # SentencePiece's cost of an unknown character below that of the rarest piece, and how it writes an unknown id.
@@ -37,8 +38,9 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A null or empty text has no ids, and a very long one is encoded whole. Characters without a piece become their
     bytes, or one unknown id per run if the model has no byte pieces. That includes a literal U+2581, which
-    SentencePiece itself would turn into a space. Every row is encoded by itself, so ids may be null or repeated. A
-    column named ``tokens`` is replaced and all others stay. An empty table gives an empty result.
+    SentencePiece itself would turn into a space. A model that normalises encodes the text's normal form, so a text that
+    this changes does not come back. Every row is encoded by itself, so ids may be null or repeated. A column named
+    ``tokens`` is replaced and all others stay. An empty table gives an empty result.
     """
     encoder, decoder = Encoder(model), Decoder(model)
 
@@ -118,6 +120,7 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self.is_bpe, self.adds_space, self.squeezes_spaces = model.is_bpe, model.adds_space, model.squeezes_spaces
+        self.character_map = CharacterMap(model.character_map) if model.character_map else None
         self.texts, self.scores, kinds = (list(field) for field in zip(*model.pieces))
         self.ids = {text: at for at, text in enumerate(self.texts) if kinds[at] == NORMAL}
         self.byte_ids = {int(text[1:-1], 16): at for at, text in enumerate(self.texts) if kinds[at] == BYTE}
@@ -134,6 +137,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
+        if self.character_map:
+            texts = self.character_map.apply(texts)
         if self.squeezes_spaces:
             texts = pc.replace_substring_regex(pc.ascii_trim(texts, " "), "  +", " ")
         if self.adds_space:

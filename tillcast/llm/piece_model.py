@@ -37,6 +37,7 @@ class PieceModel(NamedTuple):
     is_bpe: bool = False
     adds_space: bool = True
     squeezes_spaces: bool = False
+    character_map: bytes = b""
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
@@ -49,7 +50,6 @@ class PieceModel(NamedTuple):
         model_type = trainer.get(MODEL_TYPE, UNIGRAM)
         unsupported = {
             "is neither unigram nor BPE": model_type not in (UNIGRAM, BPE),
-            "normalises characters": normalizer.get(CHARACTER_MAP),
             "puts spaces after words": trainer.get(WHITESPACE_AS_SUFFIX),
             "has user-defined or unused pieces": any(p.kind not in (NORMAL, UNKNOWN, CONTROL, BYTE) for p in pieces),
         }
@@ -57,7 +57,7 @@ class PieceModel(NamedTuple):
             if applies:
                 raise TillcastError(f"cannot use a SentencePiece model that {reason}")
         adds_space, squeezes = (bool(normalizer.get(flag, 1)) for flag in (ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACE))
-        return cls(pieces, model_type == BPE, adds_space, squeezes)
+        return cls(pieces, model_type == BPE, adds_space, squeezes, normalizer.get(CHARACTER_MAP, b""))
 
 
 def _piece(fields: dict) -> Piece:
