@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, has_own_columns, prose, stored, with_clashing_columns
-from tillcast.llm.kneser_ney import cross_entropies, estimate_models, probabilities, text_grams
+from tillcast.llm.kneser_ney import CharacterModel, cross_entropies, estimate_chances, probabilities, text_grams
 from tillcast.llm.language_id import LanguageFit, drop_unidentified, fit_languages, identify_languages
 from tillcast.llm.queries import language_report
 from tillcast.sources.tables import read_table, small_table
@@ -45,7 +45,8 @@ def pruned(spark):
 def estimated(spark, quota, repeats=1):
     counts = Counter(text_grams(pa.array(TRAINING_TEXTS))[0].view(np.int64).tolist())
     rows = [("north", gram, n * repeats) for gram, n in counts.items()]
-    return estimate_models(small_table(spark, rows, "lang string, gram bigint, n bigint"), ["lang"], quota)[("north",)]
+    chances = estimate_chances(small_table(spark, rows, "lang string, gram bigint, n bigint"), ["lang"], quota)
+    return CharacterModel.of(chances.toArrow())
 
 
 def grams_of(text):
@@ -83,9 +84,8 @@ def test_pruning_a_huge_corpus_costs_its_own_texts_few_bits(characters, pruned):
     assert pruned_bits < whole_bits + 0.5
 
 
-def test_a_model_with_room_for_nothing_is_left_out(spark):
-    counts = small_table(spark, [("north", -1, 5)], "lang string, gram bigint, n bigint")
-    assert estimate_models(counts, ["lang"], quota=0) == {}
+def test_a_model_with_room_for_nothing_finds_all_symbols_equally_likely(spark):
+    assert cross_entropies([estimated(spark, quota=0)], pa.array(["kata"]))[0].item() == 16
 
 
 def test_held_out_documents_are_identified_and_their_labels_are_not_used(spark, corpus_dir, tmp_path):

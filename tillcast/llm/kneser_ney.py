@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.batches import code_points, map_characters, mix64, offsets_of
+from tillcast.sources.scratch import stage
 
 ORDER = 4
 SYMBOL_BITS = 16
@@ -80,7 +81,7 @@ class CharacterModel(NamedTuple):
         """The model of some ``order``, ``gram`` and ``chance`` rows. A context leaves what its grams do not take."""
         levels = []
         for order in range(1, ORDER + 1):
-            rows = estimates.filter(pc.field("order") == order).sort_by("gram")
+            rows = estimates.filter(pc.equal(estimates["order"], order)).sort_by("gram")
             grams, chances = rows["gram"].to_numpy().view(np.uint64), rows["chance"].to_numpy()
             contexts, context_of = np.unique(grams & _oldest(order - 1), return_inverse=True)
             left_over = np.maximum(1 - np.bincount(context_of, chances), LEAST_LEFT_OVER)
@@ -88,8 +89,8 @@ class CharacterModel(NamedTuple):
         return cls(levels)
 
 
-def estimate_models(counts: DataFrame, keys: Sequence[str], quota: int) -> dict[tuple, CharacterModel]:
-    """A model for each value of ``keys``, in their order, from rows that count each 4-``gram`` once as ``n``.
+def estimate_chances(counts: DataFrame, keys: Sequence[str], quota: int) -> DataFrame:
+    """The rows of a ``CharacterModel`` for each value of ``keys``, from the count ``n`` of each distinct 4-``gram``.
 
     A model keeps at most ``quota`` grams of each length, the most frequent ones. The probability of the others goes to
     the order below, so a pruned gram is judged by its suffix and not as one that was never seen.
@@ -100,7 +101,7 @@ def estimate_models(counts: DataFrame, keys: Sequence[str], quota: int) -> dict[
     while len(by_order) < ORDER:
         # A shorter gram counts the different characters seen before it.
         by_order.append(by_order[-1].groupBy(*keys, *suffix).agg(F.count("*").alias("n")))
-    grams = reduce(DataFrame.union, by_order)
+    grams = by_order[0].union(stage(reduce(DataFrame.union, by_order[1:])))
     grams = grams.withColumn("rank", F.col("n") * TIE_CLASSES + F.pmod(F.xxhash64("gram"), F.lit(TIE_CLASSES)))
 
     # The alphabet bounds a context's window, and only models with a quota have cuts, one for each order.
@@ -108,13 +109,7 @@ def estimate_models(counts: DataFrame, keys: Sequence[str], quota: int) -> dict[
     totalled = grams.withColumn("total", F.sum("n").over(Window.partitionBy(*level, context)))
     kept = totalled.join(F.broadcast(_cuts(grams, level, quota)), level).where(F.col("rank") >= F.col("lowest_rank"))
     chance = (F.col("n") - F.col("discount")) / F.col("total")
-    estimates = kept.select(*level, "gram", chance.alias("chance")).toArrow()
-
-    models = {}
-    for key in estimates.group_by(list(keys)).aggregate([]).to_pylist():
-        is_own = reduce(pc.and_, (pc.equal(estimates[name], value) for name, value in key.items()))
-        models[tuple(key.values())] = CharacterModel.of(estimates.filter(is_own))
-    return dict(sorted(models.items()))
+    return kept.select(*keys, F.col("order").cast("tinyint"), "gram", chance.alias("chance"))
 
 
 def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> Iterator[np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.batches import in_slices, rows_as_lists, slices
 from tillcast.llm.columns import constant, spare_name
-from tillcast.llm.kneser_ney import SYMBOL_BITS, CharacterModel, cross_entropies, estimate_models, text_grams
+from tillcast.llm.kneser_ney import SYMBOL_BITS, CharacterModel, cross_entropies, estimate_chances, text_grams
 from tillcast.sources.scratch import stage
 
 UNDETERMINED = "und"
@@ -50,8 +50,9 @@ def fit_languages(docs: DataFrame, fit: LanguageFit = LanguageFit()) -> Language
     labelled = docs.select("lang", "text").dropna().withColumn("held_back", held_back)
     partial = labelled.mapInArrow(_count_grams, "lang string, gram bigint, n bigint, n_trial bigint")
     counts = stage(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_trial").alias("n_trial")))
-    models, trial_models = _estimated(counts, fit.max_grams)
-    limits = _calibrated_limits(labelled.where("held_back"), trial_models, fit.false_rejections)
+    chances = stage(_chances_of_both_fits(counts, fit.max_grams))
+    limits = _calibrated_limits(labelled.where("held_back"), _loaded(chances.where("is_trial")), fit.false_rejections)
+    models = _loaded(chances.where("NOT is_trial"))
     loosest = max(limits.values(), default=SYMBOL_BITS / 2)
     return LanguageModel(models, {language: limits.get(language, loosest) for language in models})
 
@@ -114,12 +115,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed(pending).to_batches()
 
 
-def _estimated(counts: DataFrame, max_grams: int) -> list[dict[str, CharacterModel]]:
-    """The languages' models from all texts, and their trial models."""
+def _chances_of_both_fits(counts: DataFrame, max_grams: int) -> DataFrame:
+    """The rows of each language's model, and those of its trial model, which ``is_trial`` marks."""
     quota = max_grams // max(counts.select("lang").distinct().count(), 1)
     both_fits = counts.selectExpr("lang", "gram", "stack(2, false, n, true, n_trial) AS (is_trial, n)").where("n > 0")
-    models = estimate_models(both_fits, ["is_trial", "lang"], quota)
-    return [{name: model for (fit, name), model in models.items() if fit == is_trial} for is_trial in (False, True)]
+    return estimate_chances(both_fits, ["is_trial", "lang"], quota)
+
+
+def _loaded(chances: DataFrame) -> dict[str, CharacterModel]:
+    rows = chances.drop("is_trial").toArrow()
+    languages = sorted(pc.unique(rows["lang"]).to_pylist())
+    return {name: CharacterModel.of(rows.filter(pc.equal(rows["lang"], name))) for name in languages}
 
 
 def _calibrated_limits(held_back: DataFrame, models: dict[str, CharacterModel], false_rejections: float) -> dict:
