@@ -49,7 +49,7 @@ def holds(query, text):
 
 def brute_force(text, rules=SECRET_RULES):
     return sorted(
-        (match.start(rule.group), rank, match.end(rule.group), rule.kind)
+        (match.start(0 if rule.whole_match else rule.group), rank, match.end(rule.group), rule.kind)
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -115,7 +115,7 @@ def test_a_stored_index_serves_new_rules_and_only_its_candidates_are_verified(sp
 
 def test_report_on_the_sample(spark, corpus_dir):
     assign = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    base = [SecretRule("assign", assign, 2, 8), SecretRule("access", "AKIA[A-Z0-9]+", 0, 16)]
+    base = [SecretRule("assign", assign, 2, 8, whole_match=True), SecretRule("access", "AKIA[A-Z0-9]+", 0, 16)]
     base.append(SecretRule("hex", "[0-9a-f]+", 0, 32))
     report = secret_report(spark, corpus_dir)
     assert not re.search("Python|Arrow", plan_of(report))
@@ -126,3 +126,11 @@ def test_report_on_the_sample(spark, corpus_dir):
         counts = [sum(span[1] == rank for span in spans) for rank in range(3)]
         assert rows[doc["doc_id"]][1:] == (*counts, sha256(listed.encode()).hexdigest(), listed)
     assert any(row.n_assign for row in rows.values())
+
+
+def test_a_reported_assignment_starts_at_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    texts = ["é token = 'abcdefgh' password=abcdefg", "secret:" + "0f" * 16]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = secret_report(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.n_assign, row.spans) for row in rows] == [(1, "assign:2:19"), (1, "assign:0:39,hex:7:39")]
+    assert all(row.base_sha256 == sha256(row.spans.encode()).hexdigest() for row in rows)

@@ -20,13 +20,15 @@ from tillcast.operators.joins import Lookup
 class SecretRule(NamedTuple):
     """The secret is the given group of the pattern and must end where the match does. No match may be empty.
 
-    A match whose secret has fewer than ``min_length`` characters is dropped, but still uses up its text.
+    A match whose secret has fewer than ``min_length`` characters is dropped, but still uses up its text. The span
+    that is reported is the secret's, or with ``whole_match`` that of the match, the name of the secret included.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Shapes that credentials of any origin have.
@@ -61,7 +63,10 @@ FORMAT_RULES = (
 
 SECRET_RULES = (*GENERIC_RULES, *FORMAT_RULES)
 
-_RULE_TABLE = "array<struct<kind: string, pattern: string, group: int, min_length: int, rank: int, query: int>>"
+_RULE_TABLE = (
+    "array<struct<kind: string, pattern: string, group: int, min_length: int, whole_match: boolean, rank: int, "
+    "query: int>>"
+)
 
 
 def scan_secrets(
@@ -102,9 +107,11 @@ def _verified(text: Column, rule: Column) -> Column:
     gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, 0)
     ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
 
-    def span(secret: Column, end: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
+    def span(reported: Column, end: Column) -> Column:
+        start = (end - F.length(reported)).alias("start")
         return F.struct(start, rule["rank"].alias("rank"), end.alias("end"), rule["kind"].alias("kind"))
 
-    spans = F.zip_with(F.regexp_extract_all(text, pattern, rule["group"]), ends, span)
-    return F.when(F.rlike(text, pattern), F.filter(spans, lambda s: s["end"] - s["start"] >= rule["min_length"]))
+    secrets = F.regexp_extract_all(text, pattern, rule["group"])
+    spans = F.zip_with(F.when(rule["whole_match"], matches).otherwise(secrets), ends, span)
+    long_enough = F.zip_with(secrets, spans, lambda secret, at: F.when(F.length(secret) >= rule["min_length"], at))
+    return F.when(F.rlike(text, pattern), F.array_compact(long_enough))
