@@ -24,7 +24,7 @@ def sales_feed_merge(spark: SparkSession, data_dir: str, output: str | None = No
     table = stored_sales(store)
     if not store.has_commits:
         with store.commit() as folder:
-            table.write_whole(folder, versioned(read_sales(spark, data_dir)).withColumn("action", F.lit("kept")))
+            table.start_with(folder, versioned(read_sales(spark, data_dir)).withColumn("action", F.lit("kept")))
 
     feed = read_feed(spark, data_dir)
     changes = Changes(table.look_up(feed).select(*SALE_KEY, *VERSION, "action"), feed)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.errors import TillcastError
+from tillcast.functions.values import all_present
 from tillcast.session import integer_setting, shuffle_partitions
 from tillcast.sources.folders import matching, read_text, stored_bytes, write_text
 from tillcast.sources.outputs import Output
@@ -21,6 +23,12 @@ BUCKET_BYTES_SETTING = "spark.tillcast.bucketBytes"
 BUCKET_BYTES = 256 * 1024 * 1024
 GROWTH_FACTOR = 4
 
+# A new table's buckets start at this share of that size, so that a task sorts one in memory.
+FIRST_BUCKET_SHARE = 1 / 16
+
+# In a layout, this stands for all buckets of a table whose rows have not been dealt out yet.
+UNDEALT = "all"
+
 
 def replace_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with each row of ``changes`` added, or put in place of the row with its key."""
@@ -56,19 +64,24 @@ class KeyedTable:
     def write_whole(self, folder: str, rows: DataFrame, n_buckets: int | None = None) -> None:
         """Make ``rows`` the table's content as of the commit being written to ``folder``."""
         empty = _Layout(rows.schema.jsonValue(), n_buckets or shuffle_partitions(self.output.spark), {})
-        self._write(folder, rows, empty)
+        self._write(folder, rows.select("*", self._bucket(empty)).hint("rebalance", "bucket"), empty)
+
+    def start_with(self, folder: str, rows: DataFrame) -> None:
+        """Like ``write_whole`` without a shuffle. The first upsert deals the rows into buckets as it merges them."""
+        spark, path = self.output.spark, f"{folder}/{self.name}"
+        writer_for(rows.where(self._keep)).parquet(path)
+        n_bytes = stored_bytes(spark, [path])
+        n_buckets = max(shuffle_partitions(spark), ceil(n_bytes / (self._bucket_bytes() * FIRST_BUCKET_SHARE)))
+        self._describe(path, _Layout(rows.schema.jsonValue(), n_buckets, {UNDEALT: (self._below_root(path), n_bytes)}))
 
     def upsert(self, folder: str, changes: DataFrame) -> None:
         """Add or replace rows as part of the commit being written to ``folder``. ``changes`` is read several times."""
         layout = self._layout()
-        room = layout.n_buckets * integer_setting(self.output.spark, BUCKET_BYTES_SETTING, BUCKET_BYTES)
-        if sum(n_bytes for _, n_bytes in layout.buckets.values()) > room:
-            self.write_whole(folder, replace_rows(self.read(), changes, self.keys), GROWTH_FACTOR * layout.n_buckets)
-            return
-        touched = self._buckets_of(changes, layout)
+        is_full = sum(n_bytes for _, n_bytes in layout.buckets.values()) > layout.n_buckets * self._bucket_bytes()
+        touched = set(layout.buckets) if is_full else self._buckets_of(changes, layout)
         untouched = {bucket: place for bucket, place in layout.buckets.items() if bucket not in touched}
-        rewritten = replace_rows(self._scan(layout, touched), changes, self.keys)
-        self._write(folder, rewritten, layout._replace(buckets=untouched))
+        others = _Layout(layout.schema, layout.n_buckets * (GROWTH_FACTOR if is_full else 1), untouched)
+        self._write(folder, self._merged(self._scan(layout, touched), changes, others), others)
 
     def read(self) -> DataFrame:
         """The table as of the newest commit."""
@@ -80,6 +93,18 @@ class KeyedTable:
         layout, wanted = self._layout(), rows.select(*self.keys)
         return self._scan(layout, self._buckets_of(wanted, layout)).join(wanted.distinct(), self.keys, "left_semi")
 
+    def _merged(self, stored: DataFrame, changes: DataFrame, layout: _Layout) -> DataFrame:
+        """The result of ``replace_rows`` by ``bucket``. The shuffle into buckets also brings equal keys together."""
+        is_change = F.col("_is_change")
+        old, new = stored.withColumn("_is_change", F.lit(False)), changes.withColumn("_is_change", F.lit(True))
+        both = old.unionByName(new, allowMissingColumns=True).select("*", self._bucket(layout))
+        has_change = F.max(is_change).over(Window.partitionBy("bucket", *self.keys)) & all_present(self.keys)
+        marked = both.repartitionById(layout.n_buckets, "bucket").withColumn("_stays", is_change | ~has_change)
+        return marked.where("_stays").drop("_is_change", "_stays")
+
+    def _bucket_bytes(self) -> int:
+        return integer_setting(self.output.spark, BUCKET_BYTES_SETTING, BUCKET_BYTES)
+
     def _layout(self) -> _Layout:
         if not self.output.holds(f"{self.name}.json"):
             raise TillcastError(f"{self.output.root} holds no table named {self.name}")
@@ -89,20 +114,26 @@ class KeyedTable:
         return F.pmod(self._hash, F.lit(layout.n_buckets)).cast("int").alias("bucket")
 
     def _buckets_of(self, rows: DataFrame, layout: _Layout) -> set[str]:
+        if UNDEALT in layout.buckets:
+            return {UNDEALT}
         return {str(bucket) for (bucket,) in rows.select(self._bucket(layout)).distinct().collect()}
 
     def _scan(self, layout: _Layout, buckets: Iterable[str]) -> DataFrame:
         paths = [f"{self.output.root}/{layout.buckets[bucket][0]}" for bucket in buckets if bucket in layout.buckets]
         return self.output.spark.read.schema(StructType.fromJson(layout.schema)).parquet(*paths)
 
-    def _write(self, folder: str, rows: DataFrame, others: _Layout) -> None:
-        """Write ``rows`` into their buckets, and a layout of these and the ``others``."""
+    def _write(self, folder: str, bucketed: DataFrame, others: _Layout) -> None:
+        """Write rows into the ``bucket`` that they name, and a layout of these buckets and the ``others``."""
         spark, path = self.output.spark, f"{folder}/{self.name}"
-        bucketed = rows.where(self._keep).select("*", self._bucket(others))
-        writer_for(bucketed.hint("rebalance", "bucket")).parquet(path, partitionBy="bucket")
+        writer_for(bucketed.where(self._keep)).parquet(path, partitionBy="bucket")
         buckets = dict(others.buckets)
         for written in matching(spark, f"{path}/bucket=*"):
             bucket = written.rpartition("=")[2]
-            below_root = f"{path.removeprefix(f'{self.output.root}/')}/bucket={bucket}"
-            buckets[bucket] = below_root, stored_bytes(spark, [written])
-        write_text(spark, f"{path}.json", json.dumps(others._replace(buckets=buckets)._asdict()))
+            buckets[bucket] = f"{self._below_root(path)}/bucket={bucket}", stored_bytes(spark, [written])
+        self._describe(path, others._replace(buckets=buckets))
+
+    def _below_root(self, path: str) -> str:
+        return path.removeprefix(f"{self.output.root}/")
+
+    def _describe(self, path: str, layout: _Layout) -> None:
+        write_text(self.output.spark, f"{path}.json", json.dumps(layout._asdict()))
