@@ -6,13 +6,15 @@ import pytest
 
 from tests import made_up
 from tests.compare import assert_rows
-from tests.work import work_of
+from tests.work import shuffled_by, work_of
 from tillcast.plans.updates import sales_feed_merge
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.outputs import Output
 from tillcast.sources.tables import small_table
+from tillcast.streaming import sales as streams
 
 N_SALES, REP_BYTES = 500, 4000
+HISTORY_BYTES = N_SALES * REP_BYTES
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +28,7 @@ def bulky_dir(tmp_path_factory, awkward_tables):
 
 def test_a_merge_shuffles_the_history_once(strained, bulky_dir):
     work = work_of(strained, lambda: sales_feed_merge(strained, bulky_dir))
-    assert 0 < work.shuffled_bytes < 1.5 * N_SALES * REP_BYTES
+    assert 0 < work.shuffled_bytes < 1.5 * HISTORY_BYTES
 
 
 def test_a_change_replaces_all_rows_with_its_key_and_a_null_key_replaces_none(spark, tmp_path):
@@ -36,3 +38,7 @@ def test_a_change_replaces_all_rows_with_its_key_and_a_null_key_replaces_none(sp
         with table.output.commit() as folder:
             write(folder, small_table(spark, rows, "id int, units int"))
     assert_rows(table.read(), [*first[2:], *changes])
+
+
+def test_a_streamed_upsert_shuffles_the_history_once(strained, bulky_dir):
+    assert 0 < shuffled_by(strained, lambda: streams.stream_sales_upsert(strained, bulky_dir)) < 1.5 * HISTORY_BYTES

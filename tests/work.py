@@ -26,3 +26,16 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
     return Work(len(jobs), sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages))
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that the whole application shuffles meanwhile. A stream's jobs are in a group of their own."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before

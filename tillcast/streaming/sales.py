@@ -95,7 +95,7 @@ def _follow_feed(
     sales = stored_sales(store)
     if not store.has_commits:
         with store.commit() as first:
-            concurrently(spark, lambda: sales.write_whole(first, versioned(first_sales)), lambda: on_start(first))
+            concurrently(spark, lambda: sales.start_with(first, versioned(first_sales)), lambda: on_start(first))
 
     def upsert(deliveries: DataFrame, folder: str) -> None:
         held = sales.look_up(deliveries)
