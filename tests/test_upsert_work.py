@@ -7,6 +7,7 @@ import pytest
 from tests import made_up
 from tests.compare import assert_rows
 from tests.work import shuffled_by, work_of
+from tillcast.operators.encoding import by_level
 from tillcast.plans.updates import sales_feed_merge
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.outputs import Output
@@ -42,3 +43,8 @@ def test_a_change_replaces_all_rows_with_its_key_and_a_null_key_replaces_none(sp
 
 def test_a_streamed_upsert_shuffles_the_history_once(strained, bulky_dir):
     assert 0 < shuffled_by(strained, lambda: streams.stream_sales_upsert(strained, bulky_dir)) < 1.5 * HISTORY_BYTES
+
+
+def test_streamed_means_shuffle_the_history_only_to_look_up_and_to_merge(strained, bulky_dir, monkeypatch):
+    monkeypatch.setattr(streams, "by_level", lambda rows, _, carried: by_level(rows, ["product_category"], carried))
+    assert 0 < shuffled_by(strained, lambda: streams.stream_target_means(strained, bulky_dir)) < 2.5 * HISTORY_BYTES
