@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.operators.joins import Lookup, size_in_bytes
 from tillcast.operators.ordering import PIECE, Ordering, own_rows_before
 from tillcast.schema import SALE_KEY, TIME_ORDER
-from tillcast.sources.scratch import stage
+from tillcast.sources.scratch import stage, stage_and_measure
 from tillcast.sources.tables import small_table
 
 # The day number of sales without a date, which comes after every real day.
@@ -64,3 +65,30 @@ def spread_with_time_index(sales: DataFrame, series: Ordering, identity: Sequenc
     start = F.max("_start").over(same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     indexed = series.spread(sales, starts).withColumn("time_index", start + own_rows_before(same_day))
     return indexed.where(F.col("_start").isNull()).drop("_start")
+
+
+def with_gapless_position(rows: DataFrame) -> DataFrame:
+    """Store rows that have a ``time_index`` with gaps, and add their ``position`` from 0 in its order.
+
+    Rows that come from ``spread_with_time_index`` lie in runs: a task holds an unbroken stretch of each day. Counting
+    the runs then places every row without a shuffle. Rows that turn out to lie otherwise are sorted anew.
+    """
+    in_order = rows.sortWithinPartitions("time_index")
+    marks = {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    stored = stage(in_order.withColumns(marks)).withColumn("_day", day_number())
+    extent = F.min("time_index").alias("first"), F.max("time_index").alias("last")
+    runs = stage(stored.groupBy("_day", "_task").agg(F.count("*").alias("size"), F.min("_row").alias("row"), *extent))
+    days = days_in_order(runs.withColumn("sale_date", F.date_from_unix_date("_day")), F.sum("size"))
+    calendar = small_table(rows.sparkSession, days, "_day int, first_position bigint, n_rows bigint")
+
+    same_day = Window.partitionBy("_day").orderBy("first", "_task")
+    start = F.col("first_position") + F.sum("size").over(same_day) - F.col("size")
+    overlaps = (F.lag("last").over(same_day) > F.col("first")).alias("overlaps")
+    shifts = runs.join(calendar, "_day").select("_day", "_task", (start - F.col("row")).alias("_shift"), overlaps)
+    shifts, measured = stage_and_measure(shifts, n_overlaps=F.count_if("overlaps"), n_bytes=size_in_bytes(shifts))
+    if measured["n_overlaps"]:
+        numbered = Ordering(stored, [], ["time_index"]).number(stored, "position")
+    else:
+        shifted = Lookup(shifts.drop("overlaps"), ["_day", "_task"], measured["n_bytes"]).attach(stored, ["_row"])
+        numbered = shifted.withColumn("position", F.col("_row") + F.col("_shift"))
+    return numbered.select(*rows.columns, "position")

@@ -16,7 +16,7 @@ from tillcast.operators.features import (
     seed_rows,
 )
 from tillcast.operators.series import LAGS
-from tillcast.operators.splits import Timeline
+from tillcast.operators.time_order import with_gapless_position
 from tillcast.plans.ingest import report_counts
 from tillcast.schema import CSV_LINE_KEY, TARGET
 from tillcast.session import concurrently
@@ -101,7 +101,7 @@ def feature_table_extra_columns(
 def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pack each complete sale's features into one vector with its label, and write the names in vector order."""
     features = build_features(read_sales(spark, data_dir))
-    rows = Timeline(features.model_inputs()).numbered()
+    rows = with_gapless_position(features.model_inputs())
     with Output(spark, output).commit() as folder:
         features.save_names(folder)
     return rows.select(
