@@ -28,7 +28,7 @@ POINT_SCHEMA = "run_id string, metric string, step int, metric_value double, log
 # The names that runs are recorded under. The curve holds the holdout RMSE after each tree, in spite of its name.
 DEFAULT_EXPERIMENT = "sales_forecast"
 CURVE_METRIC = "train_rmse"
-TAGS = {"model_type": MODEL_TYPE, "problem_type": "time_series_forecast", "framework": "spark_mllib"}
+TAGS = {"model_type": MODEL_TYPE, "problem_type": "time_series_forecast", "framework": "spark"}
 
 
 def _now() -> datetime:
