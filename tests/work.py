@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 class Work(NamedTuple):
     n_jobs: int
     shuffled_bytes: int
+    read_bytes: int
+    n_tasks: int
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
@@ -25,7 +27,13 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
-    return Work(len(jobs), sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages))
+    attempts = [store.lastStageAttempt(stage) for stage in stages]
+    return Work(
+        len(jobs),
+        sum(attempt.shuffleWriteBytes() for attempt in attempts),
+        sum(attempt.inputBytes() for attempt in attempts),
+        sum(attempt.numCompleteTasks() for attempt in attempts),
+    )
 
 
 def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
