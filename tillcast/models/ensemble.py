@@ -120,16 +120,23 @@ class TreeEnsemble:
 
         ``schedule`` gives some features a value per row and step. ``feedback`` maps a feature to a delay: it holds the
         prediction from that many steps earlier, as soon as there is one. All other features stay as they are.
+        A row whose features did not change in a step keeps its prediction.
         """
         state = matrix.copy()
         path = np.empty((len(matrix), steps))
         for step in range(steps):
+            moved = np.full(len(matrix), step == 0)
             for column, name in enumerate(self.features):
                 if step >= feedback.get(name, steps):
-                    state[:, column] = path[:, step - feedback[name]]
+                    values = path[:, step - feedback[name]]
                 elif schedule and name in schedule:
-                    state[:, column] = schedule[name][:, step]
-            path[:, step] = self.predict(state)
+                    values = schedule[name][:, step]
+                else:
+                    continue
+                moved |= state[:, column] != values
+                state[:, column] = values
+            path[~moved, step] = path[~moved, step - 1]
+            path[moved, step] = self.predict(state[moved])
         return path
 
     def _word_outputs(self, matrix: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
