@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.joins import Lookup
 from tillcast.operators.ordering import last_rows
 from tillcast.schema import SALE_KEY
+from tillcast.sources.key_filter import split_by_keys
 from tillcast.sources.keyed_table import KeyedTable, replace_rows
 from tillcast.sources.outputs import Output
 from tillcast.sources.scratch import stage
@@ -53,8 +54,9 @@ class Changes:
 
     @classmethod
     def to_whole_table(cls, stored: DataFrame, feed: DataFrame) -> Changes:
-        """The changes to a table that has no buckets to look sales up in. A small feed filters it without a shuffle."""
-        return cls(stored.join(feed.select(*SALE_KEY).distinct(), list(SALE_KEY), "left_semi"), feed)
+        """The changes to a table that has no buckets to look sales up in. The feed filters it without a shuffle."""
+        candidates, _ = split_by_keys(stored, feed, SALE_KEY)
+        return cls(candidates, feed)
 
     def added(self) -> DataFrame:
         """The versions that now hold."""

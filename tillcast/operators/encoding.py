@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ MEAN_FEATURES = {f"{column}_encoded": column for column in MEAN_ENCODED_COLUMNS}
 # Spark allows 64 columns in grouping sets, so dozens of text extras take a further pass.
 GRAINS_PER_PASS = 32
 
+# A text column with fewer than 2 to this power of levels passes through a shuffle as that many bits.
+PACKED_BITS = 7
+
 MAX_NAME_LENGTH = 64
 LEVEL_KEY = ("column_name", "level")
 LOOKUP_SCHEMA = "column_name string, level string, kind string, value double, n_rows bigint"
@@ -175,8 +179,11 @@ def _profile(
 
 
 def _sizes(table: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """The bytes are those of the lookup that is joined, which has a level and two values of fixed size."""
+    joined = table.select("level", "value", "n_rows")
+
     def size(is_own: Column) -> Column:
-        first, n_bytes = F.min(F.when(is_own, F.col("level"))), size_in_bytes(table, is_own)
+        first, n_bytes = F.min(F.when(is_own, F.col("level"))), size_in_bytes(joined, is_own)
         return F.struct(F.count_if(is_own).alias("n_levels"), first.alias("first"), n_bytes.alias("n_bytes"))
 
     return {column: size(F.col("column_name") == column) for column in columns}
@@ -201,6 +208,30 @@ def median_flag_columns(medians: Mapping[str, Median]) -> dict[str, Column]:
     return {name: flag(F.col(column) > F.lit(medians[column].value)) for name, column in MEDIAN_FLAGS.items()}
 
 
+class PackedLevels(NamedTuple):
+    """Text columns with all their few ``levels``, as one number. A null has the place 0."""
+
+    levels: Mapping[str, list[str]]
+
+    def pack(self, rows: DataFrame) -> DataFrame:
+        packed = F.lit(0).cast("bigint")
+        for at, (column, levels) in enumerate(self.levels.items()):
+            place = F.coalesce(F.array_position(_texts(levels), F.col(column)), F.lit(0))
+            packed += F.shiftleft(place, at * PACKED_BITS)
+        return rows.withColumn("_levels", packed).drop(*self.levels)
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        columns = {}
+        for at, (column, levels) in enumerate(self.levels.items()):
+            place = F.shiftright("_levels", at * PACKED_BITS) % 2**PACKED_BITS
+            columns[column] = F.get(_texts([None, *levels]), place.cast("int"))
+        return rows.withColumns(columns).drop("_levels")
+
+
+def _texts(values: Sequence[str | None]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+
+
 @dataclass(frozen=True)
 class Encodings:
     """Everything fitted on the sales. It is saved with a model so that later sales are encoded the same way."""
@@ -243,6 +274,15 @@ class Encodings:
         """Add the mean encodings and the median flags."""
         return self.means.attach(rows, identity, keyed_like).withColumns(median_flag_columns(self.medians))
 
+    def packed_levels(self) -> PackedLevels:
+        """A packing for the very sales that were fitted on. Text that is no valid UTF-8 keeps its column as it is."""
+        sizes = {**self.levels.sizes, **self.means.sizes}
+        few = [name for name in (*DUMMY_COLUMNS, *MEAN_ENCODED_COLUMNS) if sizes[name].n_levels < 2**PACKED_BITS]
+        table = self.levels.table.union(self.means.table).select(*LEVEL_KEY)
+        listed = sorted(table.where(F.col("column_name").isin(few) & F.is_valid_utf8("level")).collect())
+        levels = {column: [level for name, level in listed if name == column] for column in few}
+        return PackedLevels({column: own for column, own in levels.items() if len(own) == sizes[column].n_levels})
+
     def unseen(self) -> Column:
         """For a row with means and levels attached: the names of the columns whose value was never fitted."""
         columns = sorted([*self.means.sizes, *self.levels.sizes])

@@ -12,13 +12,13 @@ from tillcast.errors import MissingColumnsError
 from tillcast.functions.calendar import CALENDAR_FEATURES, CALENDAR_FIELDS, CALENDAR_FLAGS, calendar_columns
 from tillcast.functions.financial import FINANCIAL_FEATURES, financial_columns
 from tillcast.functions.values import named, quoted
-from tillcast.operators.encoding import MEAN_FEATURES, MEDIAN_FLAGS, Encodings
+from tillcast.operators.encoding import MEAN_FEATURES, MEDIAN_FLAGS, Encodings, PackedLevels
 from tillcast.operators.extras import Extra, infer_extras
 from tillcast.operators.ordering import last_rows
-from tillcast.operators.series import FULL_HISTORY, LAGS, History, is_complete, with_history
+from tillcast.operators.series import FULL_HISTORY, LAGS, History, is_complete, lag_name, with_history
 from tillcast.schema import DUMMY_COLUMNS, MEAN_ENCODED_COLUMNS, MEASURES, PRODUCT_DAY, SALE_KEY, TARGET
 from tillcast.session import concurrently
-from tillcast.sources.tables import small_table, write_table
+from tillcast.sources.tables import small_table, write_compressed
 
 FEATURES_AFTER_DUMMIES = (*MEAN_FEATURES, *FINANCIAL_FEATURES, *MEDIAN_FLAGS, *CALENDAR_FLAGS, "time_index")
 
@@ -121,9 +121,11 @@ class FeatureTable:
     def save(self, folder: str) -> FeatureTable:
         """Write the wide table with its feature names and lookups, and return it as read back."""
         wide = self.wide()
+        quantities = [lag_name("quantity_sold", lag) for lag in self.spec.history.lags]
+        repeating = [*MEASURES, *quantities, *MEAN_FEATURES, "profit_margin"]
         stored, _, _ = concurrently(
             self.sales.sparkSession,
-            lambda: write_table(wide, f"{folder}/features"),
+            lambda: write_compressed(wide, f"{folder}/features", repeating),
             lambda: self.encodings.save(f"{folder}/lookups"),
             lambda: self.save_names(folder),
         )
@@ -174,11 +176,10 @@ def _build(
 ) -> FeatureTable:
     """The complete sales among ``chosen``. Per-row features come last, so they never pass through the shuffle."""
     chosen = spec.with_extra_columns(chosen)
-    rows, encodings = concurrently(
-        chosen.sparkSession,
-        lambda: with_history(chosen, spec.history, spec.identity, **numbering),
-        lambda: given or Encodings.fit(spec.with_extra_columns(all_sales), spec.mean_encoded),
-    )
+    encodings = given or Encodings.fit(spec.with_extra_columns(all_sales), spec.mean_encoded)
+    packing = PackedLevels({}) if given else encodings.packed_levels()
+    rows = packing.unpack(with_history(packing.pack(chosen), spec.history, spec.identity, **numbering))
+    rows = rows.select(*map(quoted, dict.fromkeys([*chosen.columns, *rows.columns])))
     encoded = encodings.apply(rows.where(is_complete(spec.history)), spec.identity, keyed_like=chosen)
     if given:
         encoded = given.levels.attach(encoded, spec.identity, keyed_like=chosen)

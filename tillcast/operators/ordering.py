@@ -25,7 +25,8 @@ from tillcast.session import integer_setting, shuffle_partitions
 
 MIN_PIECE_ROWS_SETTING = "spark.tillcast.minPieceRows"
 MIN_PIECE_ROWS = 10_000
-MAX_PIECE_ROWS = 5_000_000
+# A task sorts its piece twice at once, which for this many sales still fits in memory.
+MAX_PIECE_ROWS = 1_500_000
 MAX_PIECES = 65_536
 
 # The sample has this many keys per piece, and one task sorts the keys of this many pieces.

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillcast.operators.deliveries import VERSION, Changes, stored_sales, versioned
 from tillcast.operators.features import FeatureTable, build_features
 from tillcast.operators.series import LAGS_ONLY, with_history
-from tillcast.schema import LAGGED_COLUMNS, SALE_COLUMNS, SALE_KEY
+from tillcast.schema import LAGGED_COLUMNS, MEASURES, SALE_COLUMNS, SALE_KEY
 from tillcast.session import concurrently
 from tillcast.sources.outputs import Output
 from tillcast.sources.scratch import stage
-from tillcast.sources.tables import read_feed, read_sales, write_table
+from tillcast.sources.tables import read_feed, read_sales, write_compressed
 
 
 def sales_feed_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def feature_table_refresh(spark: SparkSession, data_dir: str, output: str | None
     if changes.table.isEmpty():
         return stored.compact()
     with store.commit() as folder:
-        merged = write_table(changes.applied_to(sales).drop("is_new"), f"{folder}/sales")
+        merged = write_compressed(changes.applied_to(sales).drop("is_new"), f"{folder}/sales", MEASURES)
         return build_features(merged).save(folder).compact()
 
 

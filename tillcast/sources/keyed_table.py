@@ -15,6 +15,7 @@ from tillcast.errors import TillcastError
 from tillcast.functions.values import all_present
 from tillcast.session import integer_setting, shuffle_partitions
 from tillcast.sources.folders import matching, read_text, stored_bytes, write_text
+from tillcast.sources.key_filter import split_by_keys
 from tillcast.sources.outputs import Output
 from tillcast.sources.tables import writer_for
 
@@ -32,8 +33,9 @@ UNDEALT = "all"
 
 def replace_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with each row of ``changes`` added, or put in place of the row with its key."""
-    untouched = stored.join(changes.select(*keys), list(keys), "left_anti").select(*stored.columns)
-    return untouched.unionByName(changes, allowMissingColumns=True)
+    candidates, others = split_by_keys(stored, changes, keys)
+    untouched = candidates.join(changes.select(*keys), list(keys), "left_anti")
+    return others.unionByName(untouched).unionByName(changes, allowMissingColumns=True)
 
 
 class _Layout(NamedTuple):

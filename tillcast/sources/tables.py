@@ -72,6 +72,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored
 
 
+def write_compressed(rows: DataFrame, path: str, repeating: Iterable[str] = ()) -> DataFrame:
+    """Like ``write_table`` in less space, for a large table that is kept. ``repeating`` doubles get dictionaries."""
+    options = {f"parquet.enable.dictionary#{name}": "true" for name in repeating}
+    writer_for(rows).options(**options).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_json(records: DataFrame, path: str) -> DataFrame:
     """Write one JSON line per row to a path that does not exist yet, and return the records as read back."""
     records.write.json(path)
