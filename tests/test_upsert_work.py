@@ -48,3 +48,8 @@ def test_a_streamed_upsert_shuffles_the_history_once(strained, bulky_dir):
 def test_streamed_means_shuffle_the_history_only_to_look_up_and_to_merge(strained, bulky_dir, monkeypatch):
     monkeypatch.setattr(streams, "by_level", lambda rows, _, carried: by_level(rows, ["product_category"], carried))
     assert 0 < shuffled_by(strained, lambda: streams.stream_target_means(strained, bulky_dir)) < 2.5 * HISTORY_BYTES
+
+
+def test_streamed_means_look_up_replaced_sales_without_shuffling_the_history(strained, bulky_dir, monkeypatch):
+    monkeypatch.setattr(streams, "by_level", lambda rows, _, carried: by_level(rows, ["product_category"], carried))
+    assert 0 < shuffled_by(strained, lambda: streams.stream_target_means(strained, bulky_dir)) < 1.5 * HISTORY_BYTES

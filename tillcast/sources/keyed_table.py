@@ -93,7 +93,11 @@ class KeyedTable:
     def look_up(self, rows: DataFrame) -> DataFrame:
         """The stored rows with a key that occurs in ``rows``, from the buckets of those keys alone."""
         layout, wanted = self._layout(), rows.select(*self.keys)
-        return self._scan(layout, self._buckets_of(wanted, layout)).join(wanted.distinct(), self.keys, "left_semi")
+        buckets = self._buckets_of(wanted, layout) & set(layout.buckets)
+        stored, n_bytes = self._scan(layout, buckets), sum(layout.buckets[bucket][1] for bucket in buckets)
+        if UNDEALT in buckets or n_bytes > self._bucket_bytes() * FIRST_BUCKET_SHARE:
+            stored, _ = split_by_keys(stored, wanted, self.keys)
+        return stored.join(wanted.distinct(), self.keys, "left_semi")
 
     def _merged(self, stored: DataFrame, changes: DataFrame, layout: _Layout) -> DataFrame:
         """The result of ``replace_rows`` by ``bucket``. The shuffle into buckets also brings equal keys together."""
