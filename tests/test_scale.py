@@ -11,6 +11,7 @@ from tests import made_up
 from tests.compare import assert_matches_statement, largest_task_share, plan_of
 from tillcast.operators.features import build_features, build_product_features
 from tillcast.operators.ordering import MAX_PIECE_ROWS, MAX_PIECES, last_rows, piece_size
+from tillcast.operators.series import with_history
 from tillcast.plans import forecasts, sale_features
 from tillcast.sources.tables import read_sales
 
@@ -69,6 +70,21 @@ def test_the_product_filter_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(product_id,1055)" in plan
 
 
+def test_planning_the_positions_within_a_product_reads_its_sales_once(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("date")
+    def counted(dates: pa.Array) -> pa.Array:
+        n_read.add(len(dates))
+        return dates
+
+    one_sale = read_sales(spark, made_up.write_tables(tmp_path, sale_history=[made_up.sale(1)]))
+    sales = one_sale.withColumn("sale_id", F.explode(F.sequence(F.lit(0), F.lit(29_999))))
+    rows = with_history(sales.withColumn("sale_date", counted("sale_date")), position="position")
+    assert n_read.value == 30_000
+    assert rows.where("position = sale_id").count() == 30_000
+
+
 def test_forecast_seeds_are_cut_down_before_the_shuffle(spark, sample_dir):
     above, below = re.split(r"\bExchange\b", plan_of(forecasts.recursive_forecast(spark, sample_dir)))
     assert "WindowGroupLimit" in below and "ArrowEvalPython" in above

@@ -113,7 +113,7 @@ def over_series(
     The same shuffle can give each sale its ``position`` in its series and its ``time_index`` among all sales.
     """
     keys, measured = sales, {}
-    if time_index:
+    if time_index or position:
         # The keys are counted, sampled and counted again by piece, so they are read and parsed once for all three.
         keys, measured = stage_and_measure(sales.select(*PRODUCT_DAY, *identity), n_rows=F.count("*"))
     series = Ordering(keys, ["sale_date"], identity, ["product_id"], reach, **measured)
