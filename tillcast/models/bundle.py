@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillcast.models.ensemble import TreeEnsemble
 from tillcast.models.registry import Registry, write_importances
@@ -60,6 +60,9 @@ class ModelBundle(NamedTuple):
         spec = FeatureSpec.from_dict(saved["spec"])
         return cls(model, Encodings.load(spark, f"{folder}/lookups", spec.mean_encoded), spec, saved["product"])
 
-    def features_of(self, sales: DataFrame, identity: Sequence[str] = SALE_KEY) -> DataFrame:
-        """The complete sales that the model applies to, prepared as its training sales were."""
-        return features_for(sales, self.product, replace(self.spec, identity=tuple(identity)), self.encodings).sales
+    def features_of(
+        self, sales: DataFrame, identity: Sequence[str] = SALE_KEY, wanted: Column | None = None
+    ) -> DataFrame:
+        """The complete sales that the model applies to, or the ``wanted`` ones, prepared as its training sales were."""
+        spec = replace(self.spec, identity=tuple(identity))
+        return features_for(sales, self.product, spec, self.encodings, wanted).sales

@@ -14,7 +14,7 @@ from tillcast.models.ensemble import NODE_TYPES, TreeEnsemble
 from tillcast.models.recursion import EndlessForecast, with_endless_forecast
 from tillcast.models.scoring import with_prediction
 from tillcast.operators.encoding import median_flag_columns
-from tillcast.operators.features import FeatureTable, feature_vector, last_row, seed_rows
+from tillcast.operators.features import FeatureTable, feature_vector, last_row, stored_seed_rows
 from tillcast.operators.joins import Lookup
 from tillcast.operators.responses import ALL_PRODUCTS, CURRENCY, forecast_scope, write_forecast_responses
 from tillcast.schema import TARGET
@@ -29,7 +29,7 @@ class ModelService:
         without_trees = TreeEnsemble(features.names, 0.0, dict.fromkeys(NODE_TYPES, ()))
         self._bundle = saved or ModelBundle.of(without_trees, features)
         self._unanswerable = "no_history" if saved else "no_model"
-        products = stage(seed_rows(feature_rows if saved else feature_rows.limit(0)))
+        products = stage(stored_seed_rows(feature_rows if saved else feature_rows.limit(0)))
         overall = last_row(products).withColumn("scope", F.lit(ALL_PRODUCTS))
         seeds = products.withColumn("scope", forecast_scope()).union(overall).drop("product_id")
         self._seeds = stage(with_endless_forecast(seeds, self._bundle.model))

@@ -25,6 +25,7 @@ from tillcast.session import concurrently
 from tillcast.sources.csv_lines import read_exports, unpack_exports
 from tillcast.sources.outputs import Output
 from tillcast.sources.requests import read_predict_requests, staged_forecast_requests
+from tillcast.sources.scratch import stage
 from tillcast.sources.tables import copy_absent_tables, read_sales, small_table, write_table
 
 # What the model in service is trained on by default. All of it is known for a sale that has no amount yet.
@@ -134,12 +135,12 @@ def train_with_extra_columns(
     store, csv_folder = Output(spark, output), unpack_exports(read_exports(spark, data_dir))
     prepared = Output(spark, f"{store.root}/prepared")
     features, loaded = save_csv_features(prepared, csv_folder, None, lags, keep_extras=True)
-    split = trainable_split(Timeline(features.model_inputs(), CSV_LINE_KEY), test_share)
+    split = trainable_split(Timeline(features.model_inputs(), CSV_LINE_KEY, is_stored=True), test_share)
     trained = fit_on(split, features.names, settings)
     with store.commit() as folder:
         ModelBundle.of(trained, features).save(spark, folder, settings)
         saved = ModelBundle.load(spark, folder)
-        holdout = saved.features_of(loaded.accepted, CSV_LINE_KEY).where(~split.is_train)
+        holdout = saved.features_of(loaded.accepted, CSV_LINE_KEY, wanted=~split.is_train)
         scores = with_prediction(holdout, saved.model).select(
             *CSV_LINE_KEY,
             "product_id",
@@ -166,7 +167,12 @@ def train_and_serve_requests(
     A request starts from its product's last complete sale, or from the very last if it names no product. The result
     has a row per request and step; a failed request has one row, with step 0 and its error.
     """
-    features, timeline = pooled_timeline(spark, data_dir, lags)
+    (features, timeline), predict_requests, forecast_requests = concurrently(
+        spark,
+        lambda: pooled_timeline(spark, data_dir, lags),
+        lambda: stage(read_predict_requests(spark, data_dir)),
+        lambda: staged_forecast_requests(spark, data_dir),
+    )
     split = timeline.split(test_share)
     with Output(spark, output).commit() as folder:
         saved = None
@@ -176,7 +182,7 @@ def train_and_serve_requests(
         service = ModelService(saved, features, timeline.rows)
         predictions, forecasts = concurrently(
             spark,
-            lambda: service.predict(read_predict_requests(spark, data_dir), f"{folder}/predict_responses"),
-            lambda: service.forecast(staged_forecast_requests(spark, data_dir), f"{folder}/forecast_responses"),
+            lambda: service.predict(predict_requests, f"{folder}/predict_responses"),
+            lambda: service.forecast(forecast_requests, f"{folder}/forecast_responses"),
         )
     return predictions.unionByName(forecasts)
