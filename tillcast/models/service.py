@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.financial import financial_columns
+from tillcast.functions.projection import point_ending
 from tillcast.models.bundle import ModelBundle
 from tillcast.models.ensemble import NODE_TYPES, TreeEnsemble
 from tillcast.models.recursion import EndlessForecast, with_endless_forecast
@@ -57,7 +58,9 @@ class ModelService:
         asked = self._seeded(requests, self._seeds.select("scope", "sale_id", TARGET, *EndlessForecast._fields))
         forecast, days = EndlessForecast(*map(F.col, EndlessForecast._fields)), F.col("days")
         asked = asked.withColumn("days", F.when(F.col("error").isNull(), days))
-        write_forecast_responses(asked, forecast.at, forecast.summary(days), path)
+        formatted = asked.withColumn("endings", F.transform(forecast.path, point_ending))
+        endings = forecast._replace(path=F.col("endings"))
+        write_forecast_responses(formatted, forecast.at, forecast.summary(days), path, endings.at)
         steps = asked.withColumn("step", F.explode_outer(F.sequence(F.lit(1), days)))
         no_vector = F.lit(None).cast("array<double>")
         return _reported(steps, "forecast", F.col("step"), no_vector, forecast.at(F.col("step")))

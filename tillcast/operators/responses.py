@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.projection import WEEKLY_BASELINE, forecast_points
+from tillcast.functions.projection import WEEKLY_BASELINE, forecast_points, points_as_json
 from tillcast.functions.values import named
 from tillcast.operators.joins import Lookup
 from tillcast.schema import TARGET
@@ -63,20 +63,33 @@ def write_baseline_responses(resolved: DataFrame, path: str) -> None:
 
 
 def write_forecast_responses(
-    requests: DataFrame, at: Callable[[Column], Column], summary: Mapping[str, Column], path: str
+    requests: DataFrame,
+    at: Callable[[Column], Column],
+    summary: Mapping[str, Column],
+    path: str,
+    ending_at: Callable[[Column], Column] | None = None,
 ) -> None:
     """Write one JSON line per request: the forecast ``at`` each of its ``days`` with its summary, or its ``error``.
 
     A valid request may ask for millions of days. Its line is then made and written in chunks, and is never in memory.
+    A forecast that repeats a few values can offer their ``point_ending`` by step, so that each is formatted only once.
     """
     days, success = F.col("days"), F.col("error").isNull()
     heading, summed_up = [*REQUEST_KEY, success.alias("success"), "error", "days"], F.struct(*named(summary))
     is_long = success & (days > POINTS_PER_CHUNK)
-    requests.where(~is_long).select(
-        *heading,
-        F.when(success, forecast_points(at, F.col("as_of"), F.lit(1), days)).alias("forecast"),
-        F.when(success, summed_up).alias("summary"),
-    ).write.json(path)
+    short = requests.where(~is_long)
+    if ending_at:
+        start, points = F.to_json(F.struct(*heading)), points_as_json(ending_at, F.col("as_of"), days)
+        rest = F.lit(',"forecast":'), points, F.lit(',"summary":'), F.to_json(summed_up), F.lit("}")
+        short.select(F.when(success, F.concat(F.rtrim(start, F.lit("}")), *rest)).otherwise(start)).write.text(path)
+        for file in matching(requests.sparkSession, f"{path}/part-*.txt"):
+            rename(requests.sparkSession, file, f"{file.removesuffix('.txt')}.json")
+    else:
+        short.select(
+            *heading,
+            F.when(success, forecast_points(at, F.col("as_of"), F.lit(1), days)).alias("forecast"),
+            F.when(success, summed_up).alias("summary"),
+        ).write.json(path)
     if not requests.where(is_long).isEmpty():
         _write_in_chunks(requests.where(is_long), at, F.struct(*heading), summed_up, path)
 
