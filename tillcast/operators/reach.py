@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import quoted
-from tillcast.operators.series import History, with_history
+from tillcast.operators.series import History, plan_history
 from tillcast.operators.time_order import day_number, days_in_order
 from tillcast.schema import LAGGED_COLUMNS, PRODUCT_DAY, require_columns
 from tillcast.session import concurrently
@@ -45,12 +45,15 @@ def history_of_wanted(sales: DataFrame, history: History, identity: Sequence[str
     whole_days = F.broadcast(small_table(spark, zip(wanted_days), "_day int"))
     reached, _ = split_by_keys(slim.join(whole_days, "_day", "left_anti"), periods, PERIOD_KEY)
     kept = stage(slim.join(whole_days, "_day", "left_semi").unionByName(reached).drop("_day", "_period"))
-    kept_days, rows = concurrently(
-        spark, lambda: _day_starts(kept), lambda: with_history(kept, history, identity, time_index=True)
+    kept_days, look_back = concurrently(
+        spark,
+        lambda: _day_starts(kept),
+        lambda: plan_history(kept, history, identity, time_index=True, is_stored=True),
     )
     left_out = [(day, all_days[day] - kept_days[day]) for day in wanted_days]
     return (
-        rows.where("_wanted")
+        look_back(kept)
+        .where("_wanted")
         .select("*", "_rest.*", day_number().alias("_day"))
         .join(F.broadcast(small_table(spark, left_out, "_day int, _left_out bigint")), "_day", "left")
         .withColumn("time_index", F.col("time_index") + F.col("_left_out"))
