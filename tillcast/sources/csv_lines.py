@@ -97,7 +97,9 @@ def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     origin = _origin(spark, path)
     # Starting a task and its shuffle output takes longer than reading the few small files that Spark would give it.
     n_readers = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    lines = export_lines(_regrouped(files.where(is_small).select(*origin, _content()).coalesce(n_readers)))
+    small = files.where(is_small).select(*origin, "content").coalesce(n_readers)
+    # Spark drops a coalesce that comes right before a shuffle, so the contents are decoded between the two.
+    lines = export_lines(_regrouped(small.withColumn("content", _content())))
     if files.where(~is_small).isEmpty():
         return lines
     return lines.unionByName(_number_lines(spark.read.text(path, lineSep="\n").where(~is_small), origin))
